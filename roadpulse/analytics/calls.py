@@ -22,23 +22,22 @@ def read_calls(responses: DataFrame) -> DataFrame:
     A body without a measurement is a success with nothing measured; a measurement that is no object is not.
     """
     answered = F.col("http_status") == 200
-    body = payloads.parse_object(F.when(answered, F.col("body")), f"{_MEASUREMENT}: variant")
+    fields = f"{_MEASUREMENT}: struct<{', '.join(f'{key}: double' for key in _MEASURED.values())}>"
     measurement = F.col("_body")[_MEASUREMENT]
-    values = measurement.try_cast(f"struct<{', '.join(f'{key}: variant' for key in _MEASURED.values())}>")
+    has_key = F.array_contains(F.json_object_keys("body"), _MEASUREMENT)
     failure = (
-        F.when(F.col("http_status").isNull(), "unanswered")
+        F.when(F.isnull("http_status"), "unanswered")
         .when(~answered, "refused")
-        .when(F.col("_body").isNull(), "malformed_body")
-        .when(measurement.isNotNull() & F.col("_values").isNull(), "malformed_measurement")
+        .when(F.isnull("_body"), "malformed_body")
+        .when(measurement.isNull() & has_key, "malformed_measurement")
     )
     calls = (
-        responses.withColumn("_body", payloads.once(body))
-        .withColumn("_values", values)
-        .withColumns({name: payloads.number(F.col("_values")[key]) for name, key in _MEASURED.items()})
+        responses.withColumn("_body", payloads.parse_object(F.when(answered, F.col("body")), fields))
+        .withColumns({name: measurement[key] for name, key in _MEASURED.items()})
         .withColumn("failure", failure)
     )
     # Rows that were logged twice are merged only now, so that no body is shuffled.
-    return calls.drop("body", "_body", "_values").distinct()
+    return calls.drop("body", "_body").distinct()
 
 
 def call_readings(calls: DataFrame, watch_points: DataFrame) -> DataFrame:

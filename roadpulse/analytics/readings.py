@@ -13,9 +13,12 @@ from roadpulse.functions.congestion import congestion_index, traffic_status
 AVENUE = ("avenue",)
 TIME_ORDER = ("event_time", "reading_id")
 
-TEXT_FIELDS = ("avenue", "coords")
-NUMBER_FIELDS = ("timestamp", "current_speed", "free_flow_speed", "confidence")
-PAYLOAD_FIELDS = TEXT_FIELDS + NUMBER_FIELDS
+PAYLOAD_SCHEMA = (
+    "avenue string, coords string, timestamp double, "
+    "current_speed double, free_flow_speed double, confidence double"
+)
+_PAYLOAD_TYPES = dict(field.split() for field in PAYLOAD_SCHEMA.split(","))
+PAYLOAD_FIELDS = tuple(_PAYLOAD_TYPES)
 
 # What a reading must have to say how an avenue was doing at some time.
 USABLE = ("avenue", "event_time", "current_speed")
@@ -50,15 +53,13 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS)
 
     No message is dropped: whatever cannot be read is null.
     """
-    schema = ", ".join(f"{name}: {'string' if name in TEXT_FIELDS else 'variant'}" for name in fields)
-    parsed = F.col("_parsed")
-    values = {name: parsed[name] if name in TEXT_FIELDS else payloads.number(parsed[name]) for name in fields}
-    return (
-        messages.withColumn("_parsed", payloads.once(payloads.parse_object(F.col("payload").cast("string"), schema)))
-        .withColumn("well_formed", parsed.isNotNull())
-        .select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
-        .withColumn("event_time", clock.from_epoch(F.col("timestamp")))
-        .drop("_parsed")
+    schema = ", ".join(f"{name}: {_PAYLOAD_TYPES[name]}" for name in fields)
+    parsed = messages.withColumn("_parsed", payloads.parse_object(F.col("payload").cast("string"), schema))
+    return parsed.select(
+        *messages.columns,
+        *(f"_parsed.{name}" for name in fields),
+        clock.from_epoch(F.col("_parsed.timestamp")).alias("event_time"),
+        F.isnotnull("_parsed").alias("well_formed"),
     )
 
 
@@ -81,8 +82,9 @@ def message_faults() -> Column:
         "negative_speed": F.col("current_speed") < 0,
         "no_free_flow": F.coalesce(F.col("free_flow_speed") <= 0, F.lit(True)),
     }
+    reasons = F.array(*(F.when(applies, reason) for reason, applies in field_faults.items()))
     return (
-        F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, F.lit(["empty"]))
+        F.when(F.zeroifnull(F.length("payload")) == 0, F.lit(["empty"]))
         .when(~F.col("well_formed"), F.lit(["malformed"]))
-        .otherwise(F.array_compact(F.array(*(F.when(test, reason) for reason, test in field_faults.items()))))
+        .otherwise(F.array_compact(reasons))
     )

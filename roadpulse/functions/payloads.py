@@ -10,28 +10,22 @@ _END_MARK = "_end_of_text"
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """The struct of ``fields`` (as in ``a: string, b: variant``); null unless the text is one JSON object.
+    """The struct of ``fields``, as in ``a: string, b: double``; null unless the text is one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the first of two
-    array elements, and accepted only if the second turns out to be the mark that was put behind it.
+    A field of another type, such as a quoted number, is null. ``from_json`` ignores whatever follows the
+    first value, so the text is parsed as the first of two array elements, and accepted only if the second
+    turns out to be the mark that was put behind it.
+
+    The result is a generator of one row: later filters and projections cannot each repeat the parsing.
     """
     framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":0}}]'))
-    elements = F.from_json(framed, f"array<struct<{fields}, {_END_MARK}: string>>", _STRICT)
+    elements = F.from_json(framed, f"array<struct<{fields}, {_END_MARK}: int>>", _STRICT)
 
     def only_object(parsed: Column) -> Column:
-        return F.when((F.array_size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull(), F.get(parsed, 0))
-
-    return F.transform(F.array(elements), only_object)[0]
-
-
-def once(value: Column) -> Column:
-    """``value`` behind a generator, so that filters and projections on it do not each evaluate it again."""
-    return F.explode(F.array(value))
-
+        ends_at_mark = (F.array_size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
+        return F.when(ends_at_mark, F.get(parsed, 0))
 
-def number(value: Column | str) -> Column:
-    """The double in a variant; null for any other JSON value, such as a quoted number."""
-    return F.to_json(value).try_cast("double")
+    return F.explode(F.transform(F.array(elements), only_object))
 
 
 def encode(*columns: Column | str) -> Column:

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.calls import call_readings, read_calls
-from roadpulse.analytics.readings import PAYLOAD_FIELDS
+from roadpulse.analytics.readings import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 from roadpulse.functions import payloads
 from roadpulse.sources.feeds import Feed
 from roadpulse.sources.table import Table
 from roadpulse.workspace import checkpoint
 
-READING_SCHEMA = (
-    "response_id bigint, avenue string, coords string, timestamp double, "
-    "current_speed double, free_flow_speed double, confidence double"
-)
+READING_SCHEMA = f"response_id bigint, {PAYLOAD_SCHEMA}"
 FAILURE_SCHEMA = (
     "response_id bigint, poller_id bigint, avenue string, received_at timestamp, http_status int, failure string"
 )
@@ -23,13 +20,11 @@ FAILURE_SCHEMA = (
 
 def publish_calls(responses: DataFrame, watch_points: DataFrame, feed: Feed, failures_path: str) -> None:
     """Publish one message per successful call and record the failed ones. Calls seen before are skipped."""
-    spark, failures = responses.sparkSession, Table(failures_path, FAILURE_SCHEMA)
     calls = checkpoint(read_calls(responses))
     messages = call_readings(calls, watch_points).select(
         F.col("response_id").alias("message_id"),
         F.col("received_at").alias("arrived_at"),
         payloads.encode("response_id", *PAYLOAD_FIELDS).alias("payload"),
     )
-    feed.publish(messages.join(feed.published_ids(spark), "message_id", "left_anti"))
-    failed = calls.where(F.col("failure").isNotNull())
-    failures.append(failed.join(failures.recover(spark).read(spark), "response_id", "left_anti"))
+    feed.publish(messages.join(feed.published_ids(responses.sparkSession), "message_id", "left_anti"))
+    Table(failures_path, FAILURE_SCHEMA).append_missing(calls.where(F.isnotnull("failure")), "response_id")

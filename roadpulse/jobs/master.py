@@ -10,6 +10,7 @@ from roadpulse.functions import clock
 from roadpulse.sources.dataset import SCHEMAS
 from roadpulse.sources.feeds import MESSAGE_SCHEMA
 from roadpulse.sources.table import Table
+from roadpulse.workspace import checkpoint
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
@@ -35,9 +36,9 @@ def load_history(history: DataFrame, path: str, keyless_path: str) -> None:
 
 def merge_messages(messages: DataFrame, path: str, keyless_path: str) -> None:
     """Upsert messages into the days that they touch. The last to arrive wins, in whatever order merges run."""
-    spark, keyless = messages.sparkSession, Table(keyless_path, MESSAGE_SCHEMA)
-    parsed = parse_messages(messages)
-    keyless.append(parsed.where(~has_all(*_KEY)).join(keyless.recover(spark).read(spark), "message_id", "left_anti"))
+    lacks_key = ~has_all(*_KEY)
+    parsed = checkpoint(parse_messages(messages).withColumn("payload", F.when(lacks_key, F.col("payload"))))
+    Table(keyless_path, MESSAGE_SCHEMA).append_missing(parsed.where(lacks_key), "message_id")
     updates = _candidates(parsed, "message_id", INSERTED)
     master_table(path).merge(updates, lambda stored, new: _winners(stored.unionByName(new)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadpulse.analytics.neighbors import hop_features
@@ -16,6 +17,11 @@ FEATURE_SETS = {
 def compare_feature_sets(readings: DataFrame, avenue_links: DataFrame) -> DataFrame:
     """One row per feature set, with its least-squares ``coefficients`` (intercept first) and their error."""
     problem = LeastSquares(hop_features(readings, avenue_links), FEATURE_SETS["lags_graph"], "congestion_index")
-    fits = [(name, problem.rows, *problem.solve(features)) for name, features in FEATURE_SETS.items()]
-    schema = "feature_set string, readings bigint, coefficients array<double>, rmse double"
-    return readings.sparkSession.createDataFrame(fits, schema)
+    coefficients, errors = zip(*(problem.solve(features) for features in FEATURE_SETS.values()))
+    fits = {
+        "feature_set": list(FEATURE_SETS),
+        "readings": [problem.rows] * len(FEATURE_SETS),
+        "coefficients": coefficients,
+        "rmse": pa.array(errors, pa.float64()),
+    }
+    return readings.sparkSession.createDataFrame(pa.table(fits))

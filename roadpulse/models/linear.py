@@ -13,8 +13,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.workspace import checkpoint_and_count
-
 # Just enough of a penalty to keep the fit defined when features repeat each other.
 _RIDGE = 1e-4
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
@@ -39,22 +37,22 @@ class LinearModel:
 
 
 def fit_regression(rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
-    """Least squares on the rows that have a label."""
+    """Least squares on the rows that have a label. They are read twice, so checkpoint costly ones."""
     return _fit(GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE), rows, features, label)
 
 
 def fit_classifier(rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
-    """Logistic regression on the rows that have a boolean label."""
+    """Logistic regression on the rows that have a boolean label. They are read once per iteration."""
     return _fit(GeneralizedLinearRegression(family="binomial", regParam=_RIDGE), rows, features, label)
 
 
 def _fit(estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
     values = F.array(*(feature.cast("double") for feature in features.values()))
-    labelled = rows.select(values.alias("features"), label.cast("double").alias("label"))
-    training, count = checkpoint_and_count(labelled.where(F.col("label").isNotNull()))
-    if not count:
+    labelled = rows.where(label.isNotNull())
+    if labelled.isEmpty():
         return LinearModel()
-    fitted = estimator.fit(training.withColumn("features", array_to_vector("features")))
+    training = labelled.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
+    fitted = estimator.fit(training)
     weights = np.round(fitted.coefficients.toArray(), _WEIGHT_DECIMALS).tolist()
     return LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights)))
 

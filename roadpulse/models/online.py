@@ -134,5 +134,13 @@ def _replay(minutes: pa.Table, state: np.ndarray) -> pa.Table:
         errors.append(max(state @ means @ state, 0.0) ** 0.5)
         state = step @ state
         weights.append(state[:-1])
-    given = {name: minutes[name] for name in ("batch_start", "readings", "products")}
-    return pa.table({**given, "weights_before": weights[:-1], "weights": weights[1:], "rmse_before": errors})
+    return pa.table(
+        {
+            "batch_start": minutes["batch_start"].cast(pa.timestamp("us", "UTC")),
+            "readings": minutes["readings"],
+            "products": minutes["products"],
+            "weights_before": weights[:-1],
+            "weights": weights[1:],
+            "rmse_before": errors,
+        }
+    )

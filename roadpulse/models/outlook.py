@@ -74,7 +74,8 @@ def ghost_layer(readings: DataFrame) -> DataFrame:
     """Each avenue's latest reading beside the congestion expected a quarter of an hour later."""
     index, features = F.col("congestion_index"), {**signals.recent_load(), **signals.daily_rhythm()}
     rows = signals.with_recent_past(readings)
-    examples = with_earliest_after(rows, AVENUE, TIME_ORDER, later=minutes_away(GHOST_MINUTES, index))
+    later = minutes_away(GHOST_MINUTES, index)
+    examples = checkpoint(with_earliest_after(rows, AVENUE, TIME_ORDER, later=later))
     present = 100 * signals.load()
     model = fit_regression(examples, features, F.col("later") - present)
     latest_coords = last_rows(readings, AVENUE, TIME_ORDER).select("avenue", "coords")

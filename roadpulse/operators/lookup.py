@@ -25,10 +25,15 @@ class Lookup:
         self.table, size = checkpoint_and_measure(table, F.sum(row_bytes))
         self._fits_broadcast = (size or 0) <= settings.broadcast_limit(table.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a plain join whose keys are known to be evenly spread."""
+        return F.broadcast(self.table) if self._fits_broadcast else self.table
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._fits_broadcast:
-            return facts.join(F.broadcast(self.table), self.keys, how)
+            return facts.join(self.hinted, self.keys, how)
         hot = F.broadcast(self._hot_keys(facts))
         shards = F.coalesce(_SHARDS, F.lit(1))
         # Salting by content rather than by chance sends a row to the same task when its stage is redone.

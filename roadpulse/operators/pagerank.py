@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import settings
 from roadpulse.operators.graphs import degrees
-from roadpulse.operators.lookup import lookup_join
+from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.workspace import checkpoint, checkpoint_and_measure
 
 DAMPING = 0.85
@@ -56,7 +56,7 @@ class _Walk:
         )
         # A link without a share from each node to itself keeps the node in the table from step to step.
         stays = self._nodes.select("node", F.lit(0), "node", F.lit(None))
-        self._links = checkpoint(links.union(stays))
+        self._links = Lookup(links.union(stays), "node", "shard").hinted
         self.start = self._nodes.select("node", "shards", F.lit(1.0).alias("pagerank"))
 
     def advance(self, ranks: DataFrame, steps: int) -> DataFrame:

@@ -50,7 +50,7 @@ def shortest_paths(
     spread = partial(_spread_through_cells, weights=list(weights), keep_paths=keep_paths)
     state, labels, improved = LoopState(spark, "paths"), _first_labels(trips, weights, limit), True
     while improved:
-        visits = _visits(labels.where("improved"), doors).repartition(settings.parallelism(spark), "cell", "shard")
+        visits = _visits(labels.where("improved"), doors)
         offers = cells.join(visits).mapInArrow(spread, from_arrow_schema(_LABEL_SCHEMA))
         labels, improved = state.save(_merged(labels, offers, limit), F.count_if("improved"))
     return labels.where(F.col("node") == F.col("destination")).select(*_SEARCH, "cost", "path")
@@ -90,9 +90,13 @@ def _visits(improved: DataFrame, doors: Lookup) -> DataFrame:
     """The labels that enter each cell, in shards of whole searches so that a popular cell fills many tasks."""
     entering = doors.join(improved).where(F.col("cell") != F.col("found_in"))
     crowds = entering.groupBy("cell").agg(F.ceil(F.count("*") / _LABELS_PER_VISIT).alias("shards"))
-    shard = F.pmod(F.xxhash64(*_SEARCH), "shards").alias("shard")
-    label = F.struct(*_SEARCH, "bound", "node", "cost", "path")
-    return lookup_join(entering, crowds, "cell").groupBy("cell", shard).agg(F.collect_list(label).alias("labels"))
+    return (
+        lookup_join(entering, crowds, "cell")
+        .withColumn("shard", F.pmod(F.xxhash64(*_SEARCH), "shards"))
+        .repartition(settings.parallelism(improved.sparkSession), "cell", "shard")
+        .groupBy("cell", "shard")
+        .agg(F.collect_list(F.struct(*_SEARCH, "bound", "node", "cost", "path")).alias("labels"))
+    )
 
 
 def _merged(labels: DataFrame, offers: DataFrame, limit: float) -> DataFrame:

@@ -28,8 +28,13 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 
 def fair_share(spark: SparkSession, total_rows: float) -> int:
     """The size above which a group is split: half of what a task gets when rows are spread evenly."""
-    pieces = min(2 * settings.parallelism(spark), MAX_PIECES)
-    return max(settings.MIN_PIECE_ROWS.of(spark), math.ceil(total_rows / pieces))
+    return max(settings.MIN_PIECE_ROWS.of(spark), _even_share(spark, total_rows))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give all cores a part of an input that has few partitions, such as one file or one topic partition."""
+    has_few_partitions = 2 * rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(key) if has_few_partitions else rows
 
 
 class Pieces:
@@ -81,10 +86,15 @@ class Pieces:
         return F.aggregate(F.lit(self._steps), F.lit(0), advance)
 
 
+def _even_share(spark: SparkSession, total_rows: float) -> int:
+    return math.ceil(total_rows / min(2 * settings.parallelism(spark), MAX_PIECES))
+
+
 def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int) -> list[Row]:
     """Every ``spacing``-th sampled row of each group, out of about ``spacing * MAX_PIECES`` at most."""
-    total = positions.count()
-    piece_rows = fair_share(positions.sparkSession, total)
+    spark, total = positions.sparkSession, positions.count()
+    # Without keys the whole table is one group, which is always worth cutting.
+    piece_rows = fair_share(spark, total) if keys else max(spacing, _even_share(spark, total))
     if total <= piece_rows:
         return []
     sample = (

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.analytics.dashboard import headline_history
 from roadpulse.analytics.readings import enrich_messages
-from roadpulse.plans.inputs import MESSAGES_SQL, POSITION_SQL
-from roadpulse.plans.layers import fill_serving_feed
+from roadpulse.plans.inputs import MESSAGES_SQL, POSITION_SQL, fill_serving_feed
 from roadpulse.sources.dataset import load
 from roadpulse.streaming import dashboard
 from roadpulse.streaming.runtime import Schedule, wait_for

@@ -16,6 +16,7 @@ from roadpulse.plans.inputs import (
     INDEX_SQL,
     MESSAGES_SQL,
     READINGS_SQL,
+    fill_serving_feed,
     message_archive,
     stream_unordered,
 )
@@ -209,13 +210,5 @@ FROM (FROM readings UNION ALL BY NAME
 GROUP BY ALL"""
 
 
-def fill_serving_feed(spark: SparkSession, data_dir: str) -> FolderFeed:
-    """A new serving feed to which the speed layer has published all the messages."""
-    folder = new_folder(spark, "serving")
-    serving = FolderFeed(f"{folder}/feed")
-    stream_unordered(data_dir, folder, lambda feed, when: speed_layer.start_serving(spark, feed, serving, when))
-    return serving
-
-
 def _catch_up(spark: SparkSession, source: FolderFeed, at: Locations) -> None:
     wait_for(*speed_layer.start(spark, source, at.lake, FolderFeed(at.serving_feed), Schedule(at.checkpoint)))

@@ -18,7 +18,7 @@ class Setting:
 
 
 # A group is never split into pieces smaller than this.
-MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 2_000)
+MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 20_000)
 # Edges of a graph that one task works on at a time.
 CELL_EDGES = Setting("spark.roadpulse.cellEdges", 8_000)
 # Micro-batches in which an archived feed is replayed to a stateful job.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "speed_history": (
@@ -38,3 +39,11 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Stored readings: a history table, or the speed layer's lake with its message ids as reading ids."""
+    stored = spark.read.parquet(path)
+    if "reading_id" not in stored.columns:
+        stored = stored.withColumnRenamed("message_id", "reading_id")
+    return stored.select(StructType.fromDDL(SCHEMAS["speed_history"]).names)

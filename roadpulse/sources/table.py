@@ -35,6 +35,11 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str, partition_by: tuple[str, ...]) -> Table:
+        """An existing table, with the schema of its files."""
+        return cls(path, spark.read.parquet(path).schema.toDDL(), partition_by)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
         return self._scan(spark, self.path).select(self._columns)
@@ -50,6 +55,10 @@ class Table:
         """Add rows, leaving the existing files as they are."""
         self._apply(_APPEND, self._gathered(rows), change)
 
+    def append_missing(self, rows: DataFrame, key: str) -> None:
+        """Add the rows whose unique ``key`` the table does not have yet."""
+        self.append(rows.join(self.recover(rows.sparkSession).read(rows.sparkSession), key, "left_anti"))
+
     def merge(
         self,
         updates: DataFrame,

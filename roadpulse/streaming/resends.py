@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.analytics.readings import PAYLOAD_FIELDS, has_all
+from roadpulse.analytics.readings import PAYLOAD_FIELDS, PAYLOAD_SCHEMA, has_all
 from roadpulse.functions import clock
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed
 from roadpulse.sources.sinks import Sink
@@ -15,10 +15,7 @@ from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
 
 MEMORY_SECONDS = clock.DAY
 
-_PAYLOAD_SCHEMA = (
-    "avenue string, coords string, timestamp double, current_speed double, free_flow_speed double, confidence double"
-)
-SCHEMA = f"message_id bigint, arrived_at timestamp, {_PAYLOAD_SCHEMA}"
+SCHEMA = f"message_id bigint, arrived_at timestamp, {PAYLOAD_SCHEMA}"
 
 
 def first_copies(sightings: DataFrame) -> DataFrame:
@@ -44,21 +41,21 @@ def start(spark: SparkSession, source: Feed, sink: Sink, schedule: Schedule) ->
     A day of sightings is too much to rewrite with every batch, so they are appended to a table beside the
     checkpoint. Its days older than yesterday are never read again and may be expired.
     """
-    schema = f"{SCHEMA}, measured_minute bigint, batch string, arrival_date date"
+    schema = f"{SCHEMA}, measured_hour bigint, batch string, arrival_date date"
     seen = Table(f"{schedule.checkpoint}/sightings", schema, ("arrival_date",))
 
     def filter_batch(batch: MicroBatch) -> None:
         new = batch.readings(PAYLOAD_FIELDS, has_all("avenue", "timestamp")).select(
             *(*ARRIVAL_ORDER, *PAYLOAD_FIELDS),
-            F.floor(F.col("timestamp") / clock.MINUTE).alias("measured_minute"),
+            F.floor(F.col("timestamp") / clock.HOUR).alias("measured_hour"),
             F.lit(batch.change.sequence).alias("batch"),
             clock.utc_date("arrived_at").alias("arrival_date"),
         )
         oldest_date = clock.utc_date(clock.shifted(F.min("arrived_at"), -MEMORY_SECONDS))
-        since, minutes = new.agg(oldest_date, F.collect_set("measured_minute")).first()
-        # Copies share their timestamp, so only sightings measured in the same minutes are fetched.
+        since, hours = new.agg(oldest_date, F.collect_set("measured_hour")).first()
+        # Copies share their timestamp, so only sightings measured in the same hours are fetched.
         earlier = seen.recover(batch.spark).read(batch.spark).where(
-            (F.col("arrival_date") >= since) & F.col("measured_minute").isin(minutes) & (F.col("batch") < batch.change.sequence)
+            (F.col("arrival_date") >= since) & F.col("measured_hour").isin(hours) & (F.col("batch") < batch.change.sequence)
         )
         both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         sink.append(first_copies(both).where("is_new").drop("is_new"), batch.change)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.analytics.readings import USABLE, has_all, parse_messages
 from roadpulse.functions.congestion import congestion_index
+from roadpulse.operators.pieces import spread
 from roadpulse.sources.feeds import MESSAGE_SCHEMA
 from roadpulse.sources.table import ChangeId, Table, no_rows, store
 
@@ -49,6 +50,10 @@ class MicroBatch:
         self.change = ChangeId(query_id, f"{number:010d}")
         self._number, self._schedule, self._cleanup = number, schedule, cleanup
 
+    def messages(self) -> DataFrame:
+        """The batch's messages, divided so that all cores can parse them."""
+        return spread(self.rows, "message_id")
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` at hand until the batch ends."""
         self._cleanup.callback(rows.unpersist)
@@ -60,7 +65,7 @@ class MicroBatch:
         By default a message is usable if it has an avenue, a time and a speed.
         """
         is_usable = F.coalesce(has_all(*USABLE) if usable is None else usable, F.lit(False))
-        judged = parse_messages(self.rows, fields).withColumn("usable", is_usable)
+        judged = parse_messages(self.messages(), fields).withColumn("usable", is_usable)
         judged = self.cache(judged.withColumn("payload", F.when(~F.col("usable"), F.col("payload"))))
         self._schedule.set_aside_table.append(judged.where(~F.col("usable")), self.change)
         kept = judged.where("usable").drop("payload", "usable", "well_formed")

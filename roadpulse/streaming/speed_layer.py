@@ -45,16 +45,25 @@ def start(
 def start_lake(spark: SparkSession, source: Feed, lake_path: str, schedule: Schedule) -> StreamingQuery:
     """Append to the lake. It is not written by Spark's file sink, whose file log would forbid compaction."""
     lake = lake_table(lake_path)
-    return start_batches(enrich_messages(source.stream(spark)), lambda batch: lake.append(batch.rows, batch.change), schedule)
+
+    def append(batch: MicroBatch) -> None:
+        lake.append(enrich_messages(batch.messages()), batch.change)
+
+    return start_batches(source.stream(spark), append, schedule)
 
 
 def start_serving(spark: SparkSession, source: Feed, serving: Feed, schedule: Schedule) -> StreamingQuery:
-    served = enrich_messages(source.stream(spark)).select(
-        *("message_id", "arrived_at", *PAYLOAD_FIELDS, "congestion_index", "status"),
-        clock.utc_text("event_time").alias("event_time"),
-        *DATE_PARTS,
-    )
-    return start_batches(to_messages(served), lambda batch: serving.publish(batch.rows, batch.change), schedule)
+    """Publish every enriched message as JSON."""
+
+    def publish(batch: MicroBatch) -> None:
+        served = enrich_messages(batch.messages()).select(
+            *("message_id", "arrived_at", *PAYLOAD_FIELDS, "congestion_index", "status"),
+            clock.utc_text("event_time").alias("event_time"),
+            *DATE_PARTS,
+        )
+        serving.publish(to_messages(served), batch.change)
+
+    return start_batches(source.stream(spark), publish, schedule)
 
 
 def decode_served(messages: DataFrame) -> DataFrame:
@@ -69,11 +78,12 @@ def start_validation(
     clean, quarantine = lake_table(clean_path), quarantine_table(quarantine_path)
 
     def sort_out(batch: MicroBatch) -> None:
-        judged, is_clean = batch.cache(batch.rows), F.size("reasons") == 0
+        judged = batch.cache(enrich_messages(batch.messages()).withColumn("reasons", message_faults()))
+        is_clean = F.size("reasons") == 0
         clean.append(judged.where(is_clean), batch.change)
         quarantine.append(judged.where(~is_clean).withColumnRenamed("status", "served_status"), batch.change)
 
-    return start_batches(enrich_messages(source.stream(spark)).withColumn("reasons", message_faults()), sort_out, schedule)
+    return start_batches(source.stream(spark), sort_out, schedule)
 
 
 def reconcile(spark: SparkSession, lake_path: str, serving: Feed) -> DataFrame:
