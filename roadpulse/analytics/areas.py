@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.indicators import congestion_summary, merged_summary
+from roadpulse.analytics.network import as_edges
 from roadpulse.functions import clock, geo
-from roadpulse.operators.lookup import lookup_join
+from roadpulse.functions.columns import evaluate_once, has_all
+from roadpulse.operators.graphs import with_ends
+from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.operators.spatial import box_contains, join_boxes, nearest_sites
 
 SNAP_RADIUS_M = 500
@@ -15,13 +18,13 @@ SNAP_RADIUS_M = 500
 
 def roads_inside(areas: DataFrame, segments: DataFrame, road_nodes: DataFrame) -> DataFrame:
     """Per area and road name, the segments that have both ends inside the area."""
-    positions = road_nodes.select("node_id", "lat", "lon")
-    named = segments.select("u", "v", "length_m", F.explode(F.array_distinct("road_names")).alias("road_name"))
-    located = lookup_join(named.where(F.col("road_name").isNotNull()), positions.toDF("u", "lat", "lon"), "u")
-    located = lookup_join(located, positions.toDF("v", "end_lat", "end_lon"), "v")
+    positions = Lookup(road_nodes.select(F.col("node_id").alias("node"), "lat", "lon"), "node")
+    road_name = F.explode(F.array_distinct("road_names")).alias("road_name")
+    named = as_edges(segments).select("src", "dst", "length_m", road_name).where(has_all("road_name"))
+    located = with_ends(named, positions, "inner").withColumnsRenamed({"src_lat": "lat", "src_lon": "lon"})
     return (
         join_boxes(located, areas)
-        .where(box_contains("end_lat", "end_lon"))
+        .where(box_contains("dst_lat", "dst_lon"))
         .groupBy("area_id", "road_name")
         .agg(F.count("*").alias("segments"), F.sum("length_m").alias("length_m"))
     )
@@ -29,19 +32,15 @@ def roads_inside(areas: DataFrame, segments: DataFrame, road_nodes: DataFrame) -
 
 def congestion_inside(areas: DataFrame, readings: DataFrame) -> DataFrame:
     """Per area and day, the congestion of everything measured inside it."""
-    points = (
-        readings.groupBy("coords", "avenue", clock.utc_date("event_time").alias("event_date"))
-        .agg(*congestion_summary())
-        .withColumns(geo.position())
-    )
+    by_point = readings.groupBy("coords", "avenue", clock.utc_date("event_time").alias("event_date"))
+    points = evaluate_once(by_point.agg(*congestion_summary()), geo.position())
     return join_boxes(points, areas).groupBy("area_id", "event_date").agg(*merged_summary())
 
 
 def snap_points(watch_points: DataFrame, road_nodes: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:
     """Each watched point with its position and the nearest intersection within the radius, if any."""
-    position = geo.position()
-    is_valid = geo.on_earth(position["lat"], position["lon"])
-    points = watch_points.select("avenue", *(F.when(is_valid, value).alias(name) for name, value in position.items()))
+    valid_position = {name: F.when(geo.on_earth(), F.col(name)) for name in ("lat", "lon")}
+    points = evaluate_once(watch_points, geo.position()).withColumns(valid_position)
     nearest = nearest_sites(points, road_nodes.select(F.col("node_id").alias("site"), "lat", "lon"), radius_m)
     snapped = lookup_join(points, nearest, "lat", "lon", how="left")
     return snapped.select("avenue", "lat", "lon", F.col("site").alias("node_id"), "distance_m")

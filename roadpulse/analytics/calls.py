@@ -10,6 +10,7 @@ from roadpulse.functions import clock, payloads
 from roadpulse.operators.lookup import lookup_join
 
 DAILY_QUOTA = 2_500
+_OK = 200
 
 # The flow service's names: the object that holds a measurement, and its key for each of our columns.
 _MEASUREMENT = "flowSegmentData"
@@ -21,18 +22,17 @@ def read_calls(responses: DataFrame) -> DataFrame:
 
     A body without a measurement is a success with nothing measured; a measurement that is no object is not.
     """
-    answered = F.col("http_status") == 200
     fields = f"{_MEASUREMENT}: struct<{', '.join(f'{key}: double' for key in _MEASURED.values())}>"
     measurement = F.col("_body")[_MEASUREMENT]
     has_key = F.array_contains(F.json_object_keys("body"), _MEASUREMENT)
     failure = (
         F.when(F.isnull("http_status"), "unanswered")
-        .when(~answered, "refused")
+        .when(F.col("http_status") != _OK, "refused")
         .when(F.isnull("_body"), "malformed_body")
         .when(measurement.isNull() & has_key, "malformed_measurement")
     )
     calls = (
-        responses.withColumn("_body", payloads.parse_object(F.when(answered, F.col("body")), fields))
+        payloads.with_object(responses, "_body", f"if(http_status = {_OK}, body, NULL)", fields)
         .withColumns({name: measurement[key] for name, key in _MEASURED.items()})
         .withColumn("failure", failure)
     )
@@ -49,7 +49,7 @@ def call_readings(calls: DataFrame, watch_points: DataFrame) -> DataFrame:
 
 def daily_health(calls: DataFrame) -> DataFrame:
     """Per poller and day: its calls by outcome, and the share of the daily quota that they used."""
-    answered, has_speed = F.col("http_status") == 200, F.col("current_speed").isNotNull()
+    answered, has_speed = F.col("http_status") == _OK, F.col("current_speed").isNotNull()
     return calls.groupBy("poller_id", clock.utc_date("received_at").alias("call_date")).agg(
         F.count("*").alias("calls"),
         F.count_distinct("avenue").alias("avenues"),

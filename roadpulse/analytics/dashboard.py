@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
 from roadpulse.functions.congestion import ELEVATION_PER_POINT, is_jammed, status_color
-from roadpulse.operators.series import with_previous
+from roadpulse.operators.series import Series
 from roadpulse.sources.feeds import ARRIVAL_ORDER
 from roadpulse.workspace import checkpoint
 
@@ -16,6 +16,7 @@ SLOWEST_SHOWN = 10
 
 
 def most_recent(messages: DataFrame) -> DataFrame:
+    """The messages that the dashboard shows: the last to have arrived."""
     return messages.orderBy(*(F.desc(name) for name in ARRIVAL_ORDER)).limit(RECENT_MESSAGES)
 
 
@@ -41,8 +42,8 @@ def headline_history(enriched: DataFrame) -> DataFrame:
         return {name: figure.over(frame) for name, figure in _figures().items()}
 
     shown = checkpoint(enriched.select(*ARRIVAL_ORDER, "congestion_index", F.col("avenue").alias("last_avenue")))
-    replayed = with_previous(shown, [], ARRIVAL_ORDER, RECENT_MESSAGES - 1, over_recent)
-    return replayed.select("message_id", *_figures(), "last_avenue")
+    feed = Series(shown, [], ARRIVAL_ORDER, lookback=RECENT_MESSAGES - 1)
+    return feed.with_previous(RECENT_MESSAGES - 1, over_recent).rows.select("message_id", *_figures(), "last_avenue")
 
 
 def map_layer(recent: DataFrame) -> DataFrame:
@@ -50,7 +51,11 @@ def map_layer(recent: DataFrame) -> DataFrame:
     index = F.col("congestion_index")
     tooltip = F.concat("avenue", F.when(index.isNotNull(), F.format_string(": %.2f%%", index)))
     return recent.withColumns(geo.position()).select(
-        *("message_id", "avenue", "lat", "lon", "congestion_index"),
+        "message_id",
+        "avenue",
+        "lat",
+        "lon",
+        "congestion_index",
         (index * ELEVATION_PER_POINT).alias("elevation"),
         "status",
         status_color().alias("color"),

@@ -6,34 +6,36 @@ from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import AVENUE, TIME_ORDER, has_all, slot_means
+from roadpulse.analytics.readings import SLOT_SECONDS, TIME_ORDER, avenue_series, slot_means
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
 from roadpulse.operators.ranking import time_quantile
-from roadpulse.operators.series import Span, with_earliest_after, with_lags, with_latest_before
+from roadpulse.operators.series import Span
 
-SLOT_SECONDS = 5 * clock.MINUTE
 # How much further away than asked for a reading may be and still stand in; polls come every 3 to 5 minutes.
 TOLERANCE = timedelta(minutes=5)
 CONGESTION_LAGS = ("lag1", "lag2", "lag3")
 
 
-def minutes_away(minutes: int, value: Column) -> Span:
+def minutes_away(minutes: int, value: str) -> Span:
+    """Asks for ``value`` of the reading that stands for the time so many minutes away."""
     return Span(timedelta(minutes=minutes), timedelta(minutes=minutes) + TOLERANCE, value)
 
 
 def with_speed_lags(readings: DataFrame, order: Sequence[str] = TIME_ORDER, **more: tuple[str, int]) -> DataFrame:
     """Add the avenue's two previous speeds, the ``trend`` between them, and any ``more`` lags."""
     lags = {"speed_lag1": ("current_speed", 1), "speed_lag2": ("current_speed", 2), **more}
-    return with_lags(readings, AVENUE, order, **lags).withColumn("trend", F.col("speed_lag1") - F.col("speed_lag2"))
+    lagged = avenue_series(readings, order).with_lags(**lags).rows
+    return lagged.withColumn("trend", F.col("speed_lag1") - F.col("speed_lag2"))
 
 
 def with_congestion_lags(readings: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """Add the avenue's three previous congestion indexes, 0 where there is none."""
     lags = {name: ("congestion_index", back) for back, name in enumerate(CONGESTION_LAGS, start=1)}
-    return with_lags(readings, AVENUE, order, **lags).fillna(0.0, list(lags))
+    return avenue_series(readings, order).with_lags(**lags).rows.fillna(0.0, list(lags))
 
 
 def speed_memory(history: DataFrame) -> DataFrame:
@@ -43,31 +45,35 @@ def speed_memory(history: DataFrame) -> DataFrame:
         speed_lag3=("current_speed", 3),
         previous_time=("event_time", 1),
     )
-    return lagged.select(
-        *("reading_id", "avenue", "event_time", "current_speed"),
-        *("speed_lag1", "speed_lag2", "speed_lag3", "trend"),
-        clock.seconds_between("previous_time", "event_time").alias("seconds_since_previous"),
+    return lagged.withColumn("seconds_since_previous", clock.seconds_between("previous_time", "event_time")).select(
+        "reading_id",
+        "avenue",
+        "event_time",
+        "current_speed",
+        "speed_lag1",
+        "speed_lag2",
+        "speed_lag3",
+        "trend",
+        "seconds_since_previous",
     )
 
 
 def clock_lags(readings: DataFrame) -> DataFrame:
     """Each reading with the avenue's speed 5 and 10 minutes earlier by the clock rather than by row."""
-    spans = {f"speed_{minutes}_min_ago": minutes_away(minutes, F.col("current_speed")) for minutes in (5, 10)}
+    spans = {f"speed_{minutes}_min_ago": minutes_away(minutes, "current_speed") for minutes in (5, 10)}
     trend = F.col("speed_5_min_ago") - F.col("speed_10_min_ago")
-    found = with_latest_before(readings, AVENUE, TIME_ORDER, **spans)
+    found = avenue_series(readings).with_latest_before(**spans).rows
     return found.select("reading_id", "avenue", "current_speed", *spans, trend.alias("trend"))
 
 
 def horizon_labels(readings: DataFrame, horizons: Sequence[int] = (15, 30)) -> DataFrame:
     """Each reading with the speed really measured so many minutes later, and when that was."""
-    measured = F.struct("current_speed", "event_time")
-    spans = {f"after_{minutes}": minutes_away(minutes, measured) for minutes in horizons}
+    spans = {f"after_{minutes}": minutes_away(minutes, "struct(current_speed, event_time)") for minutes in horizons}
     labels = []
     for minutes in horizons:
-        later = F.col(f"after_{minutes}")
-        labels.append(later["current_speed"].alias(f"speed_in_{minutes}_min"))
-        labels.append(later["event_time"].alias(f"time_{minutes}_min"))
-    found = with_earliest_after(readings, AVENUE, TIME_ORDER, **spans)
+        labels.append(F.col(f"after_{minutes}.current_speed").alias(f"speed_in_{minutes}_min"))
+        labels.append(F.col(f"after_{minutes}.event_time").alias(f"time_{minutes}_min"))
+    found = avenue_series(readings).with_earliest_after(**spans).rows
     return found.select("reading_id", "avenue", "current_speed", *labels)
 
 
@@ -76,9 +82,14 @@ def falling_speeds(readings: DataFrame) -> DataFrame:
     change = F.col("current_speed") - F.col("speed_lag1")
     return (
         with_speed_lags(readings, fall_start=("event_time", 2))
-        .where((F.col("current_speed") < F.col("speed_lag1")) & (F.col("speed_lag1") < F.col("speed_lag2")))
+        .where("current_speed < speed_lag1 AND speed_lag1 < speed_lag2")
         .select(
-            *("reading_id", "avenue", "event_time", "current_speed", "speed_lag1", "speed_lag2"),
+            "reading_id",
+            "avenue",
+            "event_time",
+            "current_speed",
+            "speed_lag1",
+            "speed_lag2",
             change.alias("speed_change"),
             (change - F.col("trend")).alias("acceleration"),
             clock.seconds_between("fall_start", "event_time").alias("span_seconds"),
@@ -88,20 +99,19 @@ def falling_speeds(readings: DataFrame) -> DataFrame:
 
 def speed_grid(readings: DataFrame, carried_slots: int = 3) -> DataFrame:
     """A regular 5-minute speed series per avenue; a speed is carried into at most so many empty slots."""
-    slots = slot_means(readings, "current_speed", SLOT_SECONDS)
     # However busy an avenue is, it has one row per slot of the calendar here.
     next_filled = F.lead("slot_start").over(Window.partitionBy("avenue").orderBy("slot_start"))
-    empty_slots = (clock.seconds_between("slot_start", next_filled) / SLOT_SECONDS).cast("int") - 1
-    step = F.col("step")
+    empty_slots = (clock.seconds_between("slot_start", "next_filled") / SLOT_SECONDS).cast("int") - 1
     return (
-        slots.withColumn("reach", F.least(empty_slots, F.lit(carried_slots)))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "reach")))
+        slot_means(readings, "current_speed")
+        .withColumn("next_filled", next_filled)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(empty_slots, F.lit(carried_slots)))))
         .select(
             "avenue",
-            clock.shifted("slot_start", step * SLOT_SECONDS).alias("slot_start"),
-            F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
+            clock.shifted("slot_start", f"step * {SLOT_SECONDS}").alias("slot_start"),
+            F.expr("if(step = 0, readings, 0)").alias("readings"),
             F.col("current_speed").alias("speed"),
-            (step > 0).alias("carried"),
+            (F.col("step") > 0).alias("carried"),
         )
     )
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import has_all
 from roadpulse.functions import clock, geo
+from roadpulse.functions.columns import evaluate_once, has_all
 from roadpulse.functions.congestion import FLUID, JAMMED, MODERATE, congestion_index, is_jammed, traffic_status
 from roadpulse.operators.ranking import first_rows, number_rows
-from roadpulse.operators.series import with_position
+from roadpulse.operators.series import Series
 
 QUARTER_HOUR = 15 * clock.MINUTE
 
@@ -77,12 +77,10 @@ def longest_jammed(readings: DataFrame, per_day: int = 10) -> DataFrame:
 def zone_ranking(readings: DataFrame) -> DataFrame:
     """All map zones, ranked by the share of their readings that are jammed."""
     zones = (
-        readings.groupBy("coords", "avenue")
-        .agg(*congestion_summary())
-        .withColumns(geo.zone())
+        evaluate_once(readings.groupBy("coords", "avenue").agg(*congestion_summary()), geo.zone())
+        .where(has_all("zone_lat", "zone_lon"))
         .groupBy("zone_lat", "zone_lon")
         .agg(*merged_summary())
-        .where(has_all("zone_lat", "zone_lon"))
         .withColumn("jam_share", F.col("jam_readings") / F.col("readings"))
         .select("zone_lat", "zone_lon", "readings", "avenues", "jam_readings", "jam_share", "mean_congestion")
     )
@@ -180,5 +178,5 @@ def _with_middle_speed(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``middle_speed`` to the one or two middle rows of each group; its mean is the exact median."""
     dated = readings.withColumns(clock.calendar_parts("event_time"))
     in_middle = F.abs(2 * F.col("position") - F.col("series_size") - 1) <= 1
-    ranked = with_position(dated, keys, ["current_speed", "reading_id"])
+    ranked = Series(dated, keys, ["current_speed", "reading_id"]).with_position().rows
     return ranked.withColumn("middle_speed", F.when(in_middle, F.col("current_speed")))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.analytics.indicators import QUARTER_HOUR
 from roadpulse.analytics.neighbors import clean_links
-from roadpulse.analytics.readings import AVENUE, TIME_ORDER, has_all
+from roadpulse.analytics.readings import TIME_ORDER, avenue_series
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import JAMMED, is_jammed, traffic_status
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.lookup import lookup_join
-from roadpulse.operators.series import Span, with_earlier_max, with_earliest_after, with_lags
+from roadpulse.operators.series import Series, Span
 from roadpulse.workspace import checkpoint
 
 # Readings further apart than this say nothing about the time between them.
@@ -23,7 +24,7 @@ MAX_GAP_SECONDS = 10 * clock.MINUTE
 
 def with_previous_status(readings: DataFrame) -> DataFrame:
     """Add ``previous_status``: that of the avenue's reading before, null if there is no recent one."""
-    lagged = with_lags(readings, AVENUE, TIME_ORDER, _index=("congestion_index", 1), _time=("event_time", 1))
+    lagged = avenue_series(readings).with_lags(_index=("congestion_index", 1), _time=("event_time", 1)).rows
     is_recent = clock.seconds_between("_time", "event_time") <= MAX_GAP_SECONDS
     return lagged.withColumn("previous_status", F.when(is_recent, traffic_status("_index"))).drop("_index", "_time")
 
@@ -37,17 +38,14 @@ def episodes(readings: DataFrame) -> DataFrame:
         .where(is_jammed())
         .select("avenue", *TIME_ORDER, "congestion_index", "current_speed", start)
     )
+    in_runs = avenue_series(jammed).with_earlier_max("earlier_start", "start").rows
     first_reading_id = F.coalesce("start", "earlier_start")["reading_id"]
-    return (
-        with_earlier_max(jammed, AVENUE, TIME_ORDER, "earlier_start", F.col("start"))
-        .groupBy(first_reading_id.alias("first_reading_id"), "avenue")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("readings"),
-            F.max("congestion_index").alias("peak_congestion"),
-            F.min("current_speed").alias("min_speed"),
-        )
+    return in_runs.groupBy(first_reading_id.alias("first_reading_id"), "avenue").agg(
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("readings"),
+        F.max("congestion_index").alias("peak_congestion"),
+        F.min("current_speed").alias("min_speed"),
     )
 
 
@@ -67,12 +65,13 @@ def propagation(readings: DataFrame, avenue_links: DataFrame, within: timedelta
     """Per link: how often, and how soon, a jam that sets in at its source is followed by one at its target."""
     sets_in = is_jammed() & (F.col("previous_status") != JAMMED)
     onsets = checkpoint(with_previous_status(readings).where(sets_in).select("avenue", *TIME_ORDER))
+    # A source's onset is filed among the onsets of each target, where it looks ahead for the next of those.
     questions = lookup_join(onsets.withColumnRenamed("avenue", "src"), clean_links(avenue_links), "src")
-    series = questions.unionByName(onsets.withColumnRenamed("avenue", "dst"), allowMissingColumns=True)
-    next_onset = Span(timedelta.resolution, within, F.when(F.col("src").isNull(), F.col("event_time")))
+    filed = questions.unionByName(onsets.withColumnRenamed("avenue", "dst"), allowMissingColumns=True)
+    next_onset = Span(timedelta.resolution, within, "if(src IS NULL, event_time, NULL)")
+    answered = Series(filed, ["dst"], TIME_ORDER).with_earliest_after(followed_at=next_onset).rows
     return (
-        with_earliest_after(series, ["dst"], TIME_ORDER, followed_at=next_onset)
-        .where(has_all("src"))
+        answered.where(has_all("src"))
         .groupBy("src", "dst")
         .agg(
             F.count("*").alias("onsets"),

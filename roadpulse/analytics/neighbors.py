@@ -4,30 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.features import CONGESTION_LAGS, SLOT_SECONDS
-from roadpulse.analytics.readings import TIME_ORDER, has_all, slot_means
+from roadpulse.analytics.features import CONGESTION_LAGS
+from roadpulse.analytics.readings import TIME_ORDER, slot_means
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
+from roadpulse.operators.asof import GraphAsOf, Question
 from roadpulse.operators.lookup import Lookup, lookup_join
-from roadpulse.operators.series import with_previous
 
 HOPS = 2
 
+# A correlation needs this many pairs, and values that span at least this much on either side.
+_MIN_PAIRS, _MIN_SPAN = 3, 1e-6
+
 
 def clean_links(avenue_links: DataFrame) -> DataFrame:
     """The distinct links between two different avenues."""
-    return avenue_links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    return avenue_links.where("src != dst").select("src", "dst").distinct()
 
 
 def downstream(avenue_links: DataFrame, hops: int = HOPS) -> DataFrame:
     """Every other avenue (``neighbor``) that an ``avenue`` reaches within ``hops`` links, with the fewest."""
-    links = clean_links(avenue_links)
-    onward = Lookup(links.toDF("neighbor", "next"), "neighbor")
+    onward = Lookup(clean_links(avenue_links).toDF("neighbor", "next"), "neighbor")
     reached = onward.table.toDF("avenue", "neighbor").withColumn("hops", F.lit(1))
     for hop in range(2, hops + 1):
-        further = onward.join(reached.where(F.col("hops") == hop - 1)).where(F.col("avenue") != F.col("next"))
+        further = onward.join(reached.where(F.col("hops") == hop - 1)).where("avenue != next")
         reached = (
             reached.union(further.select("avenue", "next", F.lit(hop)))
             .groupBy("avenue", "neighbor")
@@ -42,106 +45,66 @@ def reach(avenue_links: DataFrame, hops: int = HOPS) -> DataFrame:
     return downstream(avenue_links, hops).union(avenues.distinct().select("avenue", "avenue", F.lit(0)))
 
 
-def link_centrality(avenue_links: DataFrame) -> DataFrame:
-    """The number of links that start or end at each linked avenue."""
-    ends = clean_links(avenue_links).select(F.explode(F.array("src", "dst")).alias("avenue"))
-    return ends.groupBy("avenue").agg(F.count("*").alias("centrality"))
-
-
 class Neighborhoods:
-    """Answers, for each reading, what was last known of the avenues within ``hops`` links of its own.
+    """Tells, for each reading, what was last known of its avenue and of those within ``hops`` links of it.
 
-    ``order`` is a time and a unique id that together order readings across all avenues. The methods return
-    one row per reading, with the columns of ``order`` and the features.
+    ``order`` is a time and a unique id that together order the readings across all avenues.
     """
 
     def __init__(self, avenue_links: DataFrame, order: Sequence[str] = TIME_ORDER, hops: int = HOPS):
-        self.order = list(order)
-        self._downstream = Lookup(downstream(avenue_links, hops), "avenue")
+        self._order, self._distances = list(order), range(1, hops + 1)
+        question = Question("avenue", "congestion_index", CONGESTION_LAGS, self._distances)
+        self._graph = GraphAsOf(downstream(avenue_links, hops), question)
 
-    def congestion(self, readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The reading's index and three lags, and the mean, worst and number of the neighbourhood's values.
+    def describe(self, readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """Each reading's avenue, order, time and index, with its features; ``earlier`` readings only give values.
 
-        The own avenue always gives one value, its first lag. ``earlier`` readings are looked up but get no row.
+        * ``lag1`` to ``lag3``: the avenue's own previous indexes, 0 where there is none.
+        * ``neighbor_<n>hop``, ``seen_<n>hop``: the mean (0 of none) and the number of the values n links away.
+        * ``neighbor_congestion``, ``worst_congestion``, ``avenues_seen``: the mean, the greatest and the number
+          of all the values, to which the own avenue always adds its first lag.
         """
-        own, value = F.col("hops") == 0, F.col(CONGESTION_LAGS[0])
+        kept = dict.fromkeys(["avenue", *self._order, "event_time", "congestion_index"])
+        total = " + ".join(f"sum_{n}hop" for n in self._distances)
+        seen = " + ".join(f"seen_{n}hop" for n in self._distances)
+        features = {
+            **{f"neighbor_{n}hop": f"sum_{n}hop / greatest(seen_{n}hop, 1)" for n in self._distances},
+            "neighbor_congestion": f"(lag1 + {total}) / (1 + {seen})",
+            "worst_congestion": "greatest(lag1, highest)",
+            "avenues_seen": f"1 + {seen}",
+        }
         return (
-            self._last_known(readings, earlier)
-            .groupBy(*self.order)
-            .agg(
-                *(F.max(F.when(own, F.col(name))).alias(name) for name in ("congestion_index", *CONGESTION_LAGS)),
-                F.avg(value).alias("neighbor_congestion"),
-                F.max(value).alias("worst_congestion"),
-                F.count("*").alias("avenues_seen"),
-            )
+            self._graph.answer(readings.select(*kept), self._order, earlier)
+            .withColumns({name: F.expr(feature) for name, feature in features.items()})
+            .drop("highest", *(f"sum_{n}hop" for n in self._distances))
         )
 
-    def with_congestion(self, readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """``congestion`` beside the readings' own columns, which are too wide to travel with every lookup."""
-        return readings.drop("congestion_index").join(self.congestion(readings, earlier), self.order)
-
-    def congestion_by_distance(self, readings: DataFrame) -> DataFrame:
-        """The reading's index and lags, and the mean and number of the values one and two links away."""
-
-        def at(hops: int, name: str = CONGESTION_LAGS[0]) -> Column:
-            return F.when(F.col("hops") == hops, F.col(name))
-
-        aggregates = [F.max(at(0, name)).alias(name) for name in ("congestion_index", *CONGESTION_LAGS)]
-        for hops in (1, 2):
-            aggregates.append(F.zeroifnull(F.avg(at(hops))).alias(f"neighbor_{hops}hop"))
-            aggregates.append(F.count(at(hops)).alias(f"seen_{hops}hop"))
-        return self._last_known(readings).groupBy(*self.order).agg(*aggregates)
-
-    def _last_known(self, readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """One row per reading and avenue that has a value for it, with the ``hops`` to that avenue.
-
-        This is an as-of join without a range condition: a reading is filed as a question in the series of
-        each neighbour, and answered by the last value before it there.
-        """
-        facts = [F.col("avenue").alias("neighbor"), *self.order, "congestion_index"]
-        entries = readings.select(*facts, F.lit(0).alias("hops"))
-        if earlier is not None:
-            entries = entries.unionByName(earlier.select(*facts), allowMissingColumns=True)
-        questions = self._downstream.join(readings.select("avenue", *self.order)).drop("avenue")
-        series = entries.unionByName(questions, allowMissingColumns=True)
-
-        def last_values(window: WindowSpec) -> dict[str, Column]:
-            return {
-                name: F.expr(f"lag(congestion_index, {back}) IGNORE NULLS").over(window)
-                for back, name in enumerate(CONGESTION_LAGS, start=1)
-            }
-
-        answered = with_previous(
-            series, ["neighbor"], self.order, len(CONGESTION_LAGS), last_values, among=has_all("congestion_index")
-        )
-        has_value = (F.col("hops") == 0) | ((F.col("hops") > 0) & has_all(CONGESTION_LAGS[0]))
-        return answered.where(has_value).fillna(0.0, list(CONGESTION_LAGS))
-
 
 def hop_features(readings: DataFrame, avenue_links: DataFrame) -> DataFrame:
-    """``Neighborhoods.congestion_by_distance`` with each reading's avenue and its ``centrality``."""
-    features = Neighborhoods(avenue_links).congestion_by_distance(readings)
-    avenues = lookup_join(readings.select(*TIME_ORDER, "avenue"), link_centrality(avenue_links), "avenue", how="left")
-    return features.join(avenues.fillna(0, ["centrality"]), list(TIME_ORDER))
+    """``Neighborhoods.describe`` and the avenue's ``centrality``: the links that start or end at it."""
+    ends = clean_links(avenue_links).select(F.explode(F.array("src", "dst")).alias("avenue"))
+    centrality = ends.groupBy("avenue").agg(F.count("*").alias("centrality"))
+    described = Neighborhoods(avenue_links).describe(readings)
+    return lookup_join(described, centrality, "avenue", how="left").fillna(0, ["centrality"])
 
 
 def lag_correlation(
     readings: DataFrame, avenue_links: DataFrame, lags_minutes: Sequence[int] = (0, 5, 10, 15)
 ) -> DataFrame:
     """Per link and lag: how the source's 5-minute congestion correlates with the target's that much later."""
-    slots = slot_means(readings, "congestion_index", SLOT_SECONDS)
+    slots = slot_means(readings, "congestion_index")
     upstream = slots.select(F.col("avenue").alias("src"), "slot_start", F.col("congestion_index").alias("x"))
     later = slots.withColumn("lag_minutes", F.explode(F.lit(list(lags_minutes)))).select(
         F.col("avenue").alias("dst"),
-        clock.shifted("slot_start", -clock.MINUTE * F.col("lag_minutes")).alias("slot_start"),
+        clock.shifted("slot_start", f"-lag_minutes * {clock.MINUTE}").alias("slot_start"),
         "lag_minutes",
         F.col("congestion_index").alias("y"),
     )
-    both_vary = F.least(F.max("x") - F.min("x"), F.max("y") - F.min("y")) >= 1e-6
+    is_defined = (F.count("*") >= _MIN_PAIRS) & (F.least(F.max("x") - F.min("x"), F.max("y") - F.min("y")) >= _MIN_SPAN)
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
         lookup_join(upstream, clean_links(avenue_links), "src")
-        .join(later, ["dst", "slot_start"])
+        .join(later, ["slot_start", "dst"])
         .groupBy("src", "dst", "lag_minutes")
-        .agg(F.count("*").alias("pairs"), F.when((F.count("*") >= 3) & both_vary, pearson).alias("correlation"))
+        .agg(F.count("*").alias("pairs"), F.when(is_defined, pearson).alias("correlation"))
     )

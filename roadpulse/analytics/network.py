@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
 from roadpulse.operators.components import connected_components, strong_components
-from roadpulse.operators.graphs import degrees
+from roadpulse.operators.graphs import degrees, with_ends
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.operators.pagerank import converged_pagerank
 from roadpulse.workspace import checkpoint
 
 
 def as_edges(segments: DataFrame) -> DataFrame:
+    """The segments with their ends named ``src`` and ``dst``."""
     return segments.withColumnsRenamed({"u": "src", "v": "dst"})
 
 
@@ -25,10 +26,8 @@ def all_nodes(road_nodes: DataFrame, segments: DataFrame) -> DataFrame:
 
 def with_place(edges: DataFrame, road_nodes: DataFrame) -> DataFrame:
     """Add ``place``, a sort key that keeps nearby edges together. It speeds graph work up, no more."""
-    places = road_nodes.select("node_id", geo.z_order(F.col("lat"), F.col("lon")))
-    placed = lookup_join(edges, places.toDF("src", "place"), "src", how="left")
-    placed = lookup_join(placed, places.toDF("dst", "end_place"), "dst", how="left")
-    return placed.withColumn("place", F.coalesce("place", "end_place")).drop("end_place")
+    places = Lookup(road_nodes.select("node_id", geo.z_order()).toDF("node", "place"), "node")
+    return with_ends(edges, places).select(*edges.columns, F.coalesce("src_place", "dst_place").alias("place"))
 
 
 def wanted_edges(segments: DataFrame, wanted_roads: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import AVENUE, has_all, parse_messages
+from roadpulse.analytics.readings import avenue_series, parse_messages
 from roadpulse.functions import clock, geo
-from roadpulse.operators.series import with_earlier_max
+from roadpulse.functions.columns import has_all
 from roadpulse.sources.feeds import ARRIVAL_ORDER
 from roadpulse.workspace import checkpoint
 
@@ -67,15 +67,12 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
         .select("avenue", *ARRIVAL_ORDER, "timestamp")
     )
     delay = F.unix_seconds("arrived_at") - F.floor("timestamp")
-    return (
-        with_earlier_max(timed, AVENUE, ARRIVAL_ORDER, "newest_before", F.col("timestamp"))
-        .groupBy(clock.slot_start("arrived_at", clock.HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(delay > POLL_SECONDS).alias("late_messages"),
-            F.count_if(delay < 0).alias("early_messages"),
-            F.count_if(F.col("timestamp") < F.col("newest_before")).alias("out_of_order"),
-            F.avg(delay).alias("mean_delay_seconds"),
-            F.max(delay).alias("max_delay_seconds"),
-        )
+    compared = avenue_series(timed, ARRIVAL_ORDER).with_earlier_max("newest_before", "timestamp").rows
+    return compared.groupBy(clock.slot_start("arrived_at", clock.HOUR).alias("hour_start")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(delay > POLL_SECONDS).alias("late_messages"),
+        F.count_if(delay < 0).alias("early_messages"),
+        F.count_if(F.col("timestamp") < F.col("newest_before")).alias("out_of_order"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
     )

@@ -8,43 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock, geo, payloads
+from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import congestion_index, traffic_status
+from roadpulse.operators.series import Series
 
-AVENUE = ("avenue",)
 TIME_ORDER = ("event_time", "reading_id")
+SLOT_SECONDS = 5 * clock.MINUTE
 
 PAYLOAD_SCHEMA = (
-    "avenue string, coords string, timestamp double, "
-    "current_speed double, free_flow_speed double, confidence double"
+    "avenue string, coords string, timestamp double, current_speed double, free_flow_speed double, confidence double"
 )
 _PAYLOAD_TYPES = dict(field.split() for field in PAYLOAD_SCHEMA.split(","))
 PAYLOAD_FIELDS = tuple(_PAYLOAD_TYPES)
+# The payload fields that the congestion index and the forecasts are computed from.
+CORE_FIELDS = ("avenue", "timestamp", "current_speed", "free_flow_speed")
 
 # What a reading must have to say how an avenue was doing at some time.
 USABLE = ("avenue", "event_time", "current_speed")
 
 
-def has_all(*names: str) -> Column:
-    """Whether none of the columns is null, in a form that Parquet scans can evaluate."""
-    condition = F.lit(True)
-    for name in names:
-        condition &= F.col(name).isNotNull()
-    return condition
-
-
 def usable_readings(history: DataFrame) -> DataFrame:
     """The rows that have an avenue, a time and a speed, with their ``congestion_index``."""
     return history.where(has_all(*USABLE)).withColumn("congestion_index", congestion_index())
 
 
-def latest_by(rows: DataFrame, key: str, *columns: str, order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """``order`` and ``columns`` of each key's last row."""
-    return rows.groupBy(key).agg(F.max(F.struct(*order, *columns)).alias("latest")).select(key, "latest.*")
+def avenue_series(readings: DataFrame, order: Sequence[str] = TIME_ORDER) -> Series:
+    """Each avenue's readings in order, by default that in which they were measured."""
+    return Series(readings, ["avenue"], order)
+
+
+def latest_by(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The time, the id and the ``columns`` of each key's latest reading."""
+    return rows.groupBy(key).agg(F.max(F.struct(*TIME_ORDER, *columns)).alias("latest")).select(key, "latest.*")
 
 
-def slot_means(readings: DataFrame, value: str, slot_seconds: int) -> DataFrame:
-    """Per avenue and clock slot: ``slot_start``, the number of ``readings`` and the mean of ``value``."""
-    slot = clock.slot_start("event_time", slot_seconds).alias("slot_start")
+def slot_means(readings: DataFrame, value: str) -> DataFrame:
+    """Per avenue and 5-minute slot: ``slot_start``, the number of ``readings`` and the mean of ``value``."""
+    slot = clock.slot_start("event_time", SLOT_SECONDS).alias("slot_start")
     return readings.groupBy("avenue", slot).agg(F.count("*").alias("readings"), F.avg(value).alias(value))
 
 
@@ -54,11 +54,10 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS)
     No message is dropped: whatever cannot be read is null.
     """
     schema = ", ".join(f"{name}: {_PAYLOAD_TYPES[name]}" for name in fields)
-    parsed = messages.withColumn("_parsed", payloads.parse_object(F.col("payload").cast("string"), schema))
-    return parsed.select(
+    return payloads.with_object(messages, "_parsed", "string(payload)", schema).select(
         *messages.columns,
         *(f"_parsed.{name}" for name in fields),
-        clock.from_epoch(F.col("_parsed.timestamp")).alias("event_time"),
+        clock.from_epoch("_parsed.timestamp").alias("event_time"),
         F.isnotnull("_parsed").alias("well_formed"),
     )
 
@@ -75,12 +74,12 @@ def enrich_messages(messages: DataFrame) -> DataFrame:
 def message_faults() -> Column:
     """What is wrong with an enriched message, as a list of reasons; empty if nothing is."""
     field_faults = {
-        "no_avenue": F.coalesce(F.col("avenue") == "", F.lit(True)),
+        "no_avenue": F.expr("avenue IS NULL OR avenue = ''"),
         "bad_coords": ~geo.has_position(),
-        "no_timestamp": F.col("timestamp").isNull(),
-        "no_speed": F.col("current_speed").isNull(),
-        "negative_speed": F.col("current_speed") < 0,
-        "no_free_flow": F.coalesce(F.col("free_flow_speed") <= 0, F.lit(True)),
+        "no_timestamp": F.isnull("timestamp"),
+        "no_speed": F.isnull("current_speed"),
+        "negative_speed": F.expr("current_speed < 0"),
+        "no_free_flow": F.expr("free_flow_speed IS NULL OR free_flow_speed <= 0"),
     }
     reasons = F.array(*(F.when(applies, reason) for reason, applies in field_faults.items()))
     return (

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import has_all, latest_by
+from roadpulse.analytics.readings import latest_by
 from roadpulse.functions import clock
+from roadpulse.functions.columns import evaluate_once, has_all
 from roadpulse.functions.names import street_key, street_keys
 from roadpulse.operators.lookup import lookup_join
 from roadpulse.operators.pagerank import pagerank
@@ -23,7 +24,13 @@ def segment_streets(segments: DataFrame) -> DataFrame:
     return segments.withColumn("street_key", F.explode(street_keys("road_names"))).drop("road_names")
 
 
+def with_street_key(avenues: DataFrame) -> DataFrame:
+    """Add the ``street_key`` of the ``avenue``. Aggregate readings first, so that each name is keyed rarely."""
+    return evaluate_once(avenues, {"street_key": street_key("avenue")})
+
+
 def street_lengths(segments: DataFrame) -> DataFrame:
+    """Per street, the number of its ``segments`` and their ``length_m``."""
     by_street = segment_streets(segments).groupBy("street_key")
     return by_street.agg(F.count("*").alias("segments"), F.sum("length_m").alias("length_m"))
 
@@ -32,7 +39,7 @@ def match_avenues(history: DataFrame, segments: DataFrame) -> DataFrame:
     """Every spelling of an avenue with the part of the map that it stands for."""
     avenues = history.where(has_all("avenue")).groupBy("avenue").agg(F.count("*").alias("readings"))
     return (
-        avenues.withColumn("street_key", street_key("avenue"))
+        with_street_key(avenues)
         .join(street_lengths(segments), "street_key", "left")
         .fillna(0, ["segments", "length_m"])
         .select("avenue", "street_key", "readings", "segments", "length_m")
@@ -67,7 +74,7 @@ def arteries(segments: DataFrame, iterations: int = 10) -> DataFrame:
 def with_latest_reading(segments: DataFrame, readings: DataFrame) -> DataFrame:
     """Add to each segment the id and speeds of the latest of ``readings`` on any street that it carries."""
     by_avenue = latest_by(readings.where(has_all("avenue", "event_time")), "avenue", *_SPEEDS)
-    by_street = latest_by(by_avenue.withColumn("street_key", street_key("avenue")), "street_key", *_SPEEDS)
+    by_street = latest_by(with_street_key(by_avenue), "street_key", *_SPEEDS)
     matches = lookup_join(segment_streets(segments).select("segment_id", "street_key"), by_street, "street_key")
     return segments.join(latest_by(matches, "segment_id", *_SPEEDS), "segment_id", "left")
 
@@ -89,16 +96,15 @@ def upgrade_ranking(history: DataFrame, segments: DataFrame) -> DataFrame:
     speed, free_flow = F.col("current_speed"), F.col("free_flow_speed")
     loss_per_km = F.greatest(clock.HOUR / speed - clock.HOUR / free_flow, F.lit(0.0))
     jam_date = F.when(speed <= free_flow / 2, clock.utc_date("event_time"))
-    losses = (
+    by_avenue = with_street_key(
         history.where(has_all("avenue", "event_time") & (speed > 0) & (free_flow > 0))
         .groupBy("avenue", jam_date.alias("jam_date"))
         .agg(F.count("*").alias("readings"), F.sum(loss_per_km).alias("loss"))
-        .groupBy(street_key("avenue").alias("street_key"))
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.count_distinct("jam_date").alias("jam_days"),
-            (F.sum("loss") / F.sum("readings")).alias("loss_per_km"),
-        )
+    )
+    losses = by_avenue.groupBy("street_key").agg(
+        F.sum("readings").alias("readings"),
+        F.count_distinct("jam_date").alias("jam_days"),
+        (F.sum("loss") / F.sum("readings")).alias("loss_per_km"),
     )
     lengths = street_lengths(segments).select("street_key", (F.col("length_m") / 1_000).alias("length_km"))
     streets = losses.join(lengths, "street_key").withColumn("lost_seconds", F.col("loss_per_km") * F.col("length_km"))

@@ -1 +1,5 @@
-"""Column expressions; all of them run in the JVM and work alike on tables and streams."""
+"""Column expressions; all of them run in the JVM and work alike on tables and streams.
+
+They take column names, or SQL expressions, as text. Each is built in one call to the JVM, which matters to
+streaming jobs, since they plan anew for every micro-batch.
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,63 +15,61 @@ _CALENDAR_START, _CALENDAR_END = -62_135_596_800, 253_402_300_800
 _SUNDAY, _SATURDAY = 1, 7
 
 
-def from_epoch(seconds: Column) -> Column:
+def from_epoch(seconds: str) -> Column:
     """The instant of epoch ``seconds`` rounded down to the second; null outside the calendar."""
-    in_calendar = (seconds >= _CALENDAR_START) & (seconds < _CALENDAR_END)
-    return F.when(in_calendar, F.timestamp_seconds(F.floor(seconds)))
+    in_calendar = f"{seconds} >= {_CALENDAR_START} AND {seconds} < {_CALENDAR_END}"
+    return F.expr(f"CASE WHEN {in_calendar} THEN timestamp_seconds(floor({seconds})) END")
 
 
 def instant_at(micros: int | None) -> Column:
     """A literal instant. Going through ``datetime`` instead would involve the machine's own time zone."""
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+    return F.expr("CAST(NULL AS timestamp)" if micros is None else f"timestamp_micros({micros}L)")
 
 
-def to_epoch(instant: Column | str) -> Column:
+def to_epoch(instant: str) -> Column:
     """Epoch seconds with fractions."""
-    return F.unix_micros(instant) / MICROS_PER_SECOND
+    return F.expr(f"unix_micros({instant}) / {MICROS_PER_SECOND}")
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
+def seconds_between(earlier: str, later: str) -> Column:
+    return F.expr(f"(unix_micros({later}) - unix_micros({earlier})) / {MICROS_PER_SECOND}")
 
 
-def shifted(instant: Column | str, seconds: Column | int) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)
+def shifted(instant: str, seconds: str | int) -> Column:
+    return F.expr(f"timestamp_micros(unix_micros({instant}) + ({seconds}) * {MICROS_PER_SECOND}L)")
 
 
-def slot_start(instant: Column | str, seconds: int) -> Column:
+def slot_start(instant: str, seconds: int) -> Column:
     """The start of the clock-aligned slot, ``seconds`` long, that holds ``instant``."""
-    epoch = F.unix_seconds(instant)
-    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+    return F.expr(f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), {seconds}))")
 
 
-def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
+def utc_date(instant: str) -> Column:
+    return F.expr(_date(instant))
 
 
-def utc_hour(instant: Column | str) -> Column:
-    return (F.pmod(F.unix_seconds(instant), F.lit(DAY)) / HOUR).cast("int")
+def utc_hour(instant: str) -> Column:
+    return F.expr(f"int({_second_of_day(instant)} div {HOUR})")
 
 
-def utc_text(instant: Column | str) -> Column:
+def utc_text(instant: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+    return F.expr(f"string(timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))")
 
 
-def day_of_week(instant: Column | str) -> Column:
+def day_of_week(instant: str) -> Column:
     """1 for Sunday to 7 for Saturday."""
-    return F.dayofweek(utc_date(instant))
+    return F.expr(f"dayofweek({_date(instant)})")
 
 
-def weekend_flag(instant: Column | str) -> Column:
+def weekend_flag(instant: str) -> Column:
     """1 on Saturday and Sunday, else 0, also without an instant."""
-    return F.when(day_of_week(instant).isin(_SUNDAY, _SATURDAY), 1).otherwise(0)
+    return F.expr(f"if(dayofweek({_date(instant)}) IN ({_SUNDAY}, {_SATURDAY}), 1, 0)")
 
 
-def week_start(instant: Column | str) -> Column:
+def week_start(instant: str) -> Column:
     """The Monday of the instant's week."""
-    return F.trunc(utc_date(instant), "week")
+    return F.expr(f"trunc({_date(instant)}, 'week')")
 
 
 def day_label(date: Column) -> Column:
@@ -81,18 +77,24 @@ def day_label(date: Column) -> Column:
     return F.coalesce(date.cast("string"), F.lit("unknown"))
 
 
-def date_parts(instant: Column | str) -> dict[str, Column]:
+def date_parts(instant: str) -> dict[str, Column]:
     """The lake's partition columns."""
-    date = utc_date(instant)
-    return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)}
+    return {part: F.expr(f"{part}({_date(instant)})") for part in ("year", "month", "day")}
 
 
-def calendar_parts(instant: Column | str) -> dict[str, Column]:
+def calendar_parts(instant: str) -> dict[str, Column]:
     """The calendar columns of the gold table."""
     return {"hour": utc_hour(instant), "day_of_week": day_of_week(instant), "is_weekend": weekend_flag(instant)}
 
 
-def day_angle(instant: Column | str) -> Column:
+def day_angle(instant: str) -> Column:
     """The time of day, to the minute, as an angle, so that 23:59 lies next to 00:00."""
-    minutes = F.floor(F.pmod(F.unix_seconds(instant), F.lit(DAY)) / MINUTE)
-    return minutes * (2 * math.pi * MINUTE / DAY)
+    return F.expr(f"({_second_of_day(instant)} div {MINUTE}) * (2 * pi() * {MINUTE} / {DAY})")
+
+
+def _date(instant: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {DAY})))"
+
+
+def _second_of_day(instant: str) -> str:
+    return f"pmod(unix_seconds({instant}), {DAY})"

@@ -23,20 +23,21 @@ def congestion_index(speed: str = "current_speed", free_flow: str = "free_flow_s
 
     Without a positive free-flow speed the index is 0. With one, it is null if the speed is.
     """
-    free = F.col(free_flow)
-    return F.when(free > 0, (free - F.col(speed)) / free * 100).otherwise(0.0)
+    return F.expr(f"if({free_flow} > 0, ({free_flow} - {speed}) / {free_flow} * 100, 0D)")
 
 
 def is_jammed(index: str = "congestion_index") -> Column:
     """Whether the index counts as a jam. An unknown index does: a silent road may be at a standstill."""
-    return F.coalesce(F.col(index) >= JAMMED_FROM, F.lit(True))
+    return F.expr(f"coalesce({index} >= {JAMMED_FROM}, true)")
 
 
 def traffic_status(index: str = "congestion_index") -> Column:
-    return F.when(is_jammed(index), JAMMED).when(F.col(index) >= MODERATE_FROM, MODERATE).otherwise(FLUID)
+    """The label of the index, with the same jams as ``is_jammed``."""
+    flowing = F.expr(f"if({index} >= {MODERATE_FROM}, '{MODERATE}', '{FLUID}')")
+    return F.when(is_jammed(index), JAMMED).otherwise(flowing)
 
 
 def status_color(status: str = "status") -> Column:
     """The status's colour; an unknown status is drawn as fluid."""
-    palette = F.create_map(*(F.lit(part) for entry in STATUS_COLORS.items() for part in entry))
-    return F.coalesce(F.try_element_at(palette, F.col(status)), F.lit(STATUS_COLORS[FLUID]))
+    palette = ", ".join(f"'{label}', array{tuple(color)}" for label, color in STATUS_COLORS.items())
+    return F.expr(f"decode({status}, {palette}, array{tuple(STATUS_COLORS[FLUID])})")

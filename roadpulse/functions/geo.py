@@ -2,71 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 
-_NUMBER = r" *(-?[0-9]+(?:\.[0-9]+)?) *"
+_NUMBER = r" *-?[0-9]+(?:\.[0-9]+)? *"
 _COORDS = rf"\A{_NUMBER},{_NUMBER}\z"
 _CURVE_BITS = 24
 
 
 def has_position(coords: str = "coords") -> Column:
     """Whether the text is exactly two plain decimal numbers with a comma between."""
-    return F.coalesce(F.col(coords).rlike(_COORDS), F.lit(False))
+    return F.expr(f"coalesce({coords} RLIKE r'{_COORDS}', false)")
 
 
 def position(coords: str = "coords") -> dict[str, Column]:
     """``lat`` and ``lon`` of the text, both null unless it is valid."""
-    lat, lon = _numbers(coords)
-    return {"lat": lat.try_cast("double"), "lon": lon.try_cast("double")}
+    lat, lon = _of_both_numbers(coords, lambda number: f"try_cast({number} AS double)")
+    return {"lat": lat, "lon": lon}
 
 
 def zone(coords: str = "coords") -> dict[str, Column]:
     """``zone_lat`` and ``zone_lon``: the square, a hundredth of a degree wide, that holds the position."""
-    lat, lon = _numbers(coords)
-    return {"zone_lat": _floor_hundredths(lat), "zone_lon": _floor_hundredths(lon)}
+    lat, lon = _of_both_numbers(coords, _floor_hundredths)
+    return {"zone_lat": lat, "zone_lon": lon}
 
 
-def on_earth(lat: Column, lon: Column) -> Column:
-    return lat.between(-90, 90) & lon.between(-180, 180)
+def on_earth(lat: str = "lat", lon: str = "lon") -> Column:
+    return F.expr(f"abs({lat}) <= 90 AND abs({lon}) <= 180")
 
 
-def great_circle_m(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
-    north = F.sin(F.radians(other_lat - lat) / 2)
-    east = F.sin(F.radians(other_lon - lon) / 2)
-    haversine = north * north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east * east
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+def great_circle_m(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
+    north = f"pow(sin(radians({other_lat} - {lat}) / 2), 2)"
+    east = f"pow(sin(radians({other_lon} - {lon}) / 2), 2)"
+    haversine = f"{north} + cos(radians({lat})) * cos(radians({other_lat})) * {east}"
+    return F.expr(f"2 * {EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1D)))")
 
 
-def cartesian_m(lat: Column, lon: Column) -> dict[str, Column]:
+def cartesian_m(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
     """Earth-centred ``x``, ``y`` and ``z``, in which the poles and the date line are no special cases."""
-    ring = EARTH_RADIUS_M * F.cos(F.radians(lat))
+    ring = f"{EARTH_RADIUS_M} * cos(radians({lat}))"
     return {
-        "x": ring * F.cos(F.radians(lon)),
-        "y": ring * F.sin(F.radians(lon)),
-        "z": EARTH_RADIUS_M * F.sin(F.radians(lat)),
+        "x": F.expr(f"{ring} * cos(radians({lon}))"),
+        "y": F.expr(f"{ring} * sin(radians({lon}))"),
+        "z": F.expr(f"{EARTH_RADIUS_M} * sin(radians({lat}))"),
     }
 
 
-def z_order(lat: Column, lon: Column) -> Column:
+def z_order(lat: str = "lat", lon: str = "lon") -> Column:
     """A position's place on the Z-order curve: sorting by it keeps most neighbours together."""
 
-    def spread_bits(degrees: Column) -> Column:
-        step = F.floor((degrees + 180) / 360 * (2**_CURVE_BITS - 1))
+    def spread_bits(degrees: str) -> str:
         # Reading binary digits in base 4 puts a zero bit before each of them.
-        return F.conv(F.bin(step), 4, 10).cast("long")
+        return f"bigint(conv(bin(floor(({degrees} + 180) / 360 * {2**_CURVE_BITS - 1})), 4, 10))"
 
-    return 2 * spread_bits(lon) + spread_bits(lat)
+    return F.expr(f"2 * {spread_bits(lon)} + {spread_bits(lat)}")
 
 
-def _numbers(coords: str) -> tuple[Column, Column]:
-    return F.regexp_extract(coords, _COORDS, 1), F.regexp_extract(coords, _COORDS, 2)
+def _of_both_numbers(coords: str, convert: Callable[[str], str]) -> list[Column]:
+    numbers = (f"trim(substring_index({coords}, ',', {side}))" for side in (1, -1))
+    return [F.when(has_position(coords), F.expr(convert(number))) for number in numbers]
 
 
-def _floor_hundredths(number: Column) -> Column:
+def _floor_hundredths(number: str) -> str:
     """``floor(100 * number)`` from the digits, since doubles would put 0.29 into zone 28."""
-    truncated = F.regexp_extract(number, r"\A-?[0-9]+(\.[0-9]{1,2})?", 0).try_cast("decimal(22,2)")
-    negative_with_rest = number.rlike(r"\A-[0-9]+\.[0-9]{2}0*[1-9]")
-    return (truncated * 100 - negative_with_rest.cast("int")).try_cast("long")
+    whole, decimals = f"substring_index({number}, '.', 1)", f"split_part({number}, '.', 2)"
+    truncated = f"try_cast({whole} || rpad({decimals}, 2, '0') AS bigint)"
+    negative_with_rest = f"startswith({number}, '-') AND btrim(substr({decimals}, 3), '0') != ''"
+    return f"try_subtract({truncated}, int({negative_with_rest}))"

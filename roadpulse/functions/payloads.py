@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.columns import evaluate_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The struct of ``fields``, as in ``a: string, b: double``; null unless the text is one JSON object.
+def with_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add the struct of ``fields``, as in ``a: string, b: double``; null unless the text is one JSON object.
 
     A field of another type, such as a quoted number, is null. ``from_json`` ignores whatever follows the
     first value, so the text is parsed as the first of two array elements, and accepted only if the second
     turns out to be the mark that was put behind it.
-
-    The result is a generator of one row: later filters and projections cannot each repeat the parsing.
     """
-    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_END_MARK}":0}}]'))
+    framed = F.expr(f"""'[' || try_validate_utf8({text}) || ',{{"{_END_MARK}":0}}]'""")
     elements = F.from_json(framed, f"array<struct<{fields}, {_END_MARK}: int>>", _STRICT)
-
-    def only_object(parsed: Column) -> Column:
-        ends_at_mark = (F.array_size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
-        return F.when(ends_at_mark, F.get(parsed, 0))
-
-    return F.explode(F.transform(F.array(elements), only_object))
+    ends_at_mark = f"array_size({name}) = 2 AND get({name}, 1).{_END_MARK} IS NOT NULL"
+    return evaluate_once(rows, {name: elements}).withColumn(name, F.expr(f"if({ends_at_mark}, get({name}, 0), NULL)"))
 
 
-def encode(*columns: Column | str) -> Column:
+def encode(*names: str) -> Column:
     """One JSON object of the columns in UTF-8, nulls written out so that consumers find every key."""
     options = {"ignoreNullFields": "false", "timeZone": "UTC"}
-    return F.to_json(F.struct(*columns), options).cast("binary")
+    return F.to_json(F.struct(*names), options).cast("binary")

@@ -38,6 +38,7 @@ def compact(spark: SparkSession, table: Table, target_file_bytes: int = TARGET_F
             rows = rows.where(F.col(name).isin(list({row._partition[name] for row in planned})) | F.isnull(name))
         file_number = F.pmod(F.xxhash64(*rows.columns), "_files")
         tasks = max(settings.parallelism(spark), sum(row._files for row in planned) // 2)
-        dealt = rows.select("*", partition).join(plan.drop("rows"), "_partition").repartition(tasks, "_partition", file_number)
-        table.replace_partitions(dealt.select(rows.columns), sum(row.rows for row in planned))
+        chosen = rows.select("*", partition).join(plan.drop("rows"), "_partition")
+        dealt = chosen.repartition(tasks, "_partition", file_number).select(rows.columns)
+        table.replace_partitions(dealt, sum(row.rows for row in planned))
     return inventory

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import has_all, parse_messages
+from roadpulse.analytics.readings import parse_messages
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import is_jammed
 from roadpulse.operators.ranking import first_rows
 from roadpulse.sources.dataset import SCHEMAS
@@ -17,7 +18,7 @@ from roadpulse.workspace import checkpoint
 DAILY_SCHEMA = (
     f"{SCHEMAS['speed_history']}, message_id bigint, hour int, day_of_week int, is_weekend int, event_date date"
 )
-_KEY = ["avenue", "event_time"]
+_KEY = ["event_time", "avenue"]
 
 
 def overwrite(readings: DataFrame, path: str) -> DataFrame:
@@ -31,6 +32,7 @@ def daily_table(path: str) -> Table:
 
 
 def build_daily(history: DataFrame, path: str) -> None:
+    """Replace the daily gold table by all the readings that have a time."""
     timed = history.where(has_all("event_time")).withColumn("message_id", F.lit(None).cast("long"))
     daily_table(path).overwrite(_dated(timed))
 
@@ -43,8 +45,8 @@ def refresh_daily(messages: DataFrame, path: str) -> DataFrame:
     spark, gold = messages.sparkSession, daily_table(path)
     before = checkpoint(gold.recover(spark).read(spark).groupBy("event_date").agg(F.count("*").alias("rows_before")))
     keyed = parse_messages(messages).drop("payload").where(has_all(*_KEY))
-    offered = checkpoint(_dated(first_rows(keyed, _KEY, ["message_id"], 1)))
-    new = offered.join(gold.partitions_of(offered).select(_KEY).distinct(), _KEY, "left_anti")
+    stored, offered = gold.beside_stored(_dated(first_rows(keyed, _KEY, ["message_id"], 1)))
+    new = offered.join(stored.select(_KEY).distinct(), _KEY, "left_anti")
     gold.append(new.withColumn("reading_id", F.lit(None).cast("long")))
     days = gold.read(spark).groupBy("event_date", "day_of_week", "is_weekend")
     return (

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import has_all, parse_messages
+from roadpulse.analytics.readings import parse_messages
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
 from roadpulse.sources.dataset import SCHEMAS
 from roadpulse.sources.feeds import MESSAGE_SCHEMA
 from roadpulse.sources.table import Table
@@ -19,11 +20,13 @@ SCHEMA = (
     "avenue string, event_time timestamp, coords string, current_speed double, free_flow_speed double, "
     "confidence double, merge_action string, source_id bigint, arrived_at timestamp, event_date date"
 )
-_KEY = ("avenue", "event_time")
+# The time comes first because it tells rows apart, which makes sorting by the key cheap.
+_KEY = ("event_time", "avenue")
 _VALUES = ("coords", "current_speed", "free_flow_speed", "confidence")
 
 
 def master_table(path: str) -> Table:
+    """The master table at ``path``, partitioned by UTC date."""
     return Table(path, SCHEMA, ("event_date",))
 
 

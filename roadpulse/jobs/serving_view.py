@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.indicators import congestion_summary
-from roadpulse.analytics.readings import parse_messages, usable_readings
+from roadpulse.analytics.readings import CORE_FIELDS, parse_messages, usable_readings
 from roadpulse.functions import clock
-from roadpulse.operators.ranking import latest_time
+from roadpulse.operators.ranking import latest_micros
 from roadpulse.sources.table import Table
 
 _VIEW_SCHEMA = (
@@ -25,15 +25,17 @@ class ServingView:
         self._cutoff = Table(f"{path}/cutoff", "cutoff timestamp")
 
     def rebuild_batch(self, history: DataFrame) -> None:
+        """Summarise the whole history, and make its latest time the cutoff."""
         self._cutoff.overwrite(history.agg(F.max("event_time").alias("cutoff")))
         self._batch.overwrite(_daily(usable_readings(history).withColumn("cutoff", self._stored_cutoff())))
 
     def rebuild_live(self, messages: DataFrame) -> None:
-        readings = usable_readings(parse_messages(messages)).withColumn("cutoff", self._stored_cutoff())
+        """Summarise the messages that were measured after the cutoff."""
+        readings = usable_readings(parse_messages(messages, CORE_FIELDS)).withColumn("cutoff", self._stored_cutoff())
         self._live.overwrite(_daily(readings.where(F.isnull("cutoff") | (F.col("event_time") > F.col("cutoff")))))
 
     def read(self) -> DataFrame:
-        """Both views combined. A live view from before the batch view's last rebuild would overlap it and is left out."""
+        """Both views combined. A live view with an older cutoff would overlap the batch view and is left out."""
         batch = self._batch.read(self._spark).withColumnRenamed("readings", "batch_readings")
         live = self._live.read(self._spark).withColumnRenamed("readings", "live_readings")
         current = live.where(F.col("cutoff").eqNullSafe(self._stored_cutoff()))
@@ -50,8 +52,9 @@ class ServingView:
         )
 
     def _stored_cutoff(self) -> Column:
-        return latest_time(self._cutoff.read(self._spark), "cutoff")
+        return clock.instant_at(latest_micros(self._cutoff.read(self._spark), "cutoff"))
 
 
 def _daily(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("avenue", clock.utc_date("event_time").alias("event_date"), "cutoff").agg(*congestion_summary())
+    date = clock.utc_date("event_time").alias("event_date")
+    return readings.groupBy("avenue", date, "cutoff").agg(*congestion_summary())

@@ -7,59 +7,37 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import with_speed_lags
-from roadpulse.analytics.readings import has_all
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
+from roadpulse.models.avenue_encoding import AvenueEncoding
 from roadpulse.models.evaluation import rmse
-from roadpulse.operators.lookup import Lookup
-from roadpulse.operators.ranking import number_rows
-from roadpulse.sources.table import no_rows
-from roadpulse.workspace import checkpoint
+from roadpulse.models.trees import draw, fit_pooled
+from roadpulse.sources.table import no_rows, store
+from roadpulse.workspace import new_folder
 
 FEATURES = ("avenue_index", "hour", "day_of_week", "speed_lag1", "speed_lag2", "trend")
 TREES = 20
 TRAIN_SHARE = 0.8
 SEED = 42
-_CONCURRENT_FITS = 4
-
-
-class AvenueEncoding:
-    """Numbers the avenues from 0 by frequency; all unseen avenues share the next number.
-
-    It is a table rather than a ``StringIndexer``, which would gather every name in one process.
-    """
-
-    def __init__(self, table: DataFrame):
-        self._lookup = Lookup(table.select("avenue", "avenue_index"), "avenue")
-        self.unseen_index = self._lookup.table.count()
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> AvenueEncoding:
-        return cls.from_counts(rows.where(has_all("avenue")).groupBy("avenue").count(), "count")
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, frequency: str) -> AvenueEncoding:
-        return cls(number_rows(counts, [F.desc(frequency), "avenue"], "avenue_index", start=0))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> AvenueEncoding:
-        return cls(spark.read.schema("avenue string, avenue_index bigint").parquet(path))
 
-    def save(self, path: str) -> None:
-        self._lookup.table.write.mode("overwrite").parquet(path)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        return self._lookup.join(rows, "left").fillna(self.unseen_index, ["avenue_index"])
+BACKTEST_SCHEMA = (
+    "week_start date, train_rows bigint, test_rows bigint, "
+    "model_rmse double, last_speed_rmse double, mean_speed_rmse double"
+)
+_CONCURRENT_FITS = 4
 
 
 @dataclass(frozen=True)
 class SpeedModel:
+    """The trees together with the avenue encoding that they were fitted with."""
+
     encoding: AvenueEncoding
     trees: PipelineModel
 
@@ -67,13 +45,12 @@ class SpeedModel:
     def fit(cls, rows: DataFrame) -> SpeedModel:
         """Fit on ``training_rows``. Without any, the model repeats the last speed."""
         encoding = AvenueEncoding.fit(rows)
-        stages = [SQLTransformer(statement="SELECT *, speed_lag1 AS predicted_speed FROM __THIS__")]
-        if encoding.unseen_index:
-            stages = [
-                VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-                GBTRegressor(labelCol="current_speed", predictionCol="predicted_speed", maxIter=TREES, seed=SEED),
-            ]
-        return cls(encoding, Pipeline(stages=stages).fit(with_features(rows, encoding)))
+        if encoding.known_avenues:
+            boosting = GBTRegressor(maxIter=TREES, seed=SEED)
+            stages = fit_pooled(boosting, with_features(rows, encoding), FEATURES, "current_speed")
+        else:
+            stages = [SQLTransformer(statement="SELECT *, speed_lag1 AS prediction FROM __THIS__")]
+        return cls(encoding, PipelineModel(stages))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SpeedModel:
@@ -85,19 +62,25 @@ class SpeedModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_speed`` to rows that have an avenue, a time, both speed lags and their trend."""
-        return self.trees.transform(with_features(rows, self.encoding)).select(*rows.columns, "predicted_speed")
+        predicted = self.trees.transform(with_features(rows, self.encoding))
+        return predicted.select(*rows.columns, F.col("prediction").alias("predicted_speed"))
 
 
 def with_features(rows: DataFrame, encoding: AvenueEncoding) -> DataFrame:
+    """Add the ``FEATURES`` that lagged readings still lack."""
     return encoding.apply(rows).withColumns(clock.calendar_parts("event_time"))
 
 
 def training_rows(history: DataFrame) -> DataFrame:
-    """The readings with both lags and no null. Incomplete readings still serve as lags of others."""
+    """The readings with both lags and no null. Incomplete readings still serve as lags of others.
+
+    They are stored as Parquet, from which each of the several passes of a fit reads only its own columns.
+    """
     series = history.where(has_all("avenue", "event_time")).select(
         "reading_id", "avenue", "event_time", "current_speed", has_all(*history.columns).alias("complete")
     )
-    return checkpoint(with_speed_lags(series).where(F.col("complete") & has_all("trend")).drop("complete"))
+    rows = with_speed_lags(series).where(F.col("complete") & has_all("trend")).drop("complete")
+    return store(rows, new_folder(history.sparkSession, "training-rows"))
 
 
 def feature_table(history: DataFrame) -> DataFrame:
@@ -109,30 +92,12 @@ def feature_table(history: DataFrame) -> DataFrame:
     )
 
 
-def encoding_report(history: DataFrame, live: DataFrame) -> DataFrame:
-    """Every avenue of the history or the live feed, with its counts and the number that the history gives it."""
-    both = history.select("avenue", F.lit(False).alias("live")).union(live.select("avenue", F.lit(True)))
-    counts = checkpoint(
-        both.where(has_all("avenue"))
-        .groupBy("avenue")
-        .agg(F.count_if(~F.col("live")).alias("history_rows"), F.count_if("live").alias("live_messages"))
-        .withColumn("seen_in_history", F.col("history_rows") > 0)
-    )
-    return AvenueEncoding.from_counts(counts.where("seen_in_history"), "history_rows").apply(counts)
-
-
-def random_split() -> Column:
-    """'train' or 'test', drawn from a hash of the id so that it does not depend on the partitioning."""
-    draw = F.xxhash64("reading_id", F.lit(SEED)) / 2.0**64 + 0.5
-    return F.when(draw < TRAIN_SHARE, "train").otherwise("test")
-
-
 def train(history: DataFrame, model_path: str) -> tuple[DataFrame, float | None]:
     """Fit on a random 80% and save the model; return all rows scored, and the error on the other 20%."""
-    rows = training_rows(history).withColumn("split", random_split())
-    model = SpeedModel.fit(rows.where(F.col("split") == "train"))
+    rows = training_rows(history).withColumn("split", F.when(draw(SEED) < TRAIN_SHARE, "train").otherwise("test"))
+    model = SpeedModel.fit(rows.where("split = 'train'"))
     model.save(model_path)
-    held_out = model.predict(rows.where(F.col("split") == "test"))
+    held_out = model.predict(rows.where("split = 'test'"))
     return model.predict(rows), held_out.agg(rmse("predicted_speed", "current_speed")).first()[0]
 
 
@@ -158,21 +123,11 @@ def backtest(history: DataFrame) -> DataFrame:
         week, train_rows = weeks[index].week_start, sum(earlier.rows for earlier in weeks[:index])
         mean_speed = sum(earlier.speeds for earlier in weeks[:index]) / train_rows
         model = SpeedModel.fit(rows.where(F.col("week_start") < week))
-        return (
-            model.predict(rows.where(F.col("week_start") == week))
-            .groupBy("week_start")
-            .agg(
-                F.lit(train_rows),
-                F.count("*"),
-                *(rmse(guess, "current_speed") for guess in ("predicted_speed", "speed_lag1", F.lit(mean_speed))),
-            )
-        )
+        errors = (rmse(guess, "current_speed") for guess in ("predicted_speed", "speed_lag1", F.lit(mean_speed)))
+        tested = model.predict(rows.where(F.col("week_start") == week))
+        return tested.groupBy("week_start").agg(F.lit(train_rows), F.count("*"), *errors)
 
     # Boosting is a long chain of short jobs; several fits side by side keep the executors busy.
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        results = list(pool.map(inheritable_thread_target(spark)(errors_of), range(1, len(weeks))))
-    schema = (
-        "week_start date, train_rows bigint, test_rows bigint, "
-        "model_rmse double, last_speed_rmse double, mean_speed_rmse double"
-    )
-    return reduce(DataFrame.union, results, no_rows(spark, schema))
+        fits = [pool.submit(inheritable_thread_target(spark)(errors_of), index) for index in range(1, len(weeks))]
+    return reduce(DataFrame.union, (fit.result() for fit in fits), no_rows(spark, BACKTEST_SCHEMA))

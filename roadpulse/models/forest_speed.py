@@ -2,53 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import minutes_away
-from roadpulse.analytics.readings import AVENUE, TIME_ORDER, has_all
+from roadpulse.analytics.readings import TIME_ORDER, avenue_series
 from roadpulse.functions import clock
-from roadpulse.operators.series import with_earliest_after
-from roadpulse.workspace import checkpoint
+from roadpulse.functions.columns import has_all
+from roadpulse.models.evaluation import rmse
+from roadpulse.models.trees import fit_pooled
+from roadpulse.workspace import checkpoint_and_measure
 
 HORIZON_MINUTES = 30
 FEATURES = ("hour", "day_of_week", "current_speed", "free_flow_speed")
 # What a reading must have for its features to exist.
 NEEDED = ("event_time", "current_speed", "free_flow_speed")
 FORECAST = "predicted_speed_30_min"
-SEED = 42
+TREES, DEPTH, SEED = 20, 7, 42
 
 
 def fit(readings: DataFrame) -> PipelineModel:
     """Fit on the speeds really measured 30 minutes later. Without any, the model repeats the present speed."""
-    later = minutes_away(HORIZON_MINUTES, F.col("current_speed"))
-    # Readings with equal features enter as one weighted row; squared error ranks splits the same either way.
-    examples = checkpoint(
-        with_earliest_after(readings, AVENUE, TIME_ORDER, later=later)
-        .where(has_all("later", *NEEDED))
-        .withColumns(clock.calendar_parts("event_time"))
-        .groupBy(*FEATURES)
-        .agg(
-            F.avg("later").alias("label"),
-            F.count("*").alias("weight"),
-            F.min("later").alias("lowest"),
-            F.max("later").alias("highest"),
-        )
+    labelled = _with_later_speed(readings, TIME_ORDER).withColumns(clock.calendar_parts("event_time"))
+    examples, (lowest, highest) = checkpoint_and_measure(
+        labelled.select("reading_id", *FEATURES, "later_speed"), F.struct(F.min("later_speed"), F.max("later_speed"))
     )
-    lowest, highest = examples.agg(F.min("lowest"), F.max("highest")).first()
     stages, forecast = [], "current_speed"
     if lowest is not None:
-        stages = [
-            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            RandomForestRegressor(weightCol="weight", numTrees=20, maxDepth=7, seed=SEED),
-        ]
+        forest = RandomForestRegressor(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+        stages = fit_pooled(forest, examples, FEATURES, "later_speed")
         # Rounding in the averages must not carry a forecast past the speeds ever seen.
-        forecast = f"least(greatest(prediction, double('{lowest}')), double('{highest}'))"
-    output = SQLTransformer(statement=f"SELECT *, {forecast} AS {FORECAST} FROM __THIS__")
-    return Pipeline(stages=[*stages, output]).fit(examples)
+        forecast = f"least(greatest(prediction, {lowest!r}D), {highest!r}D)"
+    return PipelineModel([*stages, SQLTransformer(statement=f"SELECT *, {forecast} AS {FORECAST} FROM __THIS__")])
+
+
+def train(readings: DataFrame, model_path: str) -> None:
+    """Fit the forest and save it in place of an earlier one."""
+    fit(readings).write().overwrite().save(model_path)
 
 
 def predict(model: PipelineModel, readings: DataFrame) -> DataFrame:
@@ -56,5 +51,20 @@ def predict(model: PipelineModel, readings: DataFrame) -> DataFrame:
     return model.transform(readings.withColumns(clock.calendar_parts("event_time"))).select(*readings.columns, FORECAST)
 
 
-def train(readings: DataFrame, model_path: str) -> None:
-    fit(readings).write().overwrite().save(model_path)
+def hourly_errors(model: PipelineModel, readings: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """Per hour: the forecasts against the speeds then measured, and the error of expecting no change."""
+    scored = predict(model, _with_later_speed(readings, order))
+    return scored.groupBy(clock.slot_start("event_time", clock.HOUR).alias("hour_start")).agg(
+        F.count("*").alias("forecasts"),
+        F.avg(FORECAST).alias("mean_forecast_speed"),
+        F.avg("later_speed").alias("mean_actual_speed"),
+        rmse(FORECAST, "later_speed").alias("model_rmse"),
+        rmse("current_speed", "later_speed").alias("last_speed_rmse"),
+    )
+
+
+def _with_later_speed(readings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The readings that can be scored and for which a ``later_speed`` was measured at the horizon."""
+    later = minutes_away(HORIZON_MINUTES, "current_speed")
+    ahead = avenue_series(readings, order).with_earliest_after(later_speed=later).rows
+    return ahead.where(has_all("later_speed", *NEEDED))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadpulse.analytics.neighbors import hop_features
-from roadpulse.models.linear import LeastSquares
+from roadpulse.models.least_squares import LeastSquares
 
 FEATURE_SETS = {
     "lags": ("lag1", "lag2"),

@@ -5,48 +5,49 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import minutes_away
-from roadpulse.analytics.readings import AVENUE, TIME_ORDER, has_all
-from roadpulse.functions import clock
-from roadpulse.functions.congestion import is_jammed
+from roadpulse.analytics.readings import avenue_series
+from roadpulse.functions.columns import has_all
+from roadpulse.functions.congestion import JAMMED_FROM, is_jammed
 from roadpulse.models import signals
-from roadpulse.models.evaluation import area_under_roc, last_week_start
-from roadpulse.models.linear import LinearModel, fit_classifier
+from roadpulse.models.evaluation import ScoreHistogram, split_last_week
+from roadpulse.models.linear import LinearModel
 from roadpulse.models.parameters import load_parameters, save_parameters
-from roadpulse.operators.series import Span, with_earliest_after
+from roadpulse.models.signals import PRESENT, RECENT
+from roadpulse.operators.series import Span
 from roadpulse.workspace import checkpoint
 
 HORIZON_MINUTES = 30
-_THRESHOLD_STEPS = 1_000
 
 
 def assess_last_week(readings: DataFrame, model_path: str) -> tuple[DataFrame, float | None]:
-    """Learn whether a flowing avenue jams within 30 minutes; return the last week's cases and their ROC area."""
-    week_start, features = last_week_start(readings), {**signals.recent_load(), **signals.daily_rhythm()}
-    horizon = timedelta(minutes=HORIZON_MINUTES)
-    ahead = with_earliest_after(
-        signals.with_recent_past(readings),
-        AVENUE,
-        TIME_ORDER,
-        next_reading=Span(timedelta.resolution, horizon, F.col("event_time")),
-        next_jam=Span(timedelta.resolution, horizon, F.when(is_jammed(), F.col("event_time"))),
-    )
-    cases = checkpoint(ahead.where(~is_jammed() & has_all("next_reading")).withColumn("jam_follows", has_all("next_jam")))
-    # A case whose half hour runs into the last week would take its outcome from there.
-    settled = cases.where(clock.shifted("event_time", HORIZON_MINUTES * clock.MINUTE) < week_start)
-    model = fit_classifier(settled, features, F.col("jam_follows"))
-    tested = cases.where(F.col("event_time") >= week_start).select(
-        "reading_id", "avenue", "jam_follows", model.probability(features).alias("jam_probability")
-    )
-    area = area_under_roc(tested, "jam_probability", "jam_follows")
+    """Learn whether a flowing avenue jams within 30 minutes; return the last week's cases and their ROC area.
+
+    The model, which has seen nothing of that week, is saved together with the area.
+    """
+    past, last_week = split_last_week(readings)
+    model = RECENT.fit_classifier(RECENT.pool(_flowing_cases(past), "jam_follows"))
+    probability = model.probability().alias("jam_probability")
+    tested = checkpoint(_flowing_cases(last_week).select("reading_id", "avenue", "jam_follows", probability))
+    area = ScoreHistogram(tested, F.col("jam_probability"), "jam_follows").area_under_roc()
     save_parameters(readings.sparkSession, model_path, {"model": asdict(model), "test_area_under_roc": area})
     return tested, area
 
 
+def _flowing_cases(readings: DataFrame) -> DataFrame:
+    """The readings that are not jammed and have a successor within the horizon, with ``jam_follows``."""
+    strictly_within = timedelta.resolution, timedelta(minutes=HORIZON_MINUTES)
+    ahead = signals.examples(
+        readings,
+        next_reading=Span(*strictly_within, "true"),
+        next_jam=Span(*strictly_within, f"if(congestion_index >= {JAMMED_FROM}, true, NULL)"),
+    )
+    return ahead.where(~is_jammed() & has_all("next_reading")).withColumn("jam_follows", has_all("next_jam"))
+
+
 @dataclass(frozen=True)
 class JamWarning:
     """Tells from one reading alone whether its avenue will be jammed 30 minutes later."""
@@ -57,13 +58,11 @@ class JamWarning:
     @classmethod
     def fit(cls, readings: DataFrame) -> JamWarning:
         """Fit the probability, and take the threshold with the best balance of missed jams and false alarms."""
-        judged = readings.where(F.col("free_flow_speed") > 0)
-        outcome = minutes_away(HORIZON_MINUTES, F.col("current_speed") <= F.col("free_flow_speed") / 2)
-        ahead = with_earliest_after(judged, AVENUE, TIME_ORDER, jammed=outcome)
-        examples = checkpoint(ahead.where(has_all("jammed")).select("event_time", "congestion_index", "jammed"))
-        features = cls._features()
-        model = fit_classifier(examples, features, F.col("jammed"))
-        return cls(model, _best_f1_threshold(examples, model.probability(features), F.col("jammed")))
+        outcome = minutes_away(HORIZON_MINUTES, "current_speed <= free_flow_speed / 2")
+        ahead = avenue_series(readings.where("free_flow_speed > 0")).with_earliest_after(jammed=outcome).rows
+        pools = PRESENT.pool(signals.with_present_inputs(ahead), "jammed")
+        model = PRESENT.fit_classifier(pools)
+        return cls(model, ScoreHistogram(pools, model.probability(), "label", "weight").best_f1_threshold())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> JamWarning:
@@ -75,20 +74,6 @@ class JamWarning:
 
     def apply(self, readings: DataFrame) -> DataFrame:
         """Add ``jam_probability`` and ``alert``."""
-        scored = readings.withColumn("jam_probability", self.model.probability(self._features()))
+        probability = self.model.probability().alias("jam_probability")
+        scored = signals.with_present_inputs(readings).select(*readings.columns, probability)
         return scored.withColumn("alert", F.col("jam_probability") >= self.threshold)
-
-    @staticmethod
-    def _features() -> dict[str, Column]:
-        load = signals.load()
-        return {"load": load, "load_squared": load * load, **signals.daily_rhythm()}
-
-
-def _best_f1_threshold(examples: DataFrame, probability: Column, outcome: Column) -> float:
-    """Found on a histogram of the probabilities; 1 if no example had the outcome."""
-    buckets = examples.groupBy(F.floor(probability * _THRESHOLD_STEPS)).agg(F.count_if(outcome), F.count("*"))
-    step, positives, rows = np.array(sorted(buckets.collect(), reverse=True), dtype=float).reshape(-1, 3).T
-    if not positives.any():
-        return 1.0
-    f1 = 2 * positives.cumsum() / (rows.cumsum() + positives.sum())
-    return float(step[f1.argmax()] / _THRESHOLD_STEPS)

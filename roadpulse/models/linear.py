@@ -1,91 +1,69 @@
-"""Linear and logistic models that are fitted by Spark and applied as plain column expressions."""
+"""Linear and logistic models that are fitted on pooled examples and applied as plain column expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.workspace import checkpoint
+
 # Just enough of a penalty to keep the fit defined when features repeat each other.
 _RIDGE = 1e-4
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 6
-# Directions in which the data vary less than this share of their greatest variation count as not varying.
-_RANK_TOLERANCE = 1e-11
-_MERGING_TASKS = 8
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights by feature name. A model without any scores 0, which is what no training data gives."""
+    """Weights by feature. A model without any scores 0, which is what no training data gives."""
 
     intercept: float = 0.0
     weights: Mapping[str, float] = field(default_factory=dict)
 
-    def score(self, features: Mapping[str, Column]) -> Column:
-        return sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-
-    def probability(self, features: Mapping[str, Column]) -> Column:
-        return 1 / (1 + F.exp(-self.score(features)))
-
-
-def fit_regression(rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
-    """Least squares on the rows that have a label. They are read twice, so checkpoint costly ones."""
-    return _fit(GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE), rows, features, label)
+    def score(self) -> Column:
+        terms = (f"{weight!r}D * ({feature})" for feature, weight in self.weights.items())
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
+    def probability(self) -> Column:
+        return 1 / (1 + F.exp(-self.score()))
 
-def fit_classifier(rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
-    """Logistic regression on the rows that have a boolean label. They are read once per iteration."""
-    return _fit(GeneralizedLinearRegression(family="binomial", regParam=_RIDGE), rows, features, label)
 
+@dataclass(frozen=True)
+class Design:
+    """A model's ``features``, as SQL expressions of a few bounded input columns, and a step for each input.
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
-    values = F.array(*(feature.cast("double") for feature in features.values()))
-    labelled = rows.where(label.isNotNull())
-    if labelled.isEmpty():
-        return LinearModel()
-    training = labelled.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
-    fitted = estimator.fit(training)
-    weights = np.round(fitted.coefficients.toArray(), _WEIGHT_DECIMALS).tolist()
-    return LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights)))
-
-
-class LeastSquares:
-    """Unpenalised least squares with an intercept, for any subset of the features, from one pass.
-
-    Tasks reduce their rows to the small triangular factor of a QR decomposition, and factors merge the same
-    way. Unlike normal equations, this stays accurate when features are collinear or the fit is perfect.
+    Examples whose inputs lie within the same steps are pooled into one weighted row. That takes one pass over
+    the examples and leaves a table whose size does not depend on their number, on which the fit iterates.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], label: str):
-        self._features = list(features)
-        table = rows.select(F.lit(1.0).alias("intercept"), *(F.col(c).cast("double") for c in (*features, label)))
-        factors = table.mapInArrow(_triangular_factor, table.schema)
-        merged = factors.repartition(_MERGING_TASKS).mapInArrow(_triangular_factor, table.schema)
-        self._factor = np.array(merged.collect(), dtype=float).reshape(-1, len(table.columns))
-        # The decomposition keeps the length of each column, and the first one is all ones.
-        self.rows = round(float(np.sum(self._factor[:, 0] ** 2)))
-
-    def solve(self, features: Sequence[str]) -> tuple[list[float], float | None]:
-        """The shortest best-fitting vector of intercept and weights, and its root mean squared residual."""
-        design = self._factor[:, [0, *(1 + self._features.index(name) for name in features)]]
-        label = self._factor[:, -1]
-        coefficients = np.linalg.lstsq(design, label, rcond=_RANK_TOLERANCE)[0]
-        residual = float(np.linalg.norm(design @ coefficients - label))
-        return coefficients.tolist(), residual / self.rows**0.5 if self.rows else None
-
-
-def _triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factor = None
-    for batch in batches:
-        block = np.column_stack([column.to_numpy() for column in batch.columns])
-        factor = np.linalg.qr(block if factor is None else np.vstack([factor, block]), mode="r")
-    if factor is not None:
-        yield pa.record_batch(list(factor.T.copy()), names=batch.schema.names)
+    steps: Mapping[str, float]
+    features: Sequence[str]
+
+    def pool(self, examples: DataFrame, label: str, weight: str = "1", by: Sequence[str] = ()) -> DataFrame:
+        """The mean inputs, mean ``label`` and total ``weight`` of the pools, kept apart ``by`` any columns."""
+        weighed = examples.selectExpr(*by, *self.steps, f"double({label}) AS label", f"double({weight}) AS weight")
+        steps = {f"{name}_step": F.expr(f"floor({name} / {step!r}D)") for name, step in self.steps.items()}
+        means = (F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in (*self.steps, "label"))
+        pools = weighed.where("label IS NOT NULL AND weight > 0").withColumns(steps).groupBy(*by, *steps)
+        return checkpoint(pools.agg(*means, F.sum("weight").alias("weight")).drop(*steps))
+
+    def fit_regression(self, pools: DataFrame) -> LinearModel:
+        return self._fit("gaussian", pools)
+
+    def fit_classifier(self, pools: DataFrame) -> LinearModel:
+        return self._fit("binomial", pools)
+
+    def _fit(self, family: str, pools: DataFrame) -> LinearModel:
+        if pools.isEmpty():
+            return LinearModel()
+        vectors = array_to_vector(F.expr(f"array({', '.join(self.features)})"))
+        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
+        fitted = estimator.fit(pools.withColumn("features", vectors))
+        weights = np.round(fitted.coefficients.toArray(), _WEIGHT_DECIMALS).tolist()
+        return LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(self.features, weights)))

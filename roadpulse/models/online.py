@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import CONGESTION_LAGS
@@ -19,6 +19,7 @@ from roadpulse.analytics.neighbors import Neighborhoods
 from roadpulse.functions import clock
 from roadpulse.models.evaluation import rmse
 from roadpulse.models.parameters import load_parameters, save_parameters
+from roadpulse.operators.batches import as_matrix
 from roadpulse.operators.lookup import lookup_join
 from roadpulse.workspace import checkpoint
 
@@ -37,11 +38,12 @@ HISTORY_SCHEMA = (
 
 
 def with_day_cycle(readings: DataFrame) -> DataFrame:
+    """Add the time of day as a point on a circle: ``hour_sin`` and ``hour_cos``."""
     angle = clock.day_angle("event_time")
     return readings.withColumns({"hour_sin": F.sin(angle), "hour_cos": F.cos(angle)})
 
 
-def as_examples(features: DataFrame, batch_time: Column | str) -> DataFrame:
+def as_examples(features: DataFrame, batch_time: str) -> DataFrame:
     """Complete neighbourhood features with the time of day and the ``batch_start`` of their minute."""
     return with_day_cycle(features).withColumn("batch_start", clock.slot_start(batch_time, clock.MINUTE))
 
@@ -49,13 +51,11 @@ def as_examples(features: DataFrame, batch_time: Column | str) -> DataFrame:
 def minute_sums(examples: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Per minute, its ``readings`` and the sums of ``products``; ``carried`` sums are added to them."""
     terms = [_term(name) for name in _TERMS]
-    products = F.array(*(F.sum(terms[row] * terms[column]) for row, column in zip(*_UPPER)))
-    sums = examples.groupBy("batch_start").agg(F.count("*").alias("readings"), products.alias("products"))
+    sums = _added_up(examples, "1", [f"{terms[row]} * {terms[column]}" for row, column in zip(*_UPPER)])
     if carried is None:
         return sums
-    added = F.array(*(F.sum(F.col("products")[i]) for i in range(len(_UPPER[0]))))
     both = sums.unionByName(carried.select(sums.columns))
-    return both.groupBy("batch_start").agg(F.sum("readings").alias("readings"), added.alias("products"))
+    return _added_up(both, "readings", [f"products[{i}]" for i in range(len(_UPPER[0]))])
 
 
 def weight_history(sums: DataFrame, start: Sequence[float] = ZERO_WEIGHTS) -> DataFrame:
@@ -72,12 +72,13 @@ def weight_history(sums: DataFrame, start: Sequence[float] = ZERO_WEIGHTS) -> Da
 
 
 def last_minute(history: DataFrame) -> DataFrame:
+    """The newest row of a weight history, if it has any."""
     return history.orderBy(F.desc("batch_start")).limit(1)
 
 
 def train(readings: DataFrame, avenue_links: DataFrame, model_path: str) -> DataFrame:
     """Learn from stored readings minute by minute, save the final weights, and return the whole history."""
-    examples = as_examples(Neighborhoods(avenue_links).congestion(readings), "event_time")
+    examples = as_examples(Neighborhoods(avenue_links).describe(readings), "event_time")
     history = weight_history(minute_sums(examples))
     last = last_minute(history).first()
     save_parameters(readings.sparkSession, model_path, dict(zip(FEATURES, last.weights if last else ZERO_WEIGHTS)))
@@ -85,6 +86,7 @@ def train(readings: DataFrame, avenue_links: DataFrame, model_path: str) -> Data
 
 
 def load_weights(spark: SparkSession, model_path: str) -> list[float]:
+    """The weights that ``train`` saved, in the order of ``FEATURES``."""
     saved = load_parameters(spark, model_path)
     return [saved[name] for name in FEATURES]
 
@@ -92,8 +94,8 @@ def load_weights(spark: SparkSession, model_path: str) -> list[float]:
 def shadow_predictions(examples: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``actual_congestion``, and ``predicted_congestion`` by the weights from before the example's minute."""
     weighted = lookup_join(examples, history.select("batch_start", "weights_before"), "batch_start")
-    score = sum(F.col("weights_before")[i] * _term(name) for i, name in enumerate(FEATURES))
-    predicted = score * _SCALES["congestion_index"]
+    score = " + ".join(f"weights_before[{i}] * {_term(name)}" for i, name in enumerate(FEATURES))
+    predicted = F.expr(score) * _SCALES["congestion_index"]
     return weighted.withColumns({"actual_congestion": F.col("congestion_index"), "predicted_congestion": predicted})
 
 
@@ -108,13 +110,18 @@ def shadow_errors(predictions: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _term(name: str) -> Column:
-    return F.col(name) / _SCALES[name]
+def _term(name: str) -> str:
+    return f"({name} / {_SCALES[name]})"
+
+
+def _added_up(rows: DataFrame, readings: str, products: Sequence[str]) -> DataFrame:
+    sums = ", ".join(f"sum({product})" for product in products)
+    return rows.groupBy("batch_start").agg(F.expr(f"sum({readings}) AS readings"), F.expr(f"array({sums}) AS products"))
 
 
 def _steps(minutes: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each minute's mean products and its step, both as matrices over the state (weights, -1)."""
-    sums = minutes["products"].combine_chunks().flatten().to_numpy().reshape(len(minutes), -1)
+    sums = as_matrix(minutes["products"].combine_chunks())
     means = np.empty((len(minutes), len(_TERMS), len(_TERMS)))
     means[:, *_UPPER] = means[:, *_UPPER[::-1]] = sums / minutes["readings"].to_numpy()[:, None]
     rates = np.array([STEP_SIZE] * len(FEATURES) + [0.0])

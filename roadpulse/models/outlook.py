@@ -1,6 +1,7 @@
 """Forecasts of speed and congestion that truly lie ahead, learnt from what was measured later.
 
-The models predict the change from the present value, so with nothing to learn from they forecast no change.
+The models predict how the load will differ from that of the last few readings, so with nothing to learn from
+they forecast no change.
 """
 
 from __future__ import annotations
@@ -8,83 +9,77 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import minutes_away
-from roadpulse.analytics.readings import AVENUE, TIME_ORDER, has_all
+from roadpulse.analytics.readings import TIME_ORDER
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import ELEVATION_PER_POINT, traffic_status
 from roadpulse.models import signals
-from roadpulse.models.evaluation import last_week_start, rmse
-from roadpulse.models.linear import fit_regression
+from roadpulse.models.evaluation import rmse, split_last_week
 from roadpulse.models.parameters import save_parameters
+from roadpulse.models.signals import RECENT
 from roadpulse.operators.ranking import last_rows
-from roadpulse.operators.series import with_earliest_after
 from roadpulse.workspace import checkpoint
 
 GHOST_MINUTES = 15
 
 
-def speed_features() -> dict[str, Column]:
-    """Load and time of day act on speed in proportion to how fast the road is."""
-    road_speed = F.when(F.col("free_flow_speed") > 0, F.col("free_flow_speed")).otherwise(signals.steady_speed())
-    relative = {**signals.recent_load(), **signals.daily_rhythm()}
-    return {
-        "speed": F.col("current_speed"),
-        "steady_speed": signals.steady_speed(),
-        "road_speed": road_speed,
-        **{name: feature * road_speed for name, feature in relative.items()},
-    }
-
-
 def forecast_last_week(
     readings: DataFrame, model_path: str, horizons: Sequence[int] = (15, 30)
 ) -> tuple[DataFrame, dict[int, float]]:
-    """Learn speeds ahead from the time before the last week; return that week's forecasts and their errors."""
-    week_start, features = last_week_start(readings), speed_features()
-    spans = {f"after_{minutes}": minutes_away(minutes, F.struct("current_speed", "event_time")) for minutes in horizons}
-    rows = checkpoint(with_earliest_after(signals.with_recent_past(readings), AVENUE, TIME_ORDER, **spans))
-    models, outputs = {}, []
-    for minutes in horizons:
-        later = F.col(f"after_{minutes}")
-        change = later["current_speed"] - F.col("current_speed")
-        models[minutes] = fit_regression(rows.where(later["event_time"] < week_start), features, change)
-        forecast = F.greatest(F.col("current_speed") + models[minutes].score(features), F.lit(0.0))
-        outputs.append(
-            F.struct(
-                F.lit(minutes).alias("horizon_minutes"),
-                later["current_speed"].alias("actual_speed"),
-                forecast.alias("predicted_speed"),
-            )
-        )
+    """Learn speeds ahead from the time before the last week; return that week's forecasts and their errors.
+
+    There is one model per horizon. They are saved together with the errors.
+    """
+    past, last_week = split_last_week(readings)
+    horizon = F.col("horizon_minutes")
+    # With these weights, the squared error of the load is that of the speed.
+    change, weight = "1 - actual_speed / road_speed - steady_load", "road_speed * road_speed"
+    pools = RECENT.pool(_with_actual_speeds(past, horizons), change, weight, by=["horizon_minutes"])
+    models = {minutes: RECENT.fit_regression(pools.where(horizon == minutes)) for minutes in horizons}
+
+    expected_change = F.coalesce(*(F.when(horizon == minutes, model.score()) for minutes, model in models.items()))
+    expected_speed = F.col("road_speed") * (1 - F.col("steady_load") - expected_change)
     tested = checkpoint(
-        rows.where(F.col("event_time") >= week_start)
-        .select("*", F.inline(F.array(*outputs)))
-        .where(has_all("actual_speed"))
+        _with_actual_speeds(last_week, horizons)
+        .withColumn("predicted_speed", F.greatest(F.coalesce(expected_speed, "steady_speed"), F.lit(0.0)))
         .select("reading_id", "horizon_minutes", "avenue", "current_speed", "actual_speed", "predicted_speed")
     )
-    errors = dict(tested.groupBy("horizon_minutes").agg(rmse("predicted_speed", "actual_speed")).collect())
+    errors = dict(tested.groupBy(horizon).agg(rmse("predicted_speed", "actual_speed")).collect())
     saved = {"models": {minutes: asdict(model) for minutes, model in models.items()}, "test_rmse": errors}
     save_parameters(readings.sparkSession, model_path, saved)
     return tested, errors
 
 
+def _with_actual_speeds(readings: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """One example per reading and horizon at which an ``actual_speed`` was measured."""
+    spans = {f"after_{minutes}": minutes_away(minutes, "current_speed") for minutes in horizons}
+    pairs = ", ".join(f"{minutes}, after_{minutes}" for minutes in horizons)
+    stacked = f"stack({len(horizons)}, {pairs}) AS (horizon_minutes, actual_speed)"
+    return signals.examples(readings, **spans).selectExpr("*", stacked).where(has_all("actual_speed"))
+
+
 def ghost_layer(readings: DataFrame) -> DataFrame:
     """Each avenue's latest reading beside the congestion expected a quarter of an hour later."""
-    index, features = F.col("congestion_index"), {**signals.recent_load(), **signals.daily_rhythm()}
-    rows = signals.with_recent_past(readings)
-    later = minutes_away(GHOST_MINUTES, index)
-    examples = checkpoint(with_earliest_after(rows, AVENUE, TIME_ORDER, later=later))
-    present = 100 * signals.load()
-    model = fit_regression(examples, features, F.col("later") - present)
-    latest_coords = last_rows(readings, AVENUE, TIME_ORDER).select("avenue", "coords")
+    examples = signals.examples(readings, later_index=minutes_away(GHOST_MINUTES, "congestion_index"))
+    model = RECENT.fit_regression(RECENT.pool(examples, f"{signals.load_of('later_index')} - steady_load"))
+    in_order = Window.partitionBy("avenue").orderBy(*TIME_ORDER)
+    latest = (
+        last_rows(readings, ["avenue"], TIME_ORDER, signals.RECENT_READINGS)
+        .withColumns({**signals.recent_past(in_order), "is_latest": F.lead("reading_id").over(in_order).isNull()})
+        .where("is_latest")
+    )
     return (
-        last_rows(rows, AVENUE, TIME_ORDER)
-        .join(latest_coords, "avenue")
-        .withColumn("predicted_congestion", present + model.score(features))
+        signals.with_recent_inputs(latest)
+        .withColumn("predicted_congestion", 100 * (F.col("steady_load") + model.score()))
         .select(
-            *("avenue", "reading_id", "coords", "congestion_index"),
+            "avenue",
+            "reading_id",
+            "coords",
+            "congestion_index",
             clock.shifted("event_time", GHOST_MINUTES * clock.MINUTE).alias("forecast_time"),
             "predicted_congestion",
             (F.col("predicted_congestion") * ELEVATION_PER_POINT).alias("ghost_elevation"),

@@ -1,25 +1,9 @@
-"""What a task does with one cell of a graph: a few thousand edges that Spark has handed to it."""
+"""What a task does with one cell of a graph: a bounded number of edges that Spark has handed to it."""
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-
-
-def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The same rows in tables of exactly ``rows`` rows, and a last one with the rest."""
-    pending = None
-    for batch in batches:
-        pending = pa.Table.from_batches([*(pending.to_batches() if pending else []), batch])
-        while len(pending) >= rows:
-            yield pending.slice(0, rows)
-            pending = pending.slice(rows)
-    if pending:
-        yield pending
 
 
 def connected_roots(src: np.ndarray, dst: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,19 +41,36 @@ def strong_roots(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.fromiter(roots, np.int64), np.fromiter(roots.values(), np.int64)
 
 
-def cheapest_first(
-    arcs: Mapping[int, Sequence[tuple[int, float]]], starts: Mapping[int, float], limit: float, came_from: dict[int, int]
-) -> Iterator[tuple[int, float]]:
-    """Dijkstra's order: each node within ``limit`` with its cost. ``came_from`` is filled on the way."""
-    best = dict(starts)
-    queue = sorted((cost, node) for node, cost in starts.items())
-    while queue:
-        cost, node = heapq.heappop(queue)
-        if cost > best[node]:
-            continue
-        yield node, cost
-        for neighbor, weight in arcs.get(node, ()):
-            total = cost + weight
-            if total <= limit and (neighbor not in best or total < best[neighbor]):
-                best[neighbor], came_from[neighbor] = total, node
-                heapq.heappush(queue, (total, neighbor))
+def relax(
+    src: np.ndarray, dst: np.ndarray, weights: np.ndarray, costs: np.ndarray, goals: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Lower the ``costs``, one row per search and one column per node, along edges that are sorted by ``src``.
+
+    All searches advance together, each as far as its bound or the cost of its goal. Returned is the node from
+    which each cost was lowered, -1 where it was not. A weight of NaN closes its edge.
+    """
+    came_from = np.full(costs.shape, -1, np.int32)
+    first_edge = np.searchsorted(src, np.arange(costs.shape[1] + 1))
+    search, node = np.nonzero(np.isfinite(costs))
+    while len(node):
+        fanout = first_edge[node + 1] - first_edge[node]
+        edge = np.arange(fanout.sum()) + np.repeat(first_edge[node + 1] - fanout.cumsum(), fanout)
+        search, total = np.repeat(search, fanout), np.repeat(costs[search, node], fanout) + weights[edge]
+        limits = np.minimum(bounds, costs[np.arange(len(goals)), goals])
+        is_better = (total < costs[search, dst[edge]]) & (total <= limits[search])
+        search, edge, total = search[is_better], edge[is_better], total[is_better]
+        np.minimum.at(costs, (search, dst[edge]), total)
+        won = total == costs[search, dst[edge]]
+        came_from[search[won], dst[edge[won]]] = src[edge[won]]
+        won &= came_from[search, dst[edge]] == src[edge]
+        search, node = search[won], dst[edge[won]]
+    return came_from
+
+
+def trace_back(came_from: np.ndarray, search: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The node at which each way to a ``node`` began, and a row of the nodes after that, padded with -1."""
+    steps = []
+    while (moved := came_from[search, node] >= 0).any():
+        steps.append(np.where(moved, node, -1))
+        node = np.where(moved, came_from[search, node], node)
+    return node, np.array(steps[::-1], np.int64).reshape(len(steps), len(node)).T

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from roadpulse import settings
 from roadpulse.operators import cells
-from roadpulse.operators.graphs import degrees
+from roadpulse.operators.batches import rebatch
+from roadpulse.operators.graphs import degrees, with_ends
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.workspace import LoopState, checkpoint, checkpoint_and_count
 
@@ -77,7 +78,7 @@ def _per_cell(
     cell_edges = settings.CELL_EDGES.of(spark)
 
     def solve_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in cells.rebatch(batches, cell_edges):
+        for cell in rebatch(batches, cell_edges):
             found = solve(cell["src"].to_numpy(), cell["dst"].to_numpy())
             yield pa.record_batch(list(found), names=["node", "root"])
 
@@ -96,19 +97,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _with_ends(edges: DataFrame, by_node: Lookup, column: str) -> DataFrame:
-    """Add ``column`` of both ends, as ``src_<column>`` and ``dst_<column>``."""
-    for end in ("src", "dst"):
-        found = by_node.join(edges.withColumn("node", F.col(end)), "left")
-        edges = found.withColumnRenamed(column, f"{end}_{column}").drop("node")
-    return edges
-
-
 def _contracted(edges: DataFrame, merged: Lookup) -> DataFrame:
     """The distinct edges between different representatives."""
     ends = [F.coalesce(f"{end}_root", end).alias(end) for end in ("src", "dst")]
     place = F.min("place") if "place" in edges.columns else F.lit(None).cast("long")
-    relabelled = _with_ends(edges, merged, "root").groupBy(*ends).agg(place.alias("place"))
+    relabelled = with_ends(edges, merged).groupBy(*ends).agg(place.alias("place"))
     return relabelled.where(F.col("src") != F.col("dst"))
 
 
@@ -138,17 +131,16 @@ def _split_by_reach(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     color = F.col("color")
     complete = colors.table.where(color[0] == color[1]).select("node", color[0].alias("root"))
     undecided = (F.col("src_color") == F.col("dst_color")) & (F.col("src_color")[0] != F.col("src_color")[1])
-    return complete, _with_ends(edges, colors, "color").where(undecided).select(edges.columns)
+    return complete, with_ends(edges, colors).where(undecided).select(edges.columns)
 
 
 def _labelled(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """Follow the merges from the last and smallest to the first, so that the nodes are joined only once."""
-    labels = None
-    for merge in [*reversed(merges), nodes.withColumn("component", F.col("node"))]:
-        if "component" not in merge.columns:
-            merge = merge.toDF("node", "component")
-        if labels is not None:
-            followed = lookup_join(merge, labels.select("node", "component").toDF("component", "_final"), "component", how="left")
-            merge = followed.withColumn("component", F.coalesce("_final", "component")).select(merge.columns)
-        labels = merge
-    return labels
+    steps = [merge.toDF("node", "component") for merge in reversed(merges)]
+    return reduce(_relabelled, [*steps, nodes.withColumn("component", F.col("node"))])
+
+
+def _relabelled(later: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace each ``component`` of ``labels`` by the one that it became ``later``."""
+    followed = lookup_join(labels, later.toDF("component", "_final"), "component", how="left")
+    return followed.withColumn("component", F.coalesce("_final", "component")).select(labels.columns)

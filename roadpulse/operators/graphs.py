@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.lookup import Lookup
+
 
 def degrees(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``out_degree`` and ``in_degree`` of every ``node`` that has an edge or is among ``nodes``."""
@@ -14,3 +16,12 @@ def degrees(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     return ends.groupBy("node").agg(
         F.count_if(F.col("side") == 0).alias("out_degree"), F.count_if(F.col("side") == 1).alias("in_degree")
     )
+
+
+def with_ends(edges: DataFrame, by_node: Lookup, how: str = "left") -> DataFrame:
+    """Add the columns that ``by_node`` has for both ends, as ``src_<column>`` and ``dst_<column>``."""
+    columns = by_node.table.drop("node").columns
+    for end in ("src", "dst"):
+        found = by_node.join(edges.withColumn("node", F.col(end)), how)
+        edges = found.withColumnsRenamed({name: f"{end}_{name}" for name in columns}).drop("node")
+    return edges

@@ -21,8 +21,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *keys: str):
         self.keys = list(keys)
-        row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + 8 * len(table.columns)
-        self.table, size = checkpoint_and_measure(table, F.sum(row_bytes))
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
+        self.table, (self.row_count, size) = checkpoint_and_measure(table, F.struct(F.count("*"), F.sum(row_bytes)))
         self._fits_broadcast = (size or 0) <= settings.broadcast_limit(table.sparkSession)
 
     @property
@@ -39,9 +39,7 @@ class Lookup:
         # Salting by content rather than by chance sends a row to the same task when its stage is redone.
         salt = F.pmod(F.xxhash64(*facts.columns), shards)
         salted = facts.join(hot, self.keys, "left").withColumn(_SHARD, salt)
-        copies = self.table.join(hot, self.keys, "left").withColumn(
-            _SHARD, F.explode(F.sequence(F.lit(0), shards - 1))
-        )
+        copies = self.table.join(hot, self.keys, "left").withColumn(_SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
         return salted.drop(_SHARDS).join(copies.drop(_SHARDS), [*self.keys, _SHARD], how).drop(_SHARD)
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:

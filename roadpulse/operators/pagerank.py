@@ -45,33 +45,32 @@ class _Walk:
     """A graph prepared for stepping. A node's edges are dealt into ``shards``, each joined on its own."""
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
-        shard_edges = settings.CELL_EDGES.of(edges.sparkSession)
-        self._nodes = checkpoint(degrees(edges, nodes).withColumn("shards", F.floor(F.col("out_degree") / shard_edges) + 1))
-        merged = edges.groupBy(F.col("src").alias("node"), "dst").count()
-        links = lookup_join(merged, self._nodes, "node").select(
+        shards = F.floor(F.col("out_degree") / settings.CELL_EDGES.of(edges.sparkSession)) + 1
+        by_node = Lookup(degrees(edges, nodes).withColumn("shards", shards), "node")
+        links = by_node.join(edges.groupBy(F.col("src").alias("node"), "dst").count()).select(
             "node",
             F.pmod(F.xxhash64("dst"), "shards").alias("shard"),
             "dst",
             (F.col("count") / F.col("out_degree")).alias("share"),
         )
+        self._nodes = by_node.table
         # A link without a share from each node to itself keeps the node in the table from step to step.
         stays = self._nodes.select("node", F.lit(0), "node", F.lit(None))
         self._links = Lookup(links.union(stays), "node", "shard").hinted
         self.start = self._nodes.select("node", "shards", F.lit(1.0).alias("pagerank"))
 
     def advance(self, ranks: DataFrame, steps: int) -> DataFrame:
-        stays = F.col("share").isNull()
+        """The ranks so many steps on, with the ``previous`` ones from the step before the last."""
+        each_shard, target = F.expr("explode(sequence(0, shards - 1))"), F.col("dst").alias("node")
+        stays, received = F.isnull("share"), F.zeroifnull(F.sum(F.col("pagerank") * F.col("share")))
+        gathered = [
+            F.max(F.when(stays, F.col("shards"))).alias("shards"),
+            F.max(F.when(stays, F.col("pagerank"))).alias("previous"),
+            (_BASE_RANK + DAMPING * received).alias("pagerank"),
+        ]
         for _ in range(steps):
-            ranks = (
-                ranks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-                .join(self._links, ["node", "shard"])
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    F.max(F.when(stays, F.col("shards"))).alias("shards"),
-                    F.max(F.when(stays, F.col("pagerank"))).alias("previous"),
-                    (_BASE_RANK + DAMPING * F.zeroifnull(F.sum(F.col("pagerank") * F.col("share")))).alias("pagerank"),
-                )
-            )
+            sent = ranks.withColumn("shard", each_shard).join(self._links, ["node", "shard"])
+            ranks = sent.groupBy(target).agg(*gathered)
         return ranks
 
     def report(self, ranks: DataFrame) -> DataFrame:

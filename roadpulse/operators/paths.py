@@ -9,31 +9,24 @@ a path crosses rather than its edges.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadpulse import settings
-from roadpulse.operators.cells import cheapest_first
+from roadpulse.operators.cells import relax, trace_back
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.operators.ranking import number_rows
 from roadpulse.workspace import LoopState, checkpoint
 
 _SEARCH = ["origin", "destination", "weight"]
+_VISIT = ["cell", "weight", "shard"]
 _LABELS_PER_VISIT = 256
-_LABEL_SCHEMA = pa.schema(
-    {
-        "origin": pa.int64(),
-        "destination": pa.int64(),
-        "weight": pa.string(),
-        "node": pa.int64(),
-        "cost": pa.float64(),
-        "path": pa.list_(pa.int64()),
-        "found_in": pa.int64(),
-    }
+_OFFER_SCHEMA = (
+    "origin bigint, destination bigint, weight string, path array<bigint>, found_in bigint, "
+    "node bigint, cost double, onward array<bigint>"
 )
 
 
@@ -45,66 +38,68 @@ def shortest_paths(
     ``trips`` has ``origin`` and ``destination``. ``edges`` has ``src``, ``dst``, a ``place`` that sorts nearby
     edges together, and the columns named in ``weights``, which are not negative; null closes the edge.
     """
-    spark = edges.sparkSession
-    cells, doors = _cut_into_cells(edges, weights)
-    spread = partial(_spread_through_cells, weights=list(weights), keep_paths=keep_paths)
-    state, labels, improved = LoopState(spark, "paths"), _first_labels(trips, weights, limit), True
+    cells, entrances = _cut_into_cells(edges, weights)
+    state, labels, improved = LoopState(edges.sparkSession, "paths"), _first_labels(trips, weights, limit), True
+    if not keep_paths:
+        labels = labels.withColumn("path", F.lit(None).cast("array<bigint>"))
     while improved:
-        visits = _visits(labels.where("improved"), doors)
-        offers = cells.join(visits).mapInArrow(spread, from_arrow_schema(_LABEL_SCHEMA))
-        labels, improved = state.save(_merged(labels, offers, limit), F.count_if("improved"))
-    return labels.where(F.col("node") == F.col("destination")).select(*_SEARCH, "cost", "path")
+        entering = entrances.join(labels.where("improved")).where("cell != found_in")
+        labels, improved = state.save(_merged(labels, _offers(entering, cells), limit), F.count_if("improved"))
+    return labels.where("node = destination").select(*_SEARCH, "cost", "path")
 
 
-def _cut_into_cells(edges: DataFrame, weights: Sequence[str]) -> tuple[Lookup, Lookup]:
-    """One row of edges per cell; and the doors, which tell the cells that can be entered at each node."""
-    cell = F.floor(F.col("cell") / settings.CELL_EDGES.of(edges.sparkSession))
-    edges = number_rows(edges, ["place", "src", "dst"], "cell", start=0).withColumn("cell", cell)
-    touches = checkpoint(edges.select("cell", F.posexplode(F.array("src", "dst")).alias("side", "node")).distinct())
-    shared = touches.groupBy(F.col("node").alias("dst")).agg((F.min("cell") != F.max("cell")).alias("shared"))
-    edge = F.struct("src", "dst", "shared", *(F.col(name).cast("double").alias(name) for name in weights))
-    packed = lookup_join(edges, shared.where("shared"), "dst", how="left").groupBy("cell").agg(F.collect_list(edge).alias("edges"))
-    return Lookup(packed, "cell"), Lookup(touches.where(F.col("side") == 0).drop("side"), "node")
+def _cut_into_cells(edges: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """One row of ``edges`` per ``cell``, and the cells that can be entered at each node."""
+    cheapest = edges.groupBy("src", "dst").agg(
+        F.min("place").alias("place"), *(F.min(name).cast("double").alias(name) for name in weights)
+    )
+    numbered = number_rows(cheapest, ["place", "src", "dst"], "number", start=0)
+    edges = numbered.withColumn("cell", F.floor(F.col("number") / settings.CELL_EDGES.of(edges.sparkSession)))
+    entrances = Lookup(edges.select(F.col("src").alias("node"), "cell").distinct(), "node")
+    onward = entrances.table.groupBy(F.col("node").alias("dst")).agg(
+        F.min("cell").alias("first_cell"), F.max("cell").alias("last_cell")
+    )
+    leads_out = F.expr("coalesce(first_cell != cell OR last_cell != cell, false)")
+    edge = F.struct("src", "dst", leads_out.alias("leads_out"), *weights)
+    cells = lookup_join(edges, onward, "dst", how="left").groupBy("cell").agg(F.collect_list(edge).alias("edges"))
+    return checkpoint(cells), entrances
 
 
 def _first_labels(trips: DataFrame, weights: Sequence[str], limit: float) -> DataFrame:
-    return (
-        trips.select("origin", "destination")
-        .dropna()
-        .distinct()
-        .withColumn("weight", F.explode(F.lit(list(weights))))
-        .withColumns(
-            {
-                "node": F.col("origin"),
-                "cost": F.lit(0.0),
-                "path": F.array("origin"),
-                "found_in": F.lit(-1).cast("long"),
-                "improved": F.col("origin") != F.col("destination"),
-                "bound": F.lit(float(limit)),
-            }
-        )
+    searches = trips.select("origin", "destination").dropna().distinct()
+    return searches.withColumn("weight", F.explode(F.lit(list(weights)))).withColumns(
+        {
+            "node": F.col("origin"),
+            "cost": F.lit(0.0),
+            "path": F.array("origin"),
+            "found_in": F.lit(-1).cast("long"),
+            "improved": F.col("origin") != F.col("destination"),
+            "bound": F.lit(float(limit)),
+        }
     )
 
 
-def _visits(improved: DataFrame, doors: Lookup) -> DataFrame:
-    """The labels that enter each cell, in shards of whole searches so that a popular cell fills many tasks."""
-    entering = doors.join(improved).where(F.col("cell") != F.col("found_in"))
-    crowds = entering.groupBy("cell").agg(F.ceil(F.count("*") / _LABELS_PER_VISIT).alias("shards"))
-    return (
-        lookup_join(entering, crowds, "cell")
+def _offers(entering: DataFrame, cells: DataFrame) -> DataFrame:
+    """New labels from those ``entering`` a cell. A popular cell is visited in shards of whole searches."""
+    shards = F.ceil(F.count("*") / _LABELS_PER_VISIT).alias("shards")
+    crowds = Lookup(entering.groupBy("cell", "weight").agg(shards), "cell", "weight")
+    visits = (
+        crowds.join(entering)
         .withColumn("shard", F.pmod(F.xxhash64(*_SEARCH), "shards"))
-        .repartition(settings.parallelism(improved.sparkSession), "cell", "shard")
-        .groupBy("cell", "shard")
-        .agg(F.collect_list(F.struct(*_SEARCH, "bound", "node", "cost", "path")).alias("labels"))
+        .repartition(settings.parallelism(entering.sparkSession), *_VISIT)
+        .groupBy(*_VISIT)
+        .agg(F.collect_list(F.struct(*_SEARCH, "path", "cell", "bound", "node", "cost")).alias("labels"))
     )
+    copies = cells.join(crowds.hinted, "cell").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    found = visits.join(copies.hint("merge"), _VISIT).select("edges", "labels").mapInArrow(_visit_all, _OFFER_SCHEMA)
+    return found.withColumn("path", F.concat("path", "onward")).drop("onward")
 
 
 def _merged(labels: DataFrame, offers: DataFrame, limit: float) -> DataFrame:
     """The best label per search and node, without those that can no longer beat a way already found."""
     # On equal cost the known label stays, which keeps cycles of cost 0 out of the paths.
     best = F.min(F.struct("cost", "improved", "path", "found_in")).alias("best")
-    arrived = F.col("node") == F.col("destination")
-    cost_of_arrival = F.min(F.when(arrived, F.col("cost"))).over(Window.partitionBy(*_SEARCH))
+    cost_of_arrival = F.min(F.expr("if(node = destination, cost, NULL)")).over(Window.partitionBy(*_SEARCH))
     return (
         labels.drop("bound")
         .withColumn("improved", F.lit(False))
@@ -114,54 +109,36 @@ def _merged(labels: DataFrame, offers: DataFrame, limit: float) -> DataFrame:
         .agg(best)
         .select(*_SEARCH, "node", "best.*")
         .withColumn("bound", F.coalesce(cost_of_arrival, F.lit(float(limit))))
-        .where(F.col("cost") <= F.col("bound"))
-        .withColumn("improved", F.col("improved") & ~arrived)
+        .where("cost <= bound")
+        .withColumn("improved", F.expr("improved AND node != destination"))
     )
 
 
-def _spread_through_cells(
-    batches: Iterator[pa.RecordBatch], weights: list[str], keep_paths: bool
-) -> Iterator[pa.RecordBatch]:
+def _visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for cell, edges, labels in zip(batch["cell"].to_pylist(), batch["edges"], batch["labels"]):
-            columns = pa.RecordBatch.from_struct_array(edges.values).to_pydict()
-            shared = {node for node, is_shared in zip(columns["dst"], columns["shared"]) if is_shared}
-            arcs = {name: _arcs(columns["src"], columns["dst"], columns[name]) for name in weights}
-            searches = {}
-            for label in labels.as_py():
-                searches.setdefault((*(label[name] for name in _SEARCH), label["bound"]), {})[label["node"]] = label
-            offers = [
-                dict(zip(_LABEL_SCHEMA.names, (origin, destination, weight, *offer, cell)))
-                for (origin, destination, weight, bound), entries in searches.items()
-                for offer in _offers(arcs[weight], entries, shared, destination, bound, keep_paths)
-            ]
-            yield pa.RecordBatch.from_pylist(offers, _LABEL_SCHEMA)
-
-
-def _arcs(src: list[int], dst: list[int], weights: list[float | None]) -> dict[int, list[tuple[int, float]]]:
-    arcs = {}
-    for start, end, weight in zip(src, dst, weights):
-        if weight is not None:
-            arcs.setdefault(start, []).append((end, weight))
-    return arcs
-
-
-def _offers(
-    arcs: dict, entries: dict[int, dict], shared: set[int], destination: int, bound: float, keep_paths: bool
-) -> Iterator[tuple[int, float, list[int] | None]]:
-    """Node, cost and path wherever one search, spreading from its entries, meets a shared node or its goal."""
-    came_from = {}
-
-    def path_to(node: int) -> list[int]:
-        inside = []
-        while node in came_from:
-            inside.append(node)
-            node = came_from[node]
-        return entries[node]["path"] + inside[::-1]
-
-    starts = {node: label["cost"] for node, label in entries.items()}
-    for node, cost in cheapest_first(arcs, starts, bound, came_from):
-        if (node in shared or node == destination) and node in came_from:
-            yield node, cost, path_to(node) if keep_paths else None
-        if node == destination:
-            return
+        for edges, labels in zip(batch["edges"], batch["labels"]):
+            yield _visit(*(pa.RecordBatch.from_struct_array(packed.values) for packed in (edges, labels)))
+
+
+def _visit(edges: pa.RecordBatch, labels: pa.RecordBatch) -> pa.RecordBatch:
+    """Spread labels through one cell; offer a label wherever a search can leave the cell or has arrived."""
+    edges, labels = edges.sort_by("src"), labels.sort_by([(name, "ascending") for name in (*_SEARCH, "node")])
+    trips = np.column_stack([labels["origin"], labels["destination"]])
+    _, first_label, search_of_label = np.unique(trips, axis=0, return_index=True, return_inverse=True)
+    ids = np.unique(np.concatenate([edges["src"], edges["dst"], labels["destination"]]))
+    src, dst, entries = (np.searchsorted(ids, nodes) for nodes in (edges["src"], edges["dst"], labels["node"]))
+    goals, bounds = np.searchsorted(ids, trips[first_label, 1]), labels["bound"].to_numpy()[first_label]
+
+    costs = np.full((len(goals), len(ids)), np.inf)
+    costs[search_of_label, entries] = labels["cost"].to_numpy()
+    came_from = relax(src, dst, np.asarray(edges[labels["weight"][0].as_py()]), costs, goals, bounds)
+
+    search, node = np.nonzero(came_from >= 0)
+    is_offered = np.isin(node, dst[np.asarray(edges["leads_out"])]) | (node == goals[search])
+    search, node = search[is_offered], node[is_offered]
+    entry, ways = trace_back(came_from, search, node)
+    label = np.searchsorted(search_of_label * len(ids) + entries, search * len(ids) + entry)
+    onward = pa.ListArray.from_arrays(np.cumsum([0, *(ways >= 0).sum(axis=1)]), ids[ways[ways >= 0]])
+    continued = labels.select([*_SEARCH, "path", "cell"]).take(label)
+    names = [*_SEARCH, "path", "found_in", "node", "cost", "onward"]
+    return pa.record_batch([*continued.columns, ids[node], costs[search, node], onward], names=names)

@@ -1,8 +1,8 @@
 """Cutting oversized groups into consecutive pieces that tasks can sort independently.
 
 A window partitioned by its key alone sends a dominant key to one task. Here a bounded sample finds the
-keys that are larger than a task's fair share, and cut points along their order. The cuts only balance
-the work: any cuts give the same results.
+keys that are larger than a task's share, and cut points along their order. The cuts only balance the work:
+every row is kept, and any cuts give the same results.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ import itertools
 import math
 import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadpulse import settings
+from roadpulse.functions.columns import evaluate_once
+from roadpulse.workspace import checkpoint_and_count
 
 PIECE = "_piece"
 MAX_PIECES = 16_384
@@ -27,85 +28,89 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 
 
 def fair_share(spark: SparkSession, total_rows: float) -> int:
-    """The size above which a group is split: half of what a task gets when rows are spread evenly."""
-    return max(settings.MIN_PIECE_ROWS.of(spark), _even_share(spark, total_rows))
+    """The size that a split group's parts aim for: half of what a task gets when rows are spread evenly."""
+    return max(settings.MIN_PIECE_ROWS.of(spark), math.ceil(total_rows / _most_pieces(spark)))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give all cores a part of an input that has few partitions, such as one file or one topic partition."""
-    has_few_partitions = 2 * rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(key) if has_few_partitions else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 class Pieces:
-    """The groups of ``rows`` by non-null ``keys``, cut along ``order``, which is unique within a group.
+    """Cut points for the groups of ``rows`` by non-null ``keys``, along ``order``, which is unique in a group.
 
-    The pieces of a group have consecutive numbers, and all but the last hold at least ``min_rows`` rows.
+    The pieces of a group have consecutive numbers. Each piece of a cut group is certain to hold ``min_rows``
+    rows, and likely to hold ``preferred_rows``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1, preferred_rows: int = 1
+    ):
         self.keys, self.order = list(keys), list(order)
+        self.min_rows = max(SAMPLES_PER_PIECE, min_rows)
         positions = rows.select(*keys, *order)
-        cuts = _sample_cuts(positions, self.keys, max(SAMPLES_PER_PIECE, min_rows))
-        self.is_cut = bool(cuts)
-        self.rows = rows
-        if cuts:
-            text = f"[{','.join(cut['_position'] for cut in cuts)}]"
-            self._cuts = F.from_json(F.lit(text), ArrayType(positions.schema), _EXACT_JSON)
-            self._steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-            tests = (F.col(key).isin(sorted({cut[key] for cut in cuts})) for key in keys)
-            self._in_cut_group = reduce(operator.and_, tests, F.lit(True))
-            self.rows = rows.withColumn(PIECE, F.when(self._in_cut_group, self.piece_at(*order)).otherwise(0))
+        smallest = max(settings.MIN_PIECE_ROWS.of(rows.sparkSession), preferred_rows)
+        self._schema = positions.schema
+        self._cuts = _sample_cuts(positions, self.keys, self.min_rows, smallest)
 
     @property
-    def window(self) -> WindowSpec:
-        """A window partitioned by piece."""
-        return Window.partitionBy(*self.keys, PIECE) if self.is_cut else Window.partitionBy(*self.keys)
+    def cut_count(self) -> int:
+        return len(self._cuts)
 
-    @property
-    def cut_rows(self) -> DataFrame:
-        """The rows of the groups that are cut; the filter reaches the scan."""
-        return self.rows.where(self._in_cut_group)
+    def of_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """Leave out rows of groups that are not cut, by a filter that reaches the scan."""
+        for key in self.keys:
+            rows = rows.where(F.col(key).isin(sorted({cut[key] for cut in self._cuts})))
+        return rows
 
-    def piece_at(self, *order: Column | str) -> Column:
-        """The piece of the row's group that a row with these order values would fall in."""
-        position = F.struct(*self.keys, *order)
-        return self._count_cuts(lambda cut: cut <= position)
+    def numbered(self, rows: DataFrame, name: str = PIECE, at: Sequence[Column] = ()) -> DataFrame:
+        """Add each row's piece, or the piece of its group in which the order values ``at`` would fall."""
+        return self._count_cuts(rows, name, [*self.keys, *(at or self.order)], operator.le)
 
-    def last_piece(self) -> Column:
-        """The last piece of the row's group."""
-        return self._count_cuts(lambda cut: F.struct(*(cut[key] for key in self.keys)) <= F.struct(*self.keys))
+    def with_first_piece(self, rows: DataFrame, name: str) -> DataFrame:
+        return self._count_cuts(rows, name, self.keys, operator.lt)
 
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """Binary search in the sorted cuts."""
+    def with_last_piece(self, rows: DataFrame, name: str) -> DataFrame:
+        return self._count_cuts(rows, name, self.keys, operator.le)
 
-        def advance(count: Column, step: Column) -> Column:
-            cut = F.get(self._cuts, count + step - 1)
-            return F.when(cut.isNotNull() & is_passed(cut), count + step).otherwise(count)
+    def _count_cuts(
+        self, rows: DataFrame, name: str, position: Sequence[Column | str], precedes: Callable[..., Column]
+    ) -> DataFrame:
+        """Binary search for the number of cuts that precede ``position``; each step decides one bit of it."""
+        compared, count = F.struct(*position), F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(self.cut_count.bit_length())):
+            text = ",".join(cut["_position"] for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivots = F.from_json(F.lit(f"[{text}]"), ArrayType(self._schema[: len(position)]), _EXACT_JSON)
+            rows = rows.withColumn(name, 2 * count + F.when(precedes(F.get(pivots, count), compared), 1).otherwise(0))
+        return evaluate_once(rows, {name: count}) if self._cuts else rows
 
-        return F.aggregate(F.lit(self._steps), F.lit(0), advance)
 
+def _most_pieces(spark: SparkSession) -> int:
+    return min(2 * settings.parallelism(spark), MAX_PIECES)
 
-def _even_share(spark: SparkSession, total_rows: float) -> int:
-    return math.ceil(total_rows / min(2 * settings.parallelism(spark), MAX_PIECES))
 
+def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int, smallest: int) -> list[Row]:
+    """Rows of each large group, with ``spacing`` sampled rows or more from one to the next.
 
-def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int) -> list[Row]:
-    """Every ``spacing``-th sampled row of each group, out of about ``spacing * MAX_PIECES`` at most."""
-    spark, total = positions.sparkSession, positions.count()
-    # Without keys the whole table is one group, which is always worth cutting.
-    piece_rows = fair_share(spark, total) if keys else max(spacing, _even_share(spark, total))
-    if total <= piece_rows:
+    The first sample is fine enough for pieces of the ``smallest`` size and also tells how large the input is.
+    It is then thinned, so that about ``spacing * MAX_PIECES`` rows at most are collected.
+    """
+    sample, sampled = checkpoint_and_count(positions.sample(min(1.0, spacing / smallest), seed=0))
+    if sampled < 2 * spacing:
         return []
-    sample = (
-        positions.sample(min(1.0, spacing / piece_rows), seed=0)
+    wanted = spacing * _most_pieces(positions.sparkSession)
+    thinned = (
+        sample.sample(min(1.0, wanted / sampled), seed=2**32)
         .orderBy(positions.columns)
-        .limit(4 * spacing * math.ceil(total / piece_rows))
+        .limit(2 * wanted)
         .select(*keys, F.to_json(F.struct("*"), _EXACT_JSON).alias("_position"))
-        .collect()
     )
     cuts = []
-    for _, group in itertools.groupby(sample, key=lambda row: row[:-1]):
-        rows = list(group)
-        cuts += rows[spacing : len(rows) - spacing // 4 : spacing]
+    for _, members in itertools.groupby(thinned.collect(), key=lambda row: row[:-1]):
+        group = list(members)
+        pieces = len(group) // spacing
+        cuts += [group[len(group) * number // pieces] for number in range(1, pieces)]
     return cuts

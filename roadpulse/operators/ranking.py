@@ -35,7 +35,7 @@ def first_rows(
     return ranked.where(F.col(place) <= count).drop("_place")
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+def last_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], count: int = 1) -> DataFrame:
     return first_rows(rows, keys, [F.desc(name) for name in order], count)
 
 
@@ -49,9 +49,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ordered.withColumn(name, offset + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
-def latest_time(rows: DataFrame, column: str) -> Column:
-    """The greatest time in the column as a literal; null if there is none."""
-    return clock.instant_at(rows.agg(F.unix_micros(F.max(column))).first()[0])
+def latest_micros(rows: DataFrame, column: str) -> int | None:
+    """The greatest time in the column, if there is one."""
+    return rows.agg(F.unix_micros(F.max(column))).first()[0]
 
 
 def time_quantile(rows: DataFrame, column: str, share: Fraction) -> Column:

@@ -1,12 +1,13 @@
 """Windows over ordered series in which no task ever holds a whole oversized series.
 
 Each operator evaluates an ordinary window per piece (see ``pieces``) and hands every piece the little it
-needs from the others: a few borrowed rows, or one aggregate. The input is read several times, so
-checkpoint it first if it is costly to compute.
+needs from the others: a few borrowed rows, or one aggregate. Without an oversized series, it is the
+ordinary window and nothing else.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,157 +16,143 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.operators.pieces import PIECE, Pieces
-from roadpulse.operators.ranking import first_rows, last_rows
+from roadpulse.operators.ranking import last_rows
 
-_BORROWED = "_borrowed"
-_MICROS = "_micros"
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    depth: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    among: Column | None = None,
-) -> DataFrame:
-    """Add window ``columns`` that look at most ``depth`` rows back, such as lags and sliding means.
-
-    With ``among``, only the rows that meet the condition count towards the depth; this suits columns that
-    skip all other rows, as an as-of lookup does.
-    """
-    pieces = Pieces(rows, keys, order, min_rows=depth)
-    added = columns(pieces.window.orderBy(*order))
-    if not pieces.is_cut:
-        return rows.withColumns(added)
-    if among is None:
-        tails = last_rows(pieces.cut_rows, [*keys, PIECE], order, depth)
-        return _with_borrowed(pieces, tails.withColumn(PIECE, F.col(PIECE) + 1), added)
-    # A piece may hold no such row, so a row is lent on until ``depth`` later ones have replaced it.
-    tails = last_rows(pieces.cut_rows.where(among), [*keys, PIECE], order, depth)
-    replaced_in = F.lead(PIECE, depth).over(Window.partitionBy(*keys).orderBy(*order))
-    lent = (
-        tails.withColumn("_until", F.coalesce(replaced_in, pieces.last_piece()))
-        .where(F.col("_until") > F.col(PIECE))
-        .withColumn(PIECE, F.explode(F.sequence(F.col(PIECE) + 1, "_until")))
-    )
-    return _with_borrowed(pieces, lent.drop("_until"), added)
-
-
-def with_lags(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **lags: tuple[str, int]
-) -> DataFrame:
-    """Add, under each name, the value of a column so many rows back; null if there is no such row."""
-    depth = max(back for _, back in lags.values())
-    return with_previous(
-        rows, keys, order, depth, lambda window: {name: F.lag(*lag).over(window) for name, lag in lags.items()}
-    )
-
-
-def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
-) -> DataFrame:
-    """Add the greatest ``value`` of all earlier rows of the series; null if there is none."""
-    pieces = Pieces(rows, keys, order)
-    local = pieces.rows.withColumn(name, F.max(value).over(_earlier(pieces.window.orderBy(*order))))
-    if not pieces.is_cut:
-        return local
-    by_piece = pieces.cut_rows.groupBy(*keys, PIECE).agg(F.max(value).alias("_max"))
-    carried = by_piece.withColumn("_max", F.max("_max").over(_earlier(Window.partitionBy(*keys).orderBy(PIECE))))
-    return _join_by_piece(local, pieces, carried).withColumn(name, F.greatest(name, "_max")).drop("_max")
-
-
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its series, from 1, and the ``series_size``."""
-    pieces = Pieces(rows, keys, order)
-    ordered = pieces.window.orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = pieces.rows.withColumns(
-        {"position": F.row_number().over(ordered).cast("long"), "series_size": F.count("*").over(whole)}
-    )
-    if not pieces.is_cut:
-        return local
-    group = Window.partitionBy(*keys)
-    sizes = pieces.cut_rows.groupBy(*keys, PIECE).count()
-    carried = sizes.select(
-        *keys,
-        PIECE,
-        F.sum("count").over(_earlier(group.orderBy(PIECE))).alias("_before"),
-        F.sum("count").over(group).alias("_size"),
-    )
-    corrected = {
-        "position": F.col("position") + F.zeroifnull("_before"),
-        "series_size": F.coalesce("_size", "series_size"),
-    }
-    return _join_by_piece(local, pieces, carried).withColumns(corrected).drop("_before", "_size")
-
-
 @dataclass(frozen=True)
 class Span:
-    """Asks for ``value`` of the closest row that has one and lies ``near`` to ``far`` away, ends included."""
+    """Asks for ``value``, a SQL expression, of the closest row that has one and lies ``near`` to ``far`` away.
+
+    Both ends are included.
+    """
 
     near: timedelta
     far: timedelta
-    value: Column
-
-
-def with_latest_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **spans: Span) -> DataFrame:
-    """Add the value of each span back in time. ``order`` is a timestamp and an id; the highest id wins."""
-    return _with_closest(rows, keys, order, spans, direction=1)
-
+    value: str
 
-def with_earliest_after(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **spans: Span) -> DataFrame:
-    """Add the value of each span ahead in time. ``order`` is a timestamp and an id; the lowest id wins."""
-    return _with_closest(rows, keys, order, spans, direction=-1)
 
+class Series:
+    """The ``rows`` of each non-null key in ``order``, which is unique within a key.
 
-def _with_closest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], spans: Mapping[str, Span], direction: int
-) -> DataFrame:
-    """Looking ahead is looking back on a clock that runs backwards."""
-    time, row_id = order
-    tie = F.col(row_id) if direction > 0 else F.bitwise_not(row_id)
-    clocked = rows.withColumns({_MICROS: direction * F.unix_micros(time), "_tie": tie.cast("long")})
-    pieces = Pieces(clocked, keys, [_MICROS, "_tie"])
-
-    def closest(span: Span) -> Column:
-        # An unbounded frame is evaluated incrementally, however many rows lie within the span.
-        frame = pieces.window.orderBy(_MICROS).rangeBetween(Window.unboundedPreceding, -_micros(span.near))
-        candidate = F.when(span.value.isNotNull(), F.struct(_MICROS, "_tie", span.value.alias("value")))
-        return F.max(candidate).over(frame)
-
-    added = {name: closest(span) for name, span in spans.items()}
-    if pieces.is_cut:
-        found = _with_borrowed(pieces, _lent_by_time(pieces, list(spans.values())), added)
-    else:
-        found = clocked.withColumns(added)
-    in_reach = {
-        name: F.when(F.col(_MICROS) - F.col(name)[_MICROS] <= _micros(span.far), F.col(name)["value"])
-        for name, span in spans.items()
-    }
-    return found.withColumns(in_reach).drop(_MICROS, "_tie")
-
-
-def _lent_by_time(pieces: Pieces, spans: list[Span]) -> DataFrame:
-    """Rows that later pieces can still reach, reduced to the ones that win their instant."""
-    reach = max(_micros(span.far) for span in spans)
-    until = pieces.piece_at(F.col(_MICROS) + reach, F.lit(_HIGHEST_ID))
-    reachable = pieces.cut_rows.withColumn("_until", until).where(F.col("_until") > F.col(PIECE))
-    instant = [*pieces.keys, _MICROS, *(span.value.isNull() for span in spans)]
-    winners = first_rows(reachable, instant, [F.desc("_tie")], 1)
-    soonest = pieces.piece_at(F.col(_MICROS) + min(_micros(span.near) for span in spans), F.lit(_LOWEST_ID))
-    borrowers = F.sequence(F.greatest(soonest, F.col(PIECE) + 1), "_until")
-    return winners.withColumn(PIECE, F.explode(borrowers)).drop("_until")
-
-
-def _with_borrowed(pieces: Pieces, lent: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    own, borrowed = pieces.rows.withColumn(_BORROWED, F.lit(False)), lent.withColumn(_BORROWED, F.lit(True))
-    return own.unionByName(borrowed).withColumns(columns).where(~F.col(_BORROWED)).drop(_BORROWED, PIECE)
-
+    Every method returns the same series with more columns. ``lookback`` is needed only to look back over
+    more than a few dozen rows. The input is read several times, so checkpoint it first if it is costly.
+    """
 
-def _join_by_piece(rows: DataFrame, pieces: Pieces, per_piece: DataFrame) -> DataFrame:
-    return rows.join(per_piece, [*pieces.keys, PIECE], "left").drop(PIECE)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 1):
+        self.rows, self._keys, self._order = rows, list(keys), list(order)
+        self._pieces = Pieces(rows, keys, order, min_rows=lookback)
+        self._is_cut = self._pieces.cut_count > 0
+        self._by_piece = Window.partitionBy(*keys, PIECE) if self._is_cut else Window.partitionBy(*keys)
+
+    def with_previous(self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
+        """Add window ``columns`` that look at most ``depth`` rows back, such as lags and sliding means."""
+        if depth > self._pieces.min_rows:
+            raise ValueError(f"Looking {depth} rows back needs a series with that lookback.")
+        added = columns(self._by_piece.orderBy(*self._order))
+        if not self._is_cut:
+            return self._with_rows(self.rows.withColumns(added))
+        tails = last_rows(self._cut_rows(), [*self._keys, PIECE], self._order, depth)
+        return self._with_borrowed(tails.withColumn(PIECE, F.col(PIECE) + 1), added)
+
+    def with_lags(self, **lags: tuple[str, int]) -> Series:
+        """Add, under each name, the value of a column so many rows back; null if there is no such row."""
+        depth = max(back for _, back in lags.values())
+        return self.with_previous(depth, lambda window: {name: F.lag(*lag).over(window) for name, lag in lags.items()})
+
+    def with_earlier_max(self, name: str, value: Column | str) -> Series:
+        """Add the greatest ``value`` of all earlier rows; null if there is none."""
+        local = {name: F.max(value).over(_earlier(self._by_piece.orderBy(*self._order)))}
+        if not self._is_cut:
+            return self._with_rows(self.rows.withColumns(local))
+        carried = {"_max": F.max(F.max(value)).over(_earlier(Window.partitionBy(*self._keys).orderBy(PIECE)))}
+        return self._with_carried(local, carried, {name: F.greatest(name, "_max")})
+
+    def with_position(self) -> Series:
+        """Add each row's ``position`` in its series, from 1, and the ``series_size``."""
+        ordered = self._by_piece.orderBy(*self._order)
+        local = {
+            "position": F.row_number().over(ordered).cast("long"),
+            "series_size": F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+        if not self._is_cut:
+            return self._with_rows(self.rows.withColumns(local))
+        series, rows = Window.partitionBy(*self._keys), F.sum(F.count("*"))
+        carried = {"_before": rows.over(_earlier(series.orderBy(PIECE))), "_size": rows.over(series)}
+        corrected = {
+            "position": F.col("position") + F.zeroifnull("_before"),
+            "series_size": F.coalesce("_size", "series_size"),
+        }
+        return self._with_carried(local, carried, corrected)
+
+    def with_latest_before(self, **spans: Span) -> Series:
+        """Add the value of each span back in time. The order must be a time and an id; the highest id wins."""
+        return self._with_closest(spans, direction=1)
+
+    def with_earliest_after(self, **spans: Span) -> Series:
+        """Add the value of each span ahead in time. The order must be a time and an id; the lowest id wins."""
+        return self._with_closest(spans, direction=-1)
+
+    def _with_closest(self, spans: Mapping[str, Span], direction: int) -> Series:
+        """Looking ahead is looking back on a clock that runs backwards."""
+        time, row_id = self._order
+        tie = row_id if direction > 0 else f"~{row_id}"
+        offers, closest, in_reach = {}, {}, {}
+        for name, span in spans.items():
+            offer = f"struct(_clock, {tie} AS tie, {span.value} AS value)"
+            offers[name] = F.expr(f"if(({span.value}) IS NULL, NULL, {offer})")
+            # An unbounded frame is evaluated incrementally, however many rows lie within the span.
+            frame = self._by_piece.orderBy("_clock").rangeBetween(Window.unboundedPreceding, -_micros(span.near))
+            closest[name] = F.max(name).over(frame)
+            in_reach[name] = F.expr(f"if(_clock - {name}._clock <= {_micros(span.far)}, {name}.value, NULL)")
+        clocked = self.rows.withColumn("_clock", F.expr(f"{direction} * unix_micros({time})"))
+        offering = self._with_rows(clocked.withColumns(offers))
+        if self._is_cut:
+            found = offering._with_borrowed(offering._offers_across_cuts(spans, direction), closest).rows
+        else:
+            found = offering.rows.withColumns(closest)
+        return self._with_rows(found.withColumns(in_reach).drop("_clock"))
+
+    def _offers_across_cuts(self, spans: Mapping[str, Span], direction: int) -> DataFrame:
+        """The winning offers of each instant, once for every piece whose rows could ask for them."""
+        reach = min(span.near for span in spans.values()), max(span.far for span in spans.values())
+        soonest, latest = (
+            F.timestamp_micros(F.unix_micros(self._order[0]) + shift)
+            for shift in sorted(direction * _micros(distance) for distance in reach)
+        )
+        rows = self._pieces.numbered(self._cut_rows(), "_from", at=[soonest, F.lit(_LOWEST_ID)])
+        rows = self._pieces.numbered(rows, "_until", at=[latest, F.lit(_HIGHEST_ID)])
+        return (
+            rows.where(f"_from != {PIECE} OR _until != {PIECE}")
+            .groupBy(*self._keys, "_clock", "_from", "_until")
+            .agg(*(F.max(name).alias(name) for name in spans))
+            .withColumn(PIECE, F.explode(F.sequence("_from", "_until")))
+            .drop("_from", "_until")
+        )
+
+    def _with_borrowed(self, borrowed: DataFrame, columns: Mapping[str, Column]) -> Series:
+        """Evaluate window ``columns`` with the ``borrowed`` rows added to their pieces for that time."""
+        own = self._pieces.numbered(self.rows).withColumn("_own", F.lit(True))
+        both = own.unionByName(borrowed, allowMissingColumns=True)
+        return self._with_rows(both.withColumns(columns).where("_own").drop("_own", PIECE))
+
+    def _with_carried(
+        self, local: Mapping[str, Column], carried: Mapping[str, Column], corrected: Mapping[str, Column]
+    ) -> Series:
+        """Evaluate ``local`` window columns, and correct them by the aggregates ``carried`` into each piece."""
+        piece = [*self._keys, PIECE]
+        per_piece = self._cut_rows().groupBy(*piece).agg(*(value.alias(name) for name, value in carried.items()))
+        joined = self._pieces.numbered(self.rows).withColumns(local).join(per_piece, piece, "left")
+        return self._with_rows(joined.withColumns(corrected).select(*self.rows.columns, *local))
+
+    def _cut_rows(self) -> DataFrame:
+        return self._pieces.numbered(self._pieces.of_cut_groups(self.rows))
+
+    def _with_rows(self, rows: DataFrame) -> Series:
+        series = copy.copy(self)
+        series.rows = rows
+        return series
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -28,8 +28,8 @@ _DISTANCE_DECIMALS = 6
 
 
 def box_contains(lat: str = "lat", lon: str = "lon") -> Column:
-    inside_lat = F.col(lat).between(F.col("min_lat"), F.col("max_lat"))
-    return inside_lat & F.col(lon).between(F.col("min_lon"), F.col("max_lon"))
+    """Whether the row's box holds the position, its edges included."""
+    return F.expr(f"min_lat <= {lat} AND {lat} <= max_lat AND min_lon <= {lon} AND {lon} <= max_lon")
 
 
 def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -57,9 +57,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, radius_m: float) -> DataF
     crowded cube is not compared site by site: one of its sites narrows the point's radius, and the point goes
     on to the sub-cubes that are still within it. Ties go to the lowest site.
     """
-    located = sites.groupBy("lat", "lon").agg(F.min("site").alias("site"))
-    located = located.withColumns(geo.cartesian_m(F.col("lat"), F.col("lon")))
-    seekers = points.select("lat", "lon").dropna().distinct().withColumns(geo.cartesian_m(F.col("lat"), F.col("lon")))
+    located = sites.groupBy("lat", "lon").agg(F.min("site").alias("site")).withColumns(geo.cartesian_m())
+    seekers = points.select("lat", "lon").dropna().distinct().withColumns(geo.cartesian_m())
     width, state = float(radius_m), LoopState(points.sparkSession, "nearest")
     visits = _visit(seekers.withColumns({**_cube(width), "reach": F.lit(width)}), 1, range(-1, 2), width)
     found = []
@@ -111,7 +110,7 @@ def _visit(seekers: DataFrame, scale: int, steps: range, width: float) -> DataFr
 
 
 def _distance_to(site: str) -> Column:
-    return geo.great_circle_m(F.col("lat"), F.col("lon"), F.col(site)["lat"], F.col(site)["lon"])
+    return geo.great_circle_m("lat", "lon", f"{site}.lat", f"{site}.lon")
 
 
 def _closest(visits: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:

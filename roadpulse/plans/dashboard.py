@@ -1,23 +1,26 @@
-"""The dashboard's views after all messages have been served, and its figures along the way."""
+"""The dashboard's views after all messages have been streamed, and its figures along the way."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.analytics.dashboard import headline_history
 from roadpulse.analytics.readings import enrich_messages
-from roadpulse.plans.inputs import MESSAGES_SQL, POSITION_SQL, fill_serving_feed
-from roadpulse.sources.dataset import load
+from roadpulse.plans.inputs import MESSAGES_SQL, POSITION_SQL, fill_serving_feed, load_messages, message_archive
+from roadpulse.sources.feeds import Feed
 from roadpulse.streaming import dashboard
 from roadpulse.streaming.runtime import Schedule, wait_for
+from roadpulse.streaming.speed_layer import decode_served
 from roadpulse.workspace import new_folder
 
 _RECENT_SQL = f"{MESSAGES_SQL}, recent AS (FROM messages ORDER BY arrived_at DESC, message_id DESC LIMIT 50)"
 
 
 def dashboard_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline over the last 50 messages: mean congestion, critical points and the last avenue."""
-    return _final_view(spark, data_dir, "headline")
+    """The headline over the last 50 served messages: mean congestion, critical points and the last avenue."""
+    return _final_view(spark, fill_serving_feed(spark, data_dir), decode_served, "headline")
 
 
 DASHBOARD_KPIS_STREAM_SQL = f"""
@@ -32,7 +35,7 @@ FROM recent"""
 
 def dashboard_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 50 messages as columns on the map."""
-    return _final_view(spark, data_dir, "map_layer")
+    return _final_view(spark, message_archive(data_dir), enrich_messages, "map_layer")
 
 
 DASHBOARD_MAP_LAYER_SQL = f"""
@@ -46,7 +49,7 @@ FROM recent"""
 
 def dashboard_slowest_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten slowest of the last 50 messages."""
-    return _final_view(spark, data_dir, "slowest")
+    return _final_view(spark, message_archive(data_dir), enrich_messages, "slowest")
 
 
 DASHBOARD_SLOWEST_TEN_SQL = f"""
@@ -58,7 +61,7 @@ FROM recent QUALIFY position <= 10"""
 
 def dashboard_running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline as it stood after each message."""
-    return headline_history(enrich_messages(load(spark, data_dir, "reading_messages")))
+    return headline_history(enrich_messages(load_messages(spark, data_dir)))
 
 
 DASHBOARD_RUNNING_KPIS_SQL = f"""
@@ -68,7 +71,7 @@ SELECT message_id, count(*) OVER w AS messages, avg(congestion_index) OVER w AS
 FROM messages WINDOW w AS (ORDER BY arrived_at, message_id ROWS 49 PRECEDING)"""
 
 
-def _final_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder, serving = new_folder(spark, "dashboard"), fill_serving_feed(spark, data_dir)
-    wait_for(dashboard.start(spark, serving, f"{folder}/views", Schedule(f"{folder}/checkpoint")))
+def _final_view(spark: SparkSession, feed: Feed, decode: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    folder = new_folder(spark, "dashboard")
+    wait_for(dashboard.start(spark, feed, f"{folder}/views", Schedule(f"{folder}/checkpoint"), [name], decode))
     return dashboard.read_view(spark, f"{folder}/views", name)

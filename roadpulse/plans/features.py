@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.analytics import features, neighbors
 from roadpulse.analytics.readings import parse_messages
-from roadpulse.models import boosted_speed, online
+from roadpulse.models import avenue_encoding, boosted_speed, online
 from roadpulse.plans.inputs import (
     BY_AVENUE_SQL,
     HISTORY_SQL,
     MESSAGES_SQL,
     READINGS_SQL,
+    load_messages,
     load_readings,
     neighborhood_sql,
 )
@@ -76,8 +77,8 @@ FROM lagged WHERE current_speed + trend IS NOT NULL GROUP BY avenue"""
 
 def avenue_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that the models know each avenue by, including avenues that only the live feed has."""
-    live = parse_messages(load(spark, data_dir, "reading_messages"), ("avenue", "timestamp"))
-    return boosted_speed.encoding_report(load(spark, data_dir, "speed_history"), live)
+    live = parse_messages(load_messages(spark, data_dir), ("avenue", "timestamp"))
+    return avenue_encoding.encoding_report(load(spark, data_dir, "speed_history"), live)
 
 
 AVENUE_FREQUENCY_INDEX_SQL = f"""
@@ -217,4 +218,4 @@ FROM around"""
 
 def _readings_with_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     neighborhoods = neighbors.Neighborhoods(load(spark, data_dir, "avenue_links"))
-    return neighborhoods.with_congestion(load_readings(spark, data_dir))
+    return neighborhoods.describe(load_readings(spark, data_dir))

@@ -7,21 +7,34 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.analytics.readings import usable_readings
+from roadpulse.analytics.readings import CORE_FIELDS, parse_messages, usable_readings
+from roadpulse.operators.pieces import spread
 from roadpulse.sources.dataset import load, table_path
 from roadpulse.sources.feeds import Feed, FolderFeed
 from roadpulse.streaming import speed_layer
 from roadpulse.streaming.replay import replay
 from roadpulse.streaming.runtime import Schedule, wait_for
-from roadpulse.workspace import new_folder
+from roadpulse.workspace import checkpoint, new_folder
 
 StartJob = Callable[[Feed, Schedule], StreamingQuery]
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable readings of the history."""
     return usable_readings(load(spark, data_dir, "speed_history"))
 
 
+def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages, divided so that all cores can parse them."""
+    return spread(load(spark, data_dir, "reading_messages"), "message_id")
+
+
+def load_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable readings among the stored messages, parsed once."""
+    parsed = parse_messages(load_messages(spark, data_dir), CORE_FIELDS)
+    return checkpoint(usable_readings(parsed.drop("payload", "well_formed")))
+
+
 def message_archive(data_dir: str) -> FolderFeed:
     """The stored messages as a feed that delivers them in no particular order."""
     return FolderFeed(table_path(data_dir, "reading_messages"))

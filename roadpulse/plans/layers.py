@@ -17,6 +17,7 @@ from roadpulse.plans.inputs import (
     MESSAGES_SQL,
     READINGS_SQL,
     fill_serving_feed,
+    load_messages,
     message_archive,
     stream_unordered,
 )
@@ -123,7 +124,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table by day, add the messages that it lacks, and report what each day gained."""
     path = new_folder(spark, "gold")
     gold.build_daily(load(spark, data_dir, "speed_history"), path)
-    return gold.refresh_daily(load(spark, data_dir, "reading_messages"), path)
+    return gold.refresh_daily(load_messages(spark, data_dir), path)
 
 
 GOLD_INCREMENTAL_REFRESH_SQL = f"""
@@ -159,7 +160,7 @@ def master_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "master")
     path = f"{folder}/table"
     master.load_history(load(spark, data_dir, "speed_history"), path, f"{folder}/keyless_readings")
-    master.merge_messages(load(spark, data_dir, "reading_messages"), path, f"{folder}/keyless_messages")
+    master.merge_messages(load_messages(spark, data_dir), path, f"{folder}/keyless_messages")
     return master.master_table(path).read(spark).drop("arrived_at", "event_date")
 
 
@@ -174,13 +175,13 @@ WINDOW k AS (PARTITION BY avenue, event_time)
 QUALIFY row_number() OVER (k ORDER BY arrived_at DESC NULLS LAST, source_id DESC) = 1"""
 
 
-def lake_compaction(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
-    """Append the history to a lake in several portions, compact it, and report on every partition."""
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the history to a lake one quarter of the day at a time, compact it, and report on every partition."""
     schema = f"{SCHEMAS['speed_history']}, year int, month int, day int"
     lake = Table(new_folder(spark, "lake"), schema, DATE_PARTS)
     dated = load(spark, data_dir, "speed_history").withColumns(clock.date_parts("event_time"))
-    for portion in dated.randomSplit([1.0] * appends, seed=0):
-        lake.append(portion)
+    for first_hour in range(0, 24, 6):
+        lake.append(dated.where(F.zeroifnull(clock.utc_hour("event_time")).between(first_hour, first_hour + 5)))
     day = clock.day_label(F.make_date(*DATE_PARTS)).alias("partition_day")
     before = compaction.compact(spark, lake).select(day, F.col("files").alias("files_before"))
     after = compaction.file_inventory(spark, lake).select(day, F.col("files").alias("files_after"))
@@ -196,7 +197,7 @@ def batch_live_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each avenue's daily congestion from the history and, after its end, from the messages."""
     view = ServingView(spark, new_folder(spark, "serving-view"))
     view.rebuild_batch(load(spark, data_dir, "speed_history"))
-    view.rebuild_live(load(spark, data_dir, "reading_messages"))
+    view.rebuild_live(load_messages(spark, data_dir))
     return view.read()
 
 

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.analytics.neighbors import Neighborhoods
-from roadpulse.analytics.readings import parse_messages, usable_readings
 from roadpulse.models import online
-from roadpulse.plans.inputs import MESSAGES_SQL, READINGS_SQL, load_readings, neighborhood_sql, stream_in_order
+from roadpulse.plans.inputs import (
+    MESSAGES_SQL,
+    READINGS_SQL,
+    load_live_readings,
+    load_readings,
+    neighborhood_sql,
+    stream_in_order,
+)
 from roadpulse.sources.dataset import load
 from roadpulse.sources.feeds import ARRIVAL_ORDER
 from roadpulse.sources.table import Table
@@ -67,10 +73,8 @@ FROM shadows"""
 
 def shadow_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each avenue's last measured and predicted congestion, and how far off the model has been there."""
-    usable = usable_readings(parse_messages(load(spark, data_dir, "reading_messages")))
-    readings = checkpoint(usable.select(*ARRIVAL_ORDER, "avenue", "event_time", "congestion_index"))
     neighborhoods = Neighborhoods(load(spark, data_dir, "avenue_links"), ARRIVAL_ORDER)
-    examples = checkpoint(online.as_examples(neighborhoods.with_congestion(readings), "arrived_at"))
+    examples = checkpoint(online.as_examples(neighborhoods.describe(load_live_readings(spark, data_dir)), "arrived_at"))
     history = online.weight_history(online.minute_sums(examples))
     return online.shadow_errors(online.shadow_predictions(examples, history), ARRIVAL_ORDER)
 

@@ -11,6 +11,7 @@ from roadpulse.plans.inputs import (
     HISTORY_SQL,
     MESSAGES_SQL,
     READINGS_SQL,
+    load_messages,
     load_readings,
 )
 from roadpulse.sources.dataset import load
@@ -46,7 +47,7 @@ FROM readings QUALIFY gap_seconds > 600"""
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how long messages took to reach the feed and how many overtook each other."""
-    return quality.arrival_delays(load(spark, data_dir, "reading_messages"))
+    return quality.arrival_delays(load_messages(spark, data_dir))
 
 
 ARRIVAL_DELAY_PROFILE_SQL = f"""

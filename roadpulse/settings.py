@@ -17,10 +17,12 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group is never split into pieces smaller than this.
-MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 20_000)
-# Edges of a graph that one task works on at a time.
-CELL_EDGES = Setting("spark.roadpulse.cellEdges", 8_000)
+# A group is not split into pieces smaller than about this.
+MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 50_000)
+# Edges of the road map that one task works on at a time.
+CELL_EDGES = Setting("spark.roadpulse.cellEdges", 32_000)
+# Pairs of neighbouring avenues that one task holds, and readings that it answers at a time.
+BLOCK_PAIRS = Setting("spark.roadpulse.blockPairs", 1_000_000)
 # Micro-batches in which an archived feed is replayed to a stateful job.
 REPLAY_BATCHES = Setting("spark.roadpulse.replayBatches", 2)
 

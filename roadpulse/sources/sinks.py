@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.sources.feeds import Feed, KafkaFeed, open_feed, to_messages
 from roadpulse.sources.table import ChangeId, Table
 
 
 class Sink(Protocol):
+    """Takes the rows of one micro-batch; ``change`` is the same when the batch is redone."""
+
     def append(self, rows: DataFrame, change: ChangeId | None = None) -> None: ...
 
 
@@ -22,6 +25,9 @@ class FeedSink:
     feed: Feed
 
     def append(self, rows: DataFrame, change: ChangeId | None = None) -> None:
+        if "message_id" not in rows.columns:
+            # Rows that answer no single message are known by their content.
+            rows = rows.withColumns({"message_id": F.xxhash64(*rows.columns), "arrived_at": F.current_timestamp()})
         self.feed.publish(to_messages(rows), change)
 
 

@@ -7,9 +7,11 @@ next finishes a noted change before starting another. A table has one writer at
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.sources.files import Files
-from roadpulse.workspace import checkpoint
+from roadpulse.workspace import checkpoint_and_measure
 
 _APPEND, _REPLACE, _DONE = "append", "replace", "done"
 
@@ -31,6 +33,8 @@ class ChangeId(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
+    """A folder of Parquet files with a declared ``schema``, which includes the partition columns."""
+
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
@@ -66,14 +70,14 @@ class Table:
         change: ChangeId | None = None,
     ) -> None:
         """Rewrite the partitions that ``updates`` fall in as ``combine(stored rows, updates)``."""
-        updates = checkpoint(updates)
-        self._apply(_REPLACE, self._gathered(combine(self.partitions_of(updates), updates)), change)
+        self._apply(_REPLACE, self._gathered(combine(*self.beside_stored(updates))), change)
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in, for the table's writer to build on."""
+    def beside_stored(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the partitions that ``updates`` fall in, and the updates, computed only once."""
         (column,) = self.partition_by
-        touched = [row[column] for row in rows.select(column).distinct().collect()]
-        return self.recover(rows.sparkSession).read(rows.sparkSession).where(F.col(column).isin(touched))
+        spark, partition = updates.sparkSession, F.col(column).cast("string")
+        updates, touched = checkpoint_and_measure(updates, F.to_json(F.collect_set(partition)))
+        return self.recover(spark).read(spark).where(partition.isin(json.loads(touched))), updates
 
     def replace_partitions(self, rows: DataFrame, expected_rows: int) -> None:
         """Make ``rows``, in their own file layout, the content of their partitions if their count is right."""
@@ -137,7 +141,7 @@ class Table:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
         return reader.parquet(path).select(*self._columns, "_metadata.file_path", "_metadata.file_size")
 
-    @property
+    @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 

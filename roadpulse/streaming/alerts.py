@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.analytics.indicators import usual_speeds
-from roadpulse.analytics.readings import AVENUE, USABLE, has_all, usable_readings
+from roadpulse.analytics.readings import USABLE, avenue_series, usable_readings
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import is_jammed
 from roadpulse.models.jam_risk import JamWarning
 from roadpulse.operators.lookup import Lookup
 from roadpulse.operators.ranking import last_rows
-from roadpulse.operators.series import with_earlier_max, with_lags
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed, to_messages
 from roadpulse.sources.sinks import Sink
 from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
@@ -43,19 +43,21 @@ def start_jams(spark: SparkSession, source: Feed, alerts: Feed, schedule: Schedu
         series = batch.continued("newest", readings).withColumn("jammed", is_jammed())
         # Of equal timestamps the first to arrive counted, so it must be the greatest here.
         recency = F.struct("timestamp", -F.unix_micros("arrived_at"), F.bitwise_not("message_id"), "jammed")
-        compared = with_earlier_max(series, AVENUE, ARRIVAL_ORDER, "newest", recency)
+        compared = avenue_series(series, ARRIVAL_ORDER).with_earlier_max("newest", recency).rows
         counted = batch.cache(compared.where(F.isnull("newest") | (F.col("timestamp") > F.col("newest.timestamp"))))
-        batch.remember("newest", last_rows(counted, AVENUE, ARRIVAL_ORDER).select(readings.columns))
+        batch.remember("newest", last_rows(counted, ["avenue"], ARRIVAL_ORDER).select(readings.columns))
 
         changed = counted.where(F.col("is_new") & (F.col("jammed") != F.coalesce("newest.jammed", F.lit(False))))
         changes = batch.continued("last_alert", changed.select(readings.columns))
-        batch.remember("last_alert", last_rows(changes, AVENUE, ARRIVAL_ORDER).select(readings.columns))
-        paired = with_lags(changes, AVENUE, ARRIVAL_ORDER, raised_at=("event_time", 1)).where("is_new")
+        batch.remember("last_alert", last_rows(changes, ["avenue"], ARRIVAL_ORDER).select(readings.columns))
+        paired = avenue_series(changes, ARRIVAL_ORDER).with_lags(raised_at=("event_time", 1)).rows.where("is_new")
         jam_seconds = F.when(~is_jammed(), clock.seconds_between("raised_at", "event_time").cast("long"))
         published = paired.select(
-            *(*ARRIVAL_ORDER, "avenue"),
+            *ARRIVAL_ORDER,
+            "avenue",
             F.when(is_jammed(), "raised").otherwise("cleared").alias("alert"),
-            *("event_time", "congestion_index"),
+            "event_time",
+            "congestion_index",
             jam_seconds.alias("jam_seconds"),
         )
         alerts.publish(to_messages(published), batch.change)

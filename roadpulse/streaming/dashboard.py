@@ -1,7 +1,9 @@
-"""Keeps the dashboard's three views current from the serving feed."""
+"""Keeps the dashboard's views current from a feed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,18 +15,29 @@ from roadpulse.streaming.speed_layer import decode_served
 VIEWS = {"headline": dashboard.headline, "map_layer": dashboard.map_layer, "slowest": dashboard.slowest}
 
 
-def start(spark: SparkSession, serving: Feed, views_path: str, schedule: Schedule) -> StreamingQuery:
-    """After every batch, rewrite each of ``VIEWS`` under ``views_path``."""
+def start(
+    spark: SparkSession,
+    feed: Feed,
+    views_path: str,
+    schedule: Schedule,
+    views: Sequence[str] = tuple(VIEWS),
+    decode: Callable[[DataFrame], DataFrame] = decode_served,
+) -> StreamingQuery:
+    """After every batch of the serving feed, rewrite the named ``views`` under ``views_path``.
+
+    With ``enrich_messages`` to ``decode`` them, the messages can also come straight from the input feed.
+    """
 
     def refresh(batch: MicroBatch) -> None:
         # Only the few messages that stay are decoded; one that a topic delivered twice is shown once.
         candidates = dashboard.most_recent(batch.rows).unionByName(batch.recall("recent", MESSAGE_SCHEMA))
-        recent = batch.remember("recent", dashboard.most_recent(candidates.dropDuplicates(["message_id"])))
-        for name, view in VIEWS.items():
-            view(decode_served(recent)).write.mode("overwrite").parquet(f"{views_path}/{name}")
+        recent = decode(batch.remember("recent", dashboard.most_recent(candidates.dropDuplicates(["message_id"]))))
+        for name in views:
+            VIEWS[name](recent).write.mode("overwrite").parquet(f"{views_path}/{name}")
 
-    return start_batches(serving.stream(spark), refresh, schedule)
+    return start_batches(feed.stream(spark), refresh, schedule)
 
 
 def read_view(spark: SparkSession, views_path: str, name: str) -> DataFrame:
+    """One of ``VIEWS`` as last published."""
     return spark.read.parquet(f"{views_path}/{name}")

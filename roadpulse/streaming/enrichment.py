@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.analytics.features import CONGESTION_LAGS, with_congestion_lags
 from roadpulse.analytics.neighbors import Neighborhoods
-from roadpulse.analytics.readings import AVENUE
 from roadpulse.operators.ranking import last_rows
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed
 from roadpulse.sources.sinks import Sink
@@ -21,7 +20,7 @@ NEIGHBORS_SCHEMA = "message_id bigint, avenue string, neighbor_congestion double
 def continue_series(batch: MicroBatch, readings: DataFrame, depth: int, *columns: str) -> DataFrame:
     """``columns`` of the readings behind each avenue's last ``depth`` earlier ones; see ``MicroBatch.continued``."""
     series = batch.continued("series", readings.select("avenue", *ARRIVAL_ORDER, *columns))
-    batch.remember("series", last_rows(series.drop("is_new"), AVENUE, ARRIVAL_ORDER, depth))
+    batch.remember("series", last_rows(series.drop("is_new"), ["avenue"], ARRIVAL_ORDER, depth))
     return series
 
 
@@ -29,7 +28,7 @@ def with_neighborhood(batch: MicroBatch, neighborhoods: Neighborhoods) -> DataFr
     """The batch's usable messages with their lags and neighbourhood features."""
     readings = batch.readings()
     series = continue_series(batch, readings, len(CONGESTION_LAGS), "congestion_index")
-    return neighborhoods.with_congestion(readings, earlier=series.where(~F.col("is_new")))
+    return neighborhoods.describe(readings, earlier=series.where(~F.col("is_new")))
 
 
 def start_lags(spark: SparkSession, source: Feed, sink: Sink, schedule: Schedule) -> StreamingQuery:

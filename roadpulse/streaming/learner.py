@@ -16,7 +16,9 @@ from roadpulse.sources.sinks import Sink
 from roadpulse.streaming.enrichment import with_neighborhood
 from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
 
-SCHEMA = "message_id bigint, avenue string, batch_start timestamp, actual_congestion double, predicted_congestion double"
+SCHEMA = (
+    "message_id bigint, avenue string, batch_start timestamp, actual_congestion double, predicted_congestion double"
+)
 
 
 def start(
@@ -35,13 +37,17 @@ def start(
 
     def learn(batch: MicroBatch) -> None:
         open_minute = batch.recall("open_minute", online.HISTORY_SCHEMA)
-        opened_at, weights = open_minute.select(F.unix_micros("batch_start"), "weights_before").first() or (None, first_weights)
+        remembered = open_minute.select(F.unix_micros("batch_start"), "weights_before").first()
+        opened_at, weights = remembered or (None, first_weights)
         # A topic's partitions may hand a message over after its minute has closed; it joins the open one.
         learnt_at = F.greatest("arrived_at", clock.instant_at(opened_at))
-        examples = batch.cache(online.as_examples(with_neighborhood(batch, neighborhoods), learnt_at))
+        features = with_neighborhood(batch, neighborhoods).withColumn("learnt_at", learnt_at)
+        examples = batch.cache(online.as_examples(features, "learnt_at"))
         history = online.weight_history(online.minute_sums(examples, open_minute), weights)
         batch.remember("open_minute", online.last_minute(history))
-        shadows = online.shadow_predictions(examples, history)
-        sink.append(shadows.select(*ARRIVAL_ORDER, "avenue", "batch_start", "actual_congestion", "predicted_congestion"), batch.change)
+        shadows = online.shadow_predictions(examples, history).select(
+            *ARRIVAL_ORDER, "avenue", "batch_start", "actual_congestion", "predicted_congestion"
+        )
+        sink.append(shadows, batch.change)
 
     return start_batches(source.stream(avenue_links.sparkSession), learn, schedule)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from roadpulse import settings
 from roadpulse.functions import clock
-from roadpulse.sources.feeds import ARRIVAL_ORDER, FolderFeed
+from roadpulse.operators.pieces import spread
+from roadpulse.sources.feeds import FolderFeed
 
-_SAMPLES_PER_PORTION = 64
+_ACCURACY_PER_PORTION = 20
 
 
 def replay(messages: DataFrame, feed_path: str, portions: int | None = None) -> Iterator[FolderFeed]:
@@ -21,21 +22,19 @@ def replay(messages: DataFrame, feed_path: str, portions: int | None = None) ->
     """
     feed = FolderFeed(feed_path)
     for portion in arrival_portions(messages, portions or settings.REPLAY_BATCHES.of(messages.sparkSession)):
-        feed.publish(portion)
+        feed.publish(spread(portion, "message_id"))
         yield feed
 
 
 def arrival_portions(messages: DataFrame, portions: int) -> list[DataFrame]:
-    """Cut the messages into at most so many consecutive portions of about equal size."""
-    total = messages.count()
-    arrival = F.struct(F.unix_micros("arrived_at").alias("micros"), "message_id")
-    share = min(1.0, _SAMPLES_PER_PORTION * portions / max(total, 1))
-    sample = sorted(row[0] for row in messages.select(*ARRIVAL_ORDER).sample(share, seed=0).select(arrival).collect())
-    starts = {len(sample) * number // portions for number in range(portions)} - {0}
+    """Cut the messages by their time of arrival into at most so many portions of about equal size."""
+    if portions == 1:
+        return [messages]
+    shares = [number / portions for number in range(1, portions)]
+    quantiles = F.percentile_approx(F.unix_micros("arrived_at"), shares, _ACCURACY_PER_PORTION * portions)
     cut, rest = [], messages
-    for micros, message_id in (sample[start] for start in sorted(starts)):
-        instant = clock.instant_at(micros)
-        is_earlier = (F.col("arrived_at") < instant) | ((F.col("arrived_at") == instant) & (F.col("message_id") < message_id))
+    for micros in sorted(set(messages.agg(quantiles).first()[0] or ())):
+        is_earlier = F.col("arrived_at") <= clock.instant_at(micros)
         cut.append(rest.where(is_earlier))
         rest = messages.where(~is_earlier)
     return [*cut, rest]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.analytics.readings import PAYLOAD_FIELDS, PAYLOAD_SCHEMA, has_all
+from roadpulse.analytics.readings import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 from roadpulse.functions import clock
+from roadpulse.functions.columns import has_all
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed
 from roadpulse.sources.sinks import Sink
 from roadpulse.sources.table import Table
@@ -46,16 +47,19 @@ def start(spark: SparkSession, source: Feed, sink: Sink, schedule: Schedule) ->
 
     def filter_batch(batch: MicroBatch) -> None:
         new = batch.readings(PAYLOAD_FIELDS, has_all("avenue", "timestamp")).select(
-            *(*ARRIVAL_ORDER, *PAYLOAD_FIELDS),
+            *ARRIVAL_ORDER,
+            *PAYLOAD_FIELDS,
             F.floor(F.col("timestamp") / clock.HOUR).alias("measured_hour"),
             F.lit(batch.change.sequence).alias("batch"),
             clock.utc_date("arrived_at").alias("arrival_date"),
         )
-        oldest_date = clock.utc_date(clock.shifted(F.min("arrived_at"), -MEMORY_SECONDS))
-        since, hours = new.agg(oldest_date, F.collect_set("measured_hour")).first()
-        # Copies share their timestamp, so only sightings measured in the same hours are fetched.
-        earlier = seen.recover(batch.spark).read(batch.spark).where(
-            (F.col("arrival_date") >= since) & F.col("measured_hour").isin(hours) & (F.col("batch") < batch.change.sequence)
+        yesterday, hours = new.agg(F.date_sub(F.min("arrival_date"), 1), F.collect_set("measured_hour")).first()
+        earlier = (
+            seen.recover(batch.spark)
+            .read(batch.spark)
+            .where((F.col("arrival_date") >= yesterday) & (F.col("batch") < batch.change.sequence))
+            # Copies share their timestamp, so only sightings measured in the same hours are fetched.
+            .where(F.col("measured_hour").isin(hours))
         )
         both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         sink.append(first_copies(both).where("is_new").drop("is_new"), batch.change)

@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.analytics.readings import USABLE, has_all, parse_messages
+from roadpulse.analytics.readings import CORE_FIELDS, USABLE, parse_messages
+from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import congestion_index
 from roadpulse.operators.pieces import spread
 from roadpulse.sources.feeds import MESSAGE_SCHEMA
 from roadpulse.sources.table import ChangeId, Table, no_rows, store
 
-# The payload fields that the congestion index and the forecasts are computed from.
-CORE_FIELDS = ("avenue", "timestamp", "current_speed", "free_flow_speed")
-
 
 @dataclass(frozen=True)
 class Schedule:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.analytics.readings import PAYLOAD_FIELDS, enrich_messages, message_faults
 from roadpulse.functions import clock
-from roadpulse.sources.feeds import MESSAGE_SCHEMA, Feed, from_messages, to_messages
+from roadpulse.sources.feeds import ARRIVAL_ORDER, MESSAGE_SCHEMA, Feed, from_messages, to_messages
 from roadpulse.sources.table import Table
 from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
 
@@ -26,10 +26,12 @@ QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reasons array<string>, served_status str
 
 
 def lake_table(path: str) -> Table:
+    """Enriched messages, partitioned by the UTC date on which they were measured."""
     return Table(path, LAKE_SCHEMA, DATE_PARTS)
 
 
 def quarantine_table(path: str) -> Table:
+    """Faulty messages as they came, with their faults and the status that they would have been served with."""
     return Table(path, QUARANTINE_SCHEMA)
 
 
@@ -57,7 +59,10 @@ def start_serving(spark: SparkSession, source: Feed, serving: Feed, schedule: Sc
 
     def publish(batch: MicroBatch) -> None:
         served = enrich_messages(batch.messages()).select(
-            *("message_id", "arrived_at", *PAYLOAD_FIELDS, "congestion_index", "status"),
+            *ARRIVAL_ORDER,
+            *PAYLOAD_FIELDS,
+            "congestion_index",
+            "status",
             clock.utc_text("event_time").alias("event_time"),
             *DATE_PARTS,
         )
@@ -89,12 +94,13 @@ def start_validation(
 def reconcile(spark: SparkSession, lake_path: str, serving: Feed) -> DataFrame:
     """Per day and status, what the lake holds beside what was served; the two counts should be equal."""
     group = [clock.day_label(F.make_date(*DATE_PARTS)).alias("partition_day"), "status"]
-    stored = lake_table(lake_path).read(spark).groupBy(*group).agg(
+    lake, feed = lake_table(lake_path).read(spark), decode_served(serving.read(spark))
+    stored = lake.groupBy(*group).agg(
         F.count("*").alias("lake_rows"),
         F.min("message_id").alias("first_message_id"),
         F.max("message_id").alias("last_message_id"),
     )
-    served = decode_served(serving.read(spark)).groupBy(*group).agg(F.count_distinct("message_id").alias("served_messages"))
+    served = feed.groupBy(*group).agg(F.count_distinct("message_id").alias("served_messages"))
     return (
         stored.join(served, ["partition_day", "status"], "full")
         .fillna(0, ["lake_rows", "served_messages"])

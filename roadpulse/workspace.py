@@ -43,6 +43,7 @@ def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFram
 
 
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them in the same pass."""
     return checkpoint_and_measure(rows, F.count("*"))
 
 

@@ -33,6 +33,7 @@ def as_if_large(spark) -> Iterator[None]:
     config = {
         settings.MIN_PIECE_ROWS.key: "8",
         settings.CELL_EDGES.key: "60",
+        settings.BLOCK_PAIRS.key: "30",
         settings.REPLAY_BATCHES.key: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/St_Johns",
