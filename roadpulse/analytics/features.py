@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import SLOT_SECONDS, TIME_ORDER, avenue_series, slot_means
+from roadpulse.analytics.readings import SLOT_SECONDS, TIME_ORDER, avenue_series
 from roadpulse.functions import clock
 from roadpulse.functions.columns import has_all
 from roadpulse.operators.ranking import time_quantile
@@ -103,14 +103,15 @@ def speed_grid(readings: DataFrame, carried_slots: int = 3) -> DataFrame:
     next_filled = F.lead("slot_start").over(Window.partitionBy("avenue").orderBy("slot_start"))
     empty_slots = (clock.seconds_between("slot_start", "next_filled") / SLOT_SECONDS).cast("int") - 1
     return (
-        slot_means(readings, "current_speed")
+        readings.groupBy("avenue", clock.slot_start("event_time", SLOT_SECONDS).alias("slot_start"))
+        .agg(F.count("*").alias("readings"), F.avg("current_speed").alias("speed"))
         .withColumn("next_filled", next_filled)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(empty_slots, F.lit(carried_slots)))))
         .select(
             "avenue",
             clock.shifted("slot_start", f"step * {SLOT_SECONDS}").alias("slot_start"),
             F.expr("if(step = 0, readings, 0)").alias("readings"),
-            F.col("current_speed").alias("speed"),
+            "speed",
             (F.col("step") > 0).alias("carried"),
         )
     )

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import CONGESTION_LAGS
-from roadpulse.analytics.readings import TIME_ORDER, slot_means
+from roadpulse.analytics.readings import SLOT_SECONDS, TIME_ORDER
 from roadpulse.functions import clock
 from roadpulse.functions.columns import has_all
 from roadpulse.operators.asof import GraphAsOf, Question
 from roadpulse.operators.lookup import Lookup, lookup_join
+from roadpulse.workspace import checkpoint
 
 HOPS = 2
 
@@ -88,23 +89,31 @@ def hop_features(readings: DataFrame, avenue_links: DataFrame) -> DataFrame:
     return lookup_join(described, centrality, "avenue", how="left").fillna(0, ["centrality"])
 
 
-def lag_correlation(
-    readings: DataFrame, avenue_links: DataFrame, lags_minutes: Sequence[int] = (0, 5, 10, 15)
-) -> DataFrame:
-    """Per link and lag: how the source's 5-minute congestion correlates with the target's that much later."""
-    slots = slot_means(readings, "congestion_index")
-    upstream = slots.select(F.col("avenue").alias("src"), "slot_start", F.col("congestion_index").alias("x"))
-    later = slots.withColumn("lag_minutes", F.explode(F.lit(list(lags_minutes)))).select(
-        F.col("avenue").alias("dst"),
-        clock.shifted("slot_start", f"-lag_minutes * {clock.MINUTE}").alias("slot_start"),
-        "lag_minutes",
-        F.col("congestion_index").alias("y"),
+def lag_correlation(readings: DataFrame, avenue_links: DataFrame, max_lag_slots: int = 3) -> DataFrame:
+    """Per link and lag: how the source's 5-minute congestion correlates with the target's that much later.
+
+    Avenues are joined an hour at a time, as arrays of that hour's slots and of those that a lag reaches into.
+    """
+    per_hour = clock.HOUR // SLOT_SECONDS
+    hours_in_reach = f"sequence(floor((slot - {max_lag_slots}) / {per_hour}), floor(slot / {per_hour}))"
+    places = range(per_hour + max_lag_slots)
+    means = (f"avg(if(slot = hour * {per_hour} + {place}, congestion_index, NULL))" for place in places)
+    hours = checkpoint(
+        readings.withColumn("slot", F.floor(F.unix_seconds("event_time") / SLOT_SECONDS))
+        .withColumn("hour", F.explode(F.expr(hours_in_reach)))
+        .groupBy("hour", "avenue")
+        .agg(F.array(*map(F.expr, means)).alias("means"))
+    )
+    pairs = (
+        lookup_join(hours.toDF("hour", "src", "upstream"), clean_links(avenue_links), "src")
+        .join(hours.toDF("hour", "dst", "downstream"), ["hour", "dst"])
+        .select("*", F.posexplode(F.slice("upstream", 1, per_hour)).alias("slot", "x"))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag_slots))))
+        .withColumn("y", F.expr("downstream[slot + lag]"))
+        .where(has_all("x", "y"))
     )
     is_defined = (F.count("*") >= _MIN_PAIRS) & (F.least(F.max("x") - F.min("x"), F.max("y") - F.min("y")) >= _MIN_SPAN)
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return (
-        lookup_join(upstream, clean_links(avenue_links), "src")
-        .join(later, ["slot_start", "dst"])
-        .groupBy("src", "dst", "lag_minutes")
-        .agg(F.count("*").alias("pairs"), F.when(is_defined, pearson).alias("correlation"))
+    return pairs.groupBy("src", "dst", (F.col("lag") * (SLOT_SECONDS // clock.MINUTE)).alias("lag_minutes")).agg(
+        F.count("*").alias("pairs"), F.when(is_defined, pearson).alias("correlation")
     )

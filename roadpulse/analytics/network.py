@@ -50,7 +50,8 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 def centrality(road_nodes: DataFrame, segments: DataFrame) -> DataFrame:
     """The converged PageRank of every intersection, scaled to a mean of 1."""
-    ranks = converged_pagerank(road_nodes.select(F.col("node_id").alias("node")), as_edges(segments))
+    edges = with_place(as_edges(segments).select("src", "dst"), road_nodes)
+    ranks = converged_pagerank(road_nodes.select(F.col("node_id").alias("node")), edges)
     return ranks.select(F.col("node").alias("node_id"), "out_degree", "pagerank")
 
 

@@ -42,12 +42,6 @@ def latest_by(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct(*TIME_ORDER, *columns)).alias("latest")).select(key, "latest.*")
 
 
-def slot_means(readings: DataFrame, value: str) -> DataFrame:
-    """Per avenue and 5-minute slot: ``slot_start``, the number of ``readings`` and the mean of ``value``."""
-    slot = clock.slot_start("event_time", SLOT_SECONDS).alias("slot_start")
-    return readings.groupBy("avenue", slot).agg(F.count("*").alias("readings"), F.avg(value).alias(value))
-
-
 def parse_messages(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add the payload's ``fields``, its ``event_time`` and whether it is ``well_formed``.
 

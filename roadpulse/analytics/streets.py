@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.readings import latest_by
 from roadpulse.functions import clock
 from roadpulse.functions.columns import evaluate_once, has_all
+from roadpulse.functions.congestion import traffic_status
 from roadpulse.functions.names import street_key, street_keys
 from roadpulse.operators.lookup import lookup_join
 from roadpulse.operators.pagerank import pagerank
@@ -17,6 +18,8 @@ from roadpulse.workspace import checkpoint
 DEFAULT_KMH = 30
 _KMH_PER_METRE_PER_SECOND = 3.6
 _SPEEDS = ("current_speed", "free_flow_speed")
+# Figures that agree to this many decimals rank as equal, so that rounding errors decide no order.
+_RANKED_DECIMALS = 6
 
 
 def segment_streets(segments: DataFrame) -> DataFrame:
@@ -59,6 +62,16 @@ def adjacency(segments: DataFrame) -> DataFrame:
     )
 
 
+def links_on_map(watch_points: DataFrame, segments: DataFrame) -> DataFrame:
+    """Which watched avenue (``src``) feeds which (``dst``) according to the road map, at how many ``junctions``.
+
+    The result can stand in for the hand-kept links wherever neighbours are needed.
+    """
+    avenues = with_street_key(watch_points).select("street_key", "avenue")
+    from_avenues = lookup_join(adjacency(segments), avenues.toDF("src_street", "src"), "src_street")
+    return lookup_join(from_avenues, avenues.toDF("dst_street", "dst"), "dst_street").select("src", "dst", "junctions")
+
+
 def arteries(segments: DataFrame, iterations: int = 10) -> DataFrame:
     """The PageRank of every street: the higher it is, the more of the city a jam there holds up."""
     links = checkpoint(adjacency(segments).select("src_street", "dst_street").toDF("src", "dst"))
@@ -71,10 +84,16 @@ def arteries(segments: DataFrame, iterations: int = 10) -> DataFrame:
     )
 
 
+def artery_states(readings: DataFrame, segments: DataFrame) -> DataFrame:
+    """The measured streets in the order of their PageRank, each with its latest congestion and status."""
+    states = _latest_by_street(readings, "congestion_index").withColumn("status", traffic_status())
+    measured = arteries(segments).select("street_key", "pagerank").join(states.drop("reading_id"), "street_key")
+    return number_rows(measured, [F.round("pagerank", _RANKED_DECIMALS).desc(), "street_key"], "position")
+
+
 def with_latest_reading(segments: DataFrame, readings: DataFrame) -> DataFrame:
     """Add to each segment the id and speeds of the latest of ``readings`` on any street that it carries."""
-    by_avenue = latest_by(readings.where(has_all("avenue", "event_time")), "avenue", *_SPEEDS)
-    by_street = latest_by(with_street_key(by_avenue), "street_key", *_SPEEDS)
+    by_street = _latest_by_street(readings.where(has_all("avenue", "event_time")), *_SPEEDS)
     matches = lookup_join(segment_streets(segments).select("segment_id", "street_key"), by_street, "street_key")
     return segments.join(latest_by(matches, "segment_id", *_SPEEDS), "segment_id", "left")
 
@@ -108,4 +127,8 @@ def upgrade_ranking(history: DataFrame, segments: DataFrame) -> DataFrame:
     )
     lengths = street_lengths(segments).select("street_key", (F.col("length_m") / 1_000).alias("length_km"))
     streets = losses.join(lengths, "street_key").withColumn("lost_seconds", F.col("loss_per_km") * F.col("length_km"))
-    return number_rows(streets, [F.round("lost_seconds", 6).desc(), "street_key"], "position")
+    return number_rows(streets, [F.round("lost_seconds", _RANKED_DECIMALS).desc(), "street_key"], "position")
+
+
+def _latest_by_street(readings: DataFrame, *columns: str) -> DataFrame:
+    return latest_by(with_street_key(latest_by(readings, "avenue", *columns)), "street_key", *columns)

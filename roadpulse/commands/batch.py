@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from roadpulse.analytics.streets import links_on_map
 from roadpulse.jobs import compaction, end_to_end, gold, graph_export, master
 from roadpulse.jobs.ingest import publish_calls
 from roadpulse.jobs.serving_view import ServingView
 from roadpulse.plans.catalog import QUERIES
 from roadpulse.sources.dataset import read_as, read_history
 from roadpulse.sources.feeds import open_feed
-from roadpulse.sources.table import Table
+from roadpulse.sources.table import Table, store
 from roadpulse.streaming import speed_layer
 
 
@@ -107,3 +108,9 @@ def export_graph(spark: SparkSession, *, segments: str, nodes: str, wanted_roads
     graph = graph_export.load_graph(spark, output)
     graph.vertices.show()
     graph.edges.show()
+
+
+def derive_links(spark: SparkSession, *, points: str, segments: str, links: str) -> None:
+    """Overwrite the links between the watched avenues with those that the road map implies."""
+    on_map = links_on_map(read_as(spark, points, "watch_points"), read_as(spark, segments, "road_segments"))
+    store(on_map, links)

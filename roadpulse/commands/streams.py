@@ -17,13 +17,7 @@ _EACH_MINUTE = "1 minute"
 
 
 def run_speed_layer(
-    spark: SparkSession,
-    *,
-    source: str,
-    lake: str,
-    serving_feed: str,
-    checkpoint: str,
-    interval: str = LAKE_INTERVAL,
+    spark: SparkSession, *, source: str, lake: str, serving_feed: str, checkpoint: str, interval: str = LAKE_INTERVAL
 ) -> None:
     """Enrich the messages; append them to the lake at the interval, and serve them at once."""
     schedule = _schedule(checkpoint, interval)
@@ -61,7 +55,9 @@ def track_zones(spark: SparkSession, *, source: str, table: str, checkpoint: str
     wait_for(tables.start_zones(spark, open_feed(source), table, _schedule(checkpoint, interval)))
 
 
-def track_overlay(spark: SparkSession, *, source: str, table: str, checkpoint: str, interval: str = _EACH_MINUTE) -> None:
+def track_overlay(
+    spark: SparkSession, *, source: str, table: str, checkpoint: str, interval: str = _EACH_MINUTE
+) -> None:
     """Keep a table of measured speeds beside the baseline's forecasts."""
     wait_for(tables.start_overlay(spark, open_feed(source), table, _schedule(checkpoint, interval)))
 
@@ -97,7 +93,13 @@ def learn_online(
 
 
 def score_forest(
-    spark: SparkSession, *, source: str, model: str, checkpoint: str, sink: str = "console", interval: str = _EACH_MINUTE
+    spark: SparkSession,
+    *,
+    source: str,
+    model: str,
+    checkpoint: str,
+    sink: str = "console",
+    interval: str = _EACH_MINUTE,
 ) -> None:
     """Forecast each reading's speed 30 minutes ahead with the saved random forest."""
     output = open_sink(sink, scoring.FOREST_SCHEMA)
@@ -105,7 +107,13 @@ def score_forest(
 
 
 def score_boosted(
-    spark: SparkSession, *, source: str, model: str, checkpoint: str, sink: str = "console", interval: str = _EACH_MINUTE
+    spark: SparkSession,
+    *,
+    source: str,
+    model: str,
+    checkpoint: str,
+    sink: str = "console",
+    interval: str = _EACH_MINUTE,
 ) -> None:
     """Give each reading the speed that the saved boosted model expects of it."""
     output = open_sink(sink, scoring.BOOSTED_SCHEMA)
@@ -113,14 +121,23 @@ def score_boosted(
 
 
 def score_graph_network(
-    spark: SparkSession, *, source: str, links: str, model: str, checkpoint: str, sink: str = "console", interval: str = _EACH_MINUTE
+    spark: SparkSession,
+    *,
+    source: str,
+    links: str,
+    model: str,
+    checkpoint: str,
+    sink: str = "console",
+    interval: str = _EACH_MINUTE,
 ) -> None:
     """Forecast every avenue's congestion with the saved graph network."""
     graph, output = read_as(spark, links, "avenue_links"), open_sink(sink, scoring.NETWORK_SCHEMA)
     wait_for(scoring.start_network(open_feed(source), graph, model, output, _schedule(checkpoint, interval)))
 
 
-def alert_jams(spark: SparkSession, *, source: str, alert_feed: str, checkpoint: str, interval: str = _EACH_MINUTE) -> None:
+def alert_jams(
+    spark: SparkSession, *, source: str, alert_feed: str, checkpoint: str, interval: str = _EACH_MINUTE
+) -> None:
     """Publish an alert when an avenue jams and when it clears."""
     schedule = _schedule(checkpoint, interval)
     wait_for(alerts.start_jams(spark, open_feed(source), open_feed(alert_feed), schedule))
@@ -135,7 +152,14 @@ def alert_slowdowns(
 
 
 def warn_of_jams(
-    spark: SparkSession, *, source: str, model: str, alert_feed: str, checkpoint: str, sink: str = "console", interval: str = _EACH_MINUTE
+    spark: SparkSession,
+    *,
+    source: str,
+    model: str,
+    alert_feed: str,
+    checkpoint: str,
+    sink: str = "console",
+    interval: str = _EACH_MINUTE,
 ) -> None:
     """Publish a warning for the readings whose avenue is expected to be jammed 30 minutes later."""
     scores, schedule = open_sink(sink, alerts.WARNING_SCHEMA), _schedule(checkpoint, interval)

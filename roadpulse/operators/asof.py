@@ -71,8 +71,8 @@ class GraphAsOf:
             known = earlier.select(question.node, *order, question.value)
             entries = entries.unionByName(known, allowMissingColumns=True)
         filed = self._filed_by_block(entries)
-        # Every piece gets a copy of its block's pairs, which is worth it only for more events than that.
-        pieces = Pieces(filed, ["_block"], order, preferred_rows=2 * self._pair_count // self._blocks)
+        # Every piece gets a task and a copy of its block's pairs, which is worth it only for many more events.
+        pieces = Pieces(filed, ["_block"], order, preferred_rows=4 * self._pair_count // self._blocks, per_task=2)
         pairs = pieces.with_last_piece(pieces.with_first_piece(self._pairs, PIECE), "_until")
         rows = pieces.numbered(filed).unionByName(_copied_until(pairs), allowMissingColumns=True)
         if pieces.cut_count:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import settings
-from roadpulse.operators import cells
 from roadpulse.operators.batches import rebatch
+from roadpulse.operators.cell_kernels import connected_roots, strong_roots
 from roadpulse.operators.graphs import degrees, with_ends
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.workspace import LoopState, checkpoint, checkpoint_and_count
@@ -35,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges, count = checkpoint_and_count(edges.where(F.col("src") != F.col("dst")))
     while count:
         # A new random choice of representatives in each pass keeps long chains from shrinking node by node.
-        roots = _per_cell(edges, count, partial(cells.connected_roots, seed=len(merges)))
+        roots = _per_cell(edges, count, partial(connected_roots, seed=len(merges)))
         if _fits_one_cell(edges, count):
             merges.append(roots)
             break
@@ -53,12 +53,12 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges, count = checkpoint_and_count(edges.where(F.col("src") != F.col("dst")))
     while count:
         if _fits_one_cell(edges, count):
-            merges.append(_per_cell(edges, count, cells.strong_roots))
+            merges.append(_per_cell(edges, count, strong_roots))
             break
         if count > _STALLED * count_before:
             merge, edges = _split_by_reach(edges)
         else:
-            merge = _per_cell(edges, count, cells.strong_roots).groupBy("node").agg(F.min("root").alias("root"))
+            merge = _per_cell(edges, count, strong_roots).groupBy("node").agg(F.min("root").alias("root"))
         merged = Lookup(merge, "node")
         merges.append(merged.table)
         count_before = count

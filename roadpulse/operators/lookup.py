@@ -23,16 +23,16 @@ class Lookup:
         self.keys = list(keys)
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
         self.table, (self.row_count, size) = checkpoint_and_measure(table, F.struct(F.count("*"), F.sum(row_bytes)))
-        self._fits_broadcast = (size or 0) <= settings.broadcast_limit(table.sparkSession)
+        self.fits_broadcast = (size or 0) <= settings.broadcast_limit(table.sparkSession)
 
     @property
     def hinted(self) -> DataFrame:
         """The table for a plain join whose keys are known to be evenly spread."""
-        return F.broadcast(self.table) if self._fits_broadcast else self.table
+        return F.broadcast(self.table) if self.fits_broadcast else self.table
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self._fits_broadcast:
+        if self.fits_broadcast:
             return facts.join(self.hinted, self.keys, how)
         hot = F.broadcast(self._hot_keys(facts))
         shards = F.coalesce(_SHARDS, F.lit(1))

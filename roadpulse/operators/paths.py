@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import settings
-from roadpulse.operators.cells import relax, trace_back
-from roadpulse.operators.lookup import Lookup, lookup_join
-from roadpulse.operators.ranking import number_rows
-from roadpulse.workspace import LoopState, checkpoint
+from roadpulse.operators.batches import unpacked
+from roadpulse.operators.cell_kernels import relax, trace_back
+from roadpulse.operators.cells import CellGraph
+from roadpulse.operators.lookup import Lookup
+from roadpulse.workspace import LoopState
 
 _SEARCH = ["origin", "destination", "weight"]
 _VISIT = ["cell", "weight", "shard"]
@@ -38,33 +39,19 @@ def shortest_paths(
     ``trips`` has ``origin`` and ``destination``. ``edges`` has ``src``, ``dst``, a ``place`` that sorts nearby
     edges together, and the columns named in ``weights``, which are not negative; null closes the edge.
     """
-    cells, entrances = _cut_into_cells(edges, weights)
-    state, labels, improved = LoopState(edges.sparkSession, "paths"), _first_labels(trips, weights, limit), True
+    lowest = (F.min(name).cast("double").alias(name) for name in weights)
+    graph = CellGraph(edges.groupBy("src", "dst").agg(F.min("place").alias("place"), *lowest))
+    state, labels = LoopState(edges.sparkSession, "paths"), _first_labels(trips, weights, limit)
     if not keep_paths:
         labels = labels.withColumn("path", F.lit(None).cast("array<bigint>"))
+    entrances, improved = Lookup(graph.entrances, "node"), True
     while improved:
-        entering = entrances.join(labels.where("improved")).where("cell != found_in")
-        labels, improved = state.save(_merged(labels, _offers(entering, cells), limit), F.count_if("improved"))
+        offers = _offers(entrances.join(labels.where("improved")).where("cell != found_in"), graph.cells)
+        labels, improved = state.save(_merged(labels, offers, limit), F.count_if("improved"))
+        entrances = graph.borders
     return labels.where("node = destination").select(*_SEARCH, "cost", "path")
 
 
-def _cut_into_cells(edges: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, Lookup]:
-    """One row of ``edges`` per ``cell``, and the cells that can be entered at each node."""
-    cheapest = edges.groupBy("src", "dst").agg(
-        F.min("place").alias("place"), *(F.min(name).cast("double").alias(name) for name in weights)
-    )
-    numbered = number_rows(cheapest, ["place", "src", "dst"], "number", start=0)
-    edges = numbered.withColumn("cell", F.floor(F.col("number") / settings.CELL_EDGES.of(edges.sparkSession)))
-    entrances = Lookup(edges.select(F.col("src").alias("node"), "cell").distinct(), "node")
-    onward = entrances.table.groupBy(F.col("node").alias("dst")).agg(
-        F.min("cell").alias("first_cell"), F.max("cell").alias("last_cell")
-    )
-    leads_out = F.expr("coalesce(first_cell != cell OR last_cell != cell, false)")
-    edge = F.struct("src", "dst", leads_out.alias("leads_out"), *weights)
-    cells = lookup_join(edges, onward, "dst", how="left").groupBy("cell").agg(F.collect_list(edge).alias("edges"))
-    return checkpoint(cells), entrances
-
-
 def _first_labels(trips: DataFrame, weights: Sequence[str], limit: float) -> DataFrame:
     searches = trips.select("origin", "destination").dropna().distinct()
     return searches.withColumn("weight", F.explode(F.lit(list(weights)))).withColumns(
@@ -115,9 +102,7 @@ def _merged(labels: DataFrame, offers: DataFrame, limit: float) -> DataFrame:
 
 
 def _visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for edges, labels in zip(batch["edges"], batch["labels"]):
-            yield _visit(*(pa.RecordBatch.from_struct_array(packed.values) for packed in (edges, labels)))
+    return (_visit(edges, labels) for edges, labels in unpacked(batches))
 
 
 def _visit(edges: pa.RecordBatch, labels: pa.RecordBatch) -> pa.RecordBatch:

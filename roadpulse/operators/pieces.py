@@ -23,13 +23,16 @@ from roadpulse.workspace import checkpoint_and_count
 PIECE = "_piece"
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
+# Pieces fall on tasks by chance, so they must be small for the tasks to come out even.
+PIECES_PER_TASK = 4
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def fair_share(spark: SparkSession, total_rows: float) -> int:
-    """The size that a split group's parts aim for: half of what a task gets when rows are spread evenly."""
-    return max(settings.MIN_PIECE_ROWS.of(spark), math.ceil(total_rows / _most_pieces(spark)))
+    """The size that a split group's parts aim for: a fraction of what a task gets when rows are spread evenly."""
+    most_pieces = min(PIECES_PER_TASK * settings.parallelism(spark), MAX_PIECES)
+    return max(settings.MIN_PIECE_ROWS.of(spark), math.ceil(total_rows / most_pieces))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -42,18 +45,24 @@ class Pieces:
     """Cut points for the groups of ``rows`` by non-null ``keys``, along ``order``, which is unique in a group.
 
     The pieces of a group have consecutive numbers. Each piece of a cut group is certain to hold ``min_rows``
-    rows, and likely to hold ``preferred_rows``.
+    rows. It is likely to hold ``preferred_rows``, or a task's share divided by ``per_task`` if that is more.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1, preferred_rows: int = 1
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_rows: int = 1,
+        preferred_rows: int = 1,
+        per_task: int = PIECES_PER_TASK,
     ):
         self.keys, self.order = list(keys), list(order)
         self.min_rows = max(SAMPLES_PER_PIECE, min_rows)
         positions = rows.select(*keys, *order)
         smallest = max(settings.MIN_PIECE_ROWS.of(rows.sparkSession), preferred_rows)
         self._schema = positions.schema
-        self._cuts = _sample_cuts(positions, self.keys, self.min_rows, smallest)
+        self._cuts = _sample_cuts(positions, self.keys, self.min_rows, smallest, per_task)
 
     @property
     def cut_count(self) -> int:
@@ -88,11 +97,7 @@ class Pieces:
         return evaluate_once(rows, {name: count}) if self._cuts else rows
 
 
-def _most_pieces(spark: SparkSession) -> int:
-    return min(2 * settings.parallelism(spark), MAX_PIECES)
-
-
-def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int, smallest: int) -> list[Row]:
+def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int, smallest: int, per_task: int) -> list[Row]:
     """Rows of each large group, with ``spacing`` sampled rows or more from one to the next.
 
     The first sample is fine enough for pieces of the ``smallest`` size and also tells how large the input is.
@@ -101,16 +106,18 @@ def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int, smallest:
     sample, sampled = checkpoint_and_count(positions.sample(min(1.0, spacing / smallest), seed=0))
     if sampled < 2 * spacing:
         return []
-    wanted = spacing * _most_pieces(positions.sparkSession)
+    tasks = settings.parallelism(positions.sparkSession)
+    wanted = spacing * min(per_task * tasks, MAX_PIECES)
     thinned = (
         sample.sample(min(1.0, wanted / sampled), seed=2**32)
         .orderBy(positions.columns)
         .limit(2 * wanted)
         .select(*keys, F.to_json(F.struct("*"), _EXACT_JSON).alias("_position"))
     )
-    cuts = []
+    cuts, task_share = [], min(sampled, wanted) / tasks
     for _, members in itertools.groupby(thinned.collect(), key=lambda row: row[:-1]):
         group = list(members)
         pieces = len(group) // spacing
-        cuts += [group[len(group) * number // pieces] for number in range(1, pieces)]
+        if len(group) >= task_share:
+            cuts += [group[len(group) * number // pieces] for number in range(1, pieces)]
     return cuts

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from roadpulse.analytics import neighbors, network, streets
 from roadpulse.jobs.graph_export import export_graph, load_graph
-from roadpulse.plans.inputs import HISTORY_SQL, LINKS_SQL, STREETS_SQL, street_key_sql
+from roadpulse.plans.inputs import (
+    HISTORY_SQL,
+    LINKS_SQL,
+    READINGS_SQL,
+    STREETS_SQL,
+    load_readings,
+    status_sql,
+    street_key_sql,
+)
 from roadpulse.sources.dataset import load
 from roadpulse.sources.table import store
 from roadpulse.workspace import new_folder
@@ -20,6 +28,19 @@ feeds AS (
     SELECT a.street_key AS src_street, b.street_key AS dst_street, count(DISTINCT a.v) AS junctions,
            min(a.v) AS first_node
     FROM carried a JOIN carried b ON a.v = b.u AND a.street_key <> b.street_key GROUP BY ALL)"""
+_RANKS_SQL = f"""{_FEEDS_SQL},
+streets AS (
+    SELECT street_key, (SELECT count(*) FROM feeds WHERE src_street = street_key) AS out_links,
+           (SELECT count(*) FROM feeds WHERE dst_street = street_key) AS in_links
+    FROM (SELECT DISTINCT street_key FROM carried)),
+flows AS (
+    FROM (SELECT src_street, dst_street, 1 / out_links AS part FROM feeds JOIN streets ON street_key = src_street
+          UNION ALL SELECT street_key, street_key, 0 FROM streets)),
+ranks(step, street_key, pagerank) AS (
+    SELECT 0, street_key, 1::DOUBLE FROM streets
+    UNION ALL
+    SELECT step + 1, dst_street, 0.15 + 0.85 * sum(pagerank * part)
+    FROM ranks JOIN flows ON street_key = src_street WHERE step < 10 GROUP BY step, dst_street)"""
 _NODES_SQL = """nodes AS (
     SELECT DISTINCT node_id
     FROM (SELECT node_id FROM road_nodes UNION ALL SELECT unnest([u, v]) FROM road_segments))"""
@@ -77,28 +98,46 @@ def street_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 STREET_ADJACENCY_SQL = f"WITH {_FEEDS_SQL} SELECT * FROM feeds"
 
 
+def map_avenue_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links between watched avenues that the road map implies, and whether the hand-kept list has each."""
+    on_map = streets.links_on_map(load(spark, data_dir, "watch_points"), load(spark, data_dir, "road_segments"))
+    listed = neighbors.clean_links(load(spark, data_dir, "avenue_links")).withColumn("is_listed", F.lit(True))
+    return on_map.join(listed, ["src", "dst"], "left").fillna(False, ["is_listed"])
+
+
+MAP_AVENUE_LINKS_SQL = f"""
+WITH {_FEEDS_SQL}, {LINKS_SQL}
+SELECT a.avenue AS src, b.avenue AS dst, junctions,
+       EXISTS (FROM links WHERE links.src = a.avenue AND links.dst = b.avenue) AS is_listed
+FROM feeds JOIN watch_points a ON src_street = {street_key_sql("a.avenue")}
+JOIN watch_points b ON dst_street = {street_key_sql("b.avenue")}"""
+
+
 def street_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's arteries: every street with its PageRank after ten steps."""
     return streets.arteries(load(spark, data_dir, "road_segments"))
 
 
 STREET_PAGERANK_SQL = f"""
-WITH RECURSIVE {_FEEDS_SQL},
-streets AS (
-    SELECT street_key, (SELECT count(*) FROM feeds WHERE src_street = street_key) AS out_links,
-           (SELECT count(*) FROM feeds WHERE dst_street = street_key) AS in_links
-    FROM (SELECT DISTINCT street_key FROM carried)),
-flows AS (
-    FROM (SELECT src_street, dst_street, 1 / out_links AS part FROM feeds JOIN streets ON street_key = src_street
-          UNION ALL SELECT street_key, street_key, 0 FROM streets)),
-ranks(step, street_key, pagerank) AS (
-    SELECT 0, street_key, 1::DOUBLE FROM streets
-    UNION ALL
-    SELECT step + 1, dst_street, 0.15 + 0.85 * sum(pagerank * part)
-    FROM ranks JOIN flows ON street_key = src_street WHERE step < 10 GROUP BY step, dst_street)
+WITH RECURSIVE {_RANKS_SQL}
 SELECT street_key, out_links, in_links, pagerank FROM streets JOIN ranks USING (street_key) WHERE step = 10"""
 
 
+def artery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How traffic stands on each measured street, beginning with those on which a jam matters most."""
+    return streets.artery_states(load_readings(spark, data_dir), load(spark, data_dir, "road_segments"))
+
+
+ARTERY_STATUS_SQL = f"""
+WITH RECURSIVE {_RANKS_SQL}, {READINGS_SQL},
+latest AS (
+    SELECT *, {street_key_sql("avenue")} AS street_key FROM readings
+    QUALIFY row_number() OVER (PARTITION BY street_key ORDER BY event_time DESC, reading_id DESC) = 1)
+SELECT street_key, pagerank, event_time, congestion_index, {status_sql("congestion_index")} AS status,
+       row_number() OVER (ORDER BY round(pagerank, 6) DESC, street_key) AS position
+FROM ranks JOIN latest USING (street_key) WHERE step = 10"""
+
+
 def upgrade_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where road works would pay most: streets ranked by the time that congestion costs on them."""
     return streets.upgrade_ranking(load(spark, data_dir, "speed_history"), load(spark, data_dir, "road_segments"))

@@ -9,15 +9,25 @@ from pyspark.sql import SparkSession
 from roadpulse import settings
 from roadpulse.session import build_session
 from tests import towns
-from tests.helpers import configured
+from tests.helpers import session_with
+
+_SMALL_UNITS = {
+    settings.MIN_PIECE_ROWS.key: "8",
+    settings.CELL_EDGES.key: "60",
+    settings.BLOCK_PAIRS.key: "30",
+    settings.REPLAY_BATCHES.key: "3",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     config = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.log.level": "ERROR",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
+        "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
@@ -27,19 +37,16 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Makes small inputs take the paths of large ones, in a session whose time zone is not UTC."""
-    config = {
-        settings.MIN_PIECE_ROWS.key: "8",
-        settings.CELL_EDGES.key: "60",
-        settings.BLOCK_PAIRS.key: "30",
-        settings.REPLAY_BATCHES.key: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with configured(spark, config):
-        yield
+@pytest.fixture(scope="session")
+def splitting(spark) -> SparkSession:
+    """A session in which small inputs are split like large ones, and whose time zone is not UTC."""
+    return session_with(spark, _SMALL_UNITS)
+
+
+@pytest.fixture(scope="session")
+def as_if_large(spark) -> SparkSession:
+    """Like ``splitting``, and no table is small enough to be broadcast."""
+    return session_with(spark, {**_SMALL_UNITS, "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

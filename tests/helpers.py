@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.plans.catalog import QUERIES
 from roadpulse.sources.dataset import SCHEMAS
 
 # A Sunday evening, shortly before a day, a weekend and a week end together.
 START = datetime(2025, 12, 28, 22, 0, tzinfo=UTC)
 
+_CONCURRENT_QUERIES = 6
 _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
     "bigint": pa.int64(),
@@ -62,16 +66,28 @@ def message(
     return message_id, at(minutes if arrival is None else arrival), json.dumps(fields).encode()
 
 
-@contextmanager
-def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in config}
+def session_with(spark: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
     for key, value in config.items():
-        spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def side_by_side(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Run queries several at a time; on small inputs, a single one leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(_CONCURRENT_QUERIES)
     try:
-        yield
+        yield {name: pool.submit(run, name) for name in names}
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        pool.shutdown(cancel_futures=True)
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files that a reader of the folder sees."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {str(path) for path in found if not any(part.startswith(("_", ".")) for part in path.parts)}

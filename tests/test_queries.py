@@ -1,4 +1,4 @@
-"""Every query that has a DuckDB statement returns what that statement does."""
+"""Every query that has a DuckDB statement returns what that statement does, and every query copes with no rows."""
 
 from __future__ import annotations
 
@@ -6,25 +6,49 @@ import pytest
 
 from roadpulse.plans.catalog import QUERIES, sql_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import side_by_side
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
 
+def selected_queries(request) -> list[str]:
+    """The queries of those selected tests that use the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+@pytest.fixture(scope="module")
+def on_odd_town(request, as_if_large, odd_town):
+    with side_by_side(as_if_large, odd_town, selected_queries(request)) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def on_small_data(request, spark, small_data):
+    with side_by_side(spark, small_data, selected_queries(request)) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def on_empty_town(request, spark, empty_town):
+    with side_by_side(spark, empty_town, selected_queries(request)) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows_with_all_work_split(spark, as_if_large, odd_town, name):
+def test_odd_rows_with_all_work_split(on_odd_town, odd_town, name):
     expected = run_sql(odd_town, sql_of(name))
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, odd_town), expected)
+    assert_same_rows(on_odd_town[name].result(), expected)
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_data(spark, small_data, name):
-    assert_same_rows(QUERIES[name](spark, small_data), run_sql(small_data, sql_of(name)))
+def test_sample_data(on_small_data, small_data, name):
+    assert_same_rows(on_small_data[name].result(), run_sql(small_data, sql_of(name)))
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_town, name):
+def test_empty_tables(on_empty_town, name):
     rows_without_input = {"dashboard_kpis_stream": 1, "graph_congestion_model": 2}
-    assert len(QUERIES[name](spark, empty_town).collect()) == rows_without_input.get(name, 0)
+    assert len(on_empty_town[name].result()) == rows_without_input.get(name, 0)
