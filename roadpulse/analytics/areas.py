@@ -11,7 +11,7 @@ from roadpulse.functions import clock, geo
 from roadpulse.functions.columns import evaluate_once, has_all
 from roadpulse.operators.graphs import with_ends
 from roadpulse.operators.lookup import Lookup, lookup_join
-from roadpulse.operators.spatial import box_contains, join_boxes, nearest_sites
+from roadpulse.operators.spatial import BOX, box_contains, join_boxes, nearest_sites
 
 SNAP_RADIUS_M = 500
 
@@ -34,7 +34,9 @@ def congestion_inside(areas: DataFrame, readings: DataFrame) -> DataFrame:
     """Per area and day, the congestion of everything measured inside it."""
     by_point = readings.groupBy("coords", "avenue", clock.utc_date("event_time").alias("event_date"))
     points = evaluate_once(by_point.agg(*congestion_summary()), geo.position())
-    return join_boxes(points, areas).groupBy("area_id", "event_date").agg(*merged_summary())
+    # However many users drew the same box, it is summarised once.
+    boxes = join_boxes(points, areas.select(*BOX).distinct()).groupBy(*BOX, "event_date").agg(*merged_summary())
+    return lookup_join(areas, boxes, *BOX).drop(*BOX)
 
 
 def snap_points(watch_points: DataFrame, road_nodes: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -19,13 +20,14 @@ _OPTION_HELP = {
     "serving_feed": f"the feed of enriched readings: {_FEED}",
     "alert_feed": f"the feed of alerts: {_FEED}",
     "sink": f"where the rows go: 'console', {_FEED}",
-    "history": "a history table, or the speed layer's lake",
+    "history": "a history table, the speed layer's lake, the master table or a gold table",
     "checkpoint": "the folder in which the job keeps its position and its memory",
     "interval": f"time between micro-batches, such as '1 minute'; '{streams.ONCE}' catches up and stops",
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each public function of ``roadpulse.commands``."""
     parser = argparse.ArgumentParser(prog="roadpulse", description="Road-traffic analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, function in public_functions(batch, training, streams).items():
@@ -44,6 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, on a new session unless one is given."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("roadpulse").setLevel(logging.INFO)
     run = options.pop("run")
     run(spark or build_session(f"roadpulse {run.__name__}"), **options)

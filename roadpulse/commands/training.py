@@ -11,8 +11,7 @@ from roadpulse.sources.dataset import read_as, read_history
 
 def train_boosted(spark: SparkSession, *, history: str, model: str) -> None:
     """Fit gradient-boosted trees for speed, and report their error on held-out readings."""
-    _, error = boosted_speed.train(read_history(spark, history), model)
-    print(f"Hold-out RMSE: {error} km/h")
+    boosted_speed.train(read_history(spark, history), model)
 
 
 def train_forest(spark: SparkSession, *, history: str, model: str) -> None:
@@ -22,15 +21,12 @@ def train_forest(spark: SparkSession, *, history: str, model: str) -> None:
 
 def train_horizons(spark: SparkSession, *, history: str, model: str) -> None:
     """Fit the 15- and 30-minute speed forecasts, and report their errors on the last week."""
-    _, errors = outlook.forecast_last_week(_readings(spark, history), model)
-    for minutes, error in sorted(errors.items()):
-        print(f"Last week's RMSE {minutes} minutes ahead: {error} km/h")
+    outlook.forecast_last_week(_readings(spark, history), model)
 
 
 def train_jam_risk(spark: SparkSession, *, history: str, model: str) -> None:
     """Fit the risk that a flowing avenue jams within 30 minutes, and test it on the last week."""
-    _, area = jam_risk.assess_last_week(_readings(spark, history), model)
-    print(f"Last week's area under the ROC curve: {area}")
+    jam_risk.assess_last_week(_readings(spark, history), model)
 
 
 def train_jam_warning(spark: SparkSession, *, history: str, model: str) -> None:

@@ -1,11 +1,10 @@
-"""Compaction of the small files that frequent appends leave in a partitioned table."""
+"""Compaction of the small files that frequent appends leave in a date-partitioned table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse import settings
 from roadpulse.sources.table import Table
 from roadpulse.workspace import checkpoint
 
@@ -30,15 +29,18 @@ def compact(spark: SparkSession, table: Table, target_file_bytes: int = TARGET_F
     # A struct compares its null fields as equal, which the partition of rows without a date needs.
     partition = F.struct(*table.partition_by).alias("_partition")
     needed = F.ceil(F.col("bytes") / target_file_bytes)
-    plan = inventory.where(needed < F.col("files")).select(partition, needed.alias("_files"), "rows")
-    planned = plan.collect()
-    if planned:
-        rows = table.read(spark)
-        for name in table.partition_by:
-            rows = rows.where(F.col(name).isin(list({row._partition[name] for row in planned})) | F.isnull(name))
-        file_number = F.pmod(F.xxhash64(*rows.columns), "_files")
-        tasks = max(settings.parallelism(spark), sum(row._files for row in planned) // 2)
-        chosen = rows.select("*", partition).join(plan.drop("rows"), "_partition")
-        dealt = chosen.repartition(tasks, "_partition", file_number).select(rows.columns)
-        table.replace_partitions(dealt, sum(row.rows for row in planned))
+    fragmented = inventory.where(needed < F.col("files")).select(partition, needed.alias("_files"), "rows")
+    # There is one row per day of the calendar at most.
+    plan = fragmented.toArrow()
+    if not plan:
+        return inventory
+
+    rows, files = table.read(spark), plan["_files"].to_numpy()
+    for name, values in zip(table.partition_by, plan["_partition"].flatten()):
+        rows = rows.where(F.col(name).isin(values.unique().to_pylist()) | F.isnull(name))
+    numbered = spark.createDataFrame(plan.drop_columns("rows").append_column("_first_file", [files.cumsum() - files]))
+    file_number = F.col("_first_file") + F.pmod(F.xxhash64(*rows.columns), "_files")
+    chosen = rows.select("*", partition).join(numbered, "_partition")
+    dealt = chosen.repartitionById(int(files.sum()), file_number.cast("int"))
+    table.replace_partitions(dealt.select(rows.columns), sum(plan["rows"].to_pylist()))
     return inventory

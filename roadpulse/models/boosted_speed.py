@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -33,6 +34,8 @@ BACKTEST_SCHEMA = (
 )
 _CONCURRENT_FITS = 4
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SpeedModel:
@@ -97,8 +100,9 @@ def train(history: DataFrame, model_path: str) -> tuple[DataFrame, float | None]
     rows = training_rows(history).withColumn("split", F.when(draw(SEED) < TRAIN_SHARE, "train").otherwise("test"))
     model = SpeedModel.fit(rows.where("split = 'train'"))
     model.save(model_path)
-    held_out = model.predict(rows.where("split = 'test'"))
-    return model.predict(rows), held_out.agg(rmse("predicted_speed", "current_speed")).first()[0]
+    error = model.predict(rows.where("split = 'test'")).agg(rmse("predicted_speed", "current_speed")).first()[0]
+    _log.info("RMSE in km/h on the held-out readings: %s", error)
+    return model.predict(rows), error
 
 
 def baseline_errors(history: DataFrame) -> DataFrame:

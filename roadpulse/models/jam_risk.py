@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
@@ -22,6 +23,8 @@ from roadpulse.workspace import checkpoint
 
 HORIZON_MINUTES = 30
 
+_log = logging.getLogger(__name__)
+
 
 def assess_last_week(readings: DataFrame, model_path: str) -> tuple[DataFrame, float | None]:
     """Learn whether a flowing avenue jams within 30 minutes; return the last week's cases and their ROC area.
@@ -33,6 +36,7 @@ def assess_last_week(readings: DataFrame, model_path: str) -> tuple[DataFrame, f
     probability = model.probability().alias("jam_probability")
     tested = checkpoint(_flowing_cases(last_week).select("reading_id", "avenue", "jam_follows", probability))
     area = ScoreHistogram(tested, F.col("jam_probability"), "jam_follows").area_under_roc()
+    _log.info("Area under the ROC curve on the last week: %s", area)
     save_parameters(readings.sparkSession, model_path, {"model": asdict(model), "test_area_under_roc": area})
     return tested, area
 

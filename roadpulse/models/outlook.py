@@ -6,6 +6,7 @@ they forecast no change.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -26,6 +27,8 @@ from roadpulse.workspace import checkpoint
 
 GHOST_MINUTES = 15
 
+_log = logging.getLogger(__name__)
+
 
 def forecast_last_week(
     readings: DataFrame, model_path: str, horizons: Sequence[int] = (15, 30)
@@ -49,6 +52,7 @@ def forecast_last_week(
         .select("reading_id", "horizon_minutes", "avenue", "current_speed", "actual_speed", "predicted_speed")
     )
     errors = dict(tested.groupBy(horizon).agg(rmse("predicted_speed", "actual_speed")).collect())
+    _log.info("RMSE in km/h on the last week, by minutes ahead: %s", errors)
     saved = {"models": {minutes: asdict(model) for minutes, model in models.items()}, "test_rmse": errors}
     save_parameters(readings.sparkSession, model_path, saved)
     return tested, errors

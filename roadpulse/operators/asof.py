@@ -73,8 +73,7 @@ class GraphAsOf:
         filed = self._filed_by_block(entries)
         # Every piece gets a task and a copy of its block's pairs, which is worth it only for many more events.
         pieces = Pieces(filed, ["_block"], order, preferred_rows=4 * self._pair_count // self._blocks, per_task=2)
-        pairs = pieces.with_last_piece(pieces.with_first_piece(self._pairs, PIECE), "_until")
-        rows = pieces.numbered(filed).unionByName(_copied_until(pairs), allowMissingColumns=True)
+        rows = pieces.numbered(filed).unionByName(self._copies_of_pairs(pieces), allowMissingColumns=True)
         if pieces.cut_count:
             rows = rows.unionByName(self._opening_values(filed, pieces), allowMissingColumns=True)
         return (
@@ -102,21 +101,29 @@ class GraphAsOf:
             .select(*events.columns, "_block")
         )
 
+    def _copies_of_pairs(self, pieces: Pieces) -> DataFrame:
+        ranged = pieces.with_last_piece(pieces.with_first_piece(self._pairs, "_first"), "_last")
+        return ranged.withColumn(PIECE, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
+
     def _opening_values(self, filed: DataFrame, pieces: Pieces) -> DataFrame:
         """For each piece, the last events of every node before it, as many as there are lags."""
         node, depth = ["_block", self._question.node], len(self._question.lags)
         values = pieces.numbered(pieces.of_cut_groups(filed).select(*node, *pieces.order, self._question.value))
         # Sorts compare their first key fastest, so it should tell most groups apart.
         tails = last_rows(values, [F.xxhash64(*node, PIECE), *node, PIECE], pieces.order, depth)
-        # A node may be silent for many pieces, so an event is handed on until later ones have replaced it.
-        replaced_in = F.lead(PIECE, depth).over(Window.partitionBy(*node).orderBy(*pieces.order))
-        handed_on = {PIECE: F.col(PIECE) + 1, "_until": F.coalesce(replaced_in, "_until")}
-        return _copied_until(pieces.with_last_piece(tails, "_until").withColumns(handed_on))
-
-
-def _copied_until(rows: DataFrame) -> DataFrame:
-    """Each row once for every piece from its own to ``_until``."""
-    return rows.where(f"{PIECE} <= _until").withColumn(PIECE, F.explode(F.sequence(PIECE, "_until"))).drop("_until")
+        # An event is handed on until later ones have replaced it: if neighbours may ask for it, to every piece
+        # on the way, and otherwise only to the pieces that hold those later events.
+        asked_for = self._pairs.select("_block", "_neighbor", F.lit(True)).toDF(*node, "_asked_for").distinct()
+        in_order = Window.partitionBy(*node).orderBy(*pieces.order)
+        on_the_way = F.sequence(PIECE, F.coalesce(F.lead(PIECE, depth).over(in_order), "_last"))
+        of_successors = F.collect_set(PIECE).over(in_order.rowsBetween(1, depth))
+        return (
+            pieces.with_last_piece(tails, "_last")
+            .join(asked_for, node, "left")
+            .withColumn("_takers", F.when(F.col("_asked_for"), on_the_way).otherwise(of_successors))
+            .withColumn(PIECE, F.expr(f"explode(array_remove(_takers, {PIECE}))"))
+            .select(values.columns)
+        )
 
 
 def _answer_span(chunks: Iterator[pa.Table], question: Question) -> Iterator[pa.RecordBatch]:

@@ -128,14 +128,16 @@ def _split_by_reach(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         labels = labels.drop("known")
     answers = [F.max(F.when(F.col("backward") == way, F.col("first.node"))) for way in (False, True)]
     colors = Lookup(labels.groupBy("node").agg(F.array(*answers).alias("color")), "node")
-    color = F.col("color")
-    complete = colors.table.where(color[0] == color[1]).select("node", color[0].alias("root"))
-    undecided = (F.col("src_color") == F.col("dst_color")) & (F.col("src_color")[0] != F.col("src_color")[1])
-    return complete, with_ends(edges, colors).where(undecided).select(edges.columns)
+    merge = colors.table.selectExpr("node", "if(color[0] = color[1], color[0], node) AS root")
+    undecided = "src_color = dst_color AND src_color[0] != src_color[1]"
+    return merge, with_ends(edges, colors).where(undecided).select(edges.columns)
 
 
 def _labelled(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """Follow the merges from the last and smallest to the first, so that the nodes are joined only once."""
+    """Follow the merges from the last and smallest to the first, so that the nodes are joined only once.
+
+    Each merge must list all the nodes that had an edge in its pass, also those that stayed as they were.
+    """
     steps = [merge.toDF("node", "component") for merge in reversed(merges)]
     return reduce(_relabelled, [*steps, nodes.withColumn("component", F.col("node"))])
 

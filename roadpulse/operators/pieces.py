@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import itertools
 import math
-import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -74,27 +73,28 @@ class Pieces:
             rows = rows.where(F.col(key).isin(sorted({cut[key] for cut in self._cuts})))
         return rows
 
-    def numbered(self, rows: DataFrame, name: str = PIECE, at: Sequence[Column] = ()) -> DataFrame:
-        """Add each row's piece, or the piece of its group in which the order values ``at`` would fall."""
-        return self._count_cuts(rows, name, [*self.keys, *(at or self.order)], operator.le)
+    def numbered(self, rows: DataFrame, name: str = PIECE, at: Sequence[str] = ()) -> DataFrame:
+        """Add each row's piece, or the piece of its group in which the SQL expressions ``at`` would fall."""
+        return self._count_cuts(rows, name, [*self.keys, *(at or self.order)], or_equal=True)
 
     def with_first_piece(self, rows: DataFrame, name: str) -> DataFrame:
-        return self._count_cuts(rows, name, self.keys, operator.lt)
+        return self._count_cuts(rows, name, self.keys, or_equal=False)
 
     def with_last_piece(self, rows: DataFrame, name: str) -> DataFrame:
-        return self._count_cuts(rows, name, self.keys, operator.le)
+        return self._count_cuts(rows, name, self.keys, or_equal=True)
 
-    def _count_cuts(
-        self, rows: DataFrame, name: str, position: Sequence[Column | str], precedes: Callable[..., Column]
-    ) -> DataFrame:
+    def _count_cuts(self, rows: DataFrame, name: str, position: Sequence[str], or_equal: bool) -> DataFrame:
         """Binary search for the number of cuts that precede ``position``; each step decides one bit of it."""
-        compared, count = F.struct(*position), F.col(name)
+        precedes = str(or_equal)
+        for field, value in reversed(list(zip(self._schema.names, position))):
+            precedes = f"if(_cut.{field} = {value}, {precedes}, _cut.{field} < {value})"
+        one_more_bit = F.expr(f"2 * {name} + if({precedes}, 1, 0)")
         rows = rows.withColumn(name, F.lit(0))
         for bit in reversed(range(self.cut_count.bit_length())):
             text = ",".join(cut["_position"] for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            pivots = F.from_json(F.lit(f"[{text}]"), ArrayType(self._schema[: len(position)]), _EXACT_JSON)
-            rows = rows.withColumn(name, 2 * count + F.when(precedes(F.get(pivots, count), compared), 1).otherwise(0))
-        return evaluate_once(rows, {name: count}) if self._cuts else rows
+            pivots = F.from_json(F.lit(f"[{text}]"), ArrayType(self._schema), _EXACT_JSON)
+            rows = rows.withColumn("_cut", F.get(pivots, name)).withColumn(name, one_more_bit)
+        return evaluate_once(rows.drop("_cut"), {name: F.col(name)}) if self._cuts else rows
 
 
 def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int, smallest: int, per_task: int) -> list[Row]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.pieces import PIECE, Pieces
 from roadpulse.operators.ranking import last_rows
 
-_LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
+_LOWEST_ID, _HIGHEST_ID = f"{-(2**63)}L", f"{2**63 - 1}L"
 
 
 @dataclass(frozen=True)
@@ -117,12 +117,10 @@ class Series:
     def _offers_across_cuts(self, spans: Mapping[str, Span], direction: int) -> DataFrame:
         """The winning offers of each instant, once for every piece whose rows could ask for them."""
         reach = min(span.near for span in spans.values()), max(span.far for span in spans.values())
-        soonest, latest = (
-            F.timestamp_micros(F.unix_micros(self._order[0]) + shift)
-            for shift in sorted(direction * _micros(distance) for distance in reach)
-        )
-        rows = self._pieces.numbered(self._cut_rows(), "_from", at=[soonest, F.lit(_LOWEST_ID)])
-        rows = self._pieces.numbered(rows, "_until", at=[latest, F.lit(_HIGHEST_ID)])
+        shifts = sorted(direction * _micros(distance) for distance in reach)
+        soonest, latest = (f"timestamp_micros(unix_micros({self._order[0]}) + {shift}L)" for shift in shifts)
+        rows = self._pieces.numbered(self._cut_rows(), "_from", at=[soonest, _LOWEST_ID])
+        rows = self._pieces.numbered(rows, "_until", at=[latest, _HIGHEST_ID])
         return (
             rows.where(f"_from != {PIECE} OR _until != {PIECE}")
             .groupBy(*self._keys, "_clock", "_from", "_until")

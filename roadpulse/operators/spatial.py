@@ -12,6 +12,8 @@ from roadpulse.functions import geo
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.workspace import LoopState, checkpoint, checkpoint_and_measure
 
+BOX = ("min_lat", "min_lon", "max_lat", "max_lon")
+
 # Box cells are 2**level degrees wide; the finest is about 100 m.
 _FINEST_LEVEL = -10
 # Coordinates beyond this share the outermost cells, which keeps cell numbers in range.
@@ -33,7 +35,7 @@ def box_contains(lat: str = "lat", lon: str = "lon") -> Column:
 
 
 def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Pair each point (``lat``, ``lon``) with every box (``min_lat`` ... ``max_lon``) that contains it.
+    """Pair each point (``lat``, ``lon``) with every box (the columns of ``BOX``) that contains it.
 
     A box is filed in the grid whose cells are about half its size, so that large and small boxes alike cover
     at most nine cells. A point looks into one cell of each grid in use.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -38,12 +39,12 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` of a data folder."""
     return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Stored readings: a history table, or the speed layer's lake with its message ids as reading ids."""
+    """Stored readings: a history table, the speed layer's lake, the master table or a gold table."""
     stored = spark.read.parquet(path)
-    if "reading_id" not in stored.columns:
-        stored = stored.withColumnRenamed("message_id", "reading_id")
-    return stored.select(StructType.fromDDL(SCHEMAS["speed_history"]).names)
+    ids = [name for name in ("reading_id", "message_id", "source_id") if name in stored.columns]
+    return stored.withColumn("reading_id", F.coalesce(*ids)).select(StructType.fromDDL(SCHEMAS["speed_history"]).names)
