@@ -24,8 +24,8 @@ class LeastSquares:
     def __init__(self, rows: DataFrame, features: Sequence[str], label: str):
         self._features = list(features)
         table = rows.select(F.lit(1.0).alias("intercept"), *(F.col(name).cast("double") for name in (*features, label)))
-        factors = table.mapInArrow(_triangular_factor, table.schema)
-        merged = factors.repartition(_MERGING_TASKS, F.spark_partition_id()).mapInArrow(_triangular_factor, table.schema)
+        factors = table.mapInArrow(_triangular_factor, table.schema).repartition(_MERGING_TASKS, F.spark_partition_id())
+        merged = factors.mapInArrow(_triangular_factor, table.schema)
         self._factor = np.array(merged.collect(), dtype=float).reshape(-1, len(table.columns))
         # The decomposition keeps the length of each column, and the first one is all ones.
         self.rows = round(float(np.sum(self._factor[:, 0] ** 2)))
