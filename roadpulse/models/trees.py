@@ -34,6 +34,7 @@ def fit_pooled(
 ) -> list[Transformer]:
     """The stages that add a ``prediction`` to rows with the features. Examples must exist and have no nulls."""
     count, bins = examples.count(), [f"{name}_bin" for name in features]
+    # As in Spark's own trees, only the edges of the bins come from a sample; every example is fitted.
     sample = examples.where(draw(seed=0) <= _QUANTILE_SAMPLE / count).select(*features).toArrow()
     splits = [_bin_edges(values.to_numpy()) for values in sample.columns]
     binner = Bucketizer(inputCols=list(features), outputCols=bins, splitsArray=splits)

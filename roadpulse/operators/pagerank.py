@@ -25,22 +25,22 @@ _STEPS_PER_CHECKPOINT = 10
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     """Degrees and rank of every node after so many steps from rank 1; dead ends pass nothing on.
 
-    The edges from a hub are dealt into ``shards``, each of which is joined on its own.
+    A node's edges are joined as one list. Those of a hub are dealt into ``shards``, lists of bounded length.
     """
     shards = F.floor(F.col("out_degree") / settings.CELL_EDGES.of(edges.sparkSession)) + 1
     by_node = Lookup(degrees(edges, nodes).withColumn("shards", shards), "node")
     shares = _with_shares(edges.groupBy("src", "dst").count(), by_node)
-    links = shares.select("node", F.pmod(F.xxhash64("dst"), "shards").alias("shard"), "dst", "share")
-    # A link without a share from each node to itself keeps the node in the table from step to step.
-    stays = by_node.table.select("node", F.lit(0), "node", F.lit(None))
-    all_links = Lookup(links.union(stays), "node", "shard").hinted
+    shard, link = F.pmod(F.xxhash64("dst"), "shards").alias("shard"), F.struct("dst", "share")
+    links = Lookup(shares.groupBy("node", shard).agg(F.collect_list(link).alias("links")), "node", "shard").hinted
 
     each_shard = F.expr("explode(sequence(0, shards - 1))")
+    # A link without a share from each node to itself keeps the node in the table from step to step.
+    each_link = F.expr("inline(array(struct(node AS dst, double(NULL) AS share)) || coalesce(links, array()))")
     own_shards = F.expr("max(if(share IS NULL, shards, NULL)) AS shards")
     new_rank = (_BASE_RANK + DAMPING * F.expr("coalesce(sum(pagerank * share), 0)")).alias("pagerank")
     ranks = by_node.table.select("node", "shards", F.lit(1.0).alias("pagerank"))
     for step in range(1, iterations + 1):
-        sent = ranks.withColumn("shard", each_shard).join(all_links, ["node", "shard"])
+        sent = ranks.withColumn("shard", each_shard).join(links, ["node", "shard"], "left").select("*", each_link)
         ranks = sent.groupBy(F.col("dst").alias("node")).agg(own_shards, new_rank)
         if step % _STEPS_PER_CHECKPOINT == 0:
             ranks = checkpoint(ranks)

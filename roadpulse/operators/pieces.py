@@ -20,11 +20,11 @@ from roadpulse.functions.columns import evaluate_once
 from roadpulse.workspace import checkpoint_and_count
 
 PIECE = "_piece"
-MAX_PIECES = 16_384
-SAMPLES_PER_PIECE = 32
-# Pieces fall on tasks by chance, so they must be small for the tasks to come out even.
 PIECES_PER_TASK = 4
+MAX_PIECES = 32_768
 
+_SAMPLES_PER_PIECE = 32
+_MAX_SAMPLE = _SAMPLES_PER_PIECE * MAX_PIECES
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -43,8 +43,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 class Pieces:
     """Cut points for the groups of ``rows`` by non-null ``keys``, along ``order``, which is unique in a group.
 
-    The pieces of a group have consecutive numbers. Each piece of a cut group is certain to hold ``min_rows``
-    rows. It is likely to hold ``preferred_rows``, or a task's share divided by ``per_task`` if that is more.
+    The pieces of a group have consecutive numbers. One piece holds about ``preferred_rows``, or a task's share
+    divided by ``per_task`` if that is more. ``max_lead`` is the greatest lead that ``numbered`` must support.
     """
 
     def __init__(
@@ -52,16 +52,19 @@ class Pieces:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        min_rows: int = 1,
+        max_lead: int = 0,
         preferred_rows: int = 1,
         per_task: int = PIECES_PER_TASK,
     ):
         self.keys, self.order = list(keys), list(order)
-        self.min_rows = max(SAMPLES_PER_PIECE, min_rows)
-        positions = rows.select(*keys, *order)
-        smallest = max(settings.MIN_PIECE_ROWS.of(rows.sparkSession), preferred_rows)
+        positions, tasks = rows.select(*keys, *order), settings.parallelism(rows.sparkSession)
+        # Sampled rows per piece; a lead is measured in them, and should be a small part of a piece.
+        self.max_lead = spacing = max(_SAMPLES_PER_PIECE, 4 * max_lead)
+        finest_rate = spacing / max(settings.MIN_PIECE_ROWS.of(rows.sparkSession), preferred_rows)
+        size = min(spacing * per_task * tasks, _MAX_SAMPLE)
         self._schema = positions.schema
-        self._cuts = _sample_cuts(positions, self.keys, self.min_rows, smallest, per_task)
+        self._sample = _sorted_sample(positions, self.keys, finest_rate, at_least=2 * spacing, at_most=size)
+        self._cuts = _cut_places(self._sample, spacing, tasks)
 
     @property
     def cut_count(self) -> int:
@@ -70,54 +73,56 @@ class Pieces:
     def of_cut_groups(self, rows: DataFrame) -> DataFrame:
         """Leave out rows of groups that are not cut, by a filter that reaches the scan."""
         for key in self.keys:
-            rows = rows.where(F.col(key).isin(sorted({cut[key] for cut in self._cuts})))
+            rows = rows.where(F.col(key).isin(sorted({self._sample[cut][key] for cut in self._cuts})))
         return rows
 
-    def numbered(self, rows: DataFrame, name: str = PIECE, at: Sequence[str] = ()) -> DataFrame:
-        """Add each row's piece, or the piece of its group in which the SQL expressions ``at`` would fall."""
-        return self._count_cuts(rows, name, [*self.keys, *(at or self.order)], or_equal=True)
+    def numbered(self, rows: DataFrame, name: str = PIECE, at: Sequence[str] = (), lead: int = 0) -> DataFrame:
+        """Add each row's piece, or the piece of its group in which the SQL expressions ``at`` would fall.
+
+        With a ``lead``, every piece begins that many rows earlier at least, since sampled rows are real ones.
+        """
+        return self._count_cuts(rows, name, [*self.keys, *(at or self.order)], or_equal=True, lead=lead)
 
     def with_first_piece(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the first piece of each row's group."""
         return self._count_cuts(rows, name, self.keys, or_equal=False)
 
     def with_last_piece(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the last piece of each row's group."""
         return self._count_cuts(rows, name, self.keys, or_equal=True)
 
-    def _count_cuts(self, rows: DataFrame, name: str, position: Sequence[str], or_equal: bool) -> DataFrame:
+    def _count_cuts(self, rows: DataFrame, name: str, position: list[str], or_equal: bool, lead: int = 0) -> DataFrame:
         """Binary search for the number of cuts that precede ``position``; each step decides one bit of it."""
         precedes = str(or_equal)
         for field, value in reversed(list(zip(self._schema.names, position))):
             precedes = f"if(_cut.{field} = {value}, {precedes}, _cut.{field} < {value})"
         one_more_bit = F.expr(f"2 * {name} + if({precedes}, 1, 0)")
+        cuts = [self._sample[cut - lead]["_position"] for cut in self._cuts]
         rows = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(self.cut_count.bit_length())):
-            text = ",".join(cut["_position"] for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        for bit in reversed(range(len(cuts).bit_length())):
+            text = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
             pivots = F.from_json(F.lit(f"[{text}]"), ArrayType(self._schema), _EXACT_JSON)
             rows = rows.withColumn("_cut", F.get(pivots, name)).withColumn(name, one_more_bit)
-        return evaluate_once(rows.drop("_cut"), {name: F.col(name)}) if self._cuts else rows
+        return evaluate_once(rows.drop("_cut"), {name: F.col(name)}) if cuts else rows
 
 
-def _sample_cuts(positions: DataFrame, keys: list[str], spacing: int, smallest: int, per_task: int) -> list[Row]:
-    """Rows of each large group, with ``spacing`` sampled rows or more from one to the next.
+def _sorted_sample(positions: DataFrame, keys: list[str], rate: float, at_least: int, at_most: int) -> list[Row]:
+    """Sampled rows as their keys and their ``_position`` in JSON, or none if the ``rate`` yields too few.
 
-    The first sample is fine enough for pieces of the ``smallest`` size and also tells how large the input is.
-    It is then thinned, so that about ``spacing * MAX_PIECES`` rows at most are collected.
+    The input is read once. The sample then tells how large it is, and is thinned to about ``at_most`` rows.
     """
-    sample, sampled = checkpoint_and_count(positions.sample(min(1.0, spacing / smallest), seed=0))
-    if sampled < 2 * spacing:
+    sample, sampled = checkpoint_and_count(positions.sample(min(1.0, rate), seed=0))
+    if sampled < at_least:
         return []
-    tasks = settings.parallelism(positions.sparkSession)
-    wanted = spacing * min(per_task * tasks, MAX_PIECES)
-    thinned = (
-        sample.sample(min(1.0, wanted / sampled), seed=2**32)
-        .orderBy(positions.columns)
-        .limit(2 * wanted)
-        .select(*keys, F.to_json(F.struct("*"), _EXACT_JSON).alias("_position"))
-    )
-    cuts, task_share = [], min(sampled, wanted) / tasks
-    for _, members in itertools.groupby(thinned.collect(), key=lambda row: row[:-1]):
+    thinned = sample.sample(min(1.0, at_most / sampled), seed=2**32).orderBy(positions.columns).limit(2 * at_most)
+    return thinned.select(*keys, F.to_json(F.struct("*"), _EXACT_JSON).alias("_position")).collect()
+
+
+def _cut_places(sample: list[Row], spacing: int, tasks: int) -> list[int]:
+    """Places in the sample, ``spacing`` or more apart, that divide each group larger than a task's share."""
+    cuts = []
+    for _, members in itertools.groupby(range(len(sample)), key=lambda place: sample[place][:-1]):
         group = list(members)
-        pieces = len(group) // spacing
-        if len(group) >= task_share:
-            cuts += [group[len(group) * number // pieces] for number in range(1, pieces)]
+        pieces = len(group) // spacing if len(group) >= len(sample) / tasks else 1
+        cuts += [group[len(group) * number // pieces] for number in range(1, pieces)]
     return cuts

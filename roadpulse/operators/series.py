@@ -15,8 +15,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadpulse import settings
 from roadpulse.operators.pieces import PIECE, Pieces
-from roadpulse.operators.ranking import last_rows
 
 _LOWEST_ID, _HIGHEST_ID = f"{-(2**63)}L", f"{2**63 - 1}L"
 
@@ -40,21 +40,22 @@ class Series:
     more than a few dozen rows. The input is read several times, so checkpoint it first if it is costly.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 1):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0):
         self.rows, self._keys, self._order = rows, list(keys), list(order)
-        self._pieces = Pieces(rows, keys, order, min_rows=lookback)
+        self._pieces = Pieces(rows, keys, order, max_lead=lookback)
         self._is_cut = self._pieces.cut_count > 0
-        self._by_piece = Window.partitionBy(*keys, PIECE) if self._is_cut else Window.partitionBy(*keys)
+        self._by_piece = Window.partitionBy(*keys, PIECE, "_task") if self._is_cut else Window.partitionBy(*keys)
 
     def with_previous(self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
         """Add window ``columns`` that look at most ``depth`` rows back, such as lags and sliding means."""
-        if depth > self._pieces.min_rows:
+        if depth > self._pieces.max_lead:
             raise ValueError(f"Looking {depth} rows back needs a series with that lookback.")
         added = columns(self._by_piece.orderBy(*self._order))
         if not self._is_cut:
             return self._with_rows(self.rows.withColumns(added))
-        tails = last_rows(self._cut_rows(), [*self._keys, PIECE], self._order, depth)
-        return self._with_borrowed(tails.withColumn(PIECE, F.col(PIECE) + 1), added)
+        ranged = self._pieces.numbered(self._pieces.numbered(self.rows, "_home"), "_until", lead=depth)
+        overlapping = ranged.withColumn(PIECE, F.expr("explode(sequence(_home, _until))"))
+        return self._evaluated(overlapping.withColumn("_own", F.expr(f"{PIECE} = _home")), added)
 
     def with_lags(self, **lags: tuple[str, int]) -> Series:
         """Add, under each name, the value of a column so many rows back; null if there is no such row."""
@@ -109,7 +110,9 @@ class Series:
         clocked = self.rows.withColumn("_clock", F.expr(f"{direction} * unix_micros({time})"))
         offering = self._with_rows(clocked.withColumns(offers))
         if self._is_cut:
-            found = offering._with_borrowed(offering._offers_across_cuts(spans, direction), closest).rows
+            own = self._pieces.numbered(offering.rows).withColumn("_own", F.lit(True))
+            borrowed = offering._offers_across_cuts(spans, direction)
+            found = offering._evaluated(own.unionByName(borrowed, allowMissingColumns=True), closest).rows
         else:
             found = offering.rows.withColumns(closest)
         return self._with_rows(found.withColumns(in_reach).drop("_clock"))
@@ -129,21 +132,29 @@ class Series:
             .drop("_from", "_until")
         )
 
-    def _with_borrowed(self, borrowed: DataFrame, columns: Mapping[str, Column]) -> Series:
-        """Evaluate window ``columns`` with the ``borrowed`` rows added to their pieces for that time."""
-        own = self._pieces.numbered(self.rows).withColumn("_own", F.lit(True))
-        both = own.unionByName(borrowed, allowMissingColumns=True)
-        return self._with_rows(both.withColumns(columns).where("_own").drop("_own", PIECE))
+    def _evaluated(self, own_and_borrowed: DataFrame, columns: Mapping[str, Column]) -> Series:
+        """Evaluate window ``columns`` over all the rows of each piece, and keep those marked as its ``_own``."""
+        windowed = self._dealt(own_and_borrowed).withColumns(columns)
+        return self._with_rows(windowed.where("_own").select(*dict.fromkeys([*self.rows.columns, *columns])))
 
     def _with_carried(
         self, local: Mapping[str, Column], carried: Mapping[str, Column], corrected: Mapping[str, Column]
     ) -> Series:
         """Evaluate ``local`` window columns, and correct them by the aggregates ``carried`` into each piece."""
         piece = [*self._keys, PIECE]
-        per_piece = self._cut_rows().groupBy(*piece).agg(*(value.alias(name) for name, value in carried.items()))
-        joined = self._pieces.numbered(self.rows).withColumns(local).join(per_piece, piece, "left")
+        aggregates = {**carried, "_pieces": F.count("*").over(Window.partitionBy(*self._keys))}
+        per_piece = self._cut_rows().groupBy(*piece).agg(*(value.alias(name) for name, value in aggregates.items()))
+        # Only the pieces of cut series are left, which are at most twice ``MAX_PIECES``.
+        corrections = F.broadcast(per_piece.where("_pieces > 1"))
+        joined = self._dealt(self._pieces.numbered(self.rows)).withColumns(local).join(corrections, piece, "left")
         return self._with_rows(joined.withColumns(corrected).select(*self.rows.columns, *local))
 
+    def _dealt(self, numbered: DataFrame) -> DataFrame:
+        """Deal the pieces of a series to the tasks in turn; hashing would pile several of them on one."""
+        tasks = settings.parallelism(numbered.sparkSession)
+        task = F.pmod(F.hash(F.lit(0), *self._keys), F.lit(tasks)) + F.col(PIECE)
+        return numbered.withColumn("_task", task).repartitionById(tasks, "_task")
+
     def _cut_rows(self) -> DataFrame:
         return self._pieces.numbered(self._pieces.of_cut_groups(self.rows))
 

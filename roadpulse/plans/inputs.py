@@ -29,6 +29,11 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "reading_messages"), "message_id")
 
 
+def load_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pollers' log, divided so that all cores can parse it."""
+    return spread(load(spark, data_dir, "flow_responses"), "response_id")
+
+
 def load_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable readings among the stored messages, parsed once."""
     parsed = parse_messages(load_messages(spark, data_dir), CORE_FIELDS)

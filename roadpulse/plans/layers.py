@@ -17,6 +17,7 @@ from roadpulse.plans.inputs import (
     MESSAGES_SQL,
     READINGS_SQL,
     fill_serving_feed,
+    load_call_log,
     load_messages,
     message_archive,
     stream_unordered,
@@ -35,7 +36,7 @@ def feed_ingest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the successful calls of the pollers' log, and return the messages found on the feed."""
     folder = new_folder(spark, "ingest")
     feed = FolderFeed(f"{folder}/feed")
-    responses, points = load(spark, data_dir, "flow_responses"), load(spark, data_dir, "watch_points")
+    responses, points = load_call_log(spark, data_dir), load(spark, data_dir, "watch_points")
     ingest.publish_calls(responses, points, feed, f"{folder}/failed_calls")
     return from_messages(feed.read(spark), ingest.READING_SCHEMA).drop("arrived_at", "value")
 
@@ -143,7 +144,7 @@ FROM refreshed WHERE event_time IS NOT NULL GROUP BY ALL"""
 
 def feed_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the pollers' log through every layer, and report each avenue's hours from the gold table."""
-    responses, points = load(spark, data_dir, "flow_responses"), load(spark, data_dir, "watch_points")
+    responses, points = load_call_log(spark, data_dir), load(spark, data_dir, "watch_points")
     return gold.hourly_by_avenue(run_layers(responses, points, Locations.under(new_folder(spark, "layers"))))
 
 

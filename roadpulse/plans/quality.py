@@ -11,6 +11,7 @@ from roadpulse.plans.inputs import (
     HISTORY_SQL,
     MESSAGES_SQL,
     READINGS_SQL,
+    load_call_log,
     load_messages,
     load_readings,
 )
@@ -19,7 +20,7 @@ from roadpulse.sources.dataset import load
 
 def feed_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poller's calls per day: how they ended, and how much of the quota they took."""
-    return calls.daily_health(calls.read_calls(load(spark, data_dir, "flow_responses")))
+    return calls.daily_health(calls.read_calls(load_call_log(spark, data_dir)))
 
 
 FEED_DAILY_HEALTH_SQL = f"""

@@ -25,10 +25,13 @@ def first_copies(sightings: DataFrame) -> DataFrame:
     Of the copies within one period of that length only the first can qualify, and only the last can matter to
     later ones, so any number of copies shrinks to one row per period before the shuffle.
     """
-    periods = sightings.groupBy(*PAYLOAD_FIELDS, clock.slot_start("arrived_at", MEMORY_SECONDS)).agg(
+    # The hash only makes sorting cheap; the fields themselves decide what is equal.
+    content = ["content_hash", *PAYLOAD_FIELDS]
+    hashed = sightings.withColumn("content_hash", F.xxhash64(*PAYLOAD_FIELDS))
+    periods = hashed.groupBy(*content, clock.slot_start("arrived_at", MEMORY_SECONDS)).agg(
         F.min(F.struct(*ARRIVAL_ORDER, "is_new")).alias("first"), F.max("arrived_at").alias("last_arrival")
     )
-    seen_before = F.lag("last_arrival").over(Window.partitionBy(*PAYLOAD_FIELDS).orderBy("last_arrival"))
+    seen_before = F.lag("last_arrival").over(Window.partitionBy(*content).orderBy("last_arrival"))
     return (
         periods.select("first.*", *PAYLOAD_FIELDS, seen_before.alias("seen_before"))
         .where(F.isnull("seen_before") | (F.col("arrived_at") > clock.shifted("seen_before", MEMORY_SECONDS)))

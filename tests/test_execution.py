@@ -34,6 +34,12 @@ def test_lags_of_ordinary_avenues_take_one_shuffle(spark, small_data, plan_of):
     assert plan_of(QUERIES["persistence_forecast_error"](spark, small_data)).count(") Exchange") == 1
 
 
+def test_lags_of_a_dominant_avenue_take_one_scan_and_one_shuffle(splitting, odd_town, plan_of):
+    plan = plan_of(QUERIES["speed_lag_features"](splitting, odd_town))
+    assert "_piece" in plan
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 1)
+
+
 def test_a_body_is_parsed_once(spark, small_data, plan_of):
     assert plan_of(QUERIES["feed_daily_health"](spark, small_data)).count("from_json(") == 1
 
