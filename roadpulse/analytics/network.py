@@ -12,6 +12,8 @@ from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.operators.pagerank import converged_pagerank
 from roadpulse.workspace import checkpoint
 
+_HUB_DEGREE = 32
+
 
 def as_edges(segments: DataFrame) -> DataFrame:
     """The segments with their ends named ``src`` and ``dst``."""
@@ -25,9 +27,15 @@ def all_nodes(road_nodes: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def with_place(edges: DataFrame, road_nodes: DataFrame) -> DataFrame:
-    """Add ``place``, a sort key that keeps nearby edges together. It speeds graph work up, no more."""
-    places = Lookup(road_nodes.select("node_id", geo.z_order()).toDF("node", "place"), "node")
-    return with_ends(edges, places).select(*edges.columns, F.coalesce("src_place", "dst_place").alias("place"))
+    """Add ``place``, a sort key that keeps nearby edges together. It speeds graph work up, no more.
+
+    An edge lies where it starts. One from a hub lies where it ends, so that the hub is shared between the parts
+    of the map rather than every node that it leads to.
+    """
+    hubs = edges.groupBy(F.col("src").alias("node")).count().where(F.col("count") > _HUB_DEGREE)
+    places = road_nodes.select("node_id", geo.z_order()).toDF("node", "place").join(hubs, "node", "left_anti")
+    placed = with_ends(edges, Lookup(places, "node"))
+    return placed.select(*edges.columns, F.coalesce("src_place", "dst_place").alias("place"))
 
 
 def wanted_edges(segments: DataFrame, wanted_roads: DataFrame) -> DataFrame:

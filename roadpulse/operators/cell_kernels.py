@@ -52,36 +52,46 @@ def settled_ranks(src: np.ndarray, dst: np.ndarray, shares: np.ndarray, given: n
     return ranks
 
 
-def relax(
-    src: np.ndarray, dst: np.ndarray, weights: np.ndarray, costs: np.ndarray, goals: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
-    """Lower the ``costs``, one row per search and one column per node, along edges that are sorted by ``src``.
+class Searches:
+    """Room for ``count`` searches that advance together over edges sorted by ``src``; NaN closes an edge.
 
-    All searches advance together, each as far as its bound or the cost of its goal. Returned is the node from
-    which each cost was lowered, -1 where it was not. A weight of NaN closes its edge.
+    Searches and nodes are numbered from 0. After ``run``, ``costs[search, node]`` is the lowest cost found, and
+    ``came_from[search, node]`` is the node from which it was, or -1 if no edge lowered that cost.
     """
-    came_from = np.full(costs.shape, -1, np.int32)
-    first_edge = np.searchsorted(src, np.arange(costs.shape[1] + 1))
-    search, node = np.nonzero(np.isfinite(costs))
-    while len(node):
-        fanout = first_edge[node + 1] - first_edge[node]
-        edge = np.arange(fanout.sum()) + np.repeat(first_edge[node + 1] - fanout.cumsum(), fanout)
-        search, total = np.repeat(search, fanout), np.repeat(costs[search, node], fanout) + weights[edge]
-        limits = np.minimum(bounds, costs[np.arange(len(goals)), goals])
-        is_better = (total < costs[search, dst[edge]]) & (total <= limits[search])
+
+    def __init__(self, src: np.ndarray, dst: np.ndarray, weights: np.ndarray, nodes: int, count: int):
+        self._src, self._dst, self._weights = src, dst, weights
+        self._first_edge = np.searchsorted(src, np.arange(nodes + 1))
+        self.costs, self.came_from = np.empty((count, nodes)), np.empty((count, nodes), np.int32)
+
+    def run(
+        self, search: np.ndarray, node: np.ndarray, cost: np.ndarray, goals: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        """Begin each ``search`` at a ``node`` with a ``cost``, and go as far as its bound or the cost of its goal."""
+        self.costs.fill(np.inf)
+        self.came_from.fill(-1)
+        self.costs[search, node] = cost
+        while len(node):
+            search, node = self._relax(search, node, np.minimum(bounds, self.costs[np.arange(len(goals)), goals]))
+
+    def trace_back(self, search: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The node at which each way to a ``node`` began, and a row of the nodes after that, padded with -1."""
+        steps = []
+        while (moved := self.came_from[search, node] >= 0).any():
+            steps.append(np.where(moved, node, -1))
+            node = np.where(moved, self.came_from[search, node], node)
+        return node, np.array(steps[::-1], np.int64).reshape(len(steps), len(node)).T
+
+    def _relax(self, search: np.ndarray, node: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow every edge from the given nodes, and return those whose cost that has lowered."""
+        fanout = self._first_edge[node + 1] - self._first_edge[node]
+        edge = np.arange(fanout.sum()) + np.repeat(self._first_edge[node + 1] - fanout.cumsum(), fanout)
+        search, total = np.repeat(search, fanout), np.repeat(self.costs[search, node], fanout) + self._weights[edge]
+        is_better = (total < self.costs[search, self._dst[edge]]) & (total <= limits[search])
         search, edge, total = search[is_better], edge[is_better], total[is_better]
-        np.minimum.at(costs, (search, dst[edge]), total)
-        won = total == costs[search, dst[edge]]
-        came_from[search[won], dst[edge[won]]] = src[edge[won]]
-        won &= came_from[search, dst[edge]] == src[edge]
-        search, node = search[won], dst[edge[won]]
-    return came_from
-
-
-def trace_back(came_from: np.ndarray, search: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The node at which each way to a ``node`` began, and a row of the nodes after that, padded with -1."""
-    steps = []
-    while (moved := came_from[search, node] >= 0).any():
-        steps.append(np.where(moved, node, -1))
-        node = np.where(moved, came_from[search, node], node)
-    return node, np.array(steps[::-1], np.int64).reshape(len(steps), len(node)).T
+        start, end = self._src[edge], self._dst[edge]
+        np.minimum.at(self.costs, (search, end), total)
+        won = total == self.costs[search, end]
+        self.came_from[search[won], end[won]] = start[won]
+        won &= self.came_from[search, end] == start
+        return search[won], end[won]

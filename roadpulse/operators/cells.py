@@ -21,13 +21,14 @@ class CellGraph:
 
     def __init__(self, edges: DataFrame):
         spark, kept = edges.sparkSession, edges.drop("place").columns
-        numbered = number_rows(edges, ["place", "src", "dst"], "number", start=0)
-        edges = numbered.withColumn("cell", F.floor(F.col("number") / settings.CELL_EDGES.of(spark)))
+        size, numbered = settings.CELL_EDGES.of(spark), number_rows(edges, ["place", "src", "dst"], "number", start=0)
+        edges = numbered.withColumn("cell", F.expr(f"int(number div {size})"))
         self.entrances = edges.select(F.col("src").alias("node"), "cell").distinct()
 
         onward = edges.groupBy("src").agg(F.min("cell"), F.max("cell")).toDF("dst", "first_cell", "last_cell")
         leads_out = F.expr("coalesce(first_cell != cell OR last_cell != cell, false)").alias("leads_out")
-        by_cell = lookup_join(edges, onward, "dst", how="left").repartition(settings.parallelism(spark), "cell")
+        tasks = min(settings.parallelism(spark), numbered.count() // size + 1)
+        by_cell = lookup_join(edges, onward, "dst", how="left").repartitionById(tasks, "cell")
         self.cells = checkpoint(by_cell.groupBy("cell").agg(F.collect_list(F.struct(*kept, leads_out)).alias("edges")))
 
         crossed = self.cells.select(F.inline("edges")).where("leads_out").select(F.col("dst").alias("node"))

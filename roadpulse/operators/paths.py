@@ -8,6 +8,7 @@ a path crosses rather than its edges.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,16 +18,18 @@ from pyspark.sql import functions as F
 
 from roadpulse import settings
 from roadpulse.operators.batches import unpacked
-from roadpulse.operators.cell_kernels import relax, trace_back
+from roadpulse.operators.cell_kernels import Searches
 from roadpulse.operators.cells import CellGraph
 from roadpulse.operators.lookup import Lookup
 from roadpulse.workspace import LoopState
 
 _SEARCH = ["origin", "destination", "weight"]
-_VISIT = ["cell", "weight", "shard"]
-_LABELS_PER_VISIT = 256
+_LANE = ["cell", "weight", "lane"]
+_SEARCHES_PER_VISIT = 512
+# Searches times edges that a task works on at once, which bounds its memory.
+_SEARCH_ROOM = 8_000_000
 _OFFER_SCHEMA = (
-    "origin bigint, destination bigint, weight string, path array<bigint>, found_in bigint, "
+    "origin bigint, destination bigint, weight string, path array<bigint>, found_in int, "
     "node bigint, cost double, onward array<bigint>"
 )
 
@@ -59,7 +62,7 @@ def _first_labels(trips: DataFrame, weights: Sequence[str], limit: float) -> Dat
             "node": F.col("origin"),
             "cost": F.lit(0.0),
             "path": F.array("origin"),
-            "found_in": F.lit(-1).cast("long"),
+            "found_in": F.lit(-1),
             "improved": F.col("origin") != F.col("destination"),
             "bound": F.lit(float(limit)),
         }
@@ -67,18 +70,26 @@ def _first_labels(trips: DataFrame, weights: Sequence[str], limit: float) -> Dat
 
 
 def _offers(entering: DataFrame, cells: DataFrame) -> DataFrame:
-    """New labels from those ``entering`` a cell. A popular cell is visited in shards of whole searches."""
-    shards = F.ceil(F.count("*") / _LABELS_PER_VISIT).alias("shards")
-    crowds = Lookup(entering.groupBy("cell", "weight").agg(shards), "cell", "weight")
+    """New labels from those ``entering`` a cell.
+
+    A cell is visited in shards of whole searches, each bounded in its searches and in its labels. The shards of
+    a popular cell run in several lanes, and every lane gets one copy of the cell.
+    """
+    tasks, most_labels = settings.parallelism(entering.sparkSession), settings.CELL_EDGES.of(entering.sparkSession)
+    searches = F.approx_count_distinct(F.xxhash64(*_SEARCH), rsd=0.1)
+    shards = F.ceil(F.greatest(searches / _SEARCHES_PER_VISIT, F.count("*") / most_labels))
+    crowds = Lookup(entering.groupBy("cell", "weight").agg(shards.alias("shards")), "cell", "weight")
     visits = (
         crowds.join(entering)
         .withColumn("shard", F.pmod(F.xxhash64(*_SEARCH), "shards"))
-        .repartition(settings.parallelism(entering.sparkSession), *_VISIT)
-        .groupBy(*_VISIT)
+        .withColumn("lane", F.col("shard") % tasks)
+        .repartition(tasks, *_LANE)
+        .groupBy(*_LANE, "shard")
         .agg(F.collect_list(F.struct(*_SEARCH, "path", "cell", "bound", "node", "cost")).alias("labels"))
     )
-    copies = cells.join(crowds.hinted, "cell").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    found = visits.join(copies.hint("merge"), _VISIT).select("edges", "labels").mapInArrow(_visit_all, _OFFER_SCHEMA)
+    lanes = crowds.table.withColumn("lane", F.expr(f"explode(sequence(0, least(shards, {tasks}) - 1))"))
+    copies = lanes.join(cells.hint("merge"), "cell")
+    found = visits.join(copies.hint("merge"), _LANE).select("edges", "labels").mapInArrow(_visit_all, _OFFER_SCHEMA)
     return found.withColumn("path", F.concat("path", "onward")).drop("onward")
 
 
@@ -102,28 +113,39 @@ def _merged(labels: DataFrame, offers: DataFrame, limit: float) -> DataFrame:
 
 
 def _visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_visit(edges, labels) for edges, labels in unpacked(batches))
+    for edges, labels in unpacked(batches):
+        yield from _visit(edges.sort_by("src"), labels.sort_by([(name, "ascending") for name in (*_SEARCH, "node")]))
 
 
-def _visit(edges: pa.RecordBatch, labels: pa.RecordBatch) -> pa.RecordBatch:
-    """Spread labels through one cell; offer a label wherever a search can leave the cell or has arrived."""
-    edges, labels = edges.sort_by("src"), labels.sort_by([(name, "ascending") for name in (*_SEARCH, "node")])
-    trips = np.column_stack([labels["origin"], labels["destination"]])
-    _, first_label, search_of_label = np.unique(trips, axis=0, return_index=True, return_inverse=True)
+def _visit(edges: pa.RecordBatch, labels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Spread sorted labels through one cell, as many searches at a time as there is room for."""
     ids = np.unique(np.concatenate([edges["src"], edges["dst"], labels["destination"]]))
-    src, dst, entries = (np.searchsorted(ids, nodes) for nodes in (edges["src"], edges["dst"], labels["node"]))
-    goals, bounds = np.searchsorted(ids, trips[first_label, 1]), labels["bound"].to_numpy()[first_label]
-
-    costs = np.full((len(goals), len(ids)), np.inf)
-    costs[search_of_label, entries] = labels["cost"].to_numpy()
-    came_from = relax(src, dst, np.asarray(edges[labels["weight"][0].as_py()]), costs, goals, bounds)
+    src, dst = np.searchsorted(ids, edges["src"]), np.searchsorted(ids, edges["dst"])
+    exits = np.unique(dst[np.asarray(edges["leads_out"])])
+    trips = np.column_stack([labels["origin"], labels["destination"]])
+    _, first_labels, search = np.unique(trips, axis=0, return_index=True, return_inverse=True)
+    at_once = min(len(first_labels), max(1, _SEARCH_ROOM // len(edges)))
+    searches = Searches(src, dst, np.asarray(edges[labels["weight"][0].as_py()]), len(ids), at_once)
+    for start, end in itertools.pairwise([*first_labels[::at_once], len(labels)]):
+        yield _spread(searches, labels[start:end], search[start:end] - search[start], ids, exits)
+
+
+def _spread(
+    searches: Searches, labels: pa.RecordBatch, search_of_label: np.ndarray, ids: np.ndarray, exits: np.ndarray
+) -> pa.RecordBatch:
+    """Offer a label wherever a search has arrived, or can leave the cell before it would have."""
+    first_labels = np.unique(search_of_label, return_index=True)[1]
+    entries, goals = np.searchsorted(ids, labels["node"]), np.searchsorted(ids, labels["destination"])[first_labels]
+    searches.run(search_of_label, entries, labels["cost"].to_numpy(), goals, labels["bound"].to_numpy()[first_labels])
+
+    each = np.arange(len(goals))[:, None]
+    ends = np.column_stack([goals, np.tile(exits, (len(goals), 1))])
+    costs = searches.costs[each, ends]
+    search, end = np.nonzero((searches.came_from[each, ends] >= 0) & (costs <= costs[:, :1]))
+    entry, ways = searches.trace_back(search, ends[search, end])
 
-    search, node = np.nonzero(came_from >= 0)
-    is_offered = np.isin(node, dst[np.asarray(edges["leads_out"])]) | (node == goals[search])
-    search, node = search[is_offered], node[is_offered]
-    entry, ways = trace_back(came_from, search, node)
     label = np.searchsorted(search_of_label * len(ids) + entries, search * len(ids) + entry)
-    onward = pa.ListArray.from_arrays(np.cumsum([0, *(ways >= 0).sum(axis=1)]), ids[ways[ways >= 0]])
     continued = labels.select([*_SEARCH, "path", "cell"]).take(label)
+    onward = pa.ListArray.from_arrays(np.append(0, (ways >= 0).sum(axis=1).cumsum()), ids[ways[ways >= 0]])
     names = [*_SEARCH, "path", "found_in", "node", "cost", "onward"]
-    return pa.record_batch([*continued.columns, ids[node], costs[search, node], onward], names=names)
+    return pa.record_batch([*continued.columns, ids[ends[search, end]], costs[search, end], onward], names=names)

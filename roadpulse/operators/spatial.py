@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
 from roadpulse.operators.lookup import Lookup, lookup_join
-from roadpulse.workspace import LoopState, checkpoint, checkpoint_and_measure
+from roadpulse.workspace import checkpoint, checkpoint_and_measure
 
 BOX = ("min_lat", "min_lon", "max_lat", "max_lon")
 
@@ -61,25 +61,17 @@ def nearest_sites(points: DataFrame, sites: DataFrame, radius_m: float) -> DataF
     """
     located = sites.groupBy("lat", "lon").agg(F.min("site").alias("site")).withColumns(geo.cartesian_m())
     seekers = points.select("lat", "lon").dropna().distinct().withColumns(geo.cartesian_m())
-    width, state = float(radius_m), LoopState(points.sparkSession, "nearest")
+    width, found = float(radius_m), []
     visits = _visit(seekers.withColumns({**_cube(width), "reach": F.lit(width)}), 1, range(-1, 2), width)
-    found = []
-    while True:
-        located = located.withColumns(_cube(width))
-        site = F.struct("site", "lat", "lon")
-        cubes = located.groupBy(*_CUBE).agg(F.count("*").alias("sites"), F.min(site).alias("sample"))
-        is_crowded = (F.col("sites") > _SITES_PER_CUBE) & F.lit(width > _SMALLEST_CUBE_M)
-        stored, crowded_cubes = state.save(cubes.where(is_crowded).drop("sites"), F.count("*"))
-        if not crowded_cubes:
-            found.append(_closest(visits, located, radius_m))
-            break
-        crowded = Lookup(stored, *_CUBE)
+    located = located.withColumns(_cube(width))
+    while width > _SMALLEST_CUBE_M and (crowded := _crowded_cubes(located)).row_count:
         found.append(_closest(visits, crowded.join(located, "left_anti"), radius_m))
         nearest_sample = F.min(_distance_to("sample")).over(Window.partitionBy("lat", "lon"))
         narrowed = crowded.join(visits).withColumn("reach", F.least("reach", nearest_sample)).drop("sample")
         width /= _SUBDIVISION
         visits = checkpoint(_visit(narrowed, _SUBDIVISION, range(_SUBDIVISION), width))
-        located = checkpoint(crowded.join(located, "left_semi"))
+        located = checkpoint(crowded.join(located, "left_semi").withColumns(_cube(width)))
+    found.append(_closest(visits, located, radius_m))
     best = reduce(DataFrame.union, found).groupBy("lat", "lon").agg(F.min("match").alias("match"))
     return best.select("lat", "lon", "match.site", "match.distance_m")
 
@@ -96,6 +88,13 @@ def _cube(width: float) -> dict[str, Column]:
     return {name: F.floor(F.col(axis) / width) for name, axis in zip(_CUBE, _AXES)}
 
 
+def _crowded_cubes(sites: DataFrame) -> Lookup:
+    """The cubes that hold too many sites, each with one of them as its ``sample``."""
+    sample = F.min(F.struct("site", "lat", "lon")).alias("sample")
+    cubes = sites.groupBy(*_CUBE).agg(F.count("*").alias("sites"), sample)
+    return Lookup(cubes.where(F.col("sites") > _SITES_PER_CUBE).drop("sites"), *_CUBE)
+
+
 def _visit(seekers: DataFrame, scale: int, steps: range, width: float) -> DataFrame:
     """Send each seeker from its cube ``c`` to the cubes ``scale * c + step`` that lie within its reach."""
     offsets = F.from_json(F.lit(str([list(o) for o in itertools.product(steps, repeat=3)])), "array<array<int>>")

@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.analytics.network import with_place
 from roadpulse.operators import cell_kernels
+from roadpulse.operators.cells import CellGraph
 from roadpulse.operators.components import connected_components, strong_components
 from roadpulse.operators.pagerank import converged_pagerank, pagerank
 from roadpulse.operators.paths import shortest_paths
@@ -99,6 +101,14 @@ def test_shortest_paths(splitting, name):
         assert_is_route(row.path, weighted, (row.origin, row.destination), row.cost)
 
 
+def test_a_hub_does_not_make_its_targets_border_nodes(splitting):
+    ways = [(node, node + 1) for node in range(1, 200)] + [(0, node) for node in range(1, 200)]
+    nodes = frame(splitting, [(node, 0.0, node / 1_000, None) for node in range(201)], "road_nodes")
+    graph = CellGraph(with_place(frame(splitting, ways, "src bigint, dst bigint"), nodes))
+    assert graph.cells.select(F.max(F.size("edges"))).first()[0] == 60
+    assert graph.borders.row_count <= graph.cells.count() == 7
+
+
 small_graphs = st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11), st.sampled_from([0.0, 1.0, 2.5])), min_size=1)
 quickly = settings(deadline=None, database=None)
 
@@ -120,11 +130,11 @@ def test_components_within_a_cell(edges, seed):
 @quickly
 @given(small_graphs, st.sampled_from([0.0, 2.5, 100.0]))
 def test_searches_within_a_cell(edges, bound):
-    goals, costs = np.arange(12), np.full((12, 12), np.inf)
-    costs[:, 0] = 0
-    came_from = cell_kernels.relax(*map(np.array, zip(*sorted(edges))), costs, goals, np.full(12, bound))
-    expected = cheapest_costs(edges, 0, bound)
-    assert {goal: cost for goal, cost in enumerate(costs.diagonal()) if cost < np.inf} == expected
-    reached = np.array(list(expected))
-    for goal, start, way in zip(reached, *cell_kernels.trace_back(came_from, reached, reached)):
-        assert_is_route([start, *way[way >= 0]], edges, (0, goal), expected[goal])
+    searches, each = cell_kernels.Searches(*map(np.array, zip(*sorted(edges))), nodes=12, count=12), np.arange(12)
+    for origin in (1, 0):
+        searches.run(each, np.full(12, origin), np.zeros(12), goals=each, bounds=np.full(12, bound))
+        expected = cheapest_costs(edges, origin, bound)
+        assert {goal: cost for goal, cost in enumerate(searches.costs.diagonal()) if cost < np.inf} == expected
+        reached = np.array(list(expected))
+        for goal, start, way in zip(reached, *searches.trace_back(reached, reached)):
+            assert_is_route([start, *way[way >= 0]], edges, (origin, goal), expected[goal])
