@@ -17,11 +17,19 @@ _EACH_MINUTE = "1 minute"
 
 
 def run_speed_layer(
-    spark: SparkSession, *, source: str, lake: str, serving_feed: str, checkpoint: str, interval: str = LAKE_INTERVAL
+    spark: SparkSession,
+    *,
+    source: str,
+    checkpoint: str,
+    lake: str | None = None,
+    serving_feed: str | None = None,
+    interval: str = LAKE_INTERVAL,
 ) -> None:
-    """Enrich the messages; append them to the lake at the interval, and serve them at once."""
-    schedule = _schedule(checkpoint, interval)
-    wait_for(*speed_layer.start(spark, open_feed(source), lake, open_feed(serving_feed), schedule))
+    """Enrich the messages, and deliver them to the lake, to the serving feed, or to both."""
+    if not (lake or serving_feed):
+        raise SystemExit("Give a --lake, a --serving-feed or both.")
+    serving = open_feed(serving_feed) if serving_feed else None
+    wait_for(speed_layer.start(spark, open_feed(source), lake, serving, _schedule(checkpoint, interval)))
 
 
 def validate(

@@ -30,5 +30,5 @@ def run_layers(responses: DataFrame, watch_points: DataFrame, at: Locations) ->
     """Carry the calls that are new through every layer, and return the rewritten gold table."""
     spark, input_feed = responses.sparkSession, open_feed(at.input_feed)
     ingest.publish_calls(responses, watch_points, input_feed, at.failed_calls)
-    wait_for(*speed_layer.start(spark, input_feed, at.lake, open_feed(at.serving_feed), Schedule(at.checkpoint)))
+    wait_for(speed_layer.start(spark, input_feed, at.lake, open_feed(at.serving_feed), Schedule(at.checkpoint)))
     return gold.overwrite(speed_layer.lake_table(at.lake).read(spark), at.gold)

@@ -60,7 +60,7 @@ def fill_serving_feed(spark: SparkSession, data_dir: str) -> FolderFeed:
     """A new serving feed to which the speed layer has published all the messages."""
     folder = new_folder(spark, "serving")
     serving = FolderFeed(f"{folder}/feed")
-    stream_unordered(data_dir, folder, lambda feed, when: speed_layer.start_serving(spark, feed, serving, when))
+    stream_unordered(data_dir, folder, lambda feed, when: speed_layer.start(spark, feed, None, serving, when))
     return serving
 
 

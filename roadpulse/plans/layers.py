@@ -213,4 +213,4 @@ GROUP BY ALL"""
 
 
 def _catch_up(spark: SparkSession, source: FolderFeed, at: Locations) -> None:
-    wait_for(*speed_layer.start(spark, source, at.lake, FolderFeed(at.serving_feed), Schedule(at.checkpoint)))
+    wait_for(speed_layer.start(spark, source, at.lake, FolderFeed(at.serving_feed), Schedule(at.checkpoint)))

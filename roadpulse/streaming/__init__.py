@@ -1 +1 @@
-"""Structured Streaming jobs; none depends on how its input is cut into batches."""
+"""Structured Streaming jobs; none depends on where its input is cut into consecutive batches."""

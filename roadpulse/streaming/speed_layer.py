@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,39 +34,31 @@ def quarantine_table(path: str) -> Table:
 
 
 def start(
-    spark: SparkSession, source: Feed, lake_path: str, serving: Feed, schedule: Schedule
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both outputs. The schedule's interval is the lake's; the serving feed does not wait."""
-    lake_schedule = replace(schedule, checkpoint=f"{schedule.checkpoint}/lake")
-    serving_schedule = Schedule(f"{schedule.checkpoint}/serving", schedule.interval and "0 seconds")
-    return start_lake(spark, source, lake_path, lake_schedule), start_serving(spark, source, serving, serving_schedule)
-
-
-def start_lake(spark: SparkSession, source: Feed, lake_path: str, schedule: Schedule) -> StreamingQuery:
-    """Append to the lake. It is not written by Spark's file sink, whose file log would forbid compaction."""
-    lake = lake_table(lake_path)
-
-    def append(batch: MicroBatch) -> None:
-        lake.append(enrich_messages(batch.messages()), batch.change)
+    spark: SparkSession, source: Feed, lake_path: str | None, serving: Feed | None, schedule: Schedule
+) -> StreamingQuery:
+    """Parse each batch once, publish it to the serving feed and append it to the lake, under one checkpoint.
 
-    return start_batches(source.stream(spark), append, schedule)
+    Either output may be left out; two jobs with one output each can serve faster than they write the lake.
+    The lake is not written by Spark's file sink, whose file log would forbid compaction.
+    """
 
+    def deliver(batch: MicroBatch) -> None:
+        enriched = enrich_messages(batch.messages()).drop("payload", "well_formed")
+        if serving and lake_path:
+            enriched = batch.cache(enriched)
+        if serving:
+            serving.publish(encode_served(enriched), batch.change)
+        if lake_path:
+            lake_table(lake_path).append(enriched, batch.change)
 
-def start_serving(spark: SparkSession, source: Feed, serving: Feed, schedule: Schedule) -> StreamingQuery:
-    """Publish every enriched message as JSON."""
+    return start_batches(source.stream(spark), deliver, schedule)
 
-    def publish(batch: MicroBatch) -> None:
-        served = enrich_messages(batch.messages()).select(
-            *ARRIVAL_ORDER,
-            *PAYLOAD_FIELDS,
-            "congestion_index",
-            "status",
-            clock.utc_text("event_time").alias("event_time"),
-            *DATE_PARTS,
-        )
-        serving.publish(to_messages(served), batch.change)
 
-    return start_batches(source.stream(spark), publish, schedule)
+def encode_served(enriched: DataFrame) -> DataFrame:
+    """Enriched messages as messages of the serving feed: JSON with the fields of ``SERVING_SCHEMA``."""
+    event_time = clock.utc_text("event_time").alias("event_time")
+    fields = [*PAYLOAD_FIELDS, "congestion_index", "status", event_time, *DATE_PARTS]
+    return to_messages(enriched.select(*ARRIVAL_ORDER, *fields))
 
 
 def decode_served(messages: DataFrame) -> DataFrame:
@@ -83,8 +73,9 @@ def start_validation(
     clean, quarantine = lake_table(clean_path), quarantine_table(quarantine_path)
 
     def sort_out(batch: MicroBatch) -> None:
-        judged = batch.cache(enrich_messages(batch.messages()).withColumn("reasons", message_faults()))
         is_clean = F.size("reasons") == 0
+        judged = enrich_messages(batch.messages()).withColumn("reasons", message_faults())
+        judged = batch.cache(judged.withColumn("payload", F.when(~is_clean, F.col("payload"))))
         clean.append(judged.where(is_clean), batch.change)
         quarantine.append(judged.where(~is_clean).withColumnRenamed("status", "served_status"), batch.change)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -61,11 +61,11 @@ def crashing_before_each_commit() -> Iterator[None]:
         yield
 
 
-def run_until_caught_up(start: Callable[[], Iterable[StreamingQuery]]) -> int:
+def run_until_caught_up(start: Callable[[], StreamingQuery]) -> int:
     """Start a job again after each ``PowerCut``, and return how many starts it took."""
     for starts in itertools.count(1):
         try:
-            wait_for(*start())
+            wait_for(start())
             return starts
         except StreamingQueryException as error:
             if PowerCut.__name__ not in str(error):

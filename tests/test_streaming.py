@@ -50,7 +50,7 @@ def after_crashes(spark, odd_town):
 
     def stream_with_crashes(spark, data_dir, folder, start):
         for feed in deliver_unevenly(load(spark, data_dir, "reading_messages"), f"{folder}/input"):
-            assert run_until_caught_up(lambda: [start(feed, Schedule(f"{folder}/checkpoint"))]) == 2
+            assert run_until_caught_up(lambda: start(feed, Schedule(f"{folder}/checkpoint"))) == 2
 
     with pytest.MonkeyPatch.context() as patch, crashing_before_each_commit():
         for module in ("live", "online"):
@@ -71,8 +71,8 @@ def test_speed_layer_validation_and_dashboard_survive_crashes(spark, odd_town, t
     with crashing_before_each_commit():
         for feed in deliver_unevenly(messages, f"{tmp_path}/input"):
             run_until_caught_up(lambda: speed_layer.start(spark, feed, lake, serving, first))
-            run_until_caught_up(lambda: [speed_layer.start_validation(spark, feed, clean, quarantine, second)])
-            run_until_caught_up(lambda: [dashboard.start(spark, serving, views, third)])
+            run_until_caught_up(lambda: speed_layer.start_validation(spark, feed, clean, quarantine, second))
+            run_until_caught_up(lambda: dashboard.start(spark, serving, views, third))
 
     assert_same_rows(speed_layer.reconcile(spark, lake, serving), run_sql(odd_town, layers.SPEED_LAYER_RESTART_SQL))
     assert any(name.startswith("year=2025/month=12/day=28/") for name in data_files(lake))
@@ -82,6 +82,21 @@ def test_speed_layer_validation_and_dashboard_survive_crashes(spark, odd_town, t
     assert_same_rows(accepted.union(rejected), messages)
 
 
+def test_a_crash_between_the_two_outputs_loses_and_doubles_nothing(spark, odd_town, tmp_path):
+    lake, serving = f"{tmp_path}/lake", FolderFeed(f"{tmp_path}/serving")
+
+    def run(lake_path: str) -> None:
+        source, schedule = inputs.message_archive(odd_town), Schedule(f"{tmp_path}/checkpoint")
+        wait_for(speed_layer.start(spark, source, lake_path, serving, schedule))
+
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        run("unreachable:///lake")
+    assert not serving.read(spark).isEmpty()
+    run(lake)
+    assert serving.read(spark).count() == load(spark, odd_town, "reading_messages").count()
+    assert_same_rows(speed_layer.reconcile(spark, lake, serving), run_sql(odd_town, layers.SPEED_LAYER_RESTART_SQL))
+
+
 def test_the_serving_feed_has_every_key_of_every_message(splitting, odd_town):
     served = layers.serving_feed_stream(splitting, odd_town).collect()
     as_text = "SELECT * REPLACE (strftime(event_time, '%Y-%m-%d %H:%M:%S') AS event_time)"
