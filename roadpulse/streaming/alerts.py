@@ -16,7 +16,7 @@ from roadpulse.operators.lookup import Lookup
 from roadpulse.operators.ranking import last_rows
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed, to_messages
 from roadpulse.sources.sinks import Sink
-from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
+from roadpulse.streaming.runtime import DELIVERY_ORDER, MicroBatch, Schedule, start_batches
 
 JAM_SCHEMA = (
     "message_id bigint, avenue string, alert string, event_time timestamp, congestion_index double, jam_seconds bigint"
@@ -40,31 +40,40 @@ def start_jams(spark: SparkSession, source: Feed, alerts: Feed, schedule: Schedu
 
     def detect(batch: MicroBatch) -> None:
         readings = batch.readings().select("avenue", *ARRIVAL_ORDER, "timestamp", "event_time", "congestion_index")
-        series = batch.continued("newest", readings).withColumn("jammed", is_jammed())
-        # Of equal timestamps the first to arrive counted, so it must be the greatest here.
-        recency = F.struct("timestamp", -F.unix_micros("arrived_at"), F.bitwise_not("message_id"), "jammed")
-        compared = avenue_series(series, ARRIVAL_ORDER).with_earlier_max("newest", recency).rows
-        counted = batch.cache(compared.where(F.isnull("newest") | (F.col("timestamp") > F.col("newest.timestamp"))))
-        batch.remember("newest", last_rows(counted, ["avenue"], ARRIVAL_ORDER).select(readings.columns))
-
-        changed = counted.where(F.col("is_new") & (F.col("jammed") != F.coalesce("newest.jammed", F.lit(False))))
+        counted = batch.cache(_measured_in_order(batch.continued("newest", readings)))
+        batch.remember("newest", last_rows(counted, ["avenue"], ["timestamp"]).select(readings.columns))
+
+        changed = counted.where(F.col("is_new") & (is_jammed() != F.col("was_jammed")))
         changes = batch.continued("last_alert", changed.select(readings.columns))
-        batch.remember("last_alert", last_rows(changes, ["avenue"], ARRIVAL_ORDER).select(readings.columns))
-        paired = avenue_series(changes, ARRIVAL_ORDER).with_lags(raised_at=("event_time", 1)).rows.where("is_new")
-        jam_seconds = F.when(~is_jammed(), clock.seconds_between("raised_at", "event_time").cast("long"))
-        published = paired.select(
-            *ARRIVAL_ORDER,
-            "avenue",
-            F.when(is_jammed(), "raised").otherwise("cleared").alias("alert"),
-            "event_time",
-            "congestion_index",
-            jam_seconds.alias("jam_seconds"),
-        )
-        alerts.publish(to_messages(published), batch.change)
+        batch.remember("last_alert", last_rows(changes, ["avenue"], ["timestamp"]).select(readings.columns))
+        alerts.publish(to_messages(_new_alerts(changes)), batch.change)
 
     return start_batches(source.stream(spark), detect, schedule)
 
 
+def _measured_in_order(readings: DataFrame) -> DataFrame:
+    """The readings measured after all that their avenue delivered before, and whether it ``was_jammed`` then."""
+    # Of equal timestamps the first to be delivered counted, so it must be the greatest here.
+    recency = F.expr("struct(timestamp, NOT is_new, -unix_micros(arrived_at), ~message_id, congestion_index)")
+    compared = avenue_series(readings, DELIVERY_ORDER).with_earlier_max("newest", recency).rows
+    was_jammed = has_all("newest") & is_jammed("newest.congestion_index")
+    counted = compared.where("newest IS NULL OR timestamp > newest.timestamp")
+    return counted.select(*readings.columns, was_jammed.alias("was_jammed"))
+
+
+def _new_alerts(changes: DataFrame) -> DataFrame:
+    """The new ones among an avenue's changes of state, which alternate, as alerts."""
+    paired = avenue_series(changes, DELIVERY_ORDER).with_lags(raised_at=("event_time", 1)).rows
+    return paired.where("is_new").select(
+        *ARRIVAL_ORDER,
+        "avenue",
+        F.when(is_jammed(), "raised").otherwise("cleared").alias("alert"),
+        "event_time",
+        "congestion_index",
+        F.when(~is_jammed(), clock.seconds_between("raised_at", "event_time").cast("long")).alias("jam_seconds"),
+    )
+
+
 def start_slowdowns(source: Feed, history: DataFrame, alerts: Feed, schedule: Schedule) -> StreamingQuery:
     """Publish the readings below half of what the history shows to be usual for their avenue and hour."""
     trusted = usual_speeds(usable_readings(history)).where(F.col("history_readings") >= MIN_HISTORY_READINGS)

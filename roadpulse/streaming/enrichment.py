@@ -11,7 +11,7 @@ from roadpulse.analytics.neighbors import Neighborhoods
 from roadpulse.operators.ranking import last_rows
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed
 from roadpulse.sources.sinks import Sink
-from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
+from roadpulse.streaming.runtime import DELIVERY_ORDER, MicroBatch, Schedule, start_batches
 
 LAGS_SCHEMA = "message_id bigint, avenue string, congestion_index double, lag1 double, lag2 double, lag3 double"
 NEIGHBORS_SCHEMA = "message_id bigint, avenue string, neighbor_congestion double, avenues_seen bigint"
@@ -20,7 +20,7 @@ NEIGHBORS_SCHEMA = "message_id bigint, avenue string, neighbor_congestion double
 def continue_series(batch: MicroBatch, readings: DataFrame, depth: int, *columns: str) -> DataFrame:
     """``columns`` of the readings behind each avenue's last ``depth`` earlier ones; see ``MicroBatch.continued``."""
     series = batch.continued("series", readings.select("avenue", *ARRIVAL_ORDER, *columns))
-    batch.remember("series", last_rows(series.drop("is_new"), ["avenue"], ARRIVAL_ORDER, depth))
+    batch.remember("series", last_rows(series, ["avenue"], DELIVERY_ORDER, depth).drop("is_new"))
     return series
 
 
@@ -36,7 +36,7 @@ def start_lags(spark: SparkSession, source: Feed, sink: Sink, schedule: Schedule
 
     def attach(batch: MicroBatch) -> None:
         series = continue_series(batch, batch.readings(), len(CONGESTION_LAGS), "congestion_index")
-        sink.append(with_congestion_lags(series, ARRIVAL_ORDER).where("is_new").drop("is_new"), batch.change)
+        sink.append(with_congestion_lags(series, DELIVERY_ORDER).where("is_new").drop("is_new"), batch.change)
 
     return start_batches(source.stream(spark), attach, schedule)
 

@@ -19,9 +19,13 @@ from roadpulse.analytics.readings import CORE_FIELDS, USABLE, parse_messages
 from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import congestion_index
 from roadpulse.operators.pieces import spread
-from roadpulse.sources.feeds import MESSAGE_SCHEMA
+from roadpulse.sources.feeds import ARRIVAL_ORDER, MESSAGE_SCHEMA
 from roadpulse.sources.table import ChangeId, Table, no_rows, store
 
+# The order of ``MicroBatch.continued``: remembered rows stay in front even of a message that a topic's slower
+# partition hands over late.
+DELIVERY_ORDER = ("is_new", *ARRIVAL_ORDER)
+
 
 @dataclass(frozen=True)
 class Schedule:

@@ -14,9 +14,9 @@ from roadpulse.analytics.readings import enrich_messages
 from roadpulse.plans import inputs, layers
 from roadpulse.plans.catalog import sql_of
 from roadpulse.sources.dataset import load
-from roadpulse.sources.feeds import ARRIVAL_ORDER, FolderFeed
+from roadpulse.sources.feeds import ARRIVAL_ORDER, FolderFeed, from_messages
 from roadpulse.sources.table import Table
-from roadpulse.streaming import dashboard, enrichment, learner, speed_layer
+from roadpulse.streaming import alerts, dashboard, enrichment, learner, speed_layer
 from roadpulse.streaming.runtime import Schedule, start_batches, wait_for
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import at, data_files, frame, message, side_by_side
@@ -129,6 +129,16 @@ def test_a_running_job_takes_up_new_messages_and_sets_unusable_ones_aside(spark,
     assert_same_rows(schedule.set_aside_table.read(spark), frame(spark, unusable, "reading_messages"))
 
 
+def test_alerts_alternate_when_a_feed_delivers_out_of_arrival_order(spark, tmp_path):
+    feed, output = FolderFeed(f"{tmp_path}/feed"), FolderFeed(f"{tmp_path}/alerts")
+    overtaken = [message(2, "A", 1, speed=5, arrival=2), message(3, "A", 3, speed=50, arrival=4)]
+    for delivery in ([message(1, "A", 0, speed=5, arrival=9)], overtaken):
+        feed.publish(frame(spark, delivery, "reading_messages"))
+        wait_for(alerts.start_jams(spark, feed, output, Schedule(f"{tmp_path}/checkpoint")))
+    published = from_messages(output.read(spark), alerts.JAM_SCHEMA).select("message_id", "alert", "jam_seconds")
+    assert sorted(published.collect()) == [(1, "raised", None), (3, "cleared", 180)]
+
+
 def test_one_failing_query_stops_the_others(spark, tmp_path):
     feed = FolderFeed(f"{tmp_path}/feed")
     feed.publish(frame(spark, [message(1, "A", 0)], "reading_messages"))
