@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def has_all(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def literal_list(values: Iterable, element_type: str) -> Column:
+    """A constant array that, unlike ``lit``, takes one call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions.
 

@@ -9,6 +9,7 @@ many tasks, and an event is shuffled once for each block that needs it.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import settings
+from roadpulse.functions.columns import literal_list
 from roadpulse.operators.batches import rebatch
 from roadpulse.operators.lookup import Lookup
 from roadpulse.operators.pieces import PIECE, Pieces
@@ -73,9 +75,11 @@ class GraphAsOf:
         filed = self._filed_by_block(entries)
         # Every piece gets a task and a copy of its block's pairs, which is worth it only for many more events.
         pieces = Pieces(filed, ["_block"], order, preferred_rows=4 * self._pair_count // self._blocks, per_task=2)
-        rows = pieces.numbered(filed).unionByName(self._copies_of_pairs(pieces), allowMissingColumns=True)
+        numbered = pieces.numbered(filed)
+        pairs = self._pairs.withColumn(PIECE, F.explode(F.sequence(*self._first_and_last_piece(pieces))))
+        rows = numbered.unionByName(pairs, allowMissingColumns=True)
         if pieces.cut_count:
-            rows = rows.unionByName(self._opening_values(filed, pieces), allowMissingColumns=True)
+            rows = rows.unionByName(self._opening_values(numbered, pieces), allowMissingColumns=True)
         return (
             rows.repartitionById(self._blocks + pieces.cut_count, F.expr(f"_block + {PIECE}"))
             .drop("_block", PIECE)
@@ -101,25 +105,27 @@ class GraphAsOf:
             .select(*events.columns, "_block")
         )
 
-    def _copies_of_pairs(self, pieces: Pieces) -> DataFrame:
-        ranged = pieces.with_last_piece(pieces.with_first_piece(self._pairs, "_first"), "_last")
-        return ranged.withColumn(PIECE, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
+    def _first_and_last_piece(self, pieces: Pieces) -> tuple[Column, Column]:
+        """Of the row's block."""
+        cut_blocks = pieces.cut_values("_block")
+        cuts_before = literal_list([bisect.bisect_left(cut_blocks, block) for block in range(self._blocks + 1)], "int")
+        return F.get(cuts_before, "_block"), F.get(cuts_before, F.col("_block") + 1)
 
-    def _opening_values(self, filed: DataFrame, pieces: Pieces) -> DataFrame:
+    def _opening_values(self, numbered: DataFrame, pieces: Pieces) -> DataFrame:
         """For each piece, the last events of every node before it, as many as there are lags."""
         node, depth = ["_block", self._question.node], len(self._question.lags)
-        values = pieces.numbered(pieces.of_cut_groups(filed).select(*node, *pieces.order, self._question.value))
+        values = pieces.of_cut_groups(numbered).select(*node, PIECE, *pieces.order, self._question.value)
         # Sorts compare their first key fastest, so it should tell most groups apart.
         tails = last_rows(values, [F.xxhash64(*node, PIECE), *node, PIECE], pieces.order, depth)
         # An event is handed on until later ones have replaced it: if neighbours may ask for it, to every piece
         # on the way, and otherwise only to the pieces that hold those later events.
         asked_for = self._pairs.select("_block", "_neighbor", F.lit(True)).toDF(*node, "_asked_for").distinct()
         in_order = Window.partitionBy(*node).orderBy(*pieces.order)
-        on_the_way = F.sequence(PIECE, F.coalesce(F.lead(PIECE, depth).over(in_order), "_last"))
+        _, last_piece = self._first_and_last_piece(pieces)
+        on_the_way = F.sequence(PIECE, F.coalesce(F.lead(PIECE, depth).over(in_order), last_piece))
         of_successors = F.collect_set(PIECE).over(in_order.rowsBetween(1, depth))
         return (
-            pieces.with_last_piece(tails, "_last")
-            .join(asked_for, node, "left")
+            tails.join(asked_for, node, "left")
             .withColumn("_takers", F.when(F.col("_asked_for"), on_the_way).otherwise(of_successors))
             .withColumn(PIECE, F.expr(f"explode(array_remove(_takers, {PIECE}))"))
             .select(values.columns)

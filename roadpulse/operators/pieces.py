@@ -70,35 +70,28 @@ class Pieces:
     def cut_count(self) -> int:
         return len(self._cuts)
 
+    def cut_values(self, key: str) -> list:
+        """The value that each cut has in the column ``key``, in the order of the cuts."""
+        return [self._sample[cut][key] for cut in self._cuts]
+
     def of_cut_groups(self, rows: DataFrame) -> DataFrame:
         """Leave out rows of groups that are not cut, by a filter that reaches the scan."""
         for key in self.keys:
-            rows = rows.where(F.col(key).isin(sorted({self._sample[cut][key] for cut in self._cuts})))
+            rows = rows.where(F.col(key).isin(sorted(set(self.cut_values(key)))))
         return rows
 
     def numbered(self, rows: DataFrame, name: str = PIECE, at: Sequence[str] = (), lead: int = 0) -> DataFrame:
         """Add each row's piece, or the piece of its group in which the SQL expressions ``at`` would fall.
 
-        With a ``lead``, every piece begins that many rows earlier at least, since sampled rows are real ones.
+        A piece's number is the count of all the cuts up to it, in whichever group. With a ``lead``, every piece
+        begins that many rows earlier at least, since sampled rows are real ones.
         """
-        return self._count_cuts(rows, name, [*self.keys, *(at or self.order)], or_equal=True, lead=lead)
-
-    def with_first_piece(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the first piece of each row's group."""
-        return self._count_cuts(rows, name, self.keys, or_equal=False)
-
-    def with_last_piece(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the last piece of each row's group."""
-        return self._count_cuts(rows, name, self.keys, or_equal=True)
-
-    def _count_cuts(self, rows: DataFrame, name: str, position: list[str], or_equal: bool, lead: int = 0) -> DataFrame:
-        """Binary search for the number of cuts that precede ``position``; each step decides one bit of it."""
-        precedes = str(or_equal)
-        for field, value in reversed(list(zip(self._schema.names, position))):
-            precedes = f"if(_cut.{field} = {value}, {precedes}, _cut.{field} < {value})"
-        one_more_bit = F.expr(f"2 * {name} + if({precedes}, 1, 0)")
+        is_passed = "true"
+        for field, value in reversed(list(zip(self._schema.names, [*self.keys, *(at or self.order)]))):
+            is_passed = f"if(_cut.{field} = {value}, {is_passed}, _cut.{field} < {value})"
         cuts = [self._sample[cut - lead]["_position"] for cut in self._cuts]
-        rows = rows.withColumn(name, F.lit(0))
+        # A binary search, in which each step decides one bit of the number.
+        rows, one_more_bit = rows.withColumn(name, F.lit(0)), F.expr(f"2 * {name} + if({is_passed}, 1, 0)")
         for bit in reversed(range(len(cuts).bit_length())):
             text = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
             pivots = F.from_json(F.lit(f"[{text}]"), ArrayType(self._schema), _EXACT_JSON)

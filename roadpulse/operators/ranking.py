@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
+from roadpulse.functions.columns import literal_list
 from roadpulse.workspace import checkpoint
 
 # ``monotonically_increasing_id`` keeps the partition above this bit and the row's place in it below.
@@ -45,7 +46,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = itertools.accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    offset = F.get(F.from_json(F.lit(str(list(offsets))), "array<bigint>"), partition)
+    offset = F.get(literal_list(offsets, "bigint"), partition)
     return ordered.withColumn(name, offset + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
+from roadpulse.functions.columns import literal_list
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.workspace import checkpoint, checkpoint_and_measure
 
@@ -97,7 +98,7 @@ def _crowded_cubes(sites: DataFrame) -> Lookup:
 
 def _visit(seekers: DataFrame, scale: int, steps: range, width: float) -> DataFrame:
     """Send each seeker from its cube ``c`` to the cubes ``scale * c + step`` that lie within its reach."""
-    offsets = F.from_json(F.lit(str([list(o) for o in itertools.product(steps, repeat=3)])), "array<array<int>>")
+    offsets = literal_list(itertools.product(steps, repeat=3), "array<int>")
     moved = seekers.withColumn("_offset", F.explode(offsets)).withColumns(
         {name: F.col(name) * scale + F.col("_offset")[i] for i, name in enumerate(_CUBE)}
     )
