@@ -31,6 +31,16 @@ _STALLED = 0.75
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` a ``component`` label shared by all nodes that edges join, in whichever direction."""
+    return _labelled(nodes, _connected_merges(edges))
+
+
+def components_of_ends(edges: DataFrame) -> DataFrame:
+    """(``node``, ``component``) for just those nodes that an edge joins to another node."""
+    steps = [merge.toDF("node", "component") for merge in reversed(_connected_merges(edges))]
+    return reduce(_relabelled, steps) if steps else edges.select("src", "dst").toDF("node", "component").limit(0)
+
+
+def _connected_merges(edges: DataFrame) -> list[DataFrame]:
     merges = []
     edges, count = checkpoint_and_count(edges.where(F.col("src") != F.col("dst")))
     while count:
@@ -44,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         ties = chosen.join(roots).where(F.col("root") != F.col("chosen")).select("root", "chosen")
         merges.append(chosen.table)
         edges, count = checkpoint_and_count(_both_ways(ties.toDF("src", "dst")).drop("backward").distinct())
-    return _labelled(nodes, merges)
+    return merges
 
 
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -84,7 +94,8 @@ def _per_cell(
 
     order = [name for name in ("place", "src", "dst") if name in edges.columns]
     tasks = min(math.ceil(count / cell_edges), settings.parallelism(spark))
-    ordered = edges.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    dealt = edges.coalesce(1) if tasks == 1 else edges.repartitionByRange(tasks, *order)
+    ordered = dealt.sortWithinPartitions(*order)
     return checkpoint(ordered.select("src", "dst").mapInArrow(solve_cells, "node bigint, root bigint"))
 
 

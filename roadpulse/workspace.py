@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from typing import Any
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -47,6 +50,43 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_and_measure(rows, F.count("*"))
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once and continue from a compressed table, of which Spark knows the true size."""
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Tables that an operator stores on its way. They are removed at the end of the ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = new_folder(spark, purpose)
+        self._files = Files(spark, self._folder)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.discard_own(self._folder)
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        return _written(rows, f"{self._folder}/{next(self._numbers)}", **options)
+
+    def store_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Store ``rows`` and evaluate one aggregate over them in the same pass."""
+        observation = Observation()
+        table = self.store(rows.observe(observation, aggregate.alias("value")))
+        return table, observation.get["value"]
+
+    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        return self.store_and_measure(rows, F.count("*"))
+
+
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class LoopState:
     """The table that a loop carries from one iteration to the next, in two alternating folders.
 
