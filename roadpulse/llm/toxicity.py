@@ -1,9 +1,10 @@
 """Toxicity by compression distance: does a dictionary of toxic text shorten a window more than an ordinary one?
 
-Two zstandard dictionaries are trained, one on windows of ordinary documents and one on what sets the toxic ones
-apart. A toxic document is mostly ordinary words, and two dictionaries trained on whole documents differ more by
-chance than by an insult. So the toxic one is trained on the words that toxic documents have significantly more
-often, and is used with the ordinary one behind it. Ordinary text then compresses to the same length under both.
+A toxic document is mostly ordinary words, and two dictionaries trained on whole documents differ more by chance than
+by an insult. So each zstandard dictionary is trained on the part of its class that tells the two apart: the toxic
+one on the words that toxic documents have significantly more often, the ordinary one on the words of ordinary
+documents that look most like those. The toxic one is used with the ordinary one behind it, so that ordinary text
+compresses to the same length under both.
 
 A window's *gain* is the bytes that the toxic dictionary saves. A text's evidence is the highest sum, over any
 stretch of windows, of the gains that reach a threshold; clean text around an insult does not dilute it. The
@@ -12,6 +13,7 @@ threshold and the map from evidence to a probability are calibrated on labelled
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,17 +29,14 @@ from roadpulse.workspace import Scratch
 
 _WINDOW_BYTES, _STRIDE_BYTES, _STRETCH_WINDOWS = 64, 50, 32
 _GAIN_THRESHOLDS = (1, 2, 3, 4, 6)
-# Words are set off by two spaces, so that even a short one is longer than the shortest match.
-_GAP, _SHORTEST_MATCH = "  ", 6
+# Every word gets brackets of its own, so that even a short one is longer than the shortest match.
+_OPENING, _CLOSING, _SHORTEST_MATCH = "<<", ">>", 6
 # zstandard stores a window raw unless it gains a few bytes. With this behind it, every window gains them.
 _SLACK = bytes(24)
-_STEM_CHARS = 5
-# A term is toxic if toxic documents have it this many times as often, with at least this G-test statistic.
+# A word is toxic if toxic documents have it this many times as often, with at least this G-test statistic.
 _LEAST_RATIO, _LEAST_SIGNIFICANCE = 20, 20
-# What the dictionaries are trained on and their sizes, and the fewest samples that zstandard is given.
-_TOXIC_TERMS, _ORDINARY_WINDOWS = 2_000, 60_000
-_TOXIC_BYTES, _ORDINARY_BYTES = 32 << 10, 64 << 10
-_LEAST_SAMPLES = 256
+# The most words that a dictionary is trained on, its size, and the fewest samples that zstandard is given.
+_DICTIONARY_WORDS, _DICTIONARY_BYTES, _LEAST_SAMPLES = 3_000, 64 << 10, 1_000
 
 
 @dataclass(frozen=True)
@@ -97,8 +96,9 @@ class ToxicityClassifier:
         sample = labelled_sample(docs, labels, id_column, label_column, max_examples, text)
         with Scratch(docs.sparkSession, "toxicity") as scratch:
             sample = scratch.store(sample.withColumn("text", normalised("text")))
-            toxic = _trained(_toxic_terms(scratch, sample), _TOXIC_BYTES, segment_bytes=16)
-            dictionaries = Dictionaries(toxic, _trained(_ordinary_windows(sample), _ORDINARY_BYTES, segment_bytes=32))
+            counts, toxic_share = scratch.store_and_measure(_word_counts(sample), _toxic_share())
+            toxic = scratch.store(_toxic_words(counts, toxic_share))
+            dictionaries = Dictionaries(_trained(toxic), _trained(_look_alikes(counts, toxic)))
             evidence = dictionaries.evidence(F.col("text"), _GAIN_THRESHOLDS).alias("evidence")
             measured = sorted(sample.select("draw", "label", evidence).collect())
         marks = np.array([row.label for row in measured])
@@ -113,57 +113,64 @@ class ToxicityClassifier:
 
 
 def normalised(text_column: str) -> Column:
-    """The runs of letters and digits in lower case, with a gap around each."""
-    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text_of(text_column)), F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+", _GAP)
+    """The runs of letters and digits in lower case, each in brackets."""
+    padded = F.concat(F.lit(" "), F.lower(text_of(text_column)), F.lit(" "))
+    return F.regexp_replace(padded, r"[^\p{L}\p{M}\p{N}]+", _CLOSING + _OPENING)
 
 
-def _toxic_terms(scratch: Scratch, sample: DataFrame) -> list[bytes]:
-    """The words and beginnings of words that are typical of the toxic documents.
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """For each bracketed ``word`` that fits a window, how many ``toxic`` and ``ordinary`` documents have it.
 
-    A term counts once per document. Toxic documents that have it between the same neighbours count once together,
-    or else every rare word of a much-copied toxic document would look toxic.
+    Toxic documents that have it between the same neighbours count once together, or else every rare word of a
+    much-copied toxic document would look toxic.
     """
-    words = sample.select("draw", "label", F.split(F.trim("text"), _GAP).alias("words"))
-    word, gap = F.col("word"), F.lit(_GAP)
-    term = F.explode(F.array(F.concat(gap, word, gap), F.concat(gap, F.rpad(word, _STEM_CHARS, " ")))).alias("term")
 
     def in_context(word: Column, place: Column) -> Column:
         neighbours = F.xxhash64(F.get("words", place - 1), F.get("words", place + 1))
         return F.struct(word.alias("word"), neighbours.alias("context"))
 
+    words = sample.select("draw", "label", F.split("text", _CLOSING + _OPENING).alias("words"))
     uses = words.where("label = 1").select("draw", F.inline(F.transform("words", in_context)))
-    per_document = uses.select("draw", "context", term).groupBy("term", "draw").agg(F.min("context").alias("context"))
-    toxic = per_document.groupBy("term").agg(F.count_distinct("context").alias("toxic"))
-    ordinary = words.where("label = 0").select(F.explode(F.array_distinct("words")).alias("word")).select(term)
-    counts = toxic.join(ordinary.groupBy("term").agg(F.count("*").alias("ordinary")), "term", "full").fillna(0)
-    counts, share = scratch.store_and_measure(counts, F.expr("(sum(toxic) + 1) / (sum(toxic + ordinary) + 2)"))
-    if share is None:
-        return []
-
-    def surprise(name: str, expected_share: float) -> Column:
-        expected = (F.col("toxic") + F.col("ordinary")) * expected_share
+    contexts = uses.groupBy("word", "draw").agg(F.min("context")).drop("draw").distinct()
+    ordinary = words.where("label = 0").select(F.explode(F.array_distinct("words")), F.lit(False))
+    both = contexts.select("word", F.lit(True).alias("is_toxic")).union(ordinary)
+    counts = both.groupBy("word").agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~both.is_toxic).alias("ordinary"))
+    bracketed = F.concat(F.lit(_OPENING), "word", F.lit(_CLOSING)).cast("binary")
+    return counts.withColumn("word", bracketed).where(F.length("word").between(_SHORTEST_MATCH, _WINDOW_BYTES))
+
+
+def _toxic_share() -> Column:
+    return F.expr("coalesce((sum(toxic) + 1) / (sum(toxic + ordinary) + 2), 0.5D)")
+
+
+def _toxic_words(counts: DataFrame, toxic_share: float) -> DataFrame:
+    def surprise(name: str, share: float) -> Column:
+        expected = (F.col("toxic") + F.col("ordinary")) * share
         return F.col(name) * F.log(F.greatest(name, F.lit(1)) / expected)
 
-    significance = 2 * (surprise("toxic", share) + surprise("ordinary", 1 - share))
-    is_typical = F.col("toxic") / share >= _LEAST_RATIO * F.col("ordinary") / (1 - share)
+    significance = 2 * (surprise("toxic", toxic_share) + surprise("ordinary", 1 - toxic_share))
+    is_typical = F.col("toxic") / toxic_share >= _LEAST_RATIO * F.col("ordinary") / (1 - toxic_share)
     typical = counts.where(is_typical & (significance >= _LEAST_SIGNIFICANCE))
-    return [row.term.encode() for row in typical.orderBy(significance.desc(), "term").limit(_TOXIC_TERMS).collect()]
+    return typical.orderBy(significance.desc(), "word").limit(_DICTIONARY_WORDS).select("word")
 
 
-def _ordinary_windows(sample: DataFrame) -> list[bytes]:
-    texts = sample.where("label = 0").select(F.col("text").cast("binary").alias("text"))
-    starts = F.sequence(F.lit(1), F.length("text"), F.lit(_WINDOW_BYTES))
-    windows = F.transform(starts, lambda start: F.substring("text", start, _WINDOW_BYTES))
-    chosen = texts.select(F.explode(windows).alias("window")).orderBy(F.xxhash64("window")).limit(_ORDINARY_WINDOWS)
-    return chosen.toArrow()["window"].to_pylist()
+def _look_alikes(counts: DataFrame, toxic: DataFrame) -> DataFrame:
+    """The ordinary words of which the toxic words match the most."""
+    starts = F.sequence(F.lit(1), F.length("word") - _SHORTEST_MATCH + 1)
+    part = F.explode(F.transform(starts, lambda start: F.substring("word", start, _SHORTEST_MATCH))).alias("part")
+    ordinary = counts.where("ordinary > toxic").join(F.broadcast(toxic), "word", "left_anti")
+    matched = ordinary.select("word", "ordinary", part).join(F.broadcast(toxic.select(part)), "part", "left_semi")
+    ranked = matched.groupBy("word", "ordinary").count().orderBy(F.desc("count"), F.desc("ordinary"), "word")
+    return ranked.limit(_DICTIONARY_WORDS).select("word")
 
 
-def _trained(samples: list[bytes], size: int, segment_bytes: int) -> bytes:
-    """A dictionary by zstandard's own trainer, which needs a fair number of samples; few are repeated."""
+def _trained(words: DataFrame) -> bytes:
+    """A dictionary by zstandard's own trainer. A byte that no text has keeps matches from spanning two words."""
+    samples = sorted((bytes(word) + b"\x01" for (word,) in words.collect()), key=zlib.crc32)
     if not samples:
         return bytes(8)
-    repeated = samples * -(-_LEAST_SAMPLES // len(samples))
-    return zstandard.train_dictionary(size, repeated, k=segment_bytes, d=_SHORTEST_MATCH, split_point=1.0).as_bytes()
+    repeated = samples * max(4, _LEAST_SAMPLES // len(samples))
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, repeated, k=256, d=8, split_point=1.0).as_bytes()
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
