@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from roadpulse.llm.markup import Page, TagPath
 
 _PUNCTUATION = ".,;:!?…。，、！？؟।"
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # Elements that structure a text rather than lay out a page.
-_TEXT_TAGS = _HEADINGS | frozenset(
-    "blockquote caption dd details dl dt figcaption figure header hgroup li ol p pre summary table tbody td tfoot th "
+_TEXT_TAGS = _PROSE_TAGS | frozenset(
+    "blockquote caption dd details dl dt figcaption figure header hgroup li ol pre summary table tbody td tfoot th "
     "thead tr ul".split()
 )
 _ARTICLE_TAGS = frozenset({"article", "main"})
@@ -56,8 +56,10 @@ def main_text(html: Column, threshold: float = 0.5) -> Column:
 
 def extract_main_text(source: str, threshold: float = 0.5) -> str:
     page = Page(source, unwanted=_FURNITURE_NAMES)
+    # Only a paragraph or heading can be all link and still be text, and only if the others on its path are not.
+    prose = [b for b in page.blocks if b.path.tag in _PROSE_TAGS or not _is_links(b.link_chars, len(b.text))]
     blocks, chars, link_chars, marks = Counter(), Counter(), Counter(), Counter()
-    for block in page.blocks:
+    for block in prose:
         blocks[block.path] += 1
         chars[block.path] += len(block.text)
         link_chars[block.path] += block.link_chars
@@ -65,7 +67,7 @@ def extract_main_text(source: str, threshold: float = 0.5) -> str:
 
     in_article, furniture = _declared_roles(page, chars)
     paths = [path for path in blocks if path not in furniture]
-    paths = [path for path in paths if path.tag == "h1" or link_chars[path] <= _MOST_LINK_SHARE * chars[path]]
+    paths = [path for path in paths if path.tag == "h1" or not _is_links(link_chars[path], chars[path])]
     has_article = not in_article.isdisjoint(paths)
     weights = {path: _OUTSIDE_WEIGHT if has_article and path not in in_article else 1.0 for path in paths}
     lengths = {path: weights[path] * (chars[path] - link_chars[path] + 1) for path in paths}
@@ -80,7 +82,11 @@ def extract_main_text(source: str, threshold: float = 0.5) -> str:
     ]
     scores = {path: math.prod(ratio[path] for ratio in ratios) ** (1 / len(ratios)) for path in paths}
     least = threshold * max(scores.values(), default=0)
-    return " ".join(block.text for block in page.blocks if scores.get(block.path, -1) >= least)
+    return " ".join(block.text for block in prose if scores.get(block.path, -1) >= least)
+
+
+def _is_links(link_chars: int, chars: int) -> bool:
+    return link_chars > _MOST_LINK_SHARE * chars
 
 
 def _declared_roles(page: Page, chars: Counter) -> tuple[set[TagPath], set[TagPath]]:
