@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
+# Drawn anew in every process, so that no text can bring the mark along.
+_END_MARK = f"_end_{secrets.token_hex(8)}"
 
 
 def with_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
