@@ -1,8 +1,9 @@
 """Fitting Spark's tree ensembles on pooled examples.
 
 Trees only ever see which of ``MAX_BINS`` quantile bins a feature falls in, and under squared error, examples
-that agree in all bins act as one weighted example with their mean label. Pooling them takes one pass and
-leaves a table of bounded size, so the hundred or so passes of the fit no longer grow with the history.
+that agree in all bins act as one weighted example with their mean label. The pools are bounded by the product of
+the features' bins. That bound is soon reached by the forest's four features, but is some 180 million for the six
+of the boosted model, whose pools grow with all but the longest histories. A forest resamples pools, not examples.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.workspace import checkpoint
+from roadpulse.workspace import checkpoint, checkpoint_and_count
 
 MAX_BINS = 32
-_QUANTILE_SAMPLE = 10_000
-_POOLS_PER_TASK = 10_000
+# Values are counted by this many of their leading bits, which bounds a histogram and keeps small integers apart.
+_HISTOGRAM_BITS = 10
+_POOLS_PER_TASK = 50_000
 
 
 def draw(seed: int) -> Column:
@@ -33,31 +35,33 @@ def fit_pooled(
     estimator: GBTRegressor | RandomForestRegressor, examples: DataFrame, features: Sequence[str], label: str
 ) -> list[Transformer]:
     """The stages that add a ``prediction`` to rows with the features. Examples must exist and have no nulls."""
-    count, bins = examples.count(), [f"{name}_bin" for name in features]
-    # As in Spark's own trees, only the edges of the bins come from a sample; every example is fitted.
-    sample = examples.where(draw(seed=0) <= _QUANTILE_SAMPLE / count).select(*features).toArrow()
-    splits = [_bin_edges(values.to_numpy()) for values in sample.columns]
+    bins = [f"{name}_bin" for name in features]
+    splits = [_bin_edges(*histogram) for histogram in _histograms(examples, features)]
     binner = Bucketizer(inputCols=list(features), outputCols=bins, splitsArray=splits)
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
 
-    # Every pass is a short job, which more tasks than cores would only slow down.
-    tasks = min(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _POOLS_PER_TASK))
-    pools = checkpoint(
-        binner.transform(examples)
-        # The cast drops the mark by which the trees would take the bins for unordered categories.
-        .groupBy(*(F.col(name).cast("int").alias(name) for name in bins))
-        .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-        .repartition(tasks, F.xxhash64(*bins))
-        .sortWithinPartitions(F.xxhash64(*bins))
-    )
+    # The cast drops the mark by which the trees would take the bins for unordered categories.
+    by_bins = binner.transform(examples).groupBy(*(F.col(name).cast("int").alias(name) for name in bins))
+    pools, count = checkpoint_and_count(by_bins.agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
+    # Every pass of the fit is a short job, which small tasks would only slow down.
+    order = F.xxhash64(*bins)
+    pools = checkpoint(pools.repartition(math.ceil(count / _POOLS_PER_TASK), order).sortWithinPartitions(order))
     weighted = {estimator.weightCol: "weight", estimator.maxBins: MAX_BINS}
     return [binner, assembler, estimator.fit(assembler.transform(pools), weighted)]
 
 
-def _bin_edges(values: np.ndarray) -> list[float]:
+def _histograms(examples: DataFrame, features: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each feature's ascending values and their counts over all examples. Unlike a sketch, it is the same each run."""
+    values = examples.select(F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value"))
+    step = F.expr(f"pow(2, floor(log2(abs(value) + 1)) + 1 - {_HISTOGRAM_BITS})")
+    counts = values.groupBy("feature", (F.floor(F.col("value") / step) * step).alias("value")).count().toArrow()
+    feature, value, count = (column.to_numpy() for column in counts.sort_by("value").columns)
+    return [(value[feature == place], count[feature == place]) for place in range(len(features))]
+
+
+def _bin_edges(values: np.ndarray, counts: np.ndarray) -> list[float]:
     """One bin per distinct value if there are few, else about equally filled bins; always two at least."""
-    starts = np.unique(values)
-    if len(starts) > MAX_BINS:
-        starts = np.unique(np.quantile(values, np.arange(MAX_BINS) / MAX_BINS, method="lower"))
-    inner = starts[1:] if len(starts) > 1 else starts
-    return [-math.inf, *inner.astype(float).tolist(), math.inf]
+    if len(values) > MAX_BINS:
+        ranks = np.arange(MAX_BINS) / MAX_BINS * counts.sum()
+        values = np.unique(values[np.searchsorted(counts.cumsum(), ranks, "right")])
+    return [-math.inf, *(values[1:] if len(values) > 1 else values).tolist(), math.inf]
