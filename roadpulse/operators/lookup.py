@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from roadpulse.operators.pieces import fair_share
 from roadpulse.workspace import checkpoint, checkpoint_and_measure
 
 _SHARD, _SHARDS = "_shard", "_shards"
+_CHEAP_STEPS = frozenset({"Filter", "Project", "SubqueryAlias", "Union"})
 
 
 class Lookup:
@@ -34,6 +36,8 @@ class Lookup:
         """``facts`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.fits_broadcast:
             return facts.join(self.hinted, self.keys, how)
+        # The facts are read twice, first only for their keys. That is cheap for a scan; anything else is stored.
+        facts = facts if _is_scan(facts._jdf.queryExecution().withCachedData()) else checkpoint(facts)
         hot = F.broadcast(self._hot_keys(facts))
         shards = F.coalesce(_SHARDS, F.lit(1))
         # Salting by content rather than by chance sends a row to the same task when its stage is redone.
@@ -55,3 +59,10 @@ class Lookup:
 def lookup_join(facts: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """A ``Lookup`` that is used once."""
     return Lookup(table, *keys).join(facts, how)
+
+
+def _is_scan(plan: JavaObject) -> bool:
+    """Whether a logical plan only filters, projects and unites stored rows."""
+    inputs = plan.children()
+    is_cheap = inputs.isEmpty() or plan.nodeName() in _CHEAP_STEPS
+    return is_cheap and all(_is_scan(inputs.apply(place)) for place in range(inputs.size()))
