@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
+from roadpulse.operators.cells import HUB_DEGREE
 from roadpulse.operators.components import connected_components, strong_components
 from roadpulse.operators.graphs import degrees, with_ends
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.operators.pagerank import converged_pagerank
 from roadpulse.workspace import checkpoint
 
-_HUB_DEGREE = 32
-
 
 def as_edges(segments: DataFrame) -> DataFrame:
     """The segments with their ends named ``src`` and ``dst``."""
@@ -32,7 +31,7 @@ def with_place(edges: DataFrame, road_nodes: DataFrame) -> DataFrame:
     An edge lies where it starts. One from a hub lies where it ends, so that the hub is shared between the parts
     of the map rather than every node that it leads to.
     """
-    hubs = edges.groupBy(F.col("src").alias("node")).count().where(F.col("count") > _HUB_DEGREE)
+    hubs = edges.groupBy(F.col("src").alias("node")).count().where(F.col("count") > HUB_DEGREE)
     places = road_nodes.select("node_id", geo.z_order()).toDF("node", "place").join(hubs, "node", "left_anti")
     placed = with_ends(edges, Lookup(places, "node"))
     return placed.select(*edges.columns, F.coalesce("src_place", "dst_place").alias("place"))
@@ -58,8 +57,7 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 def centrality(road_nodes: DataFrame, segments: DataFrame) -> DataFrame:
     """The converged PageRank of every intersection, scaled to a mean of 1."""
-    edges = with_place(as_edges(segments).select("src", "dst"), road_nodes)
-    ranks = converged_pagerank(road_nodes.select(F.col("node_id").alias("node")), edges)
+    ranks = converged_pagerank(road_nodes.select(F.col("node_id").alias("node")), as_edges(segments))
     return ranks.select(F.col("node").alias("node_id"), "out_degree", "pagerank")
 
 

@@ -23,10 +23,3 @@ def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """Equally long lists of doubles as the rows of a matrix, with NaN for null."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
-def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ...]]:
-    """For rows whose columns are all lists of structs: each row, with its lists as small tables."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(pa.RecordBatch.from_struct_array(packed.values) for packed in row)

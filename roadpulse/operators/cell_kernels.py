@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 
-_NEGLIGIBLE_RANK = 1e-10
-
 
 def connected_roots(src: np.ndarray, dst: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell's nodes, and for each the connected node that comes first in the order given by ``seed``."""
-    ids = np.concatenate([src, dst])
-    _, first_seen, ends = np.unique(pd.util.hash_array(ids ^ seed), return_index=True, return_inverse=True)
-    nodes, root, ends = ids[first_seen], np.arange(len(first_seen)), ends.reshape(2, -1)
+    """The cell's nodes, and for each the connected node that comes first in the order given by ``seed``.
+
+    This is union-find on arrays: roots are hooked under lower ones, and paths are halved until all are short.
+    """
+    nodes, ends = _shuffled(src, dst, seed)
+    root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():
@@ -21,35 +23,56 @@ def connected_roots(src: np.ndarray, dst: np.ndarray, seed: int) -> tuple[np.nda
 
 
 def strong_roots(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell's nodes, and for each a representative of those on a cycle with it (Kosaraju's two sweeps)."""
-    successors, predecessors = {}, {}
-    for start, end in zip(src.tolist(), dst.tolist()):
-        successors.setdefault(start, []).append(end)
-        predecessors.setdefault(end, []).append(start)
-    finished, seen, stack = [], set(), [(node, False) for node in successors]
-    while stack:
-        node, is_finished = stack.pop()
-        if is_finished:
-            finished.append(node)
-        elif node not in seen:
-            seen.add(node)
-            stack += [(node, True), *((successor, False) for successor in successors.get(node, ()))]
-    roots, stack = {}, [(node, node) for node in finished]
-    while stack:
-        node, root = stack.pop()
-        if node not in roots:
-            roots[node] = root
-            stack += [(predecessor, root) for predecessor in predecessors.get(node, ())]
-    return np.fromiter(roots, np.int64), np.fromiter(roots.values(), np.int64)
-
-
-def settled_ranks(src: np.ndarray, dst: np.ndarray, shares: np.ndarray, given: np.ndarray) -> np.ndarray:
-    """What each node is ``given`` plus all that reaches it; a node's ``shares`` must add up to less than 1."""
-    ranks, moving = given, given
-    while moving.max() > _NEGLIGIBLE_RANK:
-        moving = np.bincount(dst, moving[src] * shares, minlength=len(given))
-        ranks = ranks + moving
-    return ranks
+    """The cell's nodes, and for each a representative of those on a cycle with it.
+
+    A node whose first ancestor, in a random order, is also its first descendant lies in that node's component.
+    Nodes that disagree on either lie in different ones, so the next pass needs no edge between them.
+    """
+    nodes, ends = _shuffled(src, dst, seed=0)
+    root = np.arange(len(nodes))
+    while ends.size:
+        ancestor, descendant = _first_reaching(*ends, len(nodes)), _first_reaching(*ends[::-1], len(nodes))
+        is_settled = ancestor == descendant
+        np.minimum(root, ancestor, out=root, where=is_settled)
+        color = ancestor * len(nodes) + descendant
+        ends = ends[:, (color[ends[0]] == color[ends[1]]) & ~is_settled[ends[0]]]
+    return nodes, nodes[root]
+
+
+def nearby_order(src: np.ndarray, dst: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The nodes of an undirected graph without loops, in an order that keeps well-connected ones together.
+
+    Again and again, every cluster joins the neighbour with the most ``links`` to it for its size.
+    """
+    nodes, ends = _shuffled(src, dst, seed=0)
+    ends, links, levels = np.hstack([ends, ends[::-1]]), np.tile(links, 2), [np.arange(len(nodes))]
+    while (is_between := np.not_equal(*levels[-1][ends])).any():
+        own, other = levels[-1][ends[:, is_between]]
+        pairs, pair_of_link = np.unique(own * len(nodes) + other, return_inverse=True)
+        own, other = np.divmod(pairs, len(nodes))
+        ties = np.bincount(pair_of_link, links[is_between]) / np.bincount(levels[-1])[other]
+        best = np.lexsort((-ties, own))[np.unique(own, return_index=True)[1]]
+        clusters, roots = connected_roots(own[best], other[best], seed=0)
+        joined = np.arange(len(nodes))
+        joined[clusters] = roots
+        levels.append(joined[levels[-1]])
+    return nodes[np.lexsort(levels)]
+
+
+def _shuffled(src: np.ndarray, dst: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes in a random order, and the two rows of the edges' ends as places in that order."""
+    ids = np.concatenate([src, dst])
+    _, first_seen, ends = np.unique(pd.util.hash_array(ids ^ seed), return_index=True, return_inverse=True)
+    return ids[first_seen], ends.reshape(2, -1)
+
+
+def _first_reaching(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node the lowest one that reaches it. Asking that one in turn crosses a long path in few passes."""
+    first = np.arange(nodes)
+    while (first[src] < first[dst]).any():
+        np.minimum.at(first, dst, first[src])
+        first = first[first]
+    return first
 
 
 class Searches:
@@ -62,17 +85,29 @@ class Searches:
     def __init__(self, src: np.ndarray, dst: np.ndarray, weights: np.ndarray, nodes: int, count: int):
         self._src, self._dst, self._weights = src, dst, weights
         self._first_edge = np.searchsorted(src, np.arange(nodes + 1))
-        self.costs, self.came_from = np.empty((count, nodes)), np.empty((count, nodes), np.int32)
+        self.costs, self.came_from = np.full((count, nodes), np.inf), np.full((count, nodes), -1, np.int32)
+        self._is_closed, self._touched = np.zeros((count, len(src)), bool), np.empty((2, 0), np.int64)
 
     def run(
-        self, search: np.ndarray, node: np.ndarray, cost: np.ndarray, goals: np.ndarray, bounds: np.ndarray
-    ) -> None:
-        """Begin each ``search`` at a ``node`` with a ``cost``, and go as far as its bound or the cost of its goal."""
-        self.costs.fill(np.inf)
-        self.came_from.fill(-1)
-        self.costs[search, node] = cost
-        while len(node):
-            search, node = self._relax(search, node, np.minimum(bounds, self.costs[np.arange(len(goals)), goals]))
+        self,
+        search: np.ndarray,
+        node: np.ndarray,
+        cost: np.ndarray,
+        goals: np.ndarray,
+        bounds: np.ndarray,
+        closed: tuple[Sequence[int], Sequence[int]] = ([], []),
+    ) -> np.ndarray:
+        """Begin each ``search`` at a ``node`` with a ``cost``, and go as far as its bound or the cost of its goal.
+
+        ``closed`` pairs searches with edges that they must not take. Returns the searches and the nodes at which they
+        lowered a cost. Only those are cleared for the next run, so a short search is cheap in a large cell too.
+        """
+        self.costs[*self._touched], self.came_from[*self._touched] = np.inf, -1
+        self.costs[search, node], self._is_closed[closed], waves = cost, True, [(search, node)]
+        while len(waves[-1][1]):
+            waves.append(self._relax(*waves[-1], np.minimum(bounds, self.costs[np.arange(len(goals)), goals])))
+        self._is_closed[closed], self._touched = False, np.hstack(waves)
+        return self._touched[:, len(node) :]
 
     def trace_back(self, search: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The node at which each way to a ``node`` began, and a row of the nodes after that, padded with -1."""
@@ -88,6 +123,7 @@ class Searches:
         edge = np.arange(fanout.sum()) + np.repeat(self._first_edge[node + 1] - fanout.cumsum(), fanout)
         search, total = np.repeat(search, fanout), np.repeat(self.costs[search, node], fanout) + self._weights[edge]
         is_better = (total < self.costs[search, self._dst[edge]]) & (total <= limits[search])
+        is_better &= ~self._is_closed[search, edge]
         search, edge, total = search[is_better], edge[is_better], total[is_better]
         start, end = self._src[edge], self._dst[edge]
         np.minimum.at(self.costs, (search, end), total)

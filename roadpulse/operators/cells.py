@@ -2,34 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import settings
+from roadpulse.operators.batches import rebatch
+from roadpulse.operators.cell_kernels import nearby_order
+from roadpulse.operators.graphs import with_ends
 from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.operators.ranking import number_rows
-from roadpulse.workspace import checkpoint
+from roadpulse.workspace import Scratch
+
+# A node with more neighbours than this says nothing about which of them are near each other.
+HUB_DEGREE = 32
 
 
 class CellGraph:
-    """Cuts distinct edges (``src``, ``dst``) along their ``place``, a key that sorts nearby edges together.
+    """Cuts edges (``src``, ``dst``) into cells of well-connected nodes, which it finds from the edges alone.
 
-    ``cells`` has one row of ``edges`` per ``cell``. An edge keeps its other columns, and ``leads_out`` if
-    another cell has edges from its end. ``entrances`` tells for each ``node`` the cells with edges from it,
-    and ``borders`` does so only for the ends of edges that lead out.
+    ``edges`` keep their columns, and gain their ``cell`` and ``leads_out``: whether another cell has edges from their
+    end. ``entrances`` tells for each ``node`` the cells with edges from it.
     """
 
-    def __init__(self, edges: DataFrame):
-        spark, kept = edges.sparkSession, edges.drop("place").columns
-        size, numbered = settings.CELL_EDGES.of(spark), number_rows(edges, ["place", "src", "dst"], "number", start=0)
-        edges = numbered.withColumn("cell", F.expr(f"int(number div {size})"))
-        self.entrances = edges.select(F.col("src").alias("node"), "cell").distinct()
+    def __init__(self, scratch: Scratch, edges: DataFrame):
+        size = settings.CELL_EDGES.of(edges.sparkSession)
+        edges, count = scratch.store_and_count(edges)
+        if count <= size:
+            self.edges = edges.withColumns({"cell": F.lit(0), "leads_out": F.lit(False)})
+        else:
+            placed = with_ends(edges, Lookup(_places(scratch, edges, size), "node"))
+            numbered = number_rows(placed, [F.coalesce("src_place", "dst_place"), "src", "dst"], "number", start=0)
+            cut = numbered.select(*edges.columns, F.expr(f"int(number div {size}) AS cell"))
+            onward = cut.groupBy("src").agg(F.min("cell"), F.max("cell")).toDF("dst", "first_cell", "last_cell")
+            leads_out = F.expr("coalesce(first_cell != cell OR last_cell != cell, false) AS leads_out")
+            self.edges = scratch.store(lookup_join(cut, onward, "dst", how="left").select(*cut.columns, leads_out))
+        self.entrances = self.edges.select(F.col("src").alias("node"), "cell").distinct()
+
+    def borders(self) -> DataFrame:
+        """The ``entrances`` at the ends of the edges that lead out."""
+        crossed = self.edges.where("leads_out").select(F.col("dst").alias("node")).distinct()
+        return self.entrances.join(crossed, "node", "left_semi")
+
+
+def _places(scratch: Scratch, edges: DataFrame, size: int) -> DataFrame:
+    """A ``place`` for each ``node`` but the hubs, by which well-connected nodes sort together.
+
+    Every node joins the first of its neighbours in a random order, and the clusters do so again, until their links
+    are few enough for a task to order them. A place lists a node's clusters from the largest down.
+    """
+    links = scratch.store(_links(edges.withColumn("links", F.lit(1)), "src", "dst"))
+    hubs = _both_ways(links).groupBy("node").count().where(F.col("count") > HUB_DEGREE)
+    ordinary = with_ends(links, Lookup(hubs, "node")).where("src_count IS NULL AND dst_count IS NULL")
+    (links, count), levels = scratch.store_and_count(ordinary.select(links.columns)), []
+    while count > size:
+        candidates = _both_ways(links).select("node", F.explode(F.array("node", "other")).alias("other"))
+        first = F.min_by("other", F.xxhash64("other", F.lit(len(levels)))).alias("cluster")
+        levels.append(Lookup(candidates.groupBy("node").agg(first), "node"))
+        links, count = scratch.store_and_count(_links(with_ends(links, levels[-1]), "src_cluster", "dst_cluster"))
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for coarse in rebatch(batches, size):
+            nodes = nearby_order(*(column.to_numpy() for column in coarse.columns))
+            yield pa.record_batch({"node": nodes, "rank": range(len(nodes))})
+
+    places = links.coalesce(1).mapInArrow(order, "node long, rank long").selectExpr("node", "array(rank) AS place")
+    for level in reversed(levels):
+        joined = lookup_join(level.table, places.toDF("cluster", "place"), "cluster", how="left")
+        places = joined.selectExpr("node", "coalesce(place, array(-1L)) || array(cluster) AS place")
+    return places
+
+
+def _links(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """The number of ``links`` between any two different ends, in whichever direction."""
+    ends = F.least(one_end, other_end).alias("src"), F.greatest(one_end, other_end).alias("dst")
+    return edges.where(F.col(one_end) != F.col(other_end)).groupBy(*ends).agg(F.sum("links").alias("links"))
 
-        onward = edges.groupBy("src").agg(F.min("cell"), F.max("cell")).toDF("dst", "first_cell", "last_cell")
-        leads_out = F.expr("coalesce(first_cell != cell OR last_cell != cell, false)").alias("leads_out")
-        tasks = min(settings.parallelism(spark), numbered.count() // size + 1)
-        by_cell = lookup_join(edges, onward, "dst", how="left").repartitionById(tasks, "cell")
-        self.cells = checkpoint(by_cell.groupBy("cell").agg(F.collect_list(F.struct(*kept, leads_out)).alias("edges")))
 
-        crossed = self.cells.select(F.inline("edges")).where("leads_out").select(F.col("dst").alias("node"))
-        self.borders = Lookup(self.entrances.join(crossed.distinct(), "node", "left_semi"), "node")
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")

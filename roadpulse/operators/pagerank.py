@@ -1,113 +1,71 @@
-"""PageRank: step by step over any graph, and converged cell by cell over a graph that lies on a map."""
+"""PageRank by power iteration: for a number of steps, or until it has converged."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import settings
-from roadpulse.operators.batches import unpacked
-from roadpulse.operators.cell_kernels import settled_ranks
-from roadpulse.operators.cells import CellGraph
 from roadpulse.operators.graphs import degrees
 from roadpulse.operators.lookup import Lookup
-from roadpulse.workspace import LoopState, checkpoint, checkpoint_and_measure
+from roadpulse.workspace import checkpoint, checkpoint_and_measure
 
 DAMPING = 0.85
 _BASE_RANK = 0.15
 _STEPS_PER_CHECKPOINT = 10
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
-    """Degrees and rank of every node after so many steps from rank 1; dead ends pass nothing on.
+class _PowerIteration:
+    """A node's edges are joined as one list. Those of a hub are dealt into ``shards``, lists of bounded length."""
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        shards = F.floor(F.col("out_degree") / settings.CELL_EDGES.of(edges.sparkSession)) + 1
+        self._by_node = Lookup(degrees(edges, nodes).withColumn("shards", shards), "node")
+        sourced = self._by_node.join(edges.select(F.col("src").alias("node"), "dst"))
+        shard, link = F.pmod(F.xxhash64("dst"), "shards").alias("shard"), F.struct("dst", "share")
+        shares = sourced.groupBy("node", shard, "dst").agg((F.count("*") / F.max("out_degree")).alias("share"))
+        lists = shares.groupBy("node", "shard").agg(F.collect_list(link).alias("links"))
+        self._links = Lookup(lists, "node", "shard").hinted
+        self.first_ranks = self._by_node.table.select("node", "shards", F.lit(1.0).alias("pagerank"))
+
+    def advance(self, ranks: DataFrame, steps: int) -> DataFrame:
+        """The ranks after so many steps, with the ``previous`` ones. Dead ends pass nothing on."""
+        each_shard = F.expr("explode(sequence(0, shards - 1))")
+        # A link without a share from each node to itself keeps the node in the table from step to step.
+        each_link = F.expr("inline(array(struct(node AS dst, double(NULL) AS share)) || coalesce(links, array()))")
+        kept = {"shards": "shards", "previous": "pagerank"}
+        own = [F.expr(f"max(if(share IS NULL, {old}, NULL)) AS {new}") for new, old in kept.items()]
+        new_rank = (_BASE_RANK + DAMPING * F.expr("coalesce(sum(pagerank * share), 0)")).alias("pagerank")
+        for _ in range(steps):
+            sent = ranks.withColumn("shard", each_shard).join(self._links, ["node", "shard"], "left")
+            ranks = sent.select("*", each_link).groupBy(F.col("dst").alias("node")).agg(*own, new_rank)
+        return ranks
+
+    def with_degrees(self, ranks: DataFrame) -> DataFrame:
+        return self._by_node.table.join(ranks.select("node", "pagerank"), "node").drop("shards")
 
-    A node's edges are joined as one list. Those of a hub are dealt into ``shards``, lists of bounded length.
-    """
-    shards = F.floor(F.col("out_degree") / settings.CELL_EDGES.of(edges.sparkSession)) + 1
-    by_node = Lookup(degrees(edges, nodes).withColumn("shards", shards), "node")
-    shares = _with_shares(edges.groupBy("src", "dst").count(), by_node)
-    shard, link = F.pmod(F.xxhash64("dst"), "shards").alias("shard"), F.struct("dst", "share")
-    links = Lookup(shares.groupBy("node", shard).agg(F.collect_list(link).alias("links")), "node", "shard").hinted
 
-    each_shard = F.expr("explode(sequence(0, shards - 1))")
-    # A link without a share from each node to itself keeps the node in the table from step to step.
-    each_link = F.expr("inline(array(struct(node AS dst, double(NULL) AS share)) || coalesce(links, array()))")
-    own_shards = F.expr("max(if(share IS NULL, shards, NULL)) AS shards")
-    new_rank = (_BASE_RANK + DAMPING * F.expr("coalesce(sum(pagerank * share), 0)")).alias("pagerank")
-    ranks = by_node.table.select("node", "shards", F.lit(1.0).alias("pagerank"))
-    for step in range(1, iterations + 1):
-        sent = ranks.withColumn("shard", each_shard).join(links, ["node", "shard"], "left").select("*", each_link)
-        ranks = sent.groupBy(F.col("dst").alias("node")).agg(own_shards, new_rank)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            ranks = checkpoint(ranks)
-    return by_node.table.join(ranks.select("node", "pagerank"), "node").drop("shards")
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
+    """Degrees and rank of every node after so many steps from rank 1; dead ends pass nothing on."""
+    power = _PowerIteration(nodes, edges)
+    ranks = power.first_ranks
+    for done in range(0, iterations, _STEPS_PER_CHECKPOINT):
+        ranks = checkpoint(power.advance(ranks, min(_STEPS_PER_CHECKPOINT, iterations - done)))
+    return power.with_degrees(ranks)
 
 
 def converged_pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Degrees and rank of every node within the relative ``tolerance``; dead ends pass their rank to all.
 
-    Nodes are 64-bit integers, and edges have a ``place`` (see ``CellGraph``). Rank settles inside each cell
-    within one step, so steps shuffle only what crosses a border, and only to the cells that it still moves.
-
-    What dead ends hand out raises all ranks by one factor, so it is left out and the result is scaled to a
-    mean of 1. Once no node has more than ``d`` pending, no rank lacks more than ``d / 0.15`` of itself.
+    What dead ends hand out raises all ranks by one factor, so it is left out and the result is scaled to a mean of
+    1. Once a step changes no rank by more than ``d``, none is off by more than ``d / 0.15`` of itself.
     """
-    by_node = Lookup(degrees(edges, nodes), "node")
-    merged = edges.groupBy("src", "dst").agg(F.count("*").alias("count"), F.min("place").alias("place"))
-    graph = CellGraph(_with_shares(merged, by_node).select("src", "dst", "place", "share"))
-    visits = graph.cells.withColumn("inflows", F.array().cast("array<struct<node: bigint, flow: double>>"))
-    if graph.borders.row_count:
-        inflows = _border_flows(graph, _flows(visits, _BASE_RANK, only_leaving=True), _BASE_RANK * tolerance / 2)
-        visits = _with_inflows(graph, inflows, "left")
-    received = _flows(visits, _BASE_RANK, only_leaving=False).groupBy("node").agg(F.sum("flow").alias("flow"))
-    rank = _BASE_RANK + DAMPING * F.zeroifnull("flow")
-    ranked, mean = checkpoint_and_measure(by_node.table.join(received, "node", "left"), F.avg(rank))
-    return ranked.withColumn("pagerank", rank / F.lit(mean)).drop("flow")
-
-
-def _with_shares(counted_edges: DataFrame, by_node: Lookup) -> DataFrame:
-    """Add each edge's source as ``node``, with its columns, and the ``share`` of its rank that the edge carries."""
-    sourced = by_node.join(counted_edges.withColumn("node", F.col("src")))
-    return sourced.withColumn("share", F.col("count") / F.col("out_degree"))
-
-
-def _border_flows(graph: CellGraph, first_flows: DataFrame, negligible: float) -> DataFrame:
-    """All the ``flow`` that reaches each ``node`` from other cells, once ``first_flows`` have been passed on."""
-    state, is_due = LoopState(first_flows.sparkSession, "pagerank"), F.col("pending") > negligible
-    totals = [F.sum(name).alias(name) for name in ("flow", "pending")]
-    entries = first_flows.withColumn("pending", F.col("flow"))
-    while True:
-        accounts, due = state.save(entries.groupBy("node").agg(*totals), F.count_if(is_due))
-        if not due:
-            return accounts.drop("pending")
-        delivered = accounts.where(is_due).select("node", F.col("pending").alias("flow"))
-        passed_on = _flows(_with_inflows(graph, delivered, "inner"), 0.0, only_leaving=True)
-        settled = accounts.withColumn("pending", F.when(is_due, 0.0).otherwise(F.col("pending")))
-        entries = settled.union(passed_on.withColumn("pending", F.col("flow")))
-
-
-def _with_inflows(graph: CellGraph, flows: DataFrame, how: str) -> DataFrame:
-    """The cells with their ``inflows``, of which there are no more than the graph has borders."""
-    by_cell = graph.borders.join(flows).groupBy("cell").agg(F.collect_list(F.struct("node", "flow")).alias("inflows"))
-    visits = graph.cells.join(by_cell.hint("broadcast" if graph.borders.fits_broadcast else "merge"), "cell", how)
-    return visits.withColumn("inflows", F.coalesce("inflows", F.array()))
-
-
-def _flows(visits: DataFrame, base: float, only_leaving: bool) -> DataFrame:
-    """The ``flow`` that each cell sends to each ``node`` when its nodes get ``base`` rank and their inflows."""
-
-    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for edges, inflows in unpacked(batches):
-            ids, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
-            (src, dst), share, leaves = ends.reshape(2, -1), np.asarray(edges["share"]), np.asarray(edges["leads_out"])
-            given = np.full(len(ids), base)
-            given[np.searchsorted(ids, inflows["node"])] += DAMPING * np.asarray(inflows["flow"])
-            ranks = settled_ranks(src[~leaves], dst[~leaves], DAMPING * share[~leaves], given)
-            sent = leaves if only_leaving else slice(None)
-            yield pa.record_batch([ids[dst[sent]], ranks[src[sent]] * share[sent]], names=["node", "flow"])
-
-    return visits.select("edges", "inflows").mapInArrow(visit_all, "node bigint, flow double")
+    power, negligible = _PowerIteration(nodes, edges), _BASE_RANK * tolerance / 2
+    measures = F.struct(F.zeroifnull(F.max(F.abs(F.col("pagerank") - F.col("previous")))), F.avg("pagerank"))
+    ranks, change = power.first_ranks, 1.0
+    while change > negligible:
+        steps = min(_STEPS_PER_CHECKPOINT, math.ceil(math.log(negligible / change, DAMPING)))
+        ranks, (change, mean) = checkpoint_and_measure(power.advance(ranks, steps), measures)
+    return power.with_degrees(ranks).withColumn("pagerank", F.col("pagerank") / F.lit(mean))

@@ -3,149 +3,173 @@
 The edges are cut into cells of bounded size. A search keeps a label, its best known cost, on the nodes that
 cells share. In each step, the labels that have improved are shuffled to the cells that leave from their
 nodes, spread through them, and merged with the known labels. The steps needed are thus the cell borders that
-a path crosses rather than its edges.
+a path crosses rather than its edges. Only a label that is about to spread carries its path, and a search
+without such a label leaves the loop.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import settings
-from roadpulse.operators.batches import unpacked
 from roadpulse.operators.cell_kernels import Searches
 from roadpulse.operators.cells import CellGraph
 from roadpulse.operators.lookup import Lookup
-from roadpulse.workspace import LoopState
+from roadpulse.operators.ranking import first_rows
+from roadpulse.workspace import Scratch, store
 
-_SEARCH = ["origin", "destination", "weight"]
-_LANE = ["cell", "weight", "lane"]
-_SEARCHES_PER_VISIT = 512
+_SEARCH = ["origin", "destination", "weight", "closed"]
+_IS_SPREADING = "is_new AND node != destination"
+_LEAST_SEARCHES_PER_LANE = 128
 # Searches times edges that a task works on at once, which bounds its memory.
 _SEARCH_ROOM = 8_000_000
 _OFFER_SCHEMA = (
-    "origin bigint, destination bigint, weight string, path array<bigint>, found_in int, "
+    "origin bigint, destination bigint, weight string, closed string, path array<bigint>, found_in int, "
     "node bigint, cost double, onward array<bigint>"
 )
 
 
+class Router:
+    """Searches one graph, whose tables last as long as ``scratch``.
+
+    ``edges`` has ``src``, ``dst``, and the columns named in ``weights``, which are not negative; null closes the edge.
+    An optional array ``groups`` names the groups, such as streets, with which an edge can be closed.
+    """
+
+    def __init__(self, scratch: Scratch, edges: DataFrame, weights: Sequence[str]):
+        groups = F.col("groups") if "groups" in edges.columns else F.lit(None).cast("array<string>")
+        lowest = (F.min(name).cast("double").alias(name) for name in weights)
+        self._graph = CellGraph(scratch, edges.groupBy("src", "dst", groups.alias("groups")).agg(*lowest))
+        self._scratch, self._weights = scratch, list(weights)
+
+    def search(self, trips: DataFrame, limit: float, keep_paths: bool = True) -> DataFrame:
+        """``cost`` and ``path`` of the cheapest way for each distinct trip and ``weight``, if within ``limit``.
+
+        ``trips`` has ``origin`` and ``destination``, and may name a group that is ``closed`` to the trip.
+        """
+        labels = self._first_labels(trips, limit, keep_paths)
+        entering, borders, steps = labels.join(self._graph.entrances, "node"), None, [labels]
+        while True:
+            offers = self._offers(entering.where("node != destination AND cell != found_in"))
+            merged = _merged(labels, offers)
+            labels, spreading = self._scratch.store_and_measure(merged, F.count_if(F.expr(_IS_SPREADING)))
+            steps.append(labels.where("is_new"))
+            if not spreading:
+                arrivals = (step.where("node = destination").select(*_SEARCH, "cost", "path") for step in steps)
+                return first_rows(reduce(DataFrame.union, arrivals), _SEARCH, ["cost"], 1)
+            borders = borders or Lookup(self._graph.borders(), "node")
+            labels = _still_of_use(labels, limit)
+            entering = labels.where("is_new").join(borders.hinted, "node")
+
+    def _first_labels(self, trips: DataFrame, limit: float, keep_paths: bool) -> DataFrame:
+        closed = F.col("closed") if "closed" in trips.columns else F.lit("")
+        searches = trips.select("origin", "destination", closed.alias("closed")).dropna().distinct()
+        return searches.withColumn("weight", F.explode(F.lit(self._weights))).withColumns(
+            {
+                "node": F.col("origin"),
+                "cost": F.lit(0.0),
+                "path": F.when(F.lit(keep_paths), F.array("origin")),
+                "found_in": F.lit(-1),
+                "bound": F.lit(float(limit)),
+            }
+        )
+
+    def _offers(self, entering: DataFrame) -> DataFrame:
+        """New labels from those ``entering`` a cell.
+
+        The searches of a popular cell are dealt into lanes with a bounded number of labels, and every lane gets one
+        copy of the cell. The table of lanes, which is broadcast, has one row per cell.
+        """
+        tasks, most_labels = settings.parallelism(entering.sparkSession), settings.CELL_EDGES.of(entering.sparkSession)
+        searches = F.approx_count_distinct(F.xxhash64(*_SEARCH), rsd=0.1)
+        worthwhile = F.least(searches / _LEAST_SEARCHES_PER_LANE, F.lit(tasks))
+        needed = F.ceil(F.greatest(worthwhile, F.count("*") / most_labels))
+        lanes = F.broadcast(entering.groupBy("cell").agg(needed.alias("lanes")))
+        visits = entering.join(lanes, "cell").withColumn("lane", F.pmod(F.xxhash64(*_SEARCH), "lanes"))
+        copies = self._graph.edges.join(lanes, "cell").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        lane = [F.col("cell"), F.col("lane")]
+        # Both sides stem from ``lanes``, and need columns of their own to be told apart.
+        sides = (rows.toDF(*rows.columns) for rows in (visits, copies))
+        visits, copies = (side.repartition(tasks, *lane).groupBy(*lane) for side in sides)
+        found = visits.cogroup(copies).applyInArrow(_visit, _OFFER_SCHEMA)
+        return found.withColumn("path", F.concat("path", "onward")).drop("onward")
+
+
 def shortest_paths(
     edges: DataFrame, trips: DataFrame, weights: Sequence[str], limit: float, keep_paths: bool = True
 ) -> DataFrame:
-    """``cost`` and ``path`` of the cheapest way for each distinct trip and ``weight``, if within ``limit``.
+    """A ``Router`` that is used once."""
+    with Scratch(edges.sparkSession, "paths") as scratch:
+        return store(Router(scratch, edges, weights).search(trips, limit, keep_paths), "paths")
 
-    ``trips`` has ``origin`` and ``destination``. ``edges`` has ``src``, ``dst``, a ``place`` that sorts nearby
-    edges together, and the columns named in ``weights``, which are not negative; null closes the edge.
-    """
-    lowest = (F.min(name).cast("double").alias(name) for name in weights)
-    graph = CellGraph(edges.groupBy("src", "dst").agg(F.min("place").alias("place"), *lowest))
-    state, labels = LoopState(edges.sparkSession, "paths"), _first_labels(trips, weights, limit)
-    if not keep_paths:
-        labels = labels.withColumn("path", F.lit(None).cast("array<bigint>"))
-    entrances, improved = Lookup(graph.entrances, "node"), True
-    while improved:
-        offers = _offers(entrances.join(labels.where("improved")).where("cell != found_in"), graph.cells)
-        labels, improved = state.save(_merged(labels, offers, limit), F.count_if("improved"))
-        entrances = graph.borders
-    return labels.where("node = destination").select(*_SEARCH, "cost", "path")
-
-
-def _first_labels(trips: DataFrame, weights: Sequence[str], limit: float) -> DataFrame:
-    searches = trips.select("origin", "destination").dropna().distinct()
-    return searches.withColumn("weight", F.explode(F.lit(list(weights)))).withColumns(
-        {
-            "node": F.col("origin"),
-            "cost": F.lit(0.0),
-            "path": F.array("origin"),
-            "found_in": F.lit(-1),
-            "improved": F.col("origin") != F.col("destination"),
-            "bound": F.lit(float(limit)),
-        }
-    )
-
-
-def _offers(entering: DataFrame, cells: DataFrame) -> DataFrame:
-    """New labels from those ``entering`` a cell.
-
-    A cell is visited in shards of whole searches, each bounded in its searches and in its labels. The shards of
-    a popular cell run in several lanes, and every lane gets one copy of the cell.
-    """
-    tasks, most_labels = settings.parallelism(entering.sparkSession), settings.CELL_EDGES.of(entering.sparkSession)
-    searches = F.approx_count_distinct(F.xxhash64(*_SEARCH), rsd=0.1)
-    shards = F.ceil(F.greatest(searches / _SEARCHES_PER_VISIT, F.count("*") / most_labels))
-    crowds = Lookup(entering.groupBy("cell", "weight").agg(shards.alias("shards")), "cell", "weight")
-    visits = (
-        crowds.join(entering)
-        .withColumn("shard", F.pmod(F.xxhash64(*_SEARCH), "shards"))
-        .withColumn("lane", F.col("shard") % tasks)
-        .repartition(tasks, *_LANE)
-        .groupBy(*_LANE, "shard")
-        .agg(F.collect_list(F.struct(*_SEARCH, "path", "cell", "bound", "node", "cost")).alias("labels"))
-    )
-    lanes = crowds.table.withColumn("lane", F.expr(f"explode(sequence(0, least(shards, {tasks}) - 1))"))
-    copies = lanes.join(cells.hint("merge"), "cell")
-    found = visits.join(copies.hint("merge"), _LANE).select("edges", "labels").mapInArrow(_visit_all, _OFFER_SCHEMA)
-    return found.withColumn("path", F.concat("path", "onward")).drop("onward")
-
-
-def _merged(labels: DataFrame, offers: DataFrame, limit: float) -> DataFrame:
-    """The best label per search and node, without those that can no longer beat a way already found."""
-    # On equal cost the known label stays, which keeps cycles of cost 0 out of the paths.
-    best = F.min(F.struct("cost", "improved", "path", "found_in")).alias("best")
-    cost_of_arrival = F.min(F.expr("if(node = destination, cost, NULL)")).over(Window.partitionBy(*_SEARCH))
-    return (
-        labels.drop("bound")
-        .withColumn("improved", F.lit(False))
-        .unionByName(offers.withColumn("improved", F.lit(True)))
-        .repartition(*_SEARCH)
-        .groupBy(*_SEARCH, "node")
-        .agg(best)
-        .select(*_SEARCH, "node", "best.*")
-        .withColumn("bound", F.coalesce(cost_of_arrival, F.lit(float(limit))))
-        .where("cost <= bound")
-        .withColumn("improved", F.expr("improved AND node != destination"))
-    )
-
-
-def _visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for edges, labels in unpacked(batches):
-        yield from _visit(edges.sort_by("src"), labels.sort_by([(name, "ascending") for name in (*_SEARCH, "node")]))
-
-
-def _visit(edges: pa.RecordBatch, labels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Spread sorted labels through one cell, as many searches at a time as there is room for."""
+
+def _merged(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    """The best label per search and node. On equal cost the known one stays, which keeps cycles out of the paths."""
+    known = labels.select(*_SEARCH, "node", "cost", F.lit(False).alias("is_new"))
+    both = known.unionByName(offers.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    return first_rows(both, [*_SEARCH, "node"], ["cost", "is_new", "found_in"], 1)
+
+
+def _still_of_use(labels: DataFrame, limit: float) -> DataFrame:
+    """The labels, with their search's ``bound``, that could still lead to a way better than the one found."""
+    bound = F.coalesce(F.min(F.expr("if(node = destination, cost, NULL)")), F.lit(float(limit))).alias("bound")
+    nearest = F.min(F.expr("if(node != destination, cost, NULL)")).alias("nearest")
+    searches = labels.where("is_new OR node = destination").groupBy(*_SEARCH).agg(bound, nearest)
+    return labels.join(searches.where("nearest <= bound").drop("nearest"), _SEARCH).where("cost <= bound")
+
+
+def _visit(labels: pa.Table, edges: pa.Table) -> pa.Table:
+    """Spread labels through one cell, as many searches at a time as there is room for."""
+    (edges,) = edges.sort_by([("src", "ascending"), ("dst", "ascending")]).combine_chunks().to_batches()
+    (labels,) = labels.sort_by([(name, "ascending") for name in (*_SEARCH, "node")]).combine_chunks().to_batches()
     ids = np.unique(np.concatenate([edges["src"], edges["dst"], labels["destination"]]))
     src, dst = np.searchsorted(ids, edges["src"]), np.searchsorted(ids, edges["dst"])
-    exits = np.unique(dst[np.asarray(edges["leads_out"])])
-    trips = np.column_stack([labels["origin"], labels["destination"]])
-    _, first_labels, search = np.unique(trips, axis=0, return_index=True, return_inverse=True)
-    at_once = min(len(first_labels), max(1, _SEARCH_ROOM // len(edges)))
-    searches = Searches(src, dst, np.asarray(edges[labels["weight"][0].as_py()]), len(ids), at_once)
-    for start, end in itertools.pairwise([*first_labels[::at_once], len(labels)]):
-        yield _spread(searches, labels[start:end], search[start:end] - search[start], ids, exits)
+    is_exit = np.bincount(dst[np.asarray(edges["leads_out"])], minlength=len(ids)) > 0
+    members = pa.table({"closed": edges["groups"].flatten(), "edge": pc.list_parent_indices(edges["groups"])})
+    offers = []
+    for weight in labels["weight"].unique():
+        own = labels.filter(pc.equal(labels["weight"], weight))
+        trips = np.array([own["origin"], own["destination"], own["closed"].dictionary_encode().indices])
+        is_first = np.append(True, np.diff(trips).any(axis=0))
+        at_once = min(is_first.sum(), max(1, _SEARCH_ROOM // len(edges)))
+        searches = Searches(src, dst, np.asarray(edges[weight.as_py()]), len(ids), at_once)
+        for start, end in itertools.pairwise([*np.flatnonzero(is_first)[::at_once], len(own)]):
+            offers.append(_spread(searches, own[start:end], is_first[start:end], ids, is_exit, members))
+    return pa.Table.from_batches(offers)
 
 
 def _spread(
-    searches: Searches, labels: pa.RecordBatch, search_of_label: np.ndarray, ids: np.ndarray, exits: np.ndarray
+    searches: Searches,
+    labels: pa.RecordBatch,
+    is_first: np.ndarray,
+    ids: np.ndarray,
+    is_exit: np.ndarray,
+    members: pa.Table,
 ) -> pa.RecordBatch:
     """Offer a label wherever a search has arrived, or can leave the cell before it would have."""
-    first_labels = np.unique(search_of_label, return_index=True)[1]
-    entries, goals = np.searchsorted(ids, labels["node"]), np.searchsorted(ids, labels["destination"])[first_labels]
-    searches.run(search_of_label, entries, labels["cost"].to_numpy(), goals, labels["bound"].to_numpy()[first_labels])
-
-    each = np.arange(len(goals))[:, None]
-    ends = np.column_stack([goals, np.tile(exits, (len(goals), 1))])
-    costs = searches.costs[each, ends]
-    search, end = np.nonzero((searches.came_from[each, ends] >= 0) & (costs <= costs[:, :1]))
-    entry, ways = searches.trace_back(search, ends[search, end])
+    trips, search_of_label = labels.filter(is_first), is_first.cumsum() - 1
+    entries, goals = np.searchsorted(ids, labels["node"]), np.searchsorted(ids, trips["destination"])
+    closures = pa.table({"closed": trips["closed"], "search": np.arange(len(trips))})
+    closures = closures.join(members, "closed", join_type="inner", use_threads=False)
+    closed = closures["search"].to_numpy(), closures["edge"].to_numpy()
+    entry_costs, bounds = labels["cost"].to_numpy(), trips["bound"].to_numpy()
+    search, end = searches.run(search_of_label, entries, entry_costs, goals, bounds, closed)
+
+    costs = searches.costs[search, end]
+    is_offered = (end == goals[search]) | (is_exit[end] & (costs < searches.costs[search, goals[search]]))
+    search, end = np.divmod(np.unique((search * len(ids) + end)[is_offered]), len(ids))
+    entry, ways = searches.trace_back(search, end)
 
     label = np.searchsorted(search_of_label * len(ids) + entries, search * len(ids) + entry)
     continued = labels.select([*_SEARCH, "path", "cell"]).take(label)
     onward = pa.ListArray.from_arrays(np.append(0, (ways >= 0).sum(axis=1).cumsum()), ids[ways[ways >= 0]])
     names = [*_SEARCH, "path", "found_in", "node", "cost", "onward"]
-    return pa.record_batch([*continued.columns, ids[ends[search, end]], costs[search, end], onward], names=names)
+    return pa.record_batch([*continued.columns, ids[end], searches.costs[search, end], onward], names=names)

@@ -8,7 +8,7 @@ from roadpulse.analytics import routing, streets
 from roadpulse.plans.inputs import LINKS_SQL, READINGS_SQL, STREETS_SQL, load_readings, street_key_sql
 from roadpulse.sources.dataset import load
 
-_TRIP_TABLES = ("trip_requests", "road_segments", "road_nodes", "speed_history")
+_TRIP_TABLES = ("trip_requests", "road_segments", "speed_history")
 
 
 def _measured_sql(condition: str) -> str:
@@ -86,3 +86,8 @@ SELECT request_id, d.metres AS direct_m, c.metres AS clear_m, c.metres - d.metre
 FROM trip_requests
 LEFT JOIN direct d ON d.origin = origin_node AND d.node = destination_node
 LEFT JOIN clear c ON c.origin = origin_node AND c.node = destination_node"""
+
+
+def street_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For planning road works: how many of the requested trips each street's closure would cut off or lengthen."""
+    return routing.closure_impact(load(spark, data_dir, "trip_requests"), load(spark, data_dir, "road_segments"))

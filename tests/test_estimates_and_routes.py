@@ -9,7 +9,7 @@ import pytest
 
 from roadpulse.analytics.indicators import jammed_avenue_counts
 from roadpulse.plans import indicators, network, routing
-from roadpulse.plans.inputs import READINGS_SQL
+from roadpulse.plans.inputs import READINGS_SQL, STREETS_SQL
 from tests.brute_force import assert_is_route, cheapest_costs, solved_pagerank
 from tests.comparison import rows_of, run_sql
 
@@ -75,3 +75,23 @@ def test_fastest_routes_are_fastest(case):
             assert row.route is None
         else:
             assert_is_route(row.route, edges, (origin, destination), seconds)
+
+
+@pytest.mark.parametrize(("session", "data"), [("splitting", "odd_town"), ("spark", "small_data")])
+def test_closing_each_street_in_turn(request, session, data):
+    spark, data_dir = map(request.getfixturevalue, (session, data))
+    listing = f"WITH {STREETS_SQL} SELECT street_key, list(segment_id) FROM carried GROUP BY ALL"
+    segments = rows_of(run_sql(data_dir, "SELECT segment_id, u, v, length_m FROM road_segments"))
+    trips = rows_of(run_sql(data_dir, "FROM trip_requests WHERE origin_node != destination_node"))
+
+    def distances(closed: list[int]) -> list[float]:
+        edges = [edge for segment_id, *edge in segments if segment_id not in closed]
+        return [cheapest_costs(edges, origin).get(destination, math.inf) for _, origin, destination in trips]
+
+    expected, usual = [], distances([])
+    for street, closed in sorted(rows_of(run_sql(data_dir, listing))):
+        growth = [now - before for before, now in zip(usual, distances(closed)) if before < math.inf]
+        longer = [metres for metres in growth if 0.001 < metres < math.inf]
+        expected.append((street, growth.count(math.inf), len(longer), pytest.approx(sum(longer))))
+    assert [tuple(row) for row in sorted(routing.street_closure_impact(spark, data_dir).collect())] == expected
+    assert any(row[2] for row in expected)

@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
-from roadpulse.operators import paths
+from roadpulse.operators import asof, paths
 from roadpulse.plans.catalog import QUERIES
-from roadpulse.workspace import checkpoint, new_folder, shared_folder
+from roadpulse.sources.files import Files
+from roadpulse.workspace import Scratch, checkpoint, new_folder, shared_folder
 
 
 @pytest.fixture
@@ -52,6 +53,25 @@ def test_whole_table_orders_and_range_joins_stay_distributed(splitting, odd_town
     assert not any(step in plan for step in ("SinglePartition", "CartesianProduct", "NestedLoopJoin"))
 
 
+def test_a_shuffled_lookup_computes_its_facts_once(as_if_large, odd_town, monkeypatch):
+    answered, answer_span = as_if_large.sparkContext.accumulator(0), asof._answer_span
+
+    def counting(*arguments):
+        for batch in answer_span(*arguments):
+            answered.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(asof, "_answer_span", counting)
+    assert len(QUERIES["hop_centrality_features"](as_if_large, odd_town).collect()) == answered.value
+
+
+def test_scratch_tables_are_removed_after_use(spark):
+    with Scratch(spark, "test") as scratch:
+        (path,) = scratch.store(spark.range(3).coalesce(1)).inputFiles()
+        assert Files(spark, path).exists(path)
+    assert not Files(spark, path).exists(path)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert checkpoint(spark.range(3)).count() == 3
@@ -66,4 +86,4 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_task_code_loads_where_the_package_is_not_installed():
     loader = "import pickle, sys; sys.modules['roadpulse'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(paths._visit_all), check=True)
+    subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(paths._visit), check=True)

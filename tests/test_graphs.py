@@ -12,16 +12,18 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.network import with_place
-from roadpulse.operators import cell_kernels
+from roadpulse.operators import cell_kernels, paths
 from roadpulse.operators.cells import CellGraph
 from roadpulse.operators.components import connected_components, strong_components
 from roadpulse.operators.pagerank import converged_pagerank, pagerank
 from roadpulse.operators.paths import shortest_paths
+from roadpulse.settings import CELL_EDGES
+from roadpulse.workspace import Scratch
 from tests.brute_force import assert_is_route, cheapest_costs, mutually_reachable, solved_pagerank
-from tests.helpers import frame
+from tests.helpers import frame, session_with
 
 NODES = range(-5, 145)
+TRIPS = "origin bigint, destination bigint"
 
 
 def town(random: Random) -> list[tuple[int, int]]:
@@ -88,8 +90,8 @@ def test_shortest_paths(splitting, name):
     closed = [(0, 71, None), (20, -4, None)]
     trips = {tuple(random.choices(range(-3, 90), k=2)) for _ in range(300)} | {(5, 5), (999, 999), (5, 999), (20, -4)}
     found = shortest_paths(
-        frame(splitting, weighted + closed, "src bigint, dst bigint, metres double").withColumn("place", F.col("src")),
-        frame(splitting, [*trips, *trips, (None, 1)], "origin bigint, destination bigint"),
+        frame(splitting, weighted + closed, "src bigint, dst bigint, metres double"),
+        frame(splitting, [*trips, *trips, (None, 1)], TRIPS),
         ["metres"],
         limit,
     ).collect()
@@ -102,11 +104,34 @@ def test_shortest_paths(splitting, name):
 
 
 def test_a_hub_does_not_make_its_targets_border_nodes(splitting):
-    ways = [(node, node + 1) for node in range(1, 200)] + [(0, node) for node in range(1, 200)]
-    nodes = frame(splitting, [(node, 0.0, node / 1_000, None) for node in range(201)], "road_nodes")
-    graph = CellGraph(with_place(frame(splitting, ways, "src bigint, dst bigint"), nodes))
-    assert graph.cells.select(F.max(F.size("edges"))).first()[0] == 60
-    assert graph.borders.row_count <= graph.cells.count() == 7
+    ids = Random(0).sample(range(1, 10**9), 200)
+    ways = [*zip(ids, ids[1:]), *((0, node) for node in ids)]
+    with Scratch(splitting, "test") as scratch:
+        graph = CellGraph(scratch, frame(splitting, ways, "src bigint, dst bigint"))
+        sizes = dict(graph.edges.groupBy("cell").count().collect())
+        assert (len(sizes), max(sizes.values())) == (7, 60)
+        assert graph.borders().count() < len(ids) / 6
+
+
+def test_routes_on_a_large_map_with_a_hub_take_few_steps(spark, monkeypatch):
+    random, side, steps, merge = Random(0), 40, [], paths._merged
+    ids = random.sample(range(1, 10**12), side * side)
+    streets = [(ids[n], ids[n + step]) for n in range(len(ids) - side) for step in (1, side)]
+    edges = [(*way, random.uniform(1, 2)) for street in streets for way in (street, street[::-1])]
+    edges += [(*way, 20.0) for node in random.sample(ids, 1_000) for way in ((0, node), (node, 0))]
+    trips = [(origin, random.choice(ids)) for origin in random.sample(ids, 4) for _ in range(50)]
+
+    def counting(*tables: DataFrame) -> DataFrame:
+        steps.append(len(steps))
+        return merge(*tables)
+
+    monkeypatch.setattr(paths, "_merged", counting)
+    session = session_with(spark, {CELL_EDGES.key: "5000"})
+    tables = frame(session, edges, "src bigint, dst bigint, km double"), frame(session, trips, TRIPS)
+    found = {(row.origin, row.destination): row.cost for row in shortest_paths(*tables, ["km"], 99).collect()}
+    costs = {origin: cheapest_costs(edges, origin) for origin in {trip[0] for trip in trips}}
+    assert found == pytest.approx({trip: costs[trip[0]][trip[1]] for trip in trips})
+    assert 1 < len(steps) < 12
 
 
 small_graphs = st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11), st.sampled_from([0.0, 1.0, 2.5])), min_size=1)
