@@ -57,15 +57,15 @@ class Neighborhoods:
         question = Question("avenue", "congestion_index", CONGESTION_LAGS, self._distances)
         self._graph = GraphAsOf(downstream(avenue_links, hops), question)
 
-    def describe(self, readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """Each reading's avenue, order, time and index, with its features; ``earlier`` readings only give values.
+    def describe(self, readings: DataFrame, earlier: DataFrame | None = None, carried: Sequence[str] = ()) -> DataFrame:
+        """Each reading's avenue, order, time, index, ``carried`` columns and features; ``earlier`` ones give values.
 
         * ``lag1`` to ``lag3``: the avenue's own previous indexes, 0 where there is none.
         * ``neighbor_<n>hop``, ``seen_<n>hop``: the mean (0 of none) and the number of the values n links away.
         * ``neighbor_congestion``, ``worst_congestion``, ``avenues_seen``: the mean, the greatest and the number
           of all the values, to which the own avenue always adds its first lag.
         """
-        kept = dict.fromkeys(["avenue", *self._order, "event_time", "congestion_index"])
+        kept = dict.fromkeys(["avenue", *self._order, "event_time", "congestion_index", *carried])
         total = " + ".join(f"sum_{n}hop" for n in self._distances)
         seen = " + ".join(f"seen_{n}hop" for n in self._distances)
         features = {

@@ -19,7 +19,9 @@ _OPTION_HELP = {
     "input_feed": f"the feed of reading messages: {_FEED}",
     "serving_feed": f"the feed of enriched readings: {_FEED}",
     "alert_feed": f"the feed of alerts: {_FEED}",
-    "sink": f"where the rows go: 'console', {_FEED}",
+    "sink": f"where the rows are stored: {_FEED}; 'preview' prints a few of each batch and keeps none",
+    "ledger": "the folder in which ingestion notes what it has published",
+    "serving_interval": "time between deliveries to the serving feed",
     "history": "a history table, the speed layer's lake, the master table or a gold table",
     "checkpoint": "the folder in which the job keeps its position and its memory",
     "interval": f"time between micro-batches, such as '1 minute'; '{streams.ONCE}' catches up and stops",

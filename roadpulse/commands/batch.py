@@ -26,10 +26,12 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
         result.show(truncate=False)
 
 
-def ingest(spark: SparkSession, *, responses: str, points: str, input_feed: str, failed_calls: str) -> None:
+def ingest(
+    spark: SparkSession, *, responses: str, points: str, input_feed: str, failed_calls: str, ledger: str
+) -> None:
     """Publish the new successful calls of the pollers' log as reading messages."""
     log, watched = read_as(spark, responses, "flow_responses"), read_as(spark, points, "watch_points")
-    publish_calls(log, watched, open_feed(input_feed), failed_calls)
+    publish_calls(log, watched, open_feed(input_feed), failed_calls, ledger)
 
 
 def run_layers(

@@ -8,9 +8,9 @@ from roadpulse.models import online
 from roadpulse.sources.dataset import read_as, read_history
 from roadpulse.sources.feeds import open_feed
 from roadpulse.sources.sinks import open_sink
-from roadpulse.streaming import alerts, dashboard, enrichment, learner, resends, scoring, speed_layer, tables
+from roadpulse.streaming import alerts, consumer, dashboard, enrichment, learner, resends, scoring, speed_layer, tables
 from roadpulse.streaming.runtime import Schedule, wait_for
-from roadpulse.streaming.speed_layer import LAKE_INTERVAL
+from roadpulse.streaming.speed_layer import LAKE_INTERVAL, SERVING_INTERVAL
 
 ONCE = "once"
 _EACH_MINUTE = "1 minute"
@@ -24,12 +24,21 @@ def run_speed_layer(
     lake: str | None = None,
     serving_feed: str | None = None,
     interval: str = LAKE_INTERVAL,
+    serving_interval: str = SERVING_INTERVAL,
 ) -> None:
-    """Enrich the messages, and deliver them to the lake, to the serving feed, or to both."""
+    """Enrich the messages, serve them at once, and append them to the lake at its own interval."""
     if not (lake or serving_feed):
         raise SystemExit("Give a --lake, a --serving-feed or both.")
     serving = open_feed(serving_feed) if serving_feed else None
-    wait_for(speed_layer.start(spark, open_feed(source), lake, serving, _schedule(checkpoint, interval)))
+    intervals = (None, None) if interval == ONCE else (interval, serving_interval)
+    wait_for(*speed_layer.start(spark, open_feed(source), lake, serving, checkpoint, *intervals))
+
+
+def record_receipts(
+    spark: SparkSession, *, serving_feed: str, table: str, checkpoint: str, interval: str = _EACH_MINUTE
+) -> None:
+    """Keep the served messages in a table, numbered in the order in which a consumer receives them."""
+    wait_for(consumer.start(spark, open_feed(serving_feed), table, _schedule(checkpoint, interval)))
 
 
 def validate(
@@ -53,6 +62,29 @@ def feed_dashboard(
     wait_for(dashboard.start(spark, open_feed(serving_feed), views, _schedule(checkpoint, interval)))
 
 
+def show_shadows(
+    spark: SparkSession, *, source: str, links: str, views: str, checkpoint: str, interval: str = _EACH_MINUTE
+) -> None:
+    """Keep the dashboard's view of measured congestion beside the online model's prediction."""
+    graph = read_as(spark, links, "avenue_links")
+    wait_for(learner.start_shadow_view(open_feed(source), graph, views, _schedule(checkpoint, interval)))
+
+
+def show_ghosts(
+    spark: SparkSession,
+    *,
+    source: str,
+    model: str,
+    sink: str,
+    views: str,
+    checkpoint: str,
+    interval: str = _EACH_MINUTE,
+) -> None:
+    """Forecast each reading's congestion 15 minutes ahead, and keep the dashboard's view of ghost columns."""
+    output, schedule = open_sink(sink, scoring.GHOST_SCHEMA), _schedule(checkpoint, interval)
+    wait_for(scoring.start_ghosts(spark, open_feed(source), model, output, views, schedule))
+
+
 def track_state(spark: SparkSession, *, source: str, table: str, checkpoint: str, interval: str = _EACH_MINUTE) -> None:
     """Keep a table of each avenue's present state."""
     wait_for(tables.start_latest_state(spark, open_feed(source), table, _schedule(checkpoint, interval)))
@@ -90,7 +122,7 @@ def learn_online(
     source: str,
     links: str,
     checkpoint: str,
-    sink: str = "console",
+    sink: str,
     warm_start: str | None = None,
     interval: str = _EACH_MINUTE,
 ) -> None:
@@ -100,13 +132,28 @@ def learn_online(
     wait_for(learner.start(open_feed(source), graph, output, _schedule(checkpoint, interval), weights))
 
 
+def compare_starts(
+    spark: SparkSession,
+    *,
+    source: str,
+    links: str,
+    model: str,
+    sink: str,
+    checkpoint: str,
+    interval: str = _EACH_MINUTE,
+) -> None:
+    """Run the online model from saved weights beside one that starts from zero, and emit both predictions."""
+    graph, output = read_as(spark, links, "avenue_links"), open_sink(sink, learner.COMPARISON_SCHEMA)
+    wait_for(learner.start_comparison(open_feed(source), graph, model, output, _schedule(checkpoint, interval)))
+
+
 def score_forest(
     spark: SparkSession,
     *,
     source: str,
     model: str,
     checkpoint: str,
-    sink: str = "console",
+    sink: str,
     interval: str = _EACH_MINUTE,
 ) -> None:
     """Forecast each reading's speed 30 minutes ahead with the saved random forest."""
@@ -120,7 +167,7 @@ def score_boosted(
     source: str,
     model: str,
     checkpoint: str,
-    sink: str = "console",
+    sink: str,
     interval: str = _EACH_MINUTE,
 ) -> None:
     """Give each reading the speed that the saved boosted model expects of it."""
@@ -135,12 +182,12 @@ def score_graph_network(
     links: str,
     model: str,
     checkpoint: str,
-    sink: str = "console",
+    table: str,
     interval: str = _EACH_MINUTE,
 ) -> None:
-    """Forecast every avenue's congestion with the saved graph network."""
-    graph, output = read_as(spark, links, "avenue_links"), open_sink(sink, scoring.NETWORK_SCHEMA)
-    wait_for(scoring.start_network(open_feed(source), graph, model, output, _schedule(checkpoint, interval)))
+    """Keep a table of every avenue's congestion as forecast by the saved graph network."""
+    graph = read_as(spark, links, "avenue_links")
+    wait_for(scoring.start_network(open_feed(source), graph, model, table, _schedule(checkpoint, interval)))
 
 
 def alert_jams(
@@ -166,7 +213,7 @@ def warn_of_jams(
     model: str,
     alert_feed: str,
     checkpoint: str,
-    sink: str = "console",
+    sink: str,
     interval: str = _EACH_MINUTE,
 ) -> None:
     """Publish a warning for the readings whose avenue is expected to be jammed 30 minutes later."""

@@ -24,6 +24,11 @@ def train_horizons(spark: SparkSession, *, history: str, model: str) -> None:
     outlook.forecast_last_week(_readings(spark, history), model)
 
 
+def train_ghosts(spark: SparkSession, *, history: str, model: str) -> None:
+    """Fit the model behind the map's ghost columns: congestion 15 minutes ahead from a single reading."""
+    outlook.GhostModel.fit(_readings(spark, history)).save(spark, model)
+
+
 def train_jam_risk(spark: SparkSession, *, history: str, model: str) -> None:
     """Fit the risk that a flowing avenue jams within 30 minutes, and test it on the last week."""
     jam_risk.assess_last_week(_readings(spark, history), model)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from roadpulse.jobs import gold, ingest
 from roadpulse.sources.feeds import open_feed
 from roadpulse.streaming import speed_layer
-from roadpulse.streaming.runtime import Schedule, wait_for
 
 
 @dataclass(frozen=True)
@@ -26,9 +25,14 @@ class Locations:
         return cls(*(f"{folder}/{location.name}" for location in fields(cls)))
 
 
+def run_live_path(responses: DataFrame, watch_points: DataFrame, at: Locations) -> None:
+    """Carry the calls that are new over the input feed to the lake and the serving feed."""
+    spark, input_feed = responses.sparkSession, open_feed(at.input_feed)
+    ingest.publish_calls(responses, watch_points, input_feed, at.failed_calls, f"{at.checkpoint}/ledger")
+    speed_layer.catch_up(spark, input_feed, at.lake, open_feed(at.serving_feed), at.checkpoint)
+
+
 def run_layers(responses: DataFrame, watch_points: DataFrame, at: Locations) -> DataFrame:
     """Carry the calls that are new through every layer, and return the rewritten gold table."""
-    spark, input_feed = responses.sparkSession, open_feed(at.input_feed)
-    ingest.publish_calls(responses, watch_points, input_feed, at.failed_calls)
-    wait_for(speed_layer.start(spark, input_feed, at.lake, open_feed(at.serving_feed), Schedule(at.checkpoint)))
-    return gold.overwrite(speed_layer.lake_table(at.lake).read(spark), at.gold)
+    run_live_path(responses, watch_points, at)
+    return gold.overwrite(speed_layer.lake_table(at.lake).read(responses.sparkSession), at.gold)

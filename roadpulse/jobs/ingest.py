@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.calls import call_readings, read_calls
 from roadpulse.analytics.readings import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
-from roadpulse.functions import payloads
-from roadpulse.sources.feeds import Feed
-from roadpulse.sources.table import Table
-from roadpulse.workspace import checkpoint
+from roadpulse.functions import clock, payloads
+from roadpulse.sources.feeds import MESSAGE_SCHEMA, Feed
+from roadpulse.sources.files import Files
+from roadpulse.sources.table import ChangeId, Table
+from roadpulse.workspace import checkpoint_and_measure
 
 READING_SCHEMA = f"response_id bigint, {PAYLOAD_SCHEMA}"
 FAILURE_SCHEMA = (
@@ -18,13 +22,49 @@ FAILURE_SCHEMA = (
 )
 
 
-def publish_calls(responses: DataFrame, watch_points: DataFrame, feed: Feed, failures_path: str) -> None:
-    """Publish one message per successful call and record the failed ones. Calls seen before are skipped."""
-    calls = checkpoint(read_calls(responses))
+def publish_calls(
+    responses: DataFrame, watch_points: DataFrame, feed: Feed, failures_path: str, ledger_path: str
+) -> None:
+    """Publish one message per successful call and record the failed ones. Calls seen before are skipped.
+
+    Only the days on which the calls were made are looked up, and the feed is never read, so its retention does not
+    matter. Days of the ledger that no log will offer again may be expired.
+    """
+    spark, dated = responses.sparkSession, read_calls(responses).withColumn("day", clock.utc_date("received_at"))
+    calls, days = checkpoint_and_measure(dated, F.to_json(F.collect_set("day")))
     messages = call_readings(calls, watch_points).select(
         F.col("response_id").alias("message_id"),
         F.col("received_at").alias("arrived_at"),
         payloads.encode("response_id", *PAYLOAD_FIELDS).alias("payload"),
     )
-    feed.publish(messages.join(feed.published_ids(responses.sparkSession), "message_id", "left_anti"))
-    Table(failures_path, FAILURE_SCHEMA).append_missing(calls.where(F.isnotnull("failure")), "response_id")
+    _Ledger(spark, ledger_path, feed).publish_new(messages, json.loads(days))
+    failures = Table(failures_path, f"{FAILURE_SCHEMA}, day date", ("day",))
+    recorded = _of_days(spark, failures, json.loads(days))
+    failures.append(calls.where(F.isnotnull("failure")).join(recorded, "response_id", "left_anti"))
+
+
+class _Ledger:
+    """The messages given to a feed, by day. A delivery is entered first, so that it can be finished after a crash."""
+
+    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+        self._table = Table(path, f"{MESSAGE_SCHEMA}, delivery string, day date", ("day",))
+        self._spark, self._feed, self._files, self._note = spark, feed, Files(spark, path), f"{path}/_under_way"
+
+    def publish_new(self, messages: DataFrame, days: list[str]) -> None:
+        self._finish_delivery()
+        delivery = uuid.uuid4().hex
+        new = messages.join(_of_days(self._spark, self._table, days), "message_id", "left_anti")
+        self._files.write_text(self._note, json.dumps([delivery, days]))
+        self._table.append(new.withColumns({"delivery": F.lit(delivery), "day": clock.utc_date("arrived_at")}))
+        self._finish_delivery()
+
+    def _finish_delivery(self) -> None:
+        if under_way := self._files.read_text(self._note):
+            delivery, days = json.loads(under_way)
+            entered = _of_days(self._spark, self._table, days).where(F.col("delivery") == delivery)
+            self._feed.publish(entered, ChangeId("ingest", delivery))
+            self._files.write_text(self._note, "")
+
+
+def _of_days(spark: SparkSession, table: Table, days: list[str]) -> DataFrame:
+    return table.recover(spark).read(spark).where(F.col("day").cast("string").isin(days))

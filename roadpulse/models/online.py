@@ -7,11 +7,13 @@ are multiplied in a task, which leaves one matrix per day of the calendar to be
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import CONGESTION_LAGS
@@ -36,6 +38,17 @@ HISTORY_SCHEMA = (
     "weights_before array<double>, weights array<double>, rmse_before double"
 )
 
+_log = logging.getLogger(__name__)
+
+
+class OpenMinute(NamedTuple):
+    """The last minute that a stream has seen: each model's ``weights`` before it, its start and its sums so far."""
+
+    weights: Mapping[str, Sequence[float]]
+    micros: int | None = None
+    readings: int = 0
+    products: Sequence[float] = ()
+
 
 def with_day_cycle(readings: DataFrame) -> DataFrame:
     """Add the time of day as a point on a circle: ``hour_sin`` and ``hour_cos``."""
@@ -48,14 +61,46 @@ def as_examples(features: DataFrame, batch_time: str) -> DataFrame:
     return with_day_cycle(features).withColumn("batch_start", clock.slot_start(batch_time, clock.MINUTE))
 
 
-def minute_sums(examples: DataFrame, carried: DataFrame | None = None) -> DataFrame:
-    """Per minute, its ``readings`` and the sums of ``products``; ``carried`` sums are added to them."""
+def minute_sums(examples: DataFrame) -> DataFrame:
+    """Per minute, its ``readings`` and the sums of ``products``."""
     terms = [_term(name) for name in _TERMS]
-    sums = _added_up(examples, "1", [f"{terms[row]} * {terms[column]}" for row, column in zip(*_UPPER)])
-    if carried is None:
-        return sums
-    both = sums.unionByName(carried.select(sums.columns))
-    return _added_up(both, "readings", [f"products[{i}]" for i in range(len(_UPPER[0]))])
+    sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*_UPPER))
+    return examples.groupBy("batch_start").agg(F.count("*").alias("readings"), F.expr(f"array({sums}) AS products"))
+
+
+def continue_learning(examples: DataFrame, opened: OpenMinute) -> tuple[DataFrame, OpenMinute]:
+    """Add ``actual_congestion`` and each model's prediction to examples that follow on from the ``opened`` minute.
+
+    This is for a stream. However many messages its batch has, they arrived within few minutes, so the minutes' sums
+    are collected and their weights broadcast: 300 bytes a minute, or 13 MB for a backlog of a whole month.
+    """
+    in_micros = minute_sums(examples).withColumn("batch_start", F.unix_micros("batch_start"))
+    sums = in_micros.toArrow().sort_by("batch_start")
+    examples = examples.withColumn("actual_congestion", F.col("congestion_index"))
+    if not len(sums):
+        return examples.withColumns(dict.fromkeys(opened.weights, F.lit(0.0))), opened
+    if opened.readings:
+        carried = {"batch_start": [opened.micros], "readings": [opened.readings], "products": [opened.products]}
+        sums = pa.concat_tables([pa.table(carried, sums.schema), sums])
+    starts, firsts = np.unique(sums["batch_start"].to_numpy(), return_index=True)
+    readings = np.add.reduceat(sums["readings"].to_numpy(), firsts)
+    products = np.add.reduceat(as_matrix(sums["products"].combine_chunks()), firsts)
+    minutes = pa.table({"batch_start": starts, "readings": readings, "products": list(products)})
+
+    states = {name: np.array([*weights, -1.0]) for name, weights in opened.weights.items()}
+    before = {name: _replay(minutes, state)["weights_before"] for name, state in states.items()}
+    by_minute = examples.sparkSession.createDataFrame(pa.table({"minute": starts, **before}))
+    weighted = examples.join(F.broadcast(by_minute), F.unix_micros("batch_start") == F.col("minute")).drop("minute")
+    weights = {name: column[-1].as_py() for name, column in before.items()}
+    still_open = OpenMinute(weights, int(starts[-1]), int(readings[-1]), products[-1].tolist())
+    return weighted.withColumns({name: _prediction(name) for name in before}), still_open
+
+
+def report_errors(predictions: DataFrame, *columns: str) -> dict[str, float | None]:
+    """Log and return the root mean squared error of each prediction column."""
+    errors = predictions.agg(*(rmse(name, "actual_congestion").alias(name) for name in columns)).first().asDict()
+    _log.info("RMSE in index points: %s", errors)
+    return errors
 
 
 def weight_history(sums: DataFrame, start: Sequence[float] = ZERO_WEIGHTS) -> DataFrame:
@@ -94,8 +139,7 @@ def load_weights(spark: SparkSession, model_path: str) -> list[float]:
 def shadow_predictions(examples: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``actual_congestion``, and ``predicted_congestion`` by the weights from before the example's minute."""
     weighted = lookup_join(examples, history.select("batch_start", "weights_before"), "batch_start")
-    score = " + ".join(f"weights_before[{i}] * {_term(name)}" for i, name in enumerate(FEATURES))
-    predicted = F.expr(score) * _SCALES["congestion_index"]
+    predicted = _prediction("weights_before")
     return weighted.withColumns({"actual_congestion": F.col("congestion_index"), "predicted_congestion": predicted})
 
 
@@ -114,9 +158,9 @@ def _term(name: str) -> str:
     return f"({name} / {_SCALES[name]})"
 
 
-def _added_up(rows: DataFrame, readings: str, products: Sequence[str]) -> DataFrame:
-    sums = ", ".join(f"sum({product})" for product in products)
-    return rows.groupBy("batch_start").agg(F.expr(f"sum({readings}) AS readings"), F.expr(f"array({sums}) AS products"))
+def _prediction(weights: str) -> Column:
+    score = " + ".join(f"{weights}[{i}] * {_term(name)}" for i, name in enumerate(FEATURES))
+    return F.expr(score) * _SCALES["congestion_index"]
 
 
 def _steps(minutes: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -8,20 +8,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.features import minutes_away
-from roadpulse.analytics.readings import TIME_ORDER
+from roadpulse.analytics.readings import TIME_ORDER, avenue_series
 from roadpulse.functions import clock
 from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import ELEVATION_PER_POINT, traffic_status
 from roadpulse.models import signals
 from roadpulse.models.evaluation import rmse, split_last_week
-from roadpulse.models.parameters import save_parameters
-from roadpulse.models.signals import RECENT
+from roadpulse.models.linear import LinearModel
+from roadpulse.models.parameters import load_parameters, save_parameters
+from roadpulse.models.signals import PRESENT, RECENT
 from roadpulse.operators.ranking import last_rows
 from roadpulse.workspace import checkpoint
 
@@ -90,3 +91,29 @@ def ghost_layer(readings: DataFrame) -> DataFrame:
             traffic_status("predicted_congestion").alias("predicted_status"),
         )
     )
+
+
+@dataclass(frozen=True)
+class GhostModel:
+    """Congestion a quarter of an hour ahead from one reading alone, so that no cut or delay of a stream matters."""
+
+    change: LinearModel
+
+    @classmethod
+    def fit(cls, readings: DataFrame) -> GhostModel:
+        later = minutes_away(GHOST_MINUTES, "congestion_index")
+        examples = signals.with_present_inputs(avenue_series(readings).with_earliest_after(later_index=later).rows)
+        return cls(PRESENT.fit_regression(PRESENT.pool(examples, f"{signals.load_of('later_index')} - load")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> GhostModel:
+        return cls(LinearModel(**load_parameters(spark, path)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_parameters(spark, path, asdict(self.change))
+
+    def apply(self, readings: DataFrame) -> DataFrame:
+        """Add ``predicted_congestion`` and the ``ghost_elevation`` at which the map draws it."""
+        predicted = 100 * (F.col("load") + self.change.score())
+        ghost = [predicted.alias("predicted_congestion"), (predicted * ELEVATION_PER_POINT).alias("ghost_elevation")]
+        return signals.with_present_inputs(readings).select(*readings.columns, *ghost)

@@ -7,12 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse import settings
 from roadpulse.analytics.readings import CORE_FIELDS, parse_messages, usable_readings
 from roadpulse.operators.pieces import spread
 from roadpulse.sources.dataset import load, table_path
 from roadpulse.sources.feeds import Feed, FolderFeed
 from roadpulse.streaming import speed_layer
-from roadpulse.streaming.replay import replay
+from roadpulse.streaming.replay import arrival_portions, replay
 from roadpulse.streaming.runtime import Schedule, wait_for
 from roadpulse.workspace import checkpoint, new_folder
 
@@ -34,6 +35,13 @@ def load_call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "flow_responses"), "response_id")
 
 
+def call_log_portions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The pollers' log cut in time, as ingestion would find it on successive runs."""
+    log = load(spark, data_dir, "flow_responses")
+    portions = arrival_portions(log, max(2, settings.REPLAY_BATCHES.of(spark)), "received_at")
+    return [spread(portion, "response_id") for portion in portions]
+
+
 def load_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable readings among the stored messages, parsed once."""
     parsed = parse_messages(load_messages(spark, data_dir), CORE_FIELDS)
@@ -60,7 +68,7 @@ def fill_serving_feed(spark: SparkSession, data_dir: str) -> FolderFeed:
     """A new serving feed to which the speed layer has published all the messages."""
     folder = new_folder(spark, "serving")
     serving = FolderFeed(f"{folder}/feed")
-    stream_unordered(data_dir, folder, lambda feed, when: speed_layer.start(spark, feed, None, serving, when))
+    stream_unordered(data_dir, folder, lambda feed, when: speed_layer.start_serving(spark, feed, serving, when))
     return serving
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.jobs import compaction, gold, ingest, master
-from roadpulse.jobs.end_to_end import Locations, run_layers
+from roadpulse.jobs.end_to_end import Locations, run_layers, run_live_path
 from roadpulse.jobs.serving_view import ServingView
 from roadpulse.plans.inputs import (
     CALLS_SQL,
@@ -16,6 +16,7 @@ from roadpulse.plans.inputs import (
     INDEX_SQL,
     MESSAGES_SQL,
     READINGS_SQL,
+    call_log_portions,
     fill_serving_feed,
     load_call_log,
     load_messages,
@@ -25,7 +26,7 @@ from roadpulse.plans.inputs import (
 from roadpulse.sources.dataset import SCHEMAS, load
 from roadpulse.sources.feeds import FolderFeed, from_messages
 from roadpulse.sources.table import Table
-from roadpulse.streaming import speed_layer
+from roadpulse.streaming import consumer, speed_layer
 from roadpulse.streaming.replay import replay
 from roadpulse.streaming.runtime import Schedule, wait_for
 from roadpulse.streaming.speed_layer import DATE_PARTS
@@ -37,7 +38,7 @@ def feed_ingest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "ingest")
     feed = FolderFeed(f"{folder}/feed")
     responses, points = load_call_log(spark, data_dir), load(spark, data_dir, "watch_points")
-    ingest.publish_calls(responses, points, feed, f"{folder}/failed_calls")
+    ingest.publish_calls(responses, points, feed, f"{folder}/failed_calls", f"{folder}/ledger")
     return from_messages(feed.read(spark), ingest.READING_SCHEMA).drop("arrived_at", "value")
 
 
@@ -156,6 +157,30 @@ SELECT avenue, received_at::DATE AS event_date, hour(received_at)::INT AS hour,
 FROM calls LEFT JOIN watch_points USING (avenue) WHERE succeeded GROUP BY ALL"""
 
 
+def feed_to_serving_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the pollers' log to a consumer in several runs, and return the messages as numbered on receipt."""
+    folder, points = new_folder(spark, "live-path"), load(spark, data_dir, "watch_points")
+    at, receipts = Locations.under(folder), f"{folder}/receipts"
+    for responses in call_log_portions(spark, data_dir):
+        run_live_path(responses, points, at)
+        wait_for(consumer.start(spark, FolderFeed(at.serving_feed), receipts, Schedule(f"{at.checkpoint}/consumer")))
+    return speed_layer.decode_served(consumer.receipt_table(receipts).read(spark)).select(
+        F.col("message_id").alias("response_id"),
+        "position",
+        "avenue",
+        "coords",
+        clock.from_epoch("timestamp").alias("event_time"),
+        "congestion_index",
+    )
+
+
+FEED_TO_SERVING_RUN_SQL = f"""
+WITH {CALLS_SQL}
+SELECT response_id, row_number() OVER (ORDER BY received_at, response_id) AS position, avenue, coords,
+       date_trunc('second', received_at) AS event_time, {INDEX_SQL} AS congestion_index
+FROM calls LEFT JOIN watch_points USING (avenue) WHERE succeeded"""
+
+
 def master_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history as the master table, merge the messages into it, and return the result."""
     folder = new_folder(spark, "master")
@@ -213,4 +238,4 @@ GROUP BY ALL"""
 
 
 def _catch_up(spark: SparkSession, source: FolderFeed, at: Locations) -> None:
-    wait_for(speed_layer.start(spark, source, at.lake, FolderFeed(at.serving_feed), Schedule(at.checkpoint)))
+    speed_layer.catch_up(spark, source, at.lake, FolderFeed(at.serving_feed), at.checkpoint)

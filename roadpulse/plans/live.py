@@ -54,7 +54,7 @@ def latest_state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "latest-state")
     path = f"{folder}/table"
     stream_in_order(spark, data_dir, folder, lambda feed, when: tables.start_latest_state(spark, feed, path, when))
-    return tables.state_table(path).read(spark).drop("bucket")
+    return tables.state_table(path).read(spark).drop("timestamp", "bucket")
 
 
 LATEST_STATE_UPSERT_STREAM_SQL = f"""

@@ -18,10 +18,13 @@ from roadpulse.sources.dataset import load
 from roadpulse.sources.feeds import ARRIVAL_ORDER
 from roadpulse.sources.table import Table
 from roadpulse.streaming import learner
+from roadpulse.streaming.dashboard import read_view
 from roadpulse.workspace import checkpoint, new_folder
 
+_ZEROS_SQL = "[0, 0, 0, 0, 0, 0]::DOUBLE[]"
 
-def _descent_sql(batch_time: str) -> str:
+
+def _descent_sql(batch_time: str, start: str = _ZEROS_SQL) -> str:
     """``descent``: the weights after each numbered minute, one plain gradient step at a time."""
     updated = ", ".join(f"w[{i}] - 0.01 * avg((list_dot_product(w, x) - y) * x[{i}])" for i in range(1, 7))
     return f"""examples AS MATERIALIZED (
@@ -30,16 +33,19 @@ def _descent_sql(batch_time: str) -> str:
            [lag1 / 100, lag2 / 100, lag3 / 100, neighbor_congestion / 100, hour_sin, hour_cos] AS x
     FROM around),
 descent(done, w, error) AS (
-    SELECT 0, [0, 0, 0, 0, 0, 0]::DOUBLE[], NULL::DOUBLE
+    SELECT 0, {start}, NULL::DOUBLE
     UNION ALL
     SELECT done + 1, [{updated}], sqrt(avg((list_dot_product(w, x) - y) ** 2))
     FROM descent JOIN examples ON batch = done + 1 GROUP BY done, w)"""
 
 
-_SHADOWS_SQL = f"""{MESSAGES_SQL}, {neighborhood_sql("live", "arrived_at, message_id")},
-{_descent_sql("arrived_at")},
+def _shadows_sql(start: str = _ZEROS_SQL) -> str:
+    """``shadows``: every usable message with its prediction by a learner that starts from the given weights."""
+    return f"""{MESSAGES_SQL}, {neighborhood_sql("live", "arrived_at, message_id")},
+{_descent_sql("arrived_at", start)},
 shadows AS (
-    SELECT n, message_id, avenue, batch_start, 100 * y AS actual, 100 * list_dot_product(w, x) AS predicted
+    SELECT n, message_id, avenue, coords, "timestamp", current_speed, batch_start, 100 * y AS actual,
+           100 * list_dot_product(w, x) AS predicted
     FROM examples JOIN descent ON batch = done + 1)"""
 
 
@@ -66,11 +72,46 @@ def online_learner_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONLINE_LEARNER_STREAM_SQL = f"""
-WITH RECURSIVE {_SHADOWS_SQL}
+WITH RECURSIVE {_shadows_sql()}
 SELECT message_id, avenue, batch_start, actual AS actual_congestion, predicted AS predicted_congestion
 FROM shadows"""
 
 
+def warm_started_learner_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a warm start gains: every usable message as predicted from zero and from the history's last weights."""
+    folder, links = new_folder(spark, "warm-start"), load(spark, data_dir, "avenue_links")
+    model, output = f"{folder}/model", Table(f"{folder}/output", learner.COMPARISON_SCHEMA)
+    online.train(load_readings(spark, data_dir), links, model)
+    stream_in_order(
+        spark, data_dir, folder, lambda feed, when: learner.start_comparison(feed, links, model, output, when)
+    )
+    online.report_errors(output.read(spark), "cold_prediction", "warm_prediction")
+    return output.read(spark)
+
+
+WARM_STARTED_LEARNER_STREAM_SQL = f"""
+WITH learnt AS (SELECT coalesce(arg_max(weights, batch_start), {_ZEROS_SQL}) FROM ({SGD_WEIGHT_HISTORY_SQL})),
+cold AS (WITH RECURSIVE {_shadows_sql()} FROM shadows),
+warm AS (WITH RECURSIVE {_shadows_sql("(FROM learnt)")} FROM shadows)
+SELECT message_id, cold.avenue, cold.actual AS actual_congestion, cold.predicted AS cold_prediction,
+       warm.predicted AS warm_prediction
+FROM cold JOIN warm USING (message_id)"""
+
+
+def dashboard_shadow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's live view of each avenue's newest congestion beside what the learner had expected."""
+    folder, links = new_folder(spark, "shadow-view"), load(spark, data_dir, "avenue_links")
+    views = f"{folder}/views"
+    stream_in_order(spark, data_dir, folder, lambda feed, when: learner.start_shadow_view(feed, links, views, when))
+    return read_view(spark, views, learner.SHADOW_VIEW).drop("timestamp")
+
+
+DASHBOARD_SHADOW_STREAM_SQL = f"""
+WITH RECURSIVE {_shadows_sql()}
+SELECT avenue, message_id, coords, current_speed, actual AS actual_congestion, predicted AS shadow_congestion
+FROM shadows QUALIFY row_number() OVER (PARTITION BY avenue ORDER BY "timestamp" DESC, message_id DESC) = 1"""
+
+
 def shadow_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each avenue's last measured and predicted congestion, and how far off the model has been there."""
     neighborhoods = Neighborhoods(load(spark, data_dir, "avenue_links"), ARRIVAL_ORDER)
@@ -80,7 +121,7 @@ def shadow_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHADOW_PREDICTION_ERROR_SQL = f"""
-WITH RECURSIVE {_SHADOWS_SQL}
+WITH RECURSIVE {_shadows_sql()}
 SELECT avenue, count(*) AS messages, arg_max(actual, n) AS actual_congestion,
        arg_max(predicted, n) AS shadow_congestion, sqrt(avg((predicted - actual) ** 2)) AS rmse
 FROM shadows GROUP BY avenue"""

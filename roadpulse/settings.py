@@ -25,6 +25,8 @@ CELL_EDGES = Setting("spark.roadpulse.cellEdges", 250_000)
 BLOCK_PAIRS = Setting("spark.roadpulse.blockPairs", 1_000_000)
 # Micro-batches in which an archived feed is replayed to a stateful job.
 REPLAY_BATCHES = Setting("spark.roadpulse.replayBatches", 2)
+# Micro-batches after which the updates appended to a serving table are folded into it.
+FOLD_EVERY = Setting("spark.roadpulse.foldEvery", 60)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -1,18 +1,20 @@
 """Message feeds: a Kafka topic, or a folder that stands in for one.
 
-Either way a message is ``(message_id, arrived_at, payload)``, and ``ARRIVAL_ORDER`` orders a feed.
+Either way a message is ``(message_id, arrived_at, payload)``, and messages are published in ``ARRIVAL_ORDER``. A
+folder keeps that order for all of them, however little a reader takes at a time. A topic keeps it for each avenue.
+A reader starts at the earliest message, or with ``startingOffsets=latest`` after those present at its first start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions import payloads
+from roadpulse.functions import clock, payloads
 from roadpulse.sources.dataset import SCHEMAS
 from roadpulse.sources.files import Files
 from roadpulse.sources.table import ChangeId, Table
@@ -20,8 +22,11 @@ from roadpulse.sources.table import ChangeId, Table
 MESSAGE_SCHEMA = SCHEMAS["reading_messages"]
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
-_ID_HEADER = "message_id"
+# Turns rows into messages one by one. A feed applies it after sorting them, which reads its input twice.
+Encoder = Callable[[DataFrame], DataFrame]
+
 _PARTITION_BITS = 16
+_WRITTEN_AT = "_metadata.file_modification_time"
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,12 @@ class FolderFeed:
     def read(self, spark: SparkSession) -> DataFrame:
         return Table(self.path, MESSAGE_SCHEMA).read(spark)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The messages for the job with this ``checkpoint``."""
+        return self.placed_stream(spark, checkpoint).drop("place")
+
+    def placed_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """``stream`` with a ``place`` that sorts the messages as they lie in the feed."""
         files, location = Files(spark, self.path), self.path
         if files.is_file(self.path):
             # The file source takes folders and patterns only.
@@ -43,15 +53,23 @@ class FolderFeed:
         elif not files.exists(self.path):
             files.make_folder(self.path)
         options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true", **self.options}
-        return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(location)
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(location)
+        if self.options.get("startingOffsets") == "latest":
+            messages = messages.where(F.col(_WRITTEN_AT) > self._end_at_first_start(spark, checkpoint))
+        return messages.select("*", F.struct(_WRITTEN_AT, "_metadata.row_index").alias("place"))
 
-    def publish(self, messages: DataFrame, change: ChangeId | None = None) -> None:
-        """Append the messages; a change that is tried again is not published twice."""
-        Table(self.path, MESSAGE_SCHEMA).append(messages, change)
+    def publish(self, rows: DataFrame, change: ChangeId | None = None, encode: Encoder | None = None) -> None:
+        """Append messages as files that each hold a range of arrivals; a change tried again is not published twice."""
+        ordered = rows.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+        Table(self.path, MESSAGE_SCHEMA, keeps_order=True).append(encode(ordered) if encode else ordered, change)
 
-    def published_ids(self, spark: SparkSession) -> DataFrame:
-        """The ids on the feed as its producer must see them: with an interrupted delivery completed."""
-        return Table(self.path, MESSAGE_SCHEMA).recover(spark).read(spark).select("message_id")
+    def _end_at_first_start(self, spark: SparkSession, checkpoint: str) -> Column:
+        """When the newest file had been written as the job first started. That is noted beside its position."""
+        files, note = Files(spark, checkpoint), f"{checkpoint}/feed_start"
+        if not files.read_text(note):
+            archive = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+            files.write_text(note, str(archive.agg(F.unix_micros(F.max(_WRITTEN_AT))).first()[0] or 0))
+        return clock.instant_at(int(files.read_text(note)))
 
 
 @dataclass(frozen=True)
@@ -82,15 +100,16 @@ class KafkaFeed:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options).load())
+    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        return self.placed_stream(spark, checkpoint).drop("place")
 
-    def publish(self, messages: DataFrame, change: ChangeId | None = None) -> None:
-        """Send the messages at least once; a consumer tells repeats by their ``message_id``."""
-        to_kafka_records(messages).write.format("kafka").options(**self.write_options).save()
+    def placed_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        records = spark.readStream.format("kafka").options(**self.read_options).load()
+        return from_kafka_records(records, F.struct("offset", "partition").alias("place"))
 
-    def published_ids(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark).select("message_id")
+    def publish(self, rows: DataFrame, change: ChangeId | None = None, encode: Encoder | None = None) -> None:
+        """Send messages at least once; a consumer tells repeats by their ``message_id``."""
+        to_kafka_records(encode(rows) if encode else rows).write.format("kafka").options(**self.write_options).save()
 
 
 Feed = FolderFeed | KafkaFeed
@@ -105,22 +124,32 @@ def open_feed(address: str) -> Feed:
     return FolderFeed(location, options)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. One without an id header is numbered by its offset and partition."""
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == _ID_HEADER), 0)
-    own_id = header["value"].cast("string").try_cast("long")
+def from_kafka_records(records: DataFrame, *more: Column) -> DataFrame:
+    """Kafka records as messages. Without headers, the id is made of offset and partition, and the time the broker's."""
+
+    def header(name: str) -> Column:
+        found = F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)
+        return found["value"].cast("string").try_cast("long")
+
     position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(
-        F.coalesce(own_id, position).alias("message_id"),
-        F.col("timestamp").alias("arrived_at"),
+        F.coalesce(header("message_id"), position).alias("message_id"),
+        F.coalesce(F.timestamp_micros(header("arrived_at")), "timestamp").alias("arrived_at"),
         F.col("value").alias("payload"),
+        *more,
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    own_id = F.col("message_id").cast("string").cast("binary")
-    header = F.struct(F.lit(_ID_HEADER).alias("key"), own_id.alias("value"))
-    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+    """Records keyed by avenue. Kafka keeps the order of one key from one sender, so one task sends each in turn."""
+    numbers = {"message_id": F.col("message_id"), "arrived_at": F.unix_micros("arrived_at")}
+    headers = [
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in numbers.items()
+    ]
+    keyed = messages.withColumn("key", F.get_json_object(F.col("payload").cast("string"), "$.avenue"))
+    ordered = keyed.repartition("key").sortWithinPartitions(*ARRIVAL_ORDER)
+    return ordered.select("key", F.col("payload").alias("value"), F.array(*headers).alias("headers"))
 
 
 def to_messages(rows: DataFrame) -> DataFrame:
@@ -132,4 +161,5 @@ def to_messages(rows: DataFrame) -> DataFrame:
 def from_messages(messages: DataFrame, schema: str) -> DataFrame:
     """The rows behind messages made by ``to_messages``, with their JSON text as ``value``."""
     text = F.col("payload").cast("string")
-    return messages.select("arrived_at", text.alias("value"), F.inline(F.array(F.from_json(text, schema))))
+    kept = messages.drop("message_id", "payload").columns
+    return messages.select(*kept, text.alias("value"), F.inline(F.array(F.from_json(text, schema))))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,28 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the files whose path fits a pattern."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file; empty if it is missing."""
+        if not self.exists(path):
+            return ""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
+    def stamp_in_order(self, folder: str) -> None:
+        """Give the files that Spark wrote to a folder modification times that rise with their partition."""
+        for name in sorted(self.names(folder), key=len):
+            if name.startswith("part-"):
+                time.sleep(0.001)
+                self._system.setTimes(self._path(f"{folder}/{name}"), time.time_ns() // 1_000_000, -1)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -28,19 +28,19 @@ class FeedSink:
         if "message_id" not in rows.columns:
             # Rows that answer no single message are known by their content.
             rows = rows.withColumns({"message_id": F.xxhash64(*rows.columns), "arrived_at": F.current_timestamp()})
-        self.feed.publish(to_messages(rows), change)
+        self.feed.publish(rows, change, to_messages)
 
 
 class ConsoleSink:
-    """Prints a preview of every batch."""
+    """Prints the first rows of every batch and keeps none: only for trying a job out, under its own checkpoint."""
 
     def append(self, rows: DataFrame, change: ChangeId | None = None) -> None:
         rows.show(truncate=False)
 
 
 def open_sink(address: str, schema: str) -> Sink:
-    """``console``, a Kafka topic, or else the folder of a Parquet table with the given schema."""
-    if address == "console":
+    """``preview`` for the console, a Kafka topic, or else the folder of a Parquet table with the given schema."""
+    if address == "preview":
         return ConsoleSink()
     feed = open_feed(address)
     return FeedSink(feed) if isinstance(feed, KafkaFeed) else Table(address, schema)

@@ -33,11 +33,15 @@ class ChangeId(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a declared ``schema``, which includes the partition columns."""
+    """A folder of Parquet files with a declared ``schema``, which includes the partition columns.
+
+    If it ``keeps_order``, a file stream, which goes by modification times, meets the rows in the order appended.
+    """
 
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    keeps_order: bool = False
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str, partition_by: tuple[str, ...]) -> Table:
@@ -103,7 +107,10 @@ class Table:
             return
         staging = self._staging(change)
         # An unpartitioned append is one folder, so that a consumer sees all of it or nothing.
-        self._writer(rows).parquet(staging if self.partition_by else f"{staging}/change={'-'.join(change)}")
+        folder = staging if self.partition_by else f"{staging}/change={'-'.join(change)}"
+        self._writer(rows).parquet(folder)
+        if self.keeps_order:
+            files.stamp_in_order(folder)
         if expected_rows is not None and (staged := self._scan(spark, staging).count()) != expected_rows:
             raise RuntimeError(f"{staging} holds {staged} rows instead of {expected_rows}; nothing was replaced")
         self._note(files, action, change)

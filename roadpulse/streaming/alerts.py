@@ -39,16 +39,17 @@ def start_jams(spark: SparkSession, source: Feed, alerts: Feed, schedule: Schedu
     """
 
     def detect(batch: MicroBatch) -> None:
-        readings = batch.readings().select("avenue", *ARRIVAL_ORDER, "timestamp", "event_time", "congestion_index")
+        columns = ["avenue", *ARRIVAL_ORDER, "timestamp", "event_time", "congestion_index"]
+        readings = batch.ordered_readings().select(columns)
         counted = batch.cache(_measured_in_order(batch.continued("newest", readings)))
         batch.remember("newest", last_rows(counted, ["avenue"], ["timestamp"]).select(readings.columns))
 
         changed = counted.where(F.col("is_new") & (is_jammed() != F.col("was_jammed")))
         changes = batch.continued("last_alert", changed.select(readings.columns))
         batch.remember("last_alert", last_rows(changes, ["avenue"], ["timestamp"]).select(readings.columns))
-        alerts.publish(to_messages(_new_alerts(changes)), batch.change)
+        alerts.publish(_new_alerts(changes), batch.change, to_messages)
 
-    return start_batches(source.stream(spark), detect, schedule)
+    return start_batches(source.stream(spark, schedule.checkpoint), detect, schedule)
 
 
 def _measured_in_order(readings: DataFrame) -> DataFrame:
@@ -84,9 +85,9 @@ def start_slowdowns(source: Feed, history: DataFrame, alerts: Feed, schedule: Sc
         slow = compared.where(F.col("current_speed") < F.col("usual_speed") / 2).select(
             *ARRIVAL_ORDER, "avenue", "event_time", "current_speed", "usual_speed", "history_readings"
         )
-        alerts.publish(to_messages(slow), batch.change)
+        alerts.publish(slow, batch.change, to_messages)
 
-    return start_batches(source.stream(history.sparkSession), flag, schedule)
+    return start_batches(source.stream(history.sparkSession, schedule.checkpoint), flag, schedule)
 
 
 def start_warnings(
@@ -99,6 +100,6 @@ def start_warnings(
         readings = batch.readings(usable=has_all(*USABLE) & (F.col("free_flow_speed") > 0))
         scored = batch.cache(warning.apply(readings).select(*ARRIVAL_ORDER, "avenue", "jam_probability", "alert"))
         scores.append(scored, batch.change)
-        alerts.publish(to_messages(scored.where("alert")), batch.change)
+        alerts.publish(scored.where("alert"), batch.change, to_messages)
 
-    return start_batches(source.stream(spark), warn, schedule)
+    return start_batches(source.stream(spark, schedule.checkpoint), warn, schedule)

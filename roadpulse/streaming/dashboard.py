@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.analytics import dashboard
-from roadpulse.sources.feeds import MESSAGE_SCHEMA, Feed
+from roadpulse.operators.ranking import last_rows
+from roadpulse.sources.feeds import ARRIVAL_ORDER, MESSAGE_SCHEMA, Feed
+from roadpulse.sources.table import no_rows
+from roadpulse.sources.views import View
 from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
 from roadpulse.streaming.speed_layer import decode_served
 
@@ -23,21 +27,37 @@ def start(
     views: Sequence[str] = tuple(VIEWS),
     decode: Callable[[DataFrame], DataFrame] = decode_served,
 ) -> StreamingQuery:
-    """After every batch of the serving feed, rewrite the named ``views`` under ``views_path``.
+    """After every batch of the serving feed, publish the named ``views`` under ``views_path``.
 
     With ``enrich_messages`` to ``decode`` them, the messages can also come straight from the input feed.
     """
 
     def refresh(batch: MicroBatch) -> None:
         # Only the few messages that stay are decoded; one that a topic delivered twice is shown once.
-        candidates = dashboard.most_recent(batch.rows).unionByName(batch.recall("recent", MESSAGE_SCHEMA))
-        recent = decode(batch.remember("recent", dashboard.most_recent(candidates.dropDuplicates(["message_id"]))))
+        messages = batch.rows.unionByName(batch.recall("recent", MESSAGE_SCHEMA))
+        newest = dashboard.most_recent(messages.groupBy("message_id").agg(F.min("arrived_at").alias("arrived_at")))
+        shown = messages.join(F.broadcast(newest), list(ARRIVAL_ORDER), "left_semi").dropDuplicates(["message_id"])
+        recent = decode(batch.remember("recent", shown))
         for name in views:
-            VIEWS[name](recent).write.mode("overwrite").parquet(f"{views_path}/{name}")
+            View(f"{views_path}/{name}").publish(VIEWS[name](recent))
 
-    return start_batches(feed.stream(spark), refresh, schedule)
+    return start_batches(feed.stream(spark, schedule.checkpoint), refresh, schedule)
 
 
 def read_view(spark: SparkSession, views_path: str, name: str) -> DataFrame:
-    """One of ``VIEWS`` as last published."""
-    return spark.read.parquet(f"{views_path}/{name}")
+    """A view as last published."""
+    return View(f"{views_path}/{name}").read(spark)
+
+
+class AvenueView:
+    """A view of each avenue's most recently measured message. It is there, empty, from the start of its job."""
+
+    def __init__(self, spark: SparkSession, views_path: str, name: str, schema: str):
+        self._view = View(f"{views_path}/{name}")
+        if not self._view.exists(spark):
+            self._view.publish(no_rows(spark, schema))
+
+    def update(self, rows: DataFrame) -> None:
+        """Take in newer messages. Doing that twice, as a redone batch does, changes nothing."""
+        shown = self._view.read(rows.sparkSession)
+        self._view.publish(last_rows(shown.union(rows.select(shown.columns)), ["avenue"], ["timestamp", "message_id"]))

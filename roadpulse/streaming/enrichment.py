@@ -24,29 +24,34 @@ def continue_series(batch: MicroBatch, readings: DataFrame, depth: int, *columns
     return series
 
 
-def with_neighborhood(batch: MicroBatch, neighborhoods: Neighborhoods) -> DataFrame:
-    """The batch's usable messages with their lags and neighbourhood features."""
-    readings = batch.readings()
-    series = continue_series(batch, readings, len(CONGESTION_LAGS), "congestion_index")
-    return neighborhoods.describe(readings, earlier=series.where(~F.col("is_new")))
+class LiveNeighborhoods:
+    """Neighbourhood features that go on from one batch to the next, in the same order as the lags."""
+
+    def __init__(self, avenue_links: DataFrame):
+        self._neighborhoods = Neighborhoods(avenue_links, DELIVERY_ORDER)
+
+    def describe(self, batch: MicroBatch, readings: DataFrame, *carried: str) -> DataFrame:
+        series = continue_series(batch, readings, len(CONGESTION_LAGS), "congestion_index")
+        new = readings.withColumn("is_new", F.lit(True))
+        return self._neighborhoods.describe(new, series.where(~F.col("is_new")), carried)
 
 
 def start_lags(spark: SparkSession, source: Feed, sink: Sink, schedule: Schedule) -> StreamingQuery:
     """Emit each usable message with its avenue's three previous congestion indexes."""
 
     def attach(batch: MicroBatch) -> None:
-        series = continue_series(batch, batch.readings(), len(CONGESTION_LAGS), "congestion_index")
+        series = continue_series(batch, batch.ordered_readings(), len(CONGESTION_LAGS), "congestion_index")
         sink.append(with_congestion_lags(series, DELIVERY_ORDER).where("is_new").drop("is_new"), batch.change)
 
-    return start_batches(source.stream(spark), attach, schedule)
+    return start_batches(source.stream(spark, schedule.checkpoint), attach, schedule)
 
 
 def start_neighbors(source: Feed, avenue_links: DataFrame, sink: Sink, schedule: Schedule) -> StreamingQuery:
     """Emit each usable message with the mean last received congestion within two hops."""
-    neighborhoods = Neighborhoods(avenue_links, ARRIVAL_ORDER)
+    neighborhoods = LiveNeighborhoods(avenue_links)
 
     def attach(batch: MicroBatch) -> None:
-        found = with_neighborhood(batch, neighborhoods)
+        found = neighborhoods.describe(batch, batch.ordered_readings())
         sink.append(found.select(*ARRIVAL_ORDER, "avenue", "neighbor_congestion", "avenues_seen"), batch.change)
 
-    return start_batches(source.stream(avenue_links.sparkSession), attach, schedule)
+    return start_batches(source.stream(avenue_links.sparkSession, schedule.checkpoint), attach, schedule)

@@ -2,23 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.analytics.neighbors import Neighborhoods
+from roadpulse.analytics.readings import CORE_FIELDS
 from roadpulse.functions import clock
 from roadpulse.models import online
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed
 from roadpulse.sources.sinks import Sink
-from roadpulse.streaming.enrichment import with_neighborhood
+from roadpulse.streaming.dashboard import AvenueView
+from roadpulse.streaming.enrichment import LiveNeighborhoods
 from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
 
 SCHEMA = (
     "message_id bigint, avenue string, batch_start timestamp, actual_congestion double, predicted_congestion double"
 )
+COMPARISON_SCHEMA = (
+    "message_id bigint, avenue string, actual_congestion double, cold_prediction double, warm_prediction double"
+)
+SHADOW_VIEW = "shadow"
+_SHADOW_SCHEMA = (
+    "avenue string, message_id bigint, coords string, current_speed double, actual_congestion double, "
+    "shadow_congestion double, timestamp double"
+)
+
+
+class Learner:
+    """Predicts each message with the weights from before its minute of arrival, then learns from that minute.
+
+    ``starts`` names one prediction column for each set of first weights; all of them learn from the same sums. A
+    micro-batch may end in the middle of a minute. Its last minute is therefore noted open, as its sums and the
+    weights before it, and is learnt from together with whatever the next micro-batch adds to it.
+    """
+
+    def __init__(self, avenue_links: DataFrame, starts: Mapping[str, Sequence[float]]):
+        self._neighborhoods, self._starts = LiveNeighborhoods(avenue_links), starts
+
+    def predict(self, batch: MicroBatch, *carried: str) -> DataFrame:
+        """The batch's usable messages with their ``actual_congestion``, the predictions and the ``carried`` fields."""
+        opened = online.OpenMinute(*batch.recall_note("open_minute", [self._starts]))
+        readings = batch.ordered_readings(list(dict.fromkeys([*CORE_FIELDS, *carried])))
+        # A topic's partitions may hand a message over after its minute has closed; it joins the open one.
+        learnt_at = F.greatest("arrived_at", clock.instant_at(opened.micros))
+        features = self._neighborhoods.describe(batch, readings, *carried).withColumn("learnt_at", learnt_at)
+        predicted, still_open = online.continue_learning(batch.cache(online.as_examples(features, "learnt_at")), opened)
+        batch.note("open_minute", still_open)
+        return predicted
 
 
 def start(
@@ -28,26 +60,37 @@ def start(
     schedule: Schedule,
     first_weights: Sequence[float] = online.ZERO_WEIGHTS,
 ) -> StreamingQuery:
-    """Predict each message with the weights from before its minute of arrival, then learn from that minute.
+    """Emit every usable message with what the model had expected of it."""
+    return _start_emitting(source, avenue_links, sink, schedule, {"predicted_congestion": first_weights})
 
-    A micro-batch may end in the middle of a minute. Its last minute is therefore remembered open, as its sums
-    and the weights before it, and is learnt from together with whatever the next micro-batch adds to it.
-    """
-    neighborhoods = Neighborhoods(avenue_links, ARRIVAL_ORDER)
 
-    def learn(batch: MicroBatch) -> None:
-        open_minute = batch.recall("open_minute", online.HISTORY_SCHEMA)
-        remembered = open_minute.select(F.unix_micros("batch_start"), "weights_before").first()
-        opened_at, weights = remembered or (None, first_weights)
-        # A topic's partitions may hand a message over after its minute has closed; it joins the open one.
-        learnt_at = F.greatest("arrived_at", clock.instant_at(opened_at))
-        features = with_neighborhood(batch, neighborhoods).withColumn("learnt_at", learnt_at)
-        examples = batch.cache(online.as_examples(features, "learnt_at"))
-        history = online.weight_history(online.minute_sums(examples, open_minute), weights)
-        batch.remember("open_minute", online.last_minute(history))
-        shadows = online.shadow_predictions(examples, history).select(
-            *ARRIVAL_ORDER, "avenue", "batch_start", "actual_congestion", "predicted_congestion"
-        )
+def start_comparison(
+    source: Feed, avenue_links: DataFrame, model_path: str, sink: Sink, schedule: Schedule
+) -> StreamingQuery:
+    """Emit the predictions of two learners side by side: one that starts from zero, and one from saved weights."""
+    saved = online.load_weights(avenue_links.sparkSession, model_path)
+    starts = {"cold_prediction": online.ZERO_WEIGHTS, "warm_prediction": saved}
+    return _start_emitting(source, avenue_links, sink, schedule, starts)
+
+
+def start_shadow_view(source: Feed, avenue_links: DataFrame, views_path: str, schedule: Schedule) -> StreamingQuery:
+    """Keep the dashboard's view of each avenue's newest congestion beside the model's prediction for it."""
+    spark, learner = avenue_links.sparkSession, Learner(avenue_links, {"shadow_congestion": online.ZERO_WEIGHTS})
+    view = AvenueView(spark, views_path, SHADOW_VIEW, _SHADOW_SCHEMA)
+
+    def refresh(batch: MicroBatch) -> None:
+        view.update(learner.predict(batch, "coords", "current_speed", "timestamp"))
+
+    return start_batches(source.stream(spark, schedule.checkpoint), refresh, schedule)
+
+
+def _start_emitting(
+    source: Feed, avenue_links: DataFrame, sink: Sink, schedule: Schedule, starts: Mapping[str, Sequence[float]]
+) -> StreamingQuery:
+    spark, learner = avenue_links.sparkSession, Learner(avenue_links, starts)
+
+    def emit(batch: MicroBatch) -> None:
+        shadows = learner.predict(batch).select(*ARRIVAL_ORDER, "avenue", "batch_start", "actual_congestion", *starts)
         sink.append(shadows, batch.change)
 
-    return start_batches(source.stream(avenue_links.sparkSession), learn, schedule)
+    return start_batches(source.stream(spark, schedule.checkpoint), emit, schedule)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roadpulse import settings
 from roadpulse.functions import clock
-from roadpulse.operators.pieces import spread
 from roadpulse.sources.feeds import FolderFeed
 
 _ACCURACY_PER_PORTION = 20
@@ -22,19 +21,19 @@ def replay(messages: DataFrame, feed_path: str, portions: int | None = None) ->
     """
     feed = FolderFeed(feed_path)
     for portion in arrival_portions(messages, portions or settings.REPLAY_BATCHES.of(messages.sparkSession)):
-        feed.publish(spread(portion, "message_id"))
+        feed.publish(portion)
         yield feed
 
 
-def arrival_portions(messages: DataFrame, portions: int) -> list[DataFrame]:
+def arrival_portions(messages: DataFrame, portions: int, arrival: str = "arrived_at") -> list[DataFrame]:
     """Cut the messages by their time of arrival into at most so many portions of about equal size."""
     if portions == 1:
         return [messages]
     shares = [number / portions for number in range(1, portions)]
-    quantiles = F.percentile_approx(F.unix_micros("arrived_at"), shares, _ACCURACY_PER_PORTION * portions)
+    quantiles = F.percentile_approx(F.unix_micros(arrival), shares, _ACCURACY_PER_PORTION * portions)
     cut, rest = [], messages
     for micros in sorted(set(messages.agg(quantiles).first()[0] or ())):
-        is_earlier = F.col("arrived_at") <= clock.instant_at(micros)
+        is_earlier = F.col(arrival) <= clock.instant_at(micros)
         cut.append(rest.where(is_earlier))
         rest = messages.where(~is_earlier)
     return [*cut, rest]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.analytics.readings import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 from roadpulse.functions import clock
 from roadpulse.functions.columns import has_all
+from roadpulse.operators.lookup import lookup_join
 from roadpulse.sources.feeds import ARRIVAL_ORDER, Feed
 from roadpulse.sources.sinks import Sink
 from roadpulse.sources.table import Table
@@ -49,23 +50,23 @@ def start(spark: SparkSession, source: Feed, sink: Sink, schedule: Schedule) ->
     seen = Table(f"{schedule.checkpoint}/sightings", schema, ("arrival_date",))
 
     def filter_batch(batch: MicroBatch) -> None:
-        new = batch.readings(PAYLOAD_FIELDS, has_all("avenue", "timestamp")).select(
+        new = batch.ordered_readings(PAYLOAD_FIELDS, has_all("avenue", "timestamp")).select(
             *ARRIVAL_ORDER,
             *PAYLOAD_FIELDS,
             F.floor(F.col("timestamp") / clock.HOUR).alias("measured_hour"),
             F.lit(batch.change.sequence).alias("batch"),
             clock.utc_date("arrived_at").alias("arrival_date"),
         )
-        yesterday, hours = new.agg(F.date_sub(F.min("arrival_date"), 1), F.collect_set("measured_hour")).first()
+        (yesterday,) = new.agg(F.date_sub(F.min("arrival_date"), 1)).first()
         earlier = (
             seen.recover(batch.spark)
             .read(batch.spark)
             .where((F.col("arrival_date") >= yesterday) & (F.col("batch") < batch.change.sequence))
-            # Copies share their timestamp, so only sightings measured in the same hours are fetched.
-            .where(F.col("measured_hour").isin(hours))
         )
+        # Copies share their timestamp, so only sightings measured in the same hours are fetched.
+        earlier = lookup_join(earlier, new.select("measured_hour").distinct(), "measured_hour", how="left_semi")
         both = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         sink.append(first_copies(both).where("is_new").drop("is_new"), batch.change)
         seen.append(new, batch.change)
 
-    return start_batches(source.stream(spark), filter_batch, schedule)
+    return start_batches(source.stream(spark, schedule.checkpoint), filter_batch, schedule)

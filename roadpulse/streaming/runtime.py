@@ -7,9 +7,12 @@ reads across avenues and does not hand a dominant avenue to a single task.
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +23,15 @@ from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import congestion_index
 from roadpulse.operators.pieces import spread
 from roadpulse.sources.feeds import ARRIVAL_ORDER, MESSAGE_SCHEMA
+from roadpulse.sources.files import Files
 from roadpulse.sources.table import ChangeId, Table, no_rows, store
 
 # The order of ``MicroBatch.continued``: remembered rows stay in front even of a message that a topic's slower
 # partition hands over late.
 DELIVERY_ORDER = ("is_new", *ARRIVAL_ORDER)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -73,6 +79,26 @@ class MicroBatch:
         kept = judged.where("usable").drop("payload", "usable", "well_formed")
         return kept.withColumn("congestion_index", congestion_index())
 
+    def ordered_readings(self, fields: Sequence[str] = CORE_FIELDS, usable: Column | None = None) -> DataFrame:
+        """``readings`` for a job whose answer depends on their order; a batch that the feed overtook is reported."""
+        arrival, reached = F.unix_micros("arrived_at"), self.recall_note("last_arrival", 0)
+        ((first, last),) = self.rows.agg(F.min(arrival), F.max(arrival)).collect()
+        if first is not None and first < reached:
+            message = "Batch %d at %s is out of order: it begins %.3f s before the end of an earlier one."
+            _log.warning(message, self._number, self._schedule.checkpoint, (reached - first) / 1e6)
+        self.note("last_arrival", max(reached, last or 0))
+        return self.readings(fields, usable)
+
+    def recall_note(self, name: str, first: Any) -> Any:
+        """What the batch before this one noted under ``name``, or ``first`` in the first batch."""
+        path = self._memory(name, self._number - 1)
+        return json.loads(Files(self.spark, path).read_text(path)) if self._number else first
+
+    def note(self, name: str, value: Any) -> None:
+        """Store a few numbers for the next batch, as JSON. Every batch must note each name anew."""
+        path = self._memory(name, self._number)
+        Files(self.spark, path).write_text(path, json.dumps(value))
+
     def recall(self, name: str, schema: str) -> DataFrame:
         """The rows that the batch before this one remembered under ``name``; none in the first batch."""
         if self._number == 0:
@@ -93,9 +119,7 @@ class MicroBatch:
         return f"{self._schedule.checkpoint}/memory/{name}/{number % 2}"
 
 
-def start_batches(
-    stream: DataFrame, step: Callable[[MicroBatch], None], schedule: Schedule, output_mode: str = "append"
-) -> StreamingQuery:
+def start_batches(stream: DataFrame, step: Callable[[MicroBatch], None], schedule: Schedule) -> StreamingQuery:
     """Run ``step`` on every micro-batch of the stream."""
 
     def run(rows: DataFrame, number: int) -> None:
@@ -103,7 +127,7 @@ def start_batches(
             step(MicroBatch(rows, number, schedule, cleanup))
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{schedule.checkpoint}/position")
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", f"{schedule.checkpoint}/position")
     return writer.trigger(**trigger).foreachBatch(run).start()
 
 

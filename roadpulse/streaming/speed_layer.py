@@ -10,9 +10,9 @@ from roadpulse.analytics.readings import PAYLOAD_FIELDS, enrich_messages, messag
 from roadpulse.functions import clock
 from roadpulse.sources.feeds import ARRIVAL_ORDER, MESSAGE_SCHEMA, Feed, from_messages, to_messages
 from roadpulse.sources.table import Table
-from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
+from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches, wait_for
 
-LAKE_INTERVAL = "3 minutes"
+LAKE_INTERVAL, SERVING_INTERVAL = "3 minutes", "1 second"
 DATE_PARTS = ("year", "month", "day")
 LAKE_SCHEMA = (
     "message_id bigint, avenue string, coords string, timestamp double, current_speed double, "
@@ -34,24 +34,47 @@ def quarantine_table(path: str) -> Table:
 
 
 def start(
-    spark: SparkSession, source: Feed, lake_path: str | None, serving: Feed | None, schedule: Schedule
-) -> StreamingQuery:
-    """Parse each batch once, publish it to the serving feed and append it to the lake, under one checkpoint.
-
-    Either output may be left out; two jobs with one output each can serve faster than they write the lake.
-    The lake is not written by Spark's file sink, whose file log would forbid compaction.
+    spark: SparkSession,
+    source: Feed,
+    lake_path: str | None,
+    serving: Feed | None,
+    checkpoint: str,
+    lake_interval: str | None = LAKE_INTERVAL,
+    serving_interval: str | None = SERVING_INTERVAL,
+) -> list[StreamingQuery]:
+    """Start the outputs that are given, each with its own trigger and its own position under ``checkpoint``.
+
+    Serving thus never waits for the lake. An output without an interval catches up and stops.
     """
+    queries = []
+    if serving:
+        queries.append(start_serving(spark, source, serving, Schedule(f"{checkpoint}/serving", serving_interval)))
+    if lake_path:
+        queries.append(start_lake(spark, source, lake_path, Schedule(f"{checkpoint}/lake", lake_interval)))
+    return queries
+
+
+def catch_up(spark: SparkSession, source: Feed, lake_path: str | None, serving: Feed | None, checkpoint: str) -> None:
+    """Bring both outputs up to date."""
+    wait_for(*start(spark, source, lake_path, serving, checkpoint, lake_interval=None, serving_interval=None))
+
+
+def start_serving(spark: SparkSession, source: Feed, serving: Feed, schedule: Schedule) -> StreamingQuery:
+    """Publish every message, enriched, in the order in which it arrived."""
+
+    def deliver(batch: MicroBatch) -> None:
+        serving.publish(batch.rows, batch.change, lambda messages: encode_served(enrich_messages(messages)))
+
+    return start_batches(source.stream(spark, schedule.checkpoint), deliver, schedule)
+
+
+def start_lake(spark: SparkSession, source: Feed, lake_path: str, schedule: Schedule) -> StreamingQuery:
+    """Append every message, enriched, to the lake. Spark's file sink would keep a log that forbids compaction."""
 
     def deliver(batch: MicroBatch) -> None:
-        enriched = enrich_messages(batch.messages()).drop("payload", "well_formed")
-        if serving and lake_path:
-            enriched = batch.cache(enriched)
-        if serving:
-            serving.publish(encode_served(enriched), batch.change)
-        if lake_path:
-            lake_table(lake_path).append(enriched, batch.change)
+        lake_table(lake_path).append(enrich_messages(batch.messages()), batch.change)
 
-    return start_batches(source.stream(spark), deliver, schedule)
+    return start_batches(source.stream(spark, schedule.checkpoint), deliver, schedule)
 
 
 def encode_served(enriched: DataFrame) -> DataFrame:
@@ -79,7 +102,7 @@ def start_validation(
         clean.append(judged.where(is_clean), batch.change)
         quarantine.append(judged.where(~is_clean).withColumnRenamed("status", "served_status"), batch.change)
 
-    return start_batches(source.stream(spark), sort_out, schedule)
+    return start_batches(source.stream(spark, schedule.checkpoint), sort_out, schedule)
 
 
 def reconcile(spark: SparkSession, lake_path: str, serving: Feed) -> DataFrame:

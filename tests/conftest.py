@@ -16,6 +16,7 @@ _SMALL_UNITS = {
     settings.CELL_EDGES.key: "60",
     settings.BLOCK_PAIRS.key: "30",
     settings.REPLAY_BATCHES.key: "3",
+    settings.FOLD_EVERY.key: "2",
     "spark.sql.session.timeZone": "America/St_Johns",
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,11 +16,13 @@ from tests.comparison import assert_same_rows, run_sql
 # Each chain ends by writing rows to ``@out``. ``@name`` is an input table, or else a new folder of the chain.
 CHAINS = {
     "layers one by one": """
-        ingest --responses @flow_responses --points @watch_points --input-feed @input --failed-calls @failed
+        ingest --responses @flow_responses --points @watch_points --input-feed @input --failed-calls @failed \
+            --ledger @ledger
         run-speed-layer --source @input --lake @lake --serving-feed @serving
         compact-lake --lake @lake
         reconcile --lake @lake --serving-feed @serving
         feed-dashboard --serving-feed @serving --views @views
+        record-receipts --serving-feed @serving --table @receipts
         write-gold --history @lake --gold-table @out""",
     "layers at once": """
         run-layers --responses @flow_responses --points @watch_points --input-feed @input --failed-calls @failed \
@@ -44,7 +47,12 @@ CHAINS = {
         attach-neighbors --source @reading_messages --links @links --sink @out""",
     "warm start": """
         train-online --history @speed_history --links @avenue_links --model @model
-        learn-online --source @reading_messages --links @avenue_links --warm-start @model --sink @out""",
+        learn-online --source @reading_messages --links @avenue_links --warm-start @model --sink @warm
+        compare-starts --source @reading_messages --links @avenue_links --model @model --sink @out""",
+    "shadows": "show-shadows --source @reading_messages --links @avenue_links --views @out",
+    "ghosts": """
+        train-ghosts --history @speed_history --model @model
+        show-ghosts --source @reading_messages --model @model --sink @forecasts --views @out""",
     "forest": """
         train-forest --history @speed_history --model @model
         score-forest --source @reading_messages --model @model --sink @out""",
@@ -53,14 +61,14 @@ CHAINS = {
         score-boosted --source @reading_messages --model @model --sink @out""",
     "graph network": """
         train-graph-network --history @speed_history --links @avenue_links --model @model
-        score-graph-network --source @reading_messages --links @avenue_links --model @model --sink @out""",
+        score-graph-network --source @reading_messages --links @avenue_links --model @model --table @out""",
     "jam alerts": "alert-jams --source @reading_messages --alert-feed @out",
     "slowdowns": "alert-slowdowns --source @reading_messages --history @speed_history --alert-feed @out",
     "outlook": """
         train-horizons --history @speed_history --model @horizons
         train-jam-risk --history @speed_history --model @risk
         train-jam-warning --history @speed_history --model @model
-        warn-of-jams --source @reading_messages --model @model --alert-feed @out""",
+        warn-of-jams --source @reading_messages --model @model --sink preview --alert-feed @out""",
     "query": "query --name critical_points --data @data --output @out",
 }
 STREAMING = {name.replace("_", "-") for name in public_functions(streams)}
@@ -100,7 +108,12 @@ def test_the_chains_use_every_command():
 
 def test_the_lake_is_written_every_three_minutes_by_default():
     options = build_parser().parse_args("run-speed-layer --source a --lake b --serving-feed c --checkpoint d".split())
-    assert options.interval == "3 minutes"
+    assert (options.interval, options.serving_interval) == ("3 minutes", "1 second")
+
+
+def test_no_job_runs_without_being_told_where_its_rows_go():
+    options = (inspect.signature(command).parameters for command in public_functions(streams).values())
+    assert {found["sink"].default for found in options if "sink" in found} == {inspect.Parameter.empty}
 
 
 def test_an_unknown_query_is_refused_with_the_known_ones(spark):

@@ -31,7 +31,7 @@ def test_addresses_name_topics_folders_and_the_console():
     assert open_feed("hdfs:///feed?maxFilesPerTrigger=2") == FolderFeed("hdfs:///feed", {"maxFilesPerTrigger": "2"})
     assert open_sink("kafka://one:9092/alerts", "a int") == FeedSink(KafkaFeed("one:9092", "alerts"))
     assert open_sink("/scores", "a int") == Table("/scores", "a int")
-    assert isinstance(open_sink("console", "a int"), ConsoleSink)
+    assert isinstance(open_sink("preview", "a int"), ConsoleSink)
 
 
 def test_a_topic_is_read_from_its_start_and_despite_lost_offsets():
@@ -39,12 +39,21 @@ def test_a_topic_is_read_from_its_start_and_despite_lost_offsets():
     assert options.items() > {"subscribe": "readings", "startingOffsets": "earliest", "failOnDataLoss": "false"}.items()
 
 
-def test_messages_keep_their_id_as_kafka_records(spark):
+def test_messages_keep_their_id_and_arrival_as_kafka_records(spark):
     messages = frame(spark, [message(-7, "A", 0), (2**62, at(0), None)], "reading_messages")
-    broker_fields = {"timestamp": F.lit(at(0)), "offset": F.lit(1).cast("long"), "partition": F.lit(0)}
+    broker_fields = {"timestamp": F.lit(at(9)), "offset": F.lit(1).cast("long"), "partition": F.lit(0)}
     assert_same_rows(from_kafka_records(to_kafka_records(messages).withColumns(broker_fields)), messages)
 
 
+def test_one_task_sends_an_avenues_records_in_order(splitting):
+    messages = frame(splitting, [message(n, "ABC"[n % 3], 0, arrival=-n) for n in range(60)], "reading_messages")
+    records = to_kafka_records(messages.repartition(5)).withColumn("task", F.spark_partition_id()).collect()
+    for offset, avenue in enumerate("ABC"):
+        own = [record for record in records if record.key == avenue]
+        assert [int(record.headers[0].value) for record in own] == list(range(offset, 60, 3))[::-1]
+        assert len({record.task for record in own}) == 1
+
+
 def test_foreign_kafka_records_are_numbered_in_offset_order(spark):
     places = [(offset, partition, at(0), b"{}") for offset in (0, 1, 2**40) for partition in (0, 1, 300)]
     records = frame(spark, places, "offset bigint, partition int, timestamp timestamp, value binary")

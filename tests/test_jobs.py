@@ -25,7 +25,7 @@ def test_every_call_is_published_or_recorded_as_failed_once(spark, odd_town, tmp
     responses, points = load(spark, odd_town, "flow_responses"), load(spark, odd_town, "watch_points")
     feed, failures = FolderFeed(f"{tmp_path}/feed"), f"{tmp_path}/failures"
     for log in (responses.where("response_id < 0"), responses, responses):
-        ingest.publish_calls(log, points, feed, failures)
+        ingest.publish_calls(log, points, feed, failures, f"{tmp_path}/ledger")
     published = [json.loads(row.payload) for row in feed.read(spark).collect()]
     failed = Table(failures, ingest.FAILURE_SCHEMA).read(spark).collect()
     handled = [call["response_id"] for call in published + failed]
@@ -34,6 +34,26 @@ def test_every_call_is_published_or_recorded_as_failed_once(spark, odd_town, tmp
     assert {row.failure for row in failed} == {"unanswered", "refused", "malformed_body", "malformed_measurement"}
 
 
+def test_calls_are_not_published_again_once_the_feed_has_forgotten_them(spark, odd_town, tmp_path):
+    responses, points = load(spark, odd_town, "flow_responses"), load(spark, odd_town, "watch_points")
+    for feed in (FolderFeed(f"{tmp_path}/feed"), FolderFeed(f"{tmp_path}/emptied")):
+        ingest.publish_calls(responses, points, feed, f"{tmp_path}/failures", f"{tmp_path}/ledger")
+    assert feed.read(spark).isEmpty()
+
+
+@pytest.mark.parametrize("steps", [0, 1, 4, 5, 7])
+def test_an_interrupted_ingestion_is_completed_by_a_run_on_a_longer_log(spark, tmp_path, steps):
+    feed, points = FolderFeed(f"{tmp_path}/feed"), frame(spark, [], "watch_points")
+
+    def publish(count: int) -> None:
+        log = frame(spark, [(n, 1, "A", at(n), 200, "{}") for n in range(count)], "flow_responses")
+        ingest.publish_calls(log, points, feed, f"{tmp_path}/failures", f"{tmp_path}/ledger")
+
+    assert not runs_through(lambda: publish(2), steps)
+    publish(3)
+    assert sorted(row.message_id for row in feed.read(spark).collect()) == [0, 1, 2]
+
+
 def test_running_the_layers_again_changes_nothing(spark, odd_town, tmp_path):
     responses, points = load(spark, odd_town, "flow_responses"), load(spark, odd_town, "watch_points")
     locations = Locations.under(str(tmp_path))

@@ -21,14 +21,15 @@ from roadpulse.models.least_squares import LeastSquares
 from roadpulse.models.linear import Design
 from roadpulse.models.parameters import load_parameters
 from roadpulse.models.trees import fit_pooled
+from roadpulse.plans.forecasts import graph_network_backtest
 from roadpulse.plans.inputs import load_readings
 from roadpulse.sources.dataset import load
-from roadpulse.sources.table import Table
 from roadpulse.streaming import scoring
 from roadpulse.streaming.replay import replay
-from roadpulse.streaming.runtime import Schedule, wait_for
+from roadpulse.streaming.runtime import Schedule
 from tests.comparison import assert_same_rows
-from tests.helpers import at, frame, message, reading
+from tests.helpers import at, frame, message, reading, session_with
+from tests.interruption import crashing_before_each_commit, run_until_caught_up
 
 
 def test_the_avenue_encoding_agrees_with_a_string_indexer(spark):
@@ -147,8 +148,27 @@ def test_the_network_learns_what_only_a_neighbour_can_tell(spark, tmp_path):
     assert (tested.predicted_congestion - tested.actual_congestion).abs().mean() < 10
 
     network.save(spark, f"{tmp_path}/model")
-    output = Table(f"{tmp_path}/output", scoring.NETWORK_SCHEMA)
-    messages = [message(number, *row) for number, row in enumerate(unseen)] + [(-1, at(2_000), None)]
-    for feed in replay(frame(spark, messages, "reading_messages"), f"{tmp_path}/feed", portions=3):
-        wait_for(scoring.start_network(feed, links, f"{tmp_path}/model", output, Schedule(f"{tmp_path}/checkpoint")))
-    assert_same_rows(output.read(spark), expected.drop("actual_congestion"))
+    # Messages arrive in any order, hours late or before they were measured.
+    messages = [message(number, *row, arrival=random.uniform(0, 1_000)) for number, row in enumerate(unseen)]
+    table, schedule = f"{tmp_path}/forecasts", Schedule(f"{tmp_path}/checkpoint")
+    with crashing_before_each_commit():
+        for feed in replay(frame(spark, messages, "reading_messages"), f"{tmp_path}/feed", portions=3):
+            run_until_caught_up(lambda: scoring.start_network(feed, links, f"{tmp_path}/model", table, schedule))
+    stored = scoring.network_table(table).read(spark)
+    assert_same_rows(stored.drop("revision", "period"), expected.drop("actual_congestion"))
+
+
+def test_the_network_is_as_good_with_any_number_of_partitions(spark, small_data, monkeypatch):
+    def mean_error(partitions: str) -> float:
+        config = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        return graph_network_backtest(session_with(spark, config), small_data).agg(F.avg("model_rmse")).first()[0]
+
+    monkeypatch.setattr("roadpulse.models.graph_network._SHARD_EXAMPLES", 1_000)
+    assert mean_error("2") == pytest.approx(mean_error("128"), rel=1e-6)
+
+
+def test_tree_bins_come_from_all_rows(spark):
+    examples = spark.range(100_000).selectExpr("id AS x", "int(id = 77) AS rare", "1.0D AS label")
+    even, rare = fit_pooled(GBTRegressor(maxIter=1), examples, ["x", "rare"], "label")[0].getSplitsArray()
+    assert even[1:-1] == pytest.approx(np.arange(1, 32) * 100_000 / 32, rel=0.002)
+    assert rare[1:-1] == [1]

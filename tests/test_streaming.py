@@ -26,6 +26,8 @@ WITH_MEMORY = [
     "congestion_lags_stream",
     "neighbor_congestion_stream",
     "online_learner_stream",
+    "warm_started_learner_stream",
+    "dashboard_shadow_stream",
     "latest_state_upsert_stream",
     "zone_congestion_stream",
     "forecast_overlay_stream",
@@ -67,10 +69,11 @@ def test_jobs_with_a_memory_survive_crashes(after_crashes, odd_town, name):
 def test_speed_layer_validation_and_dashboard_survive_crashes(spark, odd_town, tmp_path):
     messages, serving = load(spark, odd_town, "reading_messages"), FolderFeed(f"{tmp_path}/serving")
     lake, clean, quarantine, views = (f"{tmp_path}/{name}" for name in ("lake", "clean", "quarantine", "views"))
-    first, second, third = (Schedule(f"{tmp_path}/checkpoint-{number}") for number in range(3))
+    first, second, third, fourth = (Schedule(f"{tmp_path}/checkpoint-{number}") for number in range(4))
     with crashing_before_each_commit():
         for feed in deliver_unevenly(messages, f"{tmp_path}/input"):
-            run_until_caught_up(lambda: speed_layer.start(spark, feed, lake, serving, first))
+            run_until_caught_up(lambda: speed_layer.start_serving(spark, feed, serving, first))
+            run_until_caught_up(lambda: speed_layer.start_lake(spark, feed, lake, fourth))
             run_until_caught_up(lambda: speed_layer.start_validation(spark, feed, clean, quarantine, second))
             run_until_caught_up(lambda: dashboard.start(spark, serving, views, third))
 
@@ -82,16 +85,14 @@ def test_speed_layer_validation_and_dashboard_survive_crashes(spark, odd_town, t
     assert_same_rows(accepted.union(rejected), messages)
 
 
-def test_a_crash_between_the_two_outputs_loses_and_doubles_nothing(spark, odd_town, tmp_path):
+def test_a_failure_of_one_output_loses_and_doubles_nothing(spark, odd_town, tmp_path):
     lake, serving = f"{tmp_path}/lake", FolderFeed(f"{tmp_path}/serving")
 
     def run(lake_path: str) -> None:
-        source, schedule = inputs.message_archive(odd_town), Schedule(f"{tmp_path}/checkpoint")
-        wait_for(speed_layer.start(spark, source, lake_path, serving, schedule))
+        speed_layer.catch_up(spark, inputs.message_archive(odd_town), lake_path, serving, f"{tmp_path}/checkpoint")
 
     with pytest.raises(StreamingQueryException, match="unreachable"):
         run("unreachable:///lake")
-    assert not serving.read(spark).isEmpty()
     run(lake)
     assert serving.read(spark).count() == load(spark, odd_town, "reading_messages").count()
     assert_same_rows(speed_layer.reconcile(spark, lake, serving), run_sql(odd_town, layers.SPEED_LAYER_RESTART_SQL))
@@ -129,7 +130,7 @@ def test_a_running_job_takes_up_new_messages_and_sets_unusable_ones_aside(spark,
     assert_same_rows(schedule.set_aside_table.read(spark), frame(spark, unusable, "reading_messages"))
 
 
-def test_alerts_alternate_when_a_feed_delivers_out_of_arrival_order(spark, tmp_path):
+def test_alerts_alternate_when_a_feed_delivers_out_of_arrival_order(spark, tmp_path, caplog):
     feed, output = FolderFeed(f"{tmp_path}/feed"), FolderFeed(f"{tmp_path}/alerts")
     overtaken = [message(2, "A", 1, speed=5, arrival=2), message(3, "A", 3, speed=50, arrival=4)]
     for delivery in ([message(1, "A", 0, speed=5, arrival=9)], overtaken):
@@ -137,13 +138,51 @@ def test_alerts_alternate_when_a_feed_delivers_out_of_arrival_order(spark, tmp_p
         wait_for(alerts.start_jams(spark, feed, output, Schedule(f"{tmp_path}/checkpoint")))
     published = from_messages(output.read(spark), alerts.JAM_SCHEMA).select("message_id", "alert", "jam_seconds")
     assert sorted(published.collect()) == [(1, "raised", None), (3, "cleared", 180)]
+    assert "out of order: it begins 420.000 s before" in caplog.text
+
+
+def test_an_overtaken_message_has_the_same_past_in_every_job(spark, tmp_path):
+    feed, links = FolderFeed(f"{tmp_path}/feed"), frame(spark, [], "avenue_links")
+    lags = Table(f"{tmp_path}/lags", enrichment.LAGS_SCHEMA)
+    around = Table(f"{tmp_path}/around", enrichment.NEIGHBORS_SCHEMA)
+    for delivery in (message(1, "A", 0, speed=5, arrival=9), message(2, "A", 1, speed=50, arrival=2)):
+        feed.publish(frame(spark, [delivery], "reading_messages"))
+        wait_for(
+            enrichment.start_lags(spark, feed, lags, Schedule(f"{tmp_path}/first")),
+            enrichment.start_neighbors(feed, links, around, Schedule(f"{tmp_path}/second")),
+        )
+    assert dict(lags.read(spark).select("message_id", "lag1").collect()) == {1: 0, 2: 90}
+    assert dict(around.read(spark).select("message_id", "neighbor_congestion").collect()) == {1: 0, 2: 90}
+
+
+def test_a_message_is_served_while_the_lake_still_waits(spark, tmp_path):
+    feed, serving, lake = FolderFeed(f"{tmp_path}/feed"), FolderFeed(f"{tmp_path}/serving"), f"{tmp_path}/lake"
+    serves, stores = speed_layer.start(spark, feed, lake, serving, f"{tmp_path}/checkpoint", lake_interval="999 days")
+    try:
+        while stores.isActive and stores.status["message"] != "Waiting for next trigger":
+            stores.awaitTermination(0.1)
+        feed.publish(frame(spark, [message(1, "A", 0)], "reading_messages"))
+        serves.processAllAvailable()
+        assert (serving.read(spark).count(), speed_layer.lake_table(lake).read(spark).count()) == (1, 0)
+    finally:
+        serves.stop()
+        stores.stop()
+    speed_layer.catch_up(spark, feed, lake, serving, f"{tmp_path}/checkpoint")
+    assert (serving.read(spark).count(), speed_layer.lake_table(lake).read(spark).count()) == (1, 1)
+
+
+def test_the_dashboard_shows_fifty_messages_when_each_comes_twice(spark, tmp_path):
+    feed, views = FolderFeed(f"{tmp_path}/feed"), f"{tmp_path}/views"
+    feed.publish(frame(spark, [message(n, "A", n) for n in range(100)] * 2, "reading_messages"))
+    wait_for(dashboard.start(spark, feed, views, Schedule(f"{tmp_path}/checkpoint"), ["headline"], enrich_messages))
+    assert dashboard.read_view(spark, views, "headline").select("messages", "last_message_id").first() == (50, 99)
 
 
 def test_one_failing_query_stops_the_others(spark, tmp_path):
     feed = FolderFeed(f"{tmp_path}/feed")
     feed.publish(frame(spark, [message(1, "A", 0)], "reading_messages"))
-    endless = start_batches(feed.stream(spark), lambda batch: None, Schedule(f"{tmp_path}/a", "1 second"))
-    failing = start_batches(feed.stream(spark), lambda batch: 1 / 0, Schedule(f"{tmp_path}/b", "1 second"))
+    endless = start_batches(feed.stream(spark, f"{tmp_path}/a"), lambda _: None, Schedule(f"{tmp_path}/a", "1 second"))
+    failing = start_batches(feed.stream(spark, f"{tmp_path}/b"), lambda _: 1 / 0, Schedule(f"{tmp_path}/b", "1 second"))
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         wait_for(endless, failing)
     assert not endless.isActive

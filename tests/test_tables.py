@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadpulse import settings
+from roadpulse.sources.folded import FoldedTable
 from roadpulse.sources.table import ChangeId, Table
-from tests.helpers import data_files, frame
+from roadpulse.sources.views import View
+from tests.helpers import data_files, frame, session_with
 from tests.interruption import runs_through
 
 SCHEMA = "id bigint, day int"
@@ -58,3 +63,34 @@ def test_nothing_is_replaced_by_the_wrong_number_of_rows(spark, tmp_path):
     with pytest.raises(RuntimeError, match="2 rows instead of 3"):
         table.replace_partitions(frame(spark, SECOND, SCHEMA), expected_rows=3)
     assert sorted(table.recover(spark).read(spark).collect()) == FIRST
+
+
+def test_small_updates_are_appended_and_folded_in_only_now_and_then(spark, tmp_path):
+    session = session_with(spark, {settings.FOLD_EVERY.key: "3"})
+    table = FoldedTable(str(tmp_path), SCHEMA, "day", lambda rows: rows.groupBy("day").agg(F.sum("id").alias("id")))
+    rewritten = []
+    for number, rows in enumerate([[(1, 1), (1, 2)], *[[(1, 2)]] * 5]):
+        before = data_files(tmp_path)
+        for _ in range(2):
+            table.append(frame(session, rows, SCHEMA), ChangeId("job", str(number)))
+        rewritten.append({name.partition("/")[0] for name in before - data_files(tmp_path)})
+        assert sorted(table.read(session).collect()) == [(1, 1), (number + 1, 2)]
+    assert rewritten == [set(), set(), {"day=1", "day=2"}, set(), set(), {"day=2"}]
+
+
+def test_a_reader_never_finds_a_view_missing_or_half_written(spark, tmp_path):
+    view, versions = View(str(tmp_path)), []
+
+    def publish(version: int) -> None:
+        view.publish(spark.range(0, 6, numPartitions=3).select(F.lit(version).alias("version")))
+
+    publish(0)
+    assert not runs_through(lambda: publish(-1), steps=0)
+    with ThreadPoolExecutor(1) as pool:
+        refreshes = [pool.submit(publish, version) for version in range(1, 25)]
+        while not refreshes[-1].done():
+            (version,), *others = view.read(spark).collect()
+            assert others == [(version,)] * 5
+            versions.append(version)
+    assert versions == sorted(versions) and versions[0] >= 0
+    assert view.read(spark).first().version == 24
