@@ -113,7 +113,8 @@ class Lattice:
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path through every text, by its seed alone: all edges, and the bounds of each span's."""
         span_counts = np.diff(self.first_spans)
-        streams = np.repeat(seeds, span_counts) + ranges(np.ones_like(span_counts), span_counts).view(np.uint64) * GOLDEN
+        span_numbers = ranges(np.ones_like(span_counts), span_counts).view(np.uint64)
+        streams = np.repeat(seeds, span_counts) + span_numbers * GOLDEN
         spans, nodes, steps = np.arange(len(streams)), self._entries, []
         lengths = np.zeros(len(spans), np.int64)
         while len(spans):

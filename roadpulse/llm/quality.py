@@ -126,7 +126,9 @@ def _byte_shares(texts: pa.Array) -> list[np.ndarray]:
     return [np.sqrt(histograms[:, list(kind)].sum(axis=1) / np.diff(bounds)) for kind in _BYTE_KINDS]
 
 
-def _word_statistics(words: Words, owners: np.ndarray, share_owners: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
+def _word_statistics(
+    words: Words, owners: np.ndarray, share_owners: np.ndarray, shares: np.ndarray
+) -> list[np.ndarray]:
     """Number and length of the words, and the shares of distinct ones, of the commonest, and of stutters."""
     counts = np.diff(words.bounds)
     divisor, top_share = np.maximum(counts, 1), np.zeros(len(counts))

@@ -78,7 +78,7 @@ def write_token_store(
 
         shards = max(settings.parallelism(spark), math.ceil(counts.sum() / shard_tokens))
         ordered = encoded.withColumn("tie", F.xxhash64("tokens")).repartitionByRange(shards, "id", "tie")
-        ordered = ordered.sortWithinPartitions("id", "tie").select(F.spark_partition_id().alias("shard"), "id", "tokens")
+        ordered = ordered.sortWithinPartitions("id", "tie").drop("tie").withColumn("shard", F.spark_partition_id())
         ordered.mapInArrow(write_frames, _FRAMES).write.options(**_FRAME_OPTIONS).parquet(f"{path}/frames")
 
     sizes = sorted(spark.read.schema(_FRAMES).parquet(f"{path}/frames").groupBy("shard").sum("n_tokens").collect())

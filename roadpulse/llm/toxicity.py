@@ -134,7 +134,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     contexts = uses.groupBy("word", "draw").agg(F.min("context")).drop("draw").distinct()
     ordinary = words.where("label = 0").select(F.explode(F.array_distinct("words")), F.lit(False))
     both = contexts.select("word", F.lit(True).alias("is_toxic")).union(ordinary)
-    counts = both.groupBy("word").agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~both.is_toxic).alias("ordinary"))
+    tallies = F.expr("count_if(is_toxic) AS toxic"), F.expr("count_if(NOT is_toxic) AS ordinary")
+    counts = both.groupBy("word").agg(*tallies)
     bracketed = F.concat(F.lit(_OPENING), "word", F.lit(_CLOSING)).cast("binary")
     return counts.withColumn("word", bracketed).where(F.length("word").between(_SHORTEST_MATCH, _WINDOW_BYTES))
 

@@ -85,7 +85,8 @@ def match_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         if stack:
             yield pa.record_batch({"part": [part], "matches": pa.array([stack], _STACK)})
 
-    ends = ordered.where("NOT is_probe").select("part", "key", "value").mapInArrow(last_stack, f"part long, {_STACK_DDL}")
+    in_order = ordered.where("NOT is_probe").select("part", "key", "value")
+    ends = in_order.mapInArrow(last_stack, f"part long, {_STACK_DDL}")
     stacks_after, stack = {-1: []}, []
     for part, own in sorted(ends.collect()):
         for key, value in own:

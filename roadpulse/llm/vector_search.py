@@ -99,7 +99,8 @@ def _matrix(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
-    return first_rows(found.groupBy("search", "id").agg(F.min("score").alias("score")), ["search"], ["score", "id"], count)
+    merged = found.groupBy("search", "id").agg(F.min("score").alias("score"))
+    return first_rows(merged, ["search"], ["score", "id"], count)
 
 
 def _search(scratch: Scratch, vectors: DataFrame, searches: DataFrame, count: int, index: CurveIndex) -> DataFrame:
@@ -165,7 +166,9 @@ def _places(points: DataFrame, curves: Sequence[Curve]) -> tuple[DataFrame, int]
     return ordered.mapInArrow(add_places, "id long, is_vector boolean, curve long, place long"), vector_count
 
 
-def _calibrated_window(vectors: DataFrame, searches: DataFrame, places: DataFrame, count: int, index: CurveIndex) -> int:
+def _calibrated_window(
+    vectors: DataFrame, searches: DataFrame, places: DataFrame, count: int, index: CurveIndex
+) -> int:
     """How many places to either side hold, on their best curve, the wanted share of a sample's true neighbours."""
     sample = _sample(searches, index.sample_queries, index.seed)
 

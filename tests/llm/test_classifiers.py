@@ -48,7 +48,8 @@ TRAINING, HELD_OUT = CORPUS[:600], CORPUS[600:]
 
 @pytest.fixture(scope="module")
 def trained(spark):
-    docs, labels = documents(spark, [row[:2] for row in CORPUS]), frame(spark, [(n, *ys) for n, _, *ys in TRAINING], LABELS)
+    docs = documents(spark, [row[:2] for row in CORPUS])
+    labels = frame(spark, [(doc_id, *marks) for doc_id, _, *marks in TRAINING], LABELS)
     return {"quality": QualityClassifier.train(docs, labels), "toxic": ToxicityClassifier.train(docs, labels)}
 
 
@@ -110,11 +111,11 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorizationMachine(0.3, random.normal(size=20), random.normal(size=(4, 20)))
     features, values = np.array([3, 0, 5, 7, 11, 19]), random.normal(size=6)
-    entries = list(zip(features, values))
+    entries, interactions = list(zip(features, values)), machine.factors.T @ machine.factors
     expected = [
         0.3
         + sum(machine.weights[i] * x for i, x in row)
-        + sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in itertools.combinations(row, 2))
+        + sum(interactions[i, j] * x * y for (i, x), (j, y) in itertools.combinations(row, 2))
         for row in (entries[:1], entries[1:])
     ]
     assert machine.margins(SparseRows(features, values, np.array([0, 1, 6]))) == pytest.approx(expected)

@@ -79,7 +79,8 @@ def test_every_document_gets_lossless_segmentations(spark, medium_data):
 
 
 def test_main_texts_are_the_article_elements(spark, medium_data):
-    articles = (re.search("(?s)<article>(.*)</article>", page.as_py())[1] for page in table(medium_data, "pages")["html"])
+    pages = table(medium_data, "pages")["html"].to_pylist()
+    articles = (re.search("(?s)<article>(.*)</article>", page)[1] for page in pages)
     expected = [" ".join(words_of(html.unescape(re.sub("<[^>]*>", " ", article)))) for article in articles]
     found = sorted(queries.page_main_texts(spark, medium_data).collect())
     assert [row[2:] for row in found] == [(text, len(text)) for text in expected]
@@ -87,7 +88,8 @@ def test_main_texts_are_the_article_elements(spark, medium_data):
 
 def test_neighbours_reach_the_recall(spark, large_data):
     points = np.array(table(large_data, "embeddings")["embedding"].to_pylist())
-    assert recall_of(queries.embedding_neighbors(spark, large_data).collect(), points, range(0, len(points), 100)) >= 0.9
+    found = queries.embedding_neighbors(spark, large_data).collect()
+    assert recall_of(found, points, range(0, len(points), 100)) >= 0.9
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, medium_data):
@@ -113,7 +115,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, medium_data):
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_every_stage_copes_with_nulls_repeats_and_extra_columns(spark, small_data, texts):
-    rows = [(doc_id, text, None, source, None) for text in texts for doc_id, source in ((len(text or ""), "a"), (None, None))]
+    rows = [(len(text or ""), text, "en", "a", 1) for text in texts]
+    rows += [(None, text, None, None, None) for text in texts]
     docs = documents(spark, rows * 2, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     *filters, (_, encode) = corpus_pipeline.STAGES
     for _, stage in filters:

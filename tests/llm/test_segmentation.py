@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -57,7 +58,7 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, sampler, p
     for path, chance in chances.items():
         others = {other: share for other, share in chances.items() if other != path}
         second = sum(p * chance / (1 - p) for p in others.values())
-        third = sum(p * q / (1 - p) * chance / (1 - p - q) for a, p in others.items() for b, q in others.items() if a != b)
+        third = sum(p * q / (1 - p) * chance / (1 - p - q) for p, q in itertools.permutations(others.values(), 2))
         assert [drawn[place, path] for place in (1, 2, 3)] == pytest.approx([chance, second, third], abs=0.012)
         assert estimates[path] == pytest.approx(chance, abs=0.012)
 

@@ -85,7 +85,8 @@ def test_a_damaged_frame_fails_the_read(spark, tmp_path, encoder, column):
     shutil.copytree(tmp_path / "whole", tmp_path / "damaged", ignore=shutil.ignore_patterns("frames"))
     # Some bytes are overwritten on purpose.
     damaged = F.overlay(column, F.lit(b"???"), 13)
-    spark.read.parquet(f"{tmp_path}/whole/frames").withColumn(column, damaged).write.parquet(f"{tmp_path}/damaged/frames")
+    frames = spark.read.parquet(f"{tmp_path}/whole/frames")
+    frames.withColumn(column, damaged).write.parquet(f"{tmp_path}/damaged/frames")
     with pytest.raises(PythonException, match="checksum"):
         read_token_store(spark, f"{tmp_path}/damaged").collect()
 

@@ -34,7 +34,8 @@ def test_verdicts_equal_brute_force(either):
     random = Random(0)
     rules = [(random.choice(HOSTS), random.choice(PATHS), random.choice(["allow", "block"])) for _ in range(40)]
     rules += [(None, "/", "block"), ("", "/", "block"), ("test.a", None, "block"), ("test", "/ab", None)]
-    urls = [f"https://{host}{path}{end}" for host in [*HOSTS, "other"] for path in PATHS for end in ("", "?/a", "#/a", "c")]
+    ends = ("", "?/a", "#/a", "c")
+    urls = [f"https://{host}{path}{end}" for host in [*HOSTS, "other"] for path in PATHS for end in ends]
     urls += [*ODD_URLS, f"http://{'a.' * 5_000}test/{'a/' * 50_000}", *["http://b.a.test/a/b"] * 250]
     pages = [*enumerate(urls), (1, urls[1]), (None, urls[5]), (None, urls[5]), (None, None)]
     found = judge_urls(documents(either, pages, PAGES), frame(either, rules, RULES), default="unlisted").collect()

@@ -52,7 +52,8 @@ def test_recall_holds_for_queries_outside_the_calibration(spark, monkeypatch, cl
     monkeypatch.setattr(vector_search, "_calibrated_window", recording)
     points = random.normal(size=(clusters, 24))[np.arange(8_000) % clusters] + random.normal(0, 0.05, (8_000, 24))
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    found = nearest_neighbors(vectors, vectors.where("vec_id % 13 = 0"), 10, CurveIndex(sample_queries=80, block_rows=500))
+    index = CurveIndex(sample_queries=80, block_rows=500)
+    found = nearest_neighbors(vectors, vectors.where("vec_id % 13 = 0"), 10, index)
     assert recall_of(found.collect(), points, range(0, 8_000, 13)) >= 0.9
     assert windows[0] < widest
 
@@ -61,7 +62,8 @@ def test_among_many_copies_the_smallest_ids_win(cramped):
     points = np.random.default_rng(0).normal(size=(600, 6)) + 1e6
     points[::3] = points[0]
     vectors = vectors_of(cramped, enumerate(points.tolist()))
-    found = nearest_neighbors(vectors, vectors.where("vec_id % 5 = 0"), 10, CurveIndex(curves=3, block_rows=40)).collect()
+    index = CurveIndex(curves=3, block_rows=40)
+    found = nearest_neighbors(vectors, vectors.where("vec_id % 5 = 0"), 10, index).collect()
     assert recall_of(found, points, range(0, 600, 15)) == 1
     assert recall_of(found, points, range(0, 600, 5)) >= 0.9
 
