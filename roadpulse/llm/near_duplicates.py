@@ -178,10 +178,11 @@ def _prefix_buckets(scratch: Scratch, sets: DataFrame, similarity: Similarity) -
 def _link_by_pivots(scratch: Scratch, members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare pivots with their buckets and retire them, until no bucket can join two components any more.
 
-    The first pivot is a bucket's smallest set, which is nearest to what all members share. Later ones come from the
-    smallest components, since a bucket is done once its outsiders are.
+    The first pivot is the set with the fewest rare shingles, which is nearest to what all members share: of near
+    copies, their original. Later ones come from the smallest components, as a bucket is done once its outsiders are.
     """
     size, reach, pivot_count = F.col("size"), F.col("reach"), 1
+    precedence = ["component_size", size - reach, "size", "node"]
     links = sets.select(F.col("node").alias("src"), F.col("node").alias("dst")).limit(0)
     members = members.withColumns({"component": F.col("node"), "component_size": F.lit(1)})
     while True:
@@ -198,7 +199,7 @@ def _link_by_pivots(scratch: Scratch, members: DataFrame, sets: DataFrame, simil
             return links.toDF("node", "component")
         hopeful = buckets.join(members, salt="node").where(similarity.is_reached(reach, size, F.col("least_size")))
         members = scratch.store(hopeful.select(members.columns))
-        pivots = scratch.store(first_rows(members, ["bucket"], ["component_size", "size", "node"], pivot_count))
+        pivots = scratch.store(first_rows(members, ["bucket"], precedence, pivot_count))
 
         met = buckets.join(members, salt="node", table=pivots.select("bucket", F.struct("*").alias("pivot")))
         could_link = similarity.is_reached(F.least(reach, "pivot.reach"), size, F.col("pivot.size"))
