@@ -18,7 +18,10 @@ from roadpulse.llm.words import binaries, bounds_of, bytes_of, text_portions
 
 # Text whose distinct words are looked up together, and text that the library is given in one call.
 _PORTION_BYTES = 32 << 20
-_CALL_BYTES = 128 << 10
+_CALL_BYTES = 16 << 10
+# Latin, Greek or Cyrillic letters with any punctuation behind them, and how many such words are encoded as one text.
+_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+)(?P<rest>[.,;:!?]*)$"
+_RUN_WORDS = 64
 _PROBE = "It's  1984,\tand\nnaïve words: don't\r\nSTOP here. "
 
 
@@ -34,9 +37,12 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._definition, self._end_id = tokenizer.to_str(), end_id
-        self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
+        self._definition, self._end_id, ids = tokenizer.to_str(), end_id, tokenizer.get_vocab()
+        self.id_count = max(*ids.values(), end_id) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self.id_count, bool)
+        self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
         # A tokenizer that drops white space encodes each word on its own, so a repeated word needs only one call.
         probe = pa.array([_PROBE])
         self._by_word = self._encode_words(tokenizer, probe) == self._encode(tokenizer, probe)
@@ -58,7 +64,7 @@ class TextEncoder:
         return encode(F.coalesce(text, F.lit("")))
 
     def _encode(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        parts = []
+        parts = [pa.array([], pa.large_binary())]
         for portion in text_portions(texts, _CALL_BYTES):
             encodings = tokenizer.encode_batch_fast(texts[portion].to_pylist(), add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
@@ -69,9 +75,24 @@ class TextEncoder:
     def _encode_words(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
         first_words, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-        known, parts = self._encode(tokenizer, words.dictionary), []
+        known, parts = self._encode_distinct(tokenizer, words.dictionary), []
         for portion in text_portions(texts):
             bounds = first_words[portion.start : portion.stop + 1]
             data, word_bounds = bytes_of(known.take(words.indices[bounds[0] : bounds[-1]]))
             parts.append(binaries(data, word_bounds[bounds - bounds[0]]))
         return pa.concat_arrays(parts)
+
+    def _encode_distinct(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        """A plain word is encoded apart from the punctuation behind it, which leaves fewer distinct ones still."""
+        stems, rests = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        stems, rests = stems.dictionary_encode(), pc.coalesce(rests, words).dictionary_encode()
+        stem_ids = self._encode_stems(tokenizer, stems.dictionary).take(stems.indices).fill_null(b"")
+        rest_ids = self._encode(tokenizer, rests.dictionary).take(rests.indices)
+        return pc.binary_join_element_wise(stem_ids, rest_ids, pa.scalar(b"", pa.large_binary()))
+
+    def _encode_stems(self, tokenizer: Tokenizer, stems: pa.Array) -> pa.Array:
+        """Runs of words cost the library far less than single ones, and are cut again where a token ends a word."""
+        runs = pa.ListArray.from_arrays([*range(0, len(stems), _RUN_WORDS), len(stems)], stems)
+        ids = bytes_of(self._encode(tokenizer, pc.binary_join(runs, " ")))[0].view(self.id_type)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return binaries(ids, np.append(0, ends)) if len(ends) == len(stems) else self._encode(tokenizer, stems)
