@@ -8,7 +8,6 @@ kept. All of this concerns one page at a time, so nothing is shuffled.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import pyarrow as pa
@@ -35,6 +34,8 @@ _FURNITURE_NAMES = frozenset(
 )
 # How much of a ratio passes between a path and its parent: for text structure, within an article, and for layout.
 _TEXT_PASSAGE, _ARTICLE_PASSAGE, _LAYOUT_PASSAGE = 0.98, 0.85, 0.2
+# The ratios are fused by a geometric mean, in which length outweighs punctuation and the parent element the block.
+_LENGTH_SHARE = _PARENT_SHARE = 0.75
 # On a page that marks its article, text outside it counts this much.
 _OUTSIDE_WEIGHT = 0.05
 _MOST_LINK_SHARE = 0.7
@@ -75,12 +76,11 @@ def extract_main_text(source: str, threshold: float = 0.5) -> str:
 
     # Per block, prose beats labels. Per parent element, one long article beats many short comments or teasers.
     parents = {path: (path.parent or path).elements for path in paths}
-    ratios = [
-        _smoothed(page, {path: amounts[path] / counts[path] for path in paths}, in_article)
-        for amounts in (lengths, punctuation)
-        for counts in (blocks, parents)
-    ]
-    scores = {path: math.prod(ratio[path] for ratio in ratios) ** (1 / len(ratios)) for path in paths}
+    scores = dict.fromkeys(paths, 1.0)
+    for amounts, share in ((lengths, _LENGTH_SHARE), (punctuation, 1 - _LENGTH_SHARE)):
+        for counts, power in ((parents, share * _PARENT_SHARE), (blocks, share * (1 - _PARENT_SHARE))):
+            ratios = _smoothed(page, {path: amounts[path] / counts[path] for path in paths}, in_article)
+            scores = {path: score * ratios[path] ** power for path, score in scores.items()}
     least = threshold * max(scores.values(), default=0)
     return " ".join(block.text for block in prose if scores.get(block.path, -1) >= least)
 
@@ -116,7 +116,7 @@ def _smoothed(page: Page, ratios: dict[TagPath, float], in_article: set[TagPath]
     """Give each path the highest ratio that reaches it from any path, fading with every element on the way."""
 
     def passage(path: TagPath) -> float:
-        if path.tag in _TEXT_TAGS:
+        if path.tag in _TEXT_TAGS and not path.is_box:
             return _TEXT_PASSAGE
         return _ARTICLE_PASSAGE if path.parent in in_article and path.tag not in _ARTICLE_TAGS else _LAYOUT_PASSAGE
 

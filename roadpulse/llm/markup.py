@@ -37,12 +37,17 @@ _ENDS["tr"] = {"tr", "td", "th"}
 
 @dataclass(eq=False)
 class TagPath:
-    """The elements reached from the root through the same tags with the same ``names`` in class, id and role."""
+    """The elements reached from the root through the same tags with the same ``names`` in class, id and role.
+
+    A nameless ``div`` or cell that holds other blocks ``is_box``: it has a path of its own, as nothing else would tell
+    an article from the sidebar next to it.
+    """
 
     parent: TagPath | None = field(repr=False)
     tag: str
     names: frozenset[str]
     elements: int = 0
+    is_box: bool = False
 
 
 @dataclass
@@ -52,6 +57,16 @@ class Block:
     link_chars: int
 
 
+@dataclass
+class _OpenElement:
+    """``block`` is the place of the innermost open block, which may be this element; only blocks have a path."""
+
+    tag: str
+    block: int
+    is_hidden: bool
+    path: TagPath | None = None
+
+
 class Page:
     """``paths`` lists parents before their children, and ``blocks`` is in page order.
 
@@ -62,8 +77,7 @@ class Page:
     def __init__(self, source: str, unwanted: frozenset[str] = frozenset()):
         self.paths, self.blocks = [TagPath(None, "", frozenset(), 1)], []
         self._unwanted, self._children = unwanted, {}
-        # For each open element: its tag, its block's path and place in this list, and whether it is hidden.
-        self._open, self._open_counts = [("", self.paths[0], 0, False)], {}
+        self._open, self._open_counts = [_OpenElement("", 0, False, self.paths[0])], {}
         self._parts, self._link_chars, position = [], 0, 0
         for match in _MARKUP.finditer(source):
             self._add_text(source[position : match.start()])
@@ -75,8 +89,12 @@ class Page:
         self._add_text(source[position:])
         self._end_block()
 
+    @property
+    def _block(self) -> _OpenElement:
+        return self._open[self._open[-1].block]
+
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1][3]:
+        if text and not self._open[-1].is_hidden:
             self._parts.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(self._parts[-1].strip()) if self._open_counts.get("a") else 0
 
@@ -84,7 +102,7 @@ class Page:
         if self._parts:
             text = _LOOSE_SPACE.sub(" ", "".join(self._parts)).strip(" ")
             if text and not text.isspace():
-                self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
+                self.blocks.append(Block(self._block.path, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -92,28 +110,40 @@ class Page:
             return self._add_text(" ")
         is_inline = tag in _INLINE
         if not is_inline and tag not in ("meta", "link", "base"):
-            while (around := self._open[self._open[-1][2]][0]) in ("p", "head") or around in _ENDS.get(tag, ()):
+            while (around := self._block.tag) in ("p", "head") or around in _ENDS.get(tag, ()):
                 self._end(around)
+            if around in ("div", "td") and not (self._block.path.names or self._block.path.is_box):
+                self._make_box()
             self._end_block()
         if tag in _VOID or (attributes.endswith("/") and tag in _NO_TEXT):
             return None
-        _, path, block_place, is_hidden = self._open[-1]
         names, hides = _read_attributes(attributes) if attributes else (frozenset(), False)
-        is_hidden = is_hidden or hides or tag in _NO_TEXT or (is_inline and not names.isdisjoint(self._unwanted))
-        if not is_inline:
-            if (path, tag, names) not in self._children:
-                self.paths.append(self._children.setdefault((path, tag, names), TagPath(path, tag, names)))
-            path, block_place = self._children[path, tag, names], len(self._open)
-            path.elements += 1
-        self._open.append((tag, path, block_place, is_hidden))
+        is_hidden = self._open[-1].is_hidden or hides or tag in _NO_TEXT
+        if is_inline:
+            self._open.append(_OpenElement(tag, self._open[-1].block, is_hidden or bool(names & self._unwanted)))
+        else:
+            self._open.append(_OpenElement(tag, len(self._open), is_hidden, self._child_path(tag, names)))
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
+    def _child_path(self, tag: str, names: frozenset[str]) -> TagPath:
+        key = self._block.path, tag, names
+        if key not in self._children:
+            self.paths.append(self._children.setdefault(key, TagPath(*key)))
+        self._children[key].elements += 1
+        return self._children[key]
+
+    def _make_box(self) -> None:
+        shared = self._block.path
+        shared.elements -= 1
+        self._block.path = TagPath(shared.parent, shared.tag, shared.names, elements=1, is_box=True)
+        self.paths.append(self._block.path)
+
     def _end(self, tag: str) -> None:
         """Close the innermost open ``tag`` with all that is open inside it. An inline tag closes no block."""
         if tag not in _INLINE:
             self._end_block()
-        while self._open_counts.get(tag) and (tag not in _INLINE or self._open[-1][0] in _INLINE):
-            closed = self._open.pop()[0]
+        while self._open_counts.get(tag) and (tag not in _INLINE or self._open[-1].tag in _INLINE):
+            closed = self._open.pop().tag
             self._open_counts[closed] -= 1
             if closed == tag:
                 break

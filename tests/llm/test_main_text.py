@@ -29,6 +29,11 @@ LAYOUTS = {
     "names that tell nothing": f"""
         <div class="a">{LINKS}</div><div class="b">{SHORT}</div><div class="c">{ARTICLE}</div>
         <div class="d">{f'<div class="e"><p>{SHORT} {SHORT}</p></div>' * 40}</div><div class="f">{SHORT}</div>""",
+    "no names at all": f"""
+        <div>{LINKS}</div><div>{SHORT}</div><div><div>{ARTICLE}</div><div><h2>Also</h2><p>{SHORT}</p></div></div>
+        <div>{f'<div><p>{SHORT * 9}</p></div>' * 20}</div><div><p>{SHORT}</p></div>""",
+    "table layout": f"<table><tr><td>{SHORT}<tr><td>{LINKS}<td>{ARTICLE}<td><p>{SHORT}<tr><td>{SHORT}</table>",
+    "a div for each paragraph": f"<div>{SHORT}</div><div><div>{TEXT.replace(' ', '</div><div>', 3)}</div></div>",
     "wrappers with bad names": f"<body class='has-sidebar'><form><div>{ARTICLE}</div><footer>{OTHER}</footer></form>",
     "title in a header": f"<main><article>{ARTICLE.replace('<h1>Title</h1>', '<header><h1>Title</h1></header>')}",
     "hidden text and links": f"<article>{ARTICLE}<p hidden>{OTHER}<p style='display: none'>{OTHER}{LINKS}</article>",
