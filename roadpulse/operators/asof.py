@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from roadpulse import settings
 from roadpulse.functions.columns import literal_list
 from roadpulse.operators.batches import rebatch
-from roadpulse.operators.lookup import Lookup
+from roadpulse.operators.cells import nearby_places
+from roadpulse.operators.lookup import Lookup, lookup_join
 from roadpulse.operators.pieces import PIECE, Pieces
-from roadpulse.operators.ranking import last_rows
-from roadpulse.workspace import checkpoint, checkpoint_and_count
+from roadpulse.operators.ranking import last_rows, number_rows
+from roadpulse.workspace import Scratch, checkpoint, checkpoint_and_count
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,15 @@ class GraphAsOf:
         self._block_pairs = settings.BLOCK_PAIRS.of(pairs.sparkSession)
         pairs, self._pair_count = checkpoint_and_count(pairs.select(question.node, "neighbor", "hops"))
         self._blocks = max(1, math.ceil(self._pair_count / self._block_pairs))
-        self._pairs = pairs.toDF(question.node, "_neighbor", "_hops").withColumn("_block", self._home_block())
-        if self._blocks > 1:
-            by_neighbor = self._pairs.groupBy(F.col("_neighbor").alias(question.node))
-            self._listeners = Lookup(by_neighbor.agg(F.collect_set("_block").alias("_listeners")), question.node)
+        pairs = pairs.toDF(question.node, "_neighbor", "_hops")
+        if self._blocks == 1:
+            self._pairs = pairs.withColumn("_block", F.lit(0))
+            return
+        homes = Lookup(self._homes(pairs), question.node)
+        self._pairs = checkpoint(homes.join(pairs).withColumnRenamed("_home", "_block"))
+        by_neighbor = self._pairs.groupBy(F.col("_neighbor").alias(question.node))
+        listeners = by_neighbor.agg(F.collect_set("_block").alias("_listeners"))
+        self._blocks_of = Lookup(listeners.join(homes.table, question.node, "full"), question.node)
 
     def answer(self, events: DataFrame, order: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
         """Add the answer to each event. ``order`` is unique across nodes; ``earlier`` events only give values.
@@ -90,16 +96,23 @@ class GraphAsOf:
             )
         )
 
-    def _home_block(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64({self._question.node}), {self._blocks}))")
+    def _homes(self, pairs: DataFrame) -> DataFrame:
+        """The block of each node that has pairs. Linked nodes share one, so that few events are needed in several."""
+        node = self._question.node
+        edges = pairs.where("_hops = 1").select(F.xxhash64(node), F.xxhash64("_neighbor")).toDF("src", "dst")
+        with Scratch(pairs.sparkSession, "blocks") as scratch:
+            places = nearby_places(scratch, edges).toDF("_hash", "_place")
+            placed = lookup_join(pairs.withColumn("_hash", F.xxhash64(node)), places, "_hash", how="left")
+            numbered = number_rows(placed, ["_place", node], "_number", start=0)
+        return numbered.groupBy(node).agg(F.expr(f"int(min(_number) div {self._block_pairs}) AS _home"))
 
     def _filed_by_block(self, events: DataFrame) -> DataFrame:
         """Each event in its node's own block, where it asks, and in the blocks that have the node as a neighbour."""
         if self._blocks == 1:
             return events.withColumn("_block", F.lit(0))
-        home = self._home_block()
+        home = F.expr(f"coalesce(_home, int(pmod(xxhash64({self._question.node}), {self._blocks})))")
         return checkpoint(
-            self._listeners.join(events, "left")
+            self._blocks_of.join(events, "left")
             .withColumn("_block", F.explode(F.array_union(F.array(home), F.coalesce("_listeners", F.array()))))
             .withColumn("_asks", F.when(F.col("_block") == home, F.col("_asks")))
             .select(*events.columns, "_block")

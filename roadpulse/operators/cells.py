@@ -33,7 +33,7 @@ class CellGraph:
         if count <= size:
             self.edges = edges.withColumns({"cell": F.lit(0), "leads_out": F.lit(False)})
         else:
-            placed = with_ends(edges, Lookup(_places(scratch, edges, size), "node"))
+            placed = with_ends(edges, Lookup(nearby_places(scratch, edges), "node"))
             numbered = number_rows(placed, [F.coalesce("src_place", "dst_place"), "src", "dst"], "number", start=0)
             cut = numbered.select(*edges.columns, F.expr(f"int(number div {size}) AS cell"))
             onward = cut.groupBy("src").agg(F.min("cell"), F.max("cell")).toDF("dst", "first_cell", "last_cell")
@@ -47,12 +47,13 @@ class CellGraph:
         return self.entrances.join(crossed, "node", "left_semi")
 
 
-def _places(scratch: Scratch, edges: DataFrame, size: int) -> DataFrame:
+def nearby_places(scratch: Scratch, edges: DataFrame) -> DataFrame:
     """A ``place`` for each ``node`` but the hubs, by which well-connected nodes sort together.
 
     Every node joins the first of its neighbours in a random order, and the clusters do so again, until their links
     are few enough for a task to order them. A place lists a node's clusters from the largest down.
     """
+    size = settings.CELL_EDGES.of(edges.sparkSession)
     links = scratch.store(_links(edges.withColumn("links", F.lit(1)), "src", "dst"))
     hubs = _both_ways(links).groupBy("node").count().where(F.col("count") > HUB_DEGREE)
     ordinary = with_ends(links, Lookup(hubs, "node")).where("src_count IS NULL AND dst_count IS NULL")

@@ -85,6 +85,15 @@ def test_without_any_link(spark):
     assert_features(found, one_by_one(readings, []))
 
 
+def test_linked_avenues_share_a_block_so_that_few_readings_are_copied(spark):
+    session = session_with(spark, {settings.BLOCK_PAIRS.key: "200"})
+    links = [(f"{town}-{n}", f"{town}-{(n + step) % 8}") for town in range(50) for n in range(8) for step in (1, 2)]
+    avenues = frame(session, {(src,) for src, _ in links}, "avenue string").withColumn("_asks", F.lit(True))
+    filed = Neighborhoods(frame(session, links, "avenue_links"))._graph._filed_by_block(avenues)
+    assert filed.select("_block").distinct().count() == 8
+    assert filed.count() < 1.15 * avenues.count()
+
+
 def test_one_avenue_is_answered_by_many_tasks(splitting):
     copies = splitting.range(20_000).selectExpr(
         "timestamp_seconds(0) AS event_time", "id AS reading_id", "'a' AS avenue", "1D AS congestion_index"
