@@ -29,6 +29,7 @@ from roadpulse.operators.components import components_of_ends
 from roadpulse.operators.ranking import first_rows
 from roadpulse.workspace import Scratch, store
 
+_MEMBER = ["bucket", "node", "size", "reach", "earlier"]
 # Up to this many rows of a group, Spark picks the first ones before it shuffles the group.
 _MOST_PIVOTS = 1000
 
@@ -146,7 +147,7 @@ def _components(scratch: Scratch, texts: DataFrame, nodes: DataFrame, similarity
     """The ``component`` of every ``node`` that has a link.
 
     A member of a bucket is a ``node`` with its ``size`` and its ``reach``: the largest overlap that it can have with
-    a node that it has to meet in this bucket.
+    a node that it has to meet in this bucket. Two members with the same ``earlier`` bucket meet there instead.
     """
     banded = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
     buckets = SharedKeys(scratch, banded, ["bucket"])
@@ -155,7 +156,8 @@ def _components(scratch: Scratch, texts: DataFrame, nodes: DataFrame, similarity
     sets = scratch.store(_full_sets(texts, candidates, count, similarity.shingle_words))
 
     is_crowded = F.col("members") > similarity.crowded
-    pending = members.where(~is_crowded).select("bucket", "node", "size", F.col("size").alias("reach"))
+    pending = members.where(~is_crowded).withColumns({"reach": F.col("size"), "earlier": F.lit(None).cast("long")})
+    pending = pending.select(_MEMBER)
     if buckets.largest > similarity.crowded:
         crowd = sets.join(members.where(is_crowded), "node", "left_semi")
         pending = scratch.store(pending.unionByName(_prefix_buckets(scratch, crowd, similarity)))
@@ -170,8 +172,9 @@ def _prefix_buckets(scratch: Scratch, sets: DataFrame, similarity: Similarity) -
     """
     shingles = sets.select(F.explode("shingles").alias("bucket"), "node", "size")
     shared = SharedKeys(scratch, shingles, ["bucket"]).join(shingles, salt="node")
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "bucket")).cast("long")
-    members = shared.select("bucket", "node", "size", reach.alias("reach"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
+    reach, earlier = F.row_number().over(commonest_first).cast("long"), F.lead("bucket").over(commonest_first)
+    members = shared.withColumns({"reach": reach, "earlier": earlier}).select(_MEMBER)
     return members.where(similarity.is_reached(F.col("reach"), F.col("size"), F.col("reach")))
 
 
@@ -203,13 +206,14 @@ def _link_by_pivots(scratch: Scratch, members: DataFrame, sets: DataFrame, simil
 
         met = buckets.join(members, salt="node", table=pivots.select("bucket", F.struct("*").alias("pivot")))
         could_link = similarity.is_reached(F.least(reach, "pivot.reach"), size, F.col("pivot.size"))
-        pairs = met.where(could_link & (F.col("component") != F.col("pivot.component"))).select(
+        is_due = F.expr("component != pivot.component AND (earlier = pivot.earlier) IS NOT TRUE")
+        pairs = met.where(could_link & is_due).select(
             F.least("node", "pivot.node").alias("src"), F.greatest("node", "pivot.node").alias("dst")
         )
         labels = components_of_ends(links.union(_confirmed(scratch, pairs.distinct(), sets, similarity)))
         links = labels.toDF("src", "dst")
 
-        left = members.select("bucket", "node", "size", "reach").join(pivots, ["bucket", "node"], "left_anti")
+        left = members.select(_MEMBER).join(pivots, ["bucket", "node"], "left_anti")
         sized = SharedKeys(scratch, labels, ["component"]).join(labels, salt="node")
         members = left.join(sized, "node", "left").select(
             *left.columns,
@@ -224,10 +228,11 @@ def _confirmed(scratch: Scratch, pairs: DataFrame, sets: DataFrame, similarity:
     pairs, count = scratch.store_and_count(pairs)
     if not count:
         return pairs
-    ends = SharedKeys(scratch, pairs.select(F.explode(F.array("src", "dst")).alias("node")), ["node"])
+    ends, compared = SharedKeys(scratch, pairs.select(F.explode(F.array("src", "dst")).alias("node")), ["node"]), pairs
     for end, other in (("src", "dst"), ("dst", "src")):
-        of_end = sets.select("node", F.struct("size", "shingles").alias(f"{end}_set"))
-        pairs = ends.join(pairs.withColumn("node", F.col(end)), salt=other, table=of_end).drop("node")
+        needed = Sieve(pairs.select(end), count).caught(sets, "node")
+        of_end = needed.select("node", F.struct("size", "shingles").alias(f"{end}_set"))
+        compared = ends.join(compared.withColumn("node", F.col(end)), salt=other, table=of_end).drop("node")
     overlap = F.size(F.array_intersect("src_set.shingles", "dst_set.shingles")).cast("long")
     is_alike = similarity.is_reached(overlap, F.col("src_set.size"), F.col("dst_set.size"))
-    return pairs.where(is_alike).select("src", "dst")
+    return compared.where(is_alike).select("src", "dst")
