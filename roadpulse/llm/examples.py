@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.words import use_small_batches
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, id_column: str, label_column: str, max_rows: int, *inputs: Column
@@ -15,6 +17,7 @@ def labelled_sample(
     Only labels 0 and 1 count; of an id with both, 1 does. An id is drawn once, however often it occurs. Only ids
     are shuffled: the chosen ones are broadcast to the documents.
     """
+    use_small_batches(docs.sparkSession)
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     rows = docs.select(F.col(id_column).alias("id"), F.struct(*inputs).alias("inputs"))

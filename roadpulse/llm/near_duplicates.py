@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.joins import SharedKeys, Sieve
 from roadpulse.llm.superminhash import band_keys, shingle_sets, signatures
-from roadpulse.llm.words import text_portions
+from roadpulse.llm.words import text_portions, use_small_batches
 from roadpulse.operators.components import components_of_ends
 from roadpulse.operators.ranking import first_rows
 from roadpulse.workspace import Scratch, store
@@ -83,6 +83,7 @@ def _identity(id_column: str, text_column: str) -> list[Column]:
 
 
 def _judged(docs: DataFrame, id_column: str, text_column: str, similarity: Similarity) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     texts = docs.select(*_identity(id_column, text_column), F.col(text_column).alias("text"))
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.store(_sketches(texts, similarity))

@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from roadpulse.llm.gumbel_search import GumbelSearch
 from roadpulse.llm.lattice import Lattice, Vocabulary
-from roadpulse.llm.words import bounds_of, scramble, text_of, text_portions
+from roadpulse.llm.words import bounds_of, scramble, text_of, text_portions, use_small_batches
 
+# Text that shares one lattice, which takes over a hundred times its size while it is searched.
+_LATTICE_BYTES = 600_000
 _SAMPLES = "sample int, piece_ids array<int>, log_probability double, log_inclusion double, lossless boolean"
 
 
@@ -40,12 +42,13 @@ class PieceSampler:
         """
         if samples < 1:
             raise ValueError("At least one sample is needed.")
+        use_small_batches(docs.sparkSession)
         vocabulary = self._vocabulary
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie = vocabulary.trie()
             for batch in batches:
-                for portion in text_portions(batch["text"]):
+                for portion in text_portions(batch["text"], _LATTICE_BYTES):
                     yield _sampled(batch[portion], samples, vocabulary, trie)
 
         key = F.xxhash64(F.lit(seed), id_column).alias("key")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from roadpulse import settings
 from roadpulse.llm.rans import BLOCK_IDS, CHECKPOINT, Coder, CorruptData, scaled_frequencies
 from roadpulse.llm.tokenizing import TextEncoder
-from roadpulse.llm.words import binaries, bounds_of, bytes_of, portions, text_portions
+from roadpulse.llm.words import binaries, bounds_of, bytes_of, portions, text_portions, use_small_batches
 from roadpulse.workspace import Scratch
 
 _FREQUENCIES = "token_id long, frequency long"
@@ -60,6 +60,7 @@ def write_token_store(
     are left out. An empty table gives an empty store.
     """
     spark, id_type = docs.sparkSession, encoder.id_type
+    use_small_batches(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     encoded = texts.where("id IS NOT NULL").select("id", encoder.packed_ids(F.col("text")).alias("tokens"))
     with Scratch(spark, "tokens") as scratch:

@@ -57,9 +57,8 @@ class TextEncoder:
             tokenizer = Tokenizer.from_str(self._definition)
             method = self._encode_words if self._by_word else self._encode
             end = np.array(self._end_id, self.id_type).tobytes()
-            for texts in batches:
-                for portion in text_portions(texts, _PORTION_BYTES):
-                    yield pc.binary_join_element_wise(method(tokenizer, texts[portion]).cast(pa.binary()), end, b"")
+            for texts in _gathered(batches):
+                yield pc.binary_join_element_wise(method(tokenizer, texts).cast(pa.binary()), end, b"")
 
         return encode(F.coalesce(text, F.lit("")))
 
@@ -96,3 +95,18 @@ class TextEncoder:
         ids = bytes_of(self._encode(tokenizer, pc.binary_join(runs, " ")))[0].view(self.id_type)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return binaries(ids, np.append(0, ends)) if len(ends) == len(stems) else self._encode(tokenizer, stems)
+
+
+def _gathered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in arrays of about ``_PORTION_BYTES``, whatever the size of the batches."""
+    parts, size = [], 0
+    for texts in batches:
+        for portion in text_portions(texts):
+            parts.append(texts[portion])
+            size += parts[-1].nbytes
+            if size >= _PORTION_BYTES:
+                whole, parts, size = pa.concat_arrays(parts), [], 0
+                yield whole
+    if parts:
+        whole, parts = pa.concat_arrays(parts), []
+        yield whole

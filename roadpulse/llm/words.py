@@ -11,12 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_FACTOR, _SECOND_FACTOR = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -30,6 +31,15 @@ def word_count(column: str) -> Column:
     return F.regexp_count(text_of(column), F.lit(WORD)).cast("long")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 2 MB at a time, unless the session has its own setting.
+
+    By default Spark sends up to 64 MB, of which the executor and its Python workers each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of unsigned 64-bit integers in which every output bit depends on every input bit."""
     values = values ^ (values >> np.uint64(30))

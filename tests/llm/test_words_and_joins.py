@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadpulse.llm.joins import SharedKeys, Sieve
-from roadpulse.llm.words import hashed_words, portions
+from roadpulse.llm.words import hashed_words, portions, use_small_batches
 from roadpulse.workspace import Scratch
+from tests.helpers import session_with
 from tests.llm.corpora import words_of
 
 
@@ -28,6 +29,13 @@ def test_portions_cover_everything_and_isolate_large_items():
     assert list(portions(np.array([2, 3, 9, 1, 4, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
+def test_small_batches_are_a_default_and_override_nothing(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for config, expected in (({}, "2m"), ({key: "9m"}, "9m")):
+        use_small_batches(session := session_with(spark, config))
+        assert session.conf.get(key) == expected
+
+
 def test_a_sieve_catches_all_listed_keys_and_few_others(spark):
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
     is_listed = "id IS NULL OR id % 10 = 0"
