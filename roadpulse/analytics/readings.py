@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import clock, geo, payloads
 from roadpulse.functions.columns import has_all
 from roadpulse.functions.congestion import congestion_index, traffic_status
+from roadpulse.operators.lookup import Lookup
 from roadpulse.operators.series import Series
 
 TIME_ORDER = ("event_time", "reading_id")
@@ -42,6 +43,14 @@ def latest_by(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(F.struct(*TIME_ORDER, *columns)).alias("latest")).select(key, "latest.*")
 
 
+def latest_per_avenue(history: DataFrame, *columns: str) -> DataFrame:
+    """``latest_by`` avenue for a long history, of which only the rows at their avenue's last time are sorted."""
+    last_times = Lookup(history.groupBy("avenue").agg(F.max("event_time").alias("event_time")), "avenue", "event_time")
+    # Shuffling the history to find those rows would cost more than sorting it where it lies.
+    candidates = last_times.join(history, "left_semi") if last_times.fits_broadcast else history
+    return latest_by(candidates, "avenue", *columns)
+
+
 def parse_messages(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add the payload's ``fields``, its ``event_time`` and whether it is ``well_formed``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.readings import latest_by
+from roadpulse.analytics.readings import latest_by, latest_per_avenue
 from roadpulse.functions import clock
 from roadpulse.functions.columns import evaluate_once, has_all
 from roadpulse.functions.congestion import traffic_status
@@ -131,4 +131,4 @@ def upgrade_ranking(history: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _latest_by_street(readings: DataFrame, *columns: str) -> DataFrame:
-    return latest_by(with_street_key(latest_by(readings, "avenue", *columns)), "street_key", *columns)
+    return latest_by(with_street_key(latest_per_avenue(readings, *columns)), "street_key", *columns)
