@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
@@ -16,8 +16,13 @@ SLOWEST_SHOWN = 10
 
 
 def most_recent(messages: DataFrame) -> DataFrame:
-    """The messages that the dashboard shows: the last to have arrived."""
-    return messages.orderBy(*(F.desc(name) for name in ARRIVAL_ORDER)).limit(RECENT_MESSAGES)
+    """The messages that the dashboard shows: the last to have arrived, each once however often it was delivered.
+
+    Spark applies the limit within every partition first, so only a few rows meet in one task.
+    """
+    age = F.dense_rank().over(Window.orderBy(*(F.desc(name) for name in ARRIVAL_ORDER)))
+    recent = messages.withColumn("_age", age).where(F.col("_age") <= RECENT_MESSAGES)
+    return recent.drop("_age").dropDuplicates(["message_id"])
 
 
 def headline(recent: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.analytics import dashboard
 from roadpulse.operators.ranking import last_rows
-from roadpulse.sources.feeds import ARRIVAL_ORDER, MESSAGE_SCHEMA, Feed
+from roadpulse.sources.feeds import MESSAGE_SCHEMA, Feed
 from roadpulse.sources.table import no_rows
 from roadpulse.sources.views import View
 from roadpulse.streaming.runtime import MicroBatch, Schedule, start_batches
@@ -33,11 +32,9 @@ def start(
     """
 
     def refresh(batch: MicroBatch) -> None:
-        # Only the few messages that stay are decoded; one that a topic delivered twice is shown once.
+        # Only the few messages that stay are decoded.
         messages = batch.rows.unionByName(batch.recall("recent", MESSAGE_SCHEMA))
-        newest = dashboard.most_recent(messages.groupBy("message_id").agg(F.min("arrived_at").alias("arrived_at")))
-        shown = messages.join(F.broadcast(newest), list(ARRIVAL_ORDER), "left_semi").dropDuplicates(["message_id"])
-        recent = decode(batch.remember("recent", shown))
+        recent = decode(batch.remember("recent", dashboard.most_recent(messages)))
         for name in views:
             View(f"{views_path}/{name}").publish(VIEWS[name](recent))
 
