@@ -99,8 +99,11 @@ def train(history: DataFrame, model_path: str) -> tuple[DataFrame, float | None]
     """Fit on a random 80% and save the model; return all rows scored, and the error on the other 20%."""
     rows = training_rows(history).withColumn("split", F.when(draw(SEED) < TRAIN_SHARE, "train").otherwise("test"))
     model = SpeedModel.fit(rows.where("split = 'train'"))
-    model.save(model_path)
-    error = model.predict(rows.where("split = 'test'")).agg(rmse("predicted_speed", "current_speed")).first()[0]
+    # Saving is a chain of tiny jobs, which leaves the executors free for the test.
+    with ThreadPoolExecutor(1) as pool:
+        saving = pool.submit(inheritable_thread_target(history.sparkSession)(model.save), model_path)
+        error = model.predict(rows.where("split = 'test'")).agg(rmse("predicted_speed", "current_speed")).first()[0]
+    saving.result()
     _log.info("RMSE in km/h on the held-out readings: %s", error)
     return model.predict(rows), error
 

@@ -18,12 +18,12 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.workspace import checkpoint, checkpoint_and_count
+from roadpulse.workspace import checkpoint
 
 MAX_BINS = 32
 # Values are counted by this many of their leading bits, which bounds a histogram and keeps small integers apart.
 _HISTOGRAM_BITS = 10
-_POOLS_PER_TASK = 50_000
+_POOLS_PER_TASK = 110_000
 
 
 def draw(seed: int) -> Column:
@@ -35,17 +35,18 @@ def fit_pooled(
     estimator: GBTRegressor | RandomForestRegressor, examples: DataFrame, features: Sequence[str], label: str
 ) -> list[Transformer]:
     """The stages that add a ``prediction`` to rows with the features. Examples must exist and have no nulls."""
-    bins = [f"{name}_bin" for name in features]
-    splits = [_bin_edges(*histogram) for histogram in _histograms(examples, features)]
+    bins, histograms = [f"{name}_bin" for name in features], _histograms(examples, features)
+    splits = [_bin_edges(*histogram) for histogram in histograms]
     binner = Bucketizer(inputCols=list(features), outputCols=bins, splitsArray=splits)
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
 
     # The cast drops the mark by which the trees would take the bins for unordered categories.
     by_bins = binner.transform(examples).groupBy(*(F.col(name).cast("int").alias(name) for name in bins))
-    pools, count = checkpoint_and_count(by_bins.agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
-    # Every pass of the fit is a short job, which small tasks would only slow down.
-    order = F.xxhash64(*bins)
-    pools = checkpoint(pools.repartition(math.ceil(count / _POOLS_PER_TASK), order).sortWithinPartitions(order))
+    pools = by_bins.agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    # Every pass of the fit is a short job, which small tasks, or more tasks than cores, would only slow down.
+    most_pools = min(int(histograms[0][1].sum()), math.prod(len(edges) - 1 for edges in splits))
+    tasks = min(math.ceil(most_pools / _POOLS_PER_TASK), examples.sparkSession.sparkContext.defaultParallelism)
+    pools = checkpoint(pools.repartition(tasks, F.xxhash64(*bins)).sortWithinPartitions(F.xxhash64(*bins)))
     weighted = {estimator.weightCol: "weight", estimator.maxBins: MAX_BINS}
     return [binner, assembler, estimator.fit(assembler.transform(pools), weighted)]
 
