@@ -13,14 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from roadpulse.llm.words import binaries, bounds_of, bytes_of, text_portions
 
 # Text whose distinct words are looked up together, and text that the library is given in one call.
 _PORTION_BYTES = 32 << 20
 _CALL_BYTES = 16 << 10
-# Latin, Greek or Cyrillic letters with any punctuation behind them, and how many such words are encoded as one text.
-_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+)(?P<rest>[.,;:!?]*)$"
+# Latin, Greek or Cyrillic letters whose lower case is one letter, with any punctuation behind them; and how many
+# such words are encoded as one text.
+_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ɏα-ωА-я]+)(?P<rest>[.,;:!?]*)$"
 _RUN_WORDS = 64
 _PROBE = "It's  1984,\tand\nnaïve words: don't\r\nSTOP here. "
 
@@ -43,7 +45,8 @@ class TextEncoder:
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(self.id_count, bool)
         self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
-        # A tokenizer that drops white space encodes each word on its own, so a repeated word needs only one call.
+        # A tokenizer that drops white space and case encodes each word on its own, so a repeated word needs only one
+        # call. Any other one fails this probe, and is given whole texts.
         probe = pa.array([_PROBE])
         self._by_word = self._encode_words(tokenizer, probe) == self._encode(tokenizer, probe)
 
@@ -82,17 +85,22 @@ class TextEncoder:
         return pa.concat_arrays(parts)
 
     def _encode_distinct(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-        """A plain word is encoded apart from the punctuation behind it, which leaves fewer distinct ones still."""
+        """A plain word is encoded in lower case and apart from its punctuation, which leaves fewer distinct ones."""
         stems, rests = pc.extract_regex(words, _PLAIN_WORD).flatten()
-        stems, rests = stems.dictionary_encode(), pc.coalesce(rests, words).dictionary_encode()
+        stems, rests = pc.utf8_lower(stems).dictionary_encode(), pc.coalesce(rests, words).dictionary_encode()
         stem_ids = self._encode_stems(tokenizer, stems.dictionary).take(stems.indices).fill_null(b"")
         rest_ids = self._encode(tokenizer, rests.dictionary).take(rests.indices)
         return pc.binary_join_element_wise(stem_ids, rest_ids, pa.scalar(b"", pa.large_binary()))
 
     def _encode_stems(self, tokenizer: Tokenizer, stems: pa.Array) -> pa.Array:
-        """Runs of words cost the library far less than single ones, and are cut again where a token ends a word."""
+        """Plain words need no normalising, and runs of them cost the library far less than single ones.
+
+        The runs are cut again where a token ends a word.
+        """
+        lean = Tokenizer(tokenizer.model)
+        lean.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         runs = pa.ListArray.from_arrays([*range(0, len(stems), _RUN_WORDS), len(stems)], stems)
-        ids = bytes_of(self._encode(tokenizer, pc.binary_join(runs, " ")))[0].view(self.id_type)
+        ids = bytes_of(self._encode(lean, pc.binary_join(runs, " ")))[0].view(self.id_type)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return binaries(ids, np.append(0, ends)) if len(ends) == len(stems) else self._encode(tokenizer, stems)
 

@@ -64,6 +64,15 @@ def test_a_store_gives_back_what_the_tokenizer_made(cramped, tmp_path, name, end
     assert sorted(frames) == sorted(frames, key=lambda frame: frame.first_doc_id)
 
 
+def test_encoding_word_by_word_is_exact_for_every_character(spark, encoder):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    texts = [f"{sign} A{sign}b, {sign}{sign}. x{sign}'s" for sign in map(chr, range(0x3100))]
+    found = documents(spark, enumerate(texts)).select("doc_id", encoder.packed_ids(F.col("text"))).collect()
+    expected = [[*encoding.ids, 1] for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder._by_word
+    assert [np.frombuffer(ids, encoder.id_type).tolist() for _, ids in sorted(found)] == expected
+
+
 def test_a_range_of_ids_is_read_from_its_own_blocks(spark, tmp_path, encoder):
     write_token_store(documents(spark, [(2 * n, prose(Random(n), 900)) for n in range(60)]), str(tmp_path), encoder)
     everything = sorted(read_token_store(spark, str(tmp_path)).collect())
