@@ -3,14 +3,18 @@
 Spark sorts all vectors along each curve and cuts the order into blocks. A query visits the blocks that its window
 of neighbouring places touches. The best of all its windows are merged and ranked by their true distance.
 
+What travels along the curves is a code of one byte per number, which bounds every distance from both sides. Original
+vectors are fetched only for the candidates that the bounds leave, so the result is that of measuring whole windows.
+
 How wide a window has to be depends on the data: a few hundred places if the vectors form clusters, a large part of
 the table if they are noise. So the width is calibrated against brute force, on a bounded sample of the queries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.hilbert import Curve
-from roadpulse.llm.joins import SharedKeys
+from roadpulse.llm.joins import SharedKeys, Sieve
+from roadpulse.llm.vector_blocks import CODE_COLUMNS, CodedBlock, ExactBlock, distances, matrix_of, with_codes
 from roadpulse.llm.words import bounds_of
-from roadpulse.operators.batches import as_matrix
 from roadpulse.operators.ranking import first_rows
-from roadpulse.workspace import Scratch, checkpoint, store
+from roadpulse.workspace import Scratch, store
 
-_FOUND = "search long, id long, score double"
+_POINT, _BLOCK = ["is_vector", "id"], ["curve", "block"]
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,8 @@ class CurveIndex:
     """``curves`` orderings of ``axes`` projected coordinates each, in blocks of ``block_rows`` vectors.
 
     The curves are fitted on at most ``sample_rows`` vectors. The window is the narrowest that finds ``recall`` of
-    the true neighbours of at most ``sample_queries`` queries.
+    the true neighbours of at most ``sample_queries`` queries. A block in which the codes leave a query more than
+    ``shortlist`` candidates is searched again on its original vectors, which changes the cost but not the result.
     """
 
     curves: int = 8
@@ -42,6 +47,7 @@ class CurveIndex:
     sample_rows: int = 4096
     sample_queries: int = 256
     block_rows: int = 4096
+    shortlist: int = 64
     seed: int = 0
 
 
@@ -58,21 +64,21 @@ def nearest_neighbors(
     Both tables have integer ids, and a query does not find the vector with its own id. Ties go to the smaller id.
     With fewer vectors than ``count``, a query gets them all. Rows take no part if their id is null, or their vector
     is null, zero, holds a null or non-finite number, or has not the commonest length. Of rows that share an id, that
-    with the lowest vector counts. If either table is empty, so is the result.
+    with the lowest vector counts. If either table is empty, so is the result. ``vectors`` is read several times, so
+    it should be a stored table.
     """
     spark = vectors.sparkSession
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
     commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     has_length = F.size("vector") == (commonest.length if commonest else -1)
-    vectors, queries = (first_rows(rows.where(has_length), ["id"], ["vector"], 1) for rows in (vectors, queries))
     with Scratch(spark, "vector-search") as scratch:
-        queries, query_count = scratch.store_and_count(queries)
+        queries, query_count = scratch.store_and_count(first_rows(queries.where(has_length), ["id"], ["vector"], 1))
         if not query_count:
             return spark.createDataFrame([], f"query_id long, rank int, `{id_column}` long, score double")
         # Queries with one vector are searched once, for one neighbour more, as each has to leave out itself.
         alike = SharedKeys(scratch, queries, ["vector"], F.min("id").alias("search"))
         queries = alike.join(queries, salt="id", how="left").withColumn("search", F.coalesce("search", "id"))
-        queries, vectors = scratch.store(queries), scratch.store(vectors)
+        queries, vectors = scratch.store(queries), _once_per_id(scratch, vectors.where(has_length))
         searches = queries.where("id = search").select("id", "vector")
         found = _search(scratch, vectors, searches, count + 1, index)
 
@@ -94,8 +100,13 @@ def _sample(rows: DataFrame, size: int, seed: int) -> pa.RecordBatch:
     return rows.orderBy(F.xxhash64(F.lit(seed), "id")).limit(size).toArrow().combine_chunks().to_batches()[0]
 
 
-def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    return as_matrix(rows["vector"]).astype(np.float64)
+def _once_per_id(scratch: Scratch, vectors: DataFrame) -> DataFrame:
+    """Of rows that share an id, that with the lowest vector. The other rows are not shuffled."""
+    repeated = SharedKeys(scratch, vectors, ["id"])
+    if not repeated.count:
+        return vectors
+    sieve = Sieve(repeated.table.select("id"), repeated.count)
+    return sieve.missed(vectors, "id").unionByName(first_rows(sieve.caught(vectors, "id"), ["id"], ["vector"], 1))
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
@@ -104,21 +115,67 @@ def _best(found: DataFrame, count: int) -> DataFrame:
 
 
 def _search(scratch: Scratch, vectors: DataFrame, searches: DataFrame, count: int, index: CurveIndex) -> DataFrame:
-    sample, random = _matrix(_sample(vectors, index.sample_rows, index.seed)), np.random.default_rng(index.seed)
-    curves = [Curve.fit(sample, index.axes, random) for _ in range(index.curves)]
+    sample, random = matrix_of(_sample(vectors, index.sample_rows, index.seed)), np.random.default_rng(index.seed)
+    curves, centre = [Curve.fit(sample, index.axes, random) for _ in range(index.curves)], np.median(sample, axis=0)
     points = vectors.withColumn("is_vector", F.lit(True)).unionByName(searches.withColumn("is_vector", F.lit(False)))
-    places, vector_count = _places(points, curves)
-    places = scratch.store(places)
+    places, vector_count = _places(scratch, points, curves)
     window = _calibrated_window(vectors, searches, places, count, index)
 
     reach = F.when(F.col("is_vector"), 0).otherwise(window)
     first, last = F.greatest(F.col("place") - reach, F.lit(0)), F.least(F.col("place") + reach, F.lit(vector_count - 1))
-    blocks = F.sequence(F.floor(first / index.block_rows), F.floor(last / index.block_rows))
-    visits = places.join(points, ["is_vector", "id"]).withColumn("block", F.explode(blocks))
-    ordered = visits.repartition("curve", "block").sortWithinPartitions("curve", "block", F.desc("is_vector"), "place")
+    blocks = F.explode(F.sequence(F.floor(first / index.block_rows), F.floor(last / index.block_rows)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (with_codes(batch, centre) for batch in batches)
+
+    coded = places.join(points.mapInArrow(encode, f"id long, is_vector boolean, {CODE_COLUMNS}"), _POINT)
+    by_codes = partial(CodedBlock, count=count, shortlist=index.shortlist)
+    bounded = scratch.store(_search_blocks(coded.withColumn("block", blocks), window, by_codes, CodedBlock.SCHEMA))
+    is_listed = F.col("id").isNotNull()
+    tallies = F.struct(F.count_if(is_listed), F.count_if(~is_listed))
+    hopeful, (listed_count, unlisted_count) = scratch.store_and_measure(_within_reach(bounded, count), tallies)
+    found = _measured(scratch, hopeful.where(is_listed).select("search", "id"), listed_count, vectors, searches)
+    if unlisted_count:
+        visits = _visits_to_repeat(places.withColumn("block", blocks), hopeful.where(~is_listed))
+        exactly = partial(ExactBlock, count=count)
+        found = found.union(_search_blocks(visits.join(points, _POINT), window, exactly, ExactBlock.SCHEMA))
+    return _best(found, count)
+
+
+def _within_reach(bounded: DataFrame, count: int) -> DataFrame:
+    """The vectors and unlisted windows of ``CodedBlock`` that can still beat a search's ``count`` best, once each."""
+    surely = _best(bounded.where("id IS NOT NULL").withColumnRenamed("most", "score"), count)
+    radii = surely.groupBy("search").agg(F.max("score").alias("radius"))
+    unlisted_block = (F.when(F.col("id").isNull(), F.col(name)).alias(name) for name in _BLOCK)
+    return bounded.join(radii, "search").where("least <= radius").select("search", "id", *unlisted_block).distinct()
+
+
+def _measured(scratch: Scratch, pairs: DataFrame, count: int, vectors: DataFrame, searches: DataFrame) -> DataFrame:
+    """The true distance of ``count`` pairs of a ``search`` and an ``id``. A vector with many searches is salted."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = distances(matrix_of(batch), matrix_of(batch, "query"))
+            yield batch.select(["search", "id"]).append_column("score", pa.array(scores))
+
+    wanted = Sieve(pairs.select("id"), count).caught(vectors, "id")
+    fetched = SharedKeys(scratch, pairs, ["id"]).join(pairs, salt="search", table=wanted)
+    return fetched.join(searches.toDF("search", "query"), "search").mapInArrow(measure, ExactBlock.SCHEMA)
+
 
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A block's vectors come first and are held; its searches, however many, stream past them."""
+def _visits_to_repeat(visits: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """The searches of the ``unlisted`` windows, and all vectors of the blocks that those lie in."""
+    vectors = visits.where("is_vector").join(unlisted.select(_BLOCK).distinct(), _BLOCK)
+    asked = unlisted.select(*_BLOCK, F.col("search").alias("id"))
+    return vectors.unionByName(visits.where("NOT is_vector").join(asked, [*_BLOCK, "id"]))
+
+
+def _search_blocks(
+    visits: DataFrame, window: int, block_of: Callable[[pa.RecordBatch], CodedBlock | ExactBlock], schema: str
+) -> DataFrame:
+    """A block's vectors come first and are held; its searches, however many, stream past them."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts, block = None, [], None
         for cell, is_vector, rows in _runs(batches):
             if cell != held:
@@ -126,14 +183,15 @@ def _search(scratch: Scratch, vectors: DataFrame, searches: DataFrame, count: in
             if is_vector:
                 parts.append(rows)
                 continue
-            block = block or _Block(pa.concat_batches(parts))
+            block = block or block_of(pa.concat_batches(parts))
             offsets = rows["place"].to_numpy() - parts[0]["place"][0].as_py()
-            yield block.search(rows, count, [slice(max(0, at - window), at + window + 1) for at in offsets])
+            yield block.search(rows, [slice(max(0, at - window), at + window + 1) for at in offsets])
 
-    return _best(ordered.mapInArrow(search_blocks, _FOUND), count)
+    ordered = visits.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, F.desc("is_vector"), "place")
+    return ordered.mapInArrow(search, schema)
 
 
-def _places(points: DataFrame, curves: Sequence[Curve]) -> tuple[DataFrame, int]:
+def _places(scratch: Scratch, points: DataFrame, curves: Sequence[Curve]) -> tuple[DataFrame, int]:
     """Each point's ``place`` on each ``curve``: the number of vectors before it. Also the number of vectors.
 
     A search comes before the vectors with its key, and those are ordered by id. Among many copies of its vector, it
@@ -142,28 +200,27 @@ def _places(points: DataFrame, curves: Sequence[Curve]) -> tuple[DataFrame, int]
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, rows = _matrix(batch), batch.drop_columns("vector")
+            matrix, rows = matrix_of(batch), batch.drop_columns("vector")
             for number, curve in enumerate(curves):
                 numbered = rows.append_column("curve", pa.repeat(number, len(rows)))
                 yield numbered.append_column("key", pa.array(curve.keys(matrix)))
 
-    order = ["curve", "key", "is_vector", "id"]
-    keyed = points.mapInArrow(add_keys, "id long, is_vector boolean, curve long, key long")
+    def count_passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = [0]
+        for batch in batches:
+            passed = passed[-1] + bounds_of(batch["is_vector"].to_numpy(zero_copy_only=False))
+            yield batch.append_column("passed", pa.array(passed[:-1]))
+
+    order, columns = ["curve", "key", "is_vector", "id"], "id long, is_vector boolean, curve long"
+    keyed = points.mapInArrow(add_keys, f"{columns}, key long")
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = checkpoint(ordered.select("id", "is_vector", "curve", F.spark_partition_id().alias("part")))
-    sizes = dict(ordered.groupBy("part").agg(F.count_if("is_vector")).collect())
+    ordered = ordered.drop("key").withColumn("part", F.spark_partition_id())
+    counted = scratch.store(ordered.mapInArrow(count_passed, f"{columns}, part int, passed long"), compression="zstd")
+    sizes = dict(counted.groupBy("part").agg(F.count_if("is_vector")).collect())
     starts = bounds_of(np.array([sizes.get(part, 0) for part in range(max(sizes) + 1)]))
     vector_count = int(starts[-1]) // len(curves)
-
-    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passed = 0
-        for batch in batches:
-            before = passed + bounds_of(batch["is_vector"].to_numpy(zero_copy_only=False))
-            places = starts[batch["part"].to_numpy()] + before[:-1] - vector_count * batch["curve"].to_numpy()
-            passed = before[-1]
-            yield batch.drop_columns("part").append_column("place", pa.array(places))
-
-    return ordered.mapInArrow(add_places, "id long, is_vector boolean, curve long, place long"), vector_count
+    place = F.lit(starts)[F.col("part")] + F.col("passed") - vector_count * F.col("curve")
+    return counted.select("id", "is_vector", "curve", place.alias("place")), vector_count
 
 
 def _calibrated_window(
@@ -174,9 +231,9 @@ def _calibrated_window(
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _Block(batch).search(sample, count, [slice(0, None)] * len(sample))
+            yield ExactBlock(batch, count).search(sample, [slice(0, None)] * len(sample))
 
-    truth = F.broadcast(_best(vectors.mapInArrow(brute_force, _FOUND), count))
+    truth = F.broadcast(_best(vectors.mapInArrow(brute_force, ExactBlock.SCHEMA), count))
     neighbors = places.where("is_vector").join(truth, "id").select("search", "id", "curve", "place")
     origins = places.where("NOT is_vector").select(F.col("id").alias("search"), "curve", F.col("place").alias("origin"))
     pairs = origins.join(F.broadcast(neighbors), ["search", "curve"])
@@ -192,24 +249,3 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
         for start, stop in pairwise([0, *changes, len(batch)]):
             curve, block, is_vector = keys[:, start]
             yield (curve, block), bool(is_vector), batch[start:stop]
-
-
-class _Block:
-    def __init__(self, rows: pa.RecordBatch):
-        self._ids, self._vectors = rows["id"].to_numpy(), _matrix(rows)
-        self._squares = (self._vectors**2).sum(axis=1)
-
-    def search(self, searches: pa.RecordBatch, count: int, windows: Sequence[slice]) -> pa.RecordBatch:
-        """The ``count`` nearest vectors in each search's window of the block."""
-        ids, scores = zip(*(self._nearest(query, window, count) for query, window in zip(_matrix(searches), windows)))
-        owners = np.repeat(searches["id"].to_numpy(), [len(found) for found in ids])
-        return pa.record_batch({"search": owners, "id": np.concatenate(ids), "score": np.concatenate(scores)})
-
-    def _nearest(self, query: np.ndarray, window: slice, count: int) -> tuple[np.ndarray, np.ndarray]:
-        ids, vectors, squares = self._ids[window], self._vectors[window], self._squares[window]
-        # Dot products are quick but lose precision, so all that is within rounding of the best is measured exactly.
-        rough, last = squares - 2 * (vectors @ query), min(count, len(ids)) - 1
-        close = np.flatnonzero(~(rough > np.partition(rough, last)[last] + 1e-9 * (squares + query @ query)))
-        distances = np.sqrt(((vectors[close] - query) ** 2).sum(axis=1))
-        best = np.lexsort((ids[close], distances))[:count]
-        return ids[close[best]], distances[best]

@@ -5,11 +5,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm import vector_search
 from roadpulse.llm.hilbert import hilbert_keys
+from roadpulse.llm.vector_blocks import CodedBlock, with_codes
 from roadpulse.llm.vector_search import CurveIndex, nearest_neighbors
 
 
@@ -68,6 +70,30 @@ def test_among_many_copies_the_smallest_ids_win(cramped):
     assert recall_of(found, points, range(0, 600, 5)) >= 0.9
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_codes_bound_the_distances_and_keep_the_nearest(scale):
+    random = np.random.default_rng(1)
+    points = scale * random.normal(size=(500, 16)) * random.lognormal(size=(500, 1))
+    rows = pa.record_batch({"id": range(500), "curve": [0] * 500, "block": [0] * 500, "vector": list(points)})
+    coded = with_codes(rows, centre=points[7])
+    found = CodedBlock(coded, count=5, shortlist=500).search(coded[5:45], [slice(100, 400)] * 40).to_pandas()
+    true = np.linalg.norm(points[found.search] - points[found.id], axis=1)
+    assert ((found.least <= true) & (true <= found.most)).all() and len(found) < 40 * 60
+    for search, listed in found.groupby("search").id:
+        assert set(100 + np.argsort(np.linalg.norm(points[100:400] - points[search], axis=1))[:5]) <= set(listed)
+
+
+def test_vectors_that_the_codes_cannot_tell_apart_are_ranked_exactly(cramped, monkeypatch):
+    monkeypatch.setattr(vector_search, "_calibrated_window", lambda *_: 450)
+    random = np.random.default_rng(2)
+    points = random.normal(size=(450, 8))
+    points[::3] = points[0] + random.normal(0, 1e-7, (150, 8))
+    vectors = vectors_of(cramped, enumerate(points.tolist()))
+    index = CurveIndex(curves=2, block_rows=60, shortlist=20)
+    found = nearest_neighbors(vectors, vectors.where("vec_id % 5 = 0"), 10, index).collect()
+    assert recall_of(found, points, range(0, 450, 5)) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_are_all_found(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 0.0]), (2, [7.0, 7.0]), (3, [4.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
