@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 from roadpulse.llm.words import use_small_batches
 
 
+def clean_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
+    """One ``label`` per ``id``. Only labels 0 and 1 count; of an id with both, 1 does."""
+    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    return marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, id_column: str, label_column: str, max_rows: int, *inputs: Column
 ) -> DataFrame:
     """``draw``, ``label`` and the ``inputs`` of at most ``max_rows`` documents, chosen by the hash of their id.
 
-    Only labels 0 and 1 count; of an id with both, 1 does. An id is drawn once, however often it occurs. Only ids
-    are shuffled: the chosen ones are broadcast to the documents.
+    An id is drawn once, however often it occurs. Only ids are shuffled: the chosen ones are broadcast to the documents.
     """
     use_small_batches(docs.sparkSession)
-    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    marks = clean_labels(labels, id_column, label_column)
     rows = docs.select(F.col(id_column).alias("id"), F.struct(*inputs).alias("inputs"))
     present = marks.join(rows.select("id"), "id", "left_semi").withColumn("draw", F.xxhash64("id"))
     chosen = rows.join(F.broadcast(present.orderBy("draw", "id").limit(max_rows)), "id")

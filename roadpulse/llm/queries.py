@@ -24,7 +24,7 @@ from roadpulse.llm.quality import QualityClassifier
 from roadpulse.llm.segmentation import PieceSampler
 from roadpulse.llm.token_store import read_token_store, write_token_store
 from roadpulse.llm.tokenizing import TextEncoder, tokenizer_file
-from roadpulse.llm.toxicity import ToxicityClassifier
+from roadpulse.llm.toxicity import score_toxicity
 from roadpulse.llm.url_rules import ALLOW, BLOCK, judge_urls
 from roadpulse.llm.vector_search import nearest_neighbors
 from roadpulse.llm.words import word_count
@@ -87,8 +87,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. A fifth of the documents is held out of training, to judge the classifier by."""
     docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(0, of=5)
-    classifier = ToxicityClassifier.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(docs, held_out, classifier.score())
+    scored = score_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(scored, held_out, F.col("score"))
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:

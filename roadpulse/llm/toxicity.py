@@ -8,7 +8,7 @@ compresses to the same length under both.
 
 A window's *gain* is the bytes that the toxic dictionary saves. A text's evidence is the highest sum, over any
 stretch of windows, of the gains that reach a threshold; clean text around an insult does not dilute it. The
-threshold and the map from evidence to a probability are calibrated on labelled documents.
+threshold and the map from evidence to a probability are calibrated on all labelled documents.
 """
 
 from __future__ import annotations
@@ -23,9 +23,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.examples import labelled_sample, logistic
+from roadpulse.llm.examples import clean_labels, labelled_sample, logistic
+from roadpulse.llm.joins import Sieve
 from roadpulse.llm.words import text_of
-from roadpulse.workspace import Scratch
+from roadpulse.workspace import Scratch, store
+
+# The most labelled documents that the dictionaries are trained on, by default.
+MAX_EXAMPLES = 10_000
 
 _WINDOW_BYTES, _STRIDE_BYTES, _STRETCH_WINDOWS = 64, 50, 32
 _GAIN_THRESHOLDS = (1, 2, 3, 4, 6)
@@ -44,6 +48,19 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
+    @classmethod
+    def train(
+        cls, docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, max_examples: int
+    ) -> Dictionaries:
+        """Learn from at most ``max_examples`` labelled documents, whose words Spark counts."""
+        text = F.col(text_column).alias("text")
+        sample = labelled_sample(docs, labels, id_column, label_column, max_examples, text)
+        with Scratch(docs.sparkSession, "toxicity") as scratch:
+            sample = scratch.store(sample.withColumn("text", normalised("text")))
+            counts, toxic_share = scratch.store_and_measure(_word_counts(sample), _toxic_share())
+            toxic = scratch.store(_toxic_words(counts, toxic_share))
+            return cls(_trained(toxic), _trained(_look_alikes(counts, toxic)))
+
     def gains(self) -> Callable[[bytes], np.ndarray]:
         """A function from a normalised text to the gain of each of its windows."""
         with_toxic, with_ordinary = _compressor(self.toxic + self.ordinary), _compressor(self.ordinary)
@@ -55,17 +72,16 @@ class Dictionaries:
 
         return measure
 
-    def evidence(self, normalised: Column, thresholds: tuple[int, ...]) -> Column:
-        """An array with the evidence of a text under each of the ``thresholds``."""
+    def evidence(self, text_column: str) -> Column:
+        """An array with the evidence of a text under each of the gain thresholds."""
 
         @F.arrow_udf("array<double>")
         def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             measure = self.gains()
             for texts in batches:
-                all_gains = (measure(text.as_py()) for text in texts)
-                yield pa.array([[_evidence(gains, threshold) for threshold in thresholds] for gains in all_gains])
+                yield pa.array([_evidence(measure(text.as_py())) for text in texts], pa.list_(pa.float64()))
 
-        return compare(normalised.cast("binary"))
+        return compare(normalised(text_column).cast("binary")).alias("evidence")
 
 
 @dataclass(frozen=True)
@@ -89,27 +105,53 @@ class ToxicityClassifier:
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
-        max_examples: int = 10_000,
+        max_examples: int = MAX_EXAMPLES,
     ) -> ToxicityClassifier:
-        """Learn from at most ``max_examples`` labelled documents. Spark counts their words and compresses them."""
-        text = F.col(text_column).alias("text")
-        sample = labelled_sample(docs, labels, id_column, label_column, max_examples, text)
-        with Scratch(docs.sparkSession, "toxicity") as scratch:
-            sample = scratch.store(sample.withColumn("text", normalised("text")))
-            counts, toxic_share = scratch.store_and_measure(_word_counts(sample), _toxic_share())
-            toxic = scratch.store(_toxic_words(counts, toxic_share))
-            dictionaries = Dictionaries(_trained(toxic), _trained(_look_alikes(counts, toxic)))
-            evidence = dictionaries.evidence(F.col("text"), _GAIN_THRESHOLDS).alias("evidence")
-            measured = sorted(sample.select("draw", "label", evidence).collect())
-        marks = np.array([row.label for row in measured])
-        evidence = np.array([row.evidence for row in measured]).reshape(-1, len(_GAIN_THRESHOLDS))
-        fits = [_calibrated(column, marks) for column in evidence.T]
+        """Train the dictionaries on at most ``max_examples`` labelled documents, and calibrate on all of them."""
+        dictionaries = Dictionaries.train(docs, labels, id_column, text_column, label_column, max_examples)
+        marks = clean_labels(labels, id_column, label_column)
+        texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+        labelled_ids = marks.select(F.col("id").cast(texts.schema["id"].dataType))
+        labelled = Sieve(labelled_ids, labels.count()).caught(texts, "id")
+        return cls.calibrate(dictionaries, labelled.select("id", dictionaries.evidence("text")), marks)
+
+    @classmethod
+    def calibrate(cls, dictionaries: Dictionaries, measured: DataFrame, marks: DataFrame) -> ToxicityClassifier:
+        """Fit to the ``evidence`` and the ``label`` of every ``id``; an id that is repeated counts once.
+
+        Evidence is the bytes saved in one stretch, so it has a few thousand values at most. Only the number of
+        documents with each is collected.
+        """
+        examples = measured.groupBy("id").agg(F.max("evidence").alias("evidence")).join(marks, "id")
+        values = examples.select("label", F.posexplode("evidence").alias("place", "evidence"))
+        counts = np.array(sorted(values.groupBy("place", "evidence", "label").count().collect())).reshape(-1, 4)
+        fits = [_calibrated(*counts[counts[:, 0] == place, 1:].T) for place in range(len(_GAIN_THRESHOLDS))]
         best = int(np.argmin([loss for loss, _ in fits]))
         return cls(dictionaries, _GAIN_THRESHOLDS[best], *fits[best][1].tolist())
 
     def score(self, text_column: str = "text") -> Column:
-        evidence = self.dictionaries.evidence(normalised(text_column), (self.gain_threshold,))[0]
-        return 1 / (1 + F.exp(-(self.intercept + self.slope * evidence)))
+        return self.score_evidence(self.dictionaries.evidence(text_column))
+
+    def score_evidence(self, evidence: Column) -> Column:
+        return 1 / (1 + F.exp(-(self.intercept + self.slope * evidence[_GAIN_THRESHOLDS.index(self.gain_threshold)])))
+
+
+def score_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "toxic",
+    max_examples: int = MAX_EXAMPLES,
+) -> DataFrame:
+    """Every row's id and ``score`` by the ``ToxicityClassifier`` of these documents, compressing each text only once.
+
+    Repeated rows and rows without an id are scored like the others, and an empty table gives an empty result.
+    """
+    dictionaries = Dictionaries.train(docs, labels, id_column, text_column, label_column, max_examples)
+    measured = store(docs.select(F.col(id_column).alias("id"), dictionaries.evidence(text_column)), "toxic-evidence")
+    classifier = ToxicityClassifier.calibrate(dictionaries, measured, clean_labels(labels, id_column, label_column))
+    return measured.select(F.col("id").alias(id_column), classifier.score_evidence(F.col("evidence")).alias("score"))
 
 
 def normalised(text_column: str) -> Column:
@@ -189,20 +231,23 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
 
 
-def _evidence(gains: np.ndarray, threshold: int) -> float:
-    return float(np.log1p(np.convolve(gains * (gains >= threshold), np.ones(_STRETCH_WINDOWS)).max()))
+def _evidence(gains: np.ndarray) -> np.ndarray:
+    """Under each threshold, the logarithm of the most bytes that the windows which reach it save in one stretch."""
+    sums = np.cumsum(gains * np.less_equal.outer(_GAIN_THRESHOLDS, gains), axis=1)
+    sums[:, _STRETCH_WINDOWS:] -= sums[:, :-_STRETCH_WINDOWS]
+    return np.log1p(sums.max(axis=1))
 
 
-def _calibrated(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """Platt scaling by Newton's method: the loss, and the intercept and slope of the log-odds.
+def _calibrated(evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+    """Platt scaling of counted examples by Newton's method: the loss, and the intercept and slope of the log-odds.
 
     One more example, a clean one without evidence, makes the fit well defined however few others there are.
     """
     inputs, labels = np.column_stack([np.ones(len(labels) + 1), np.append(evidence, 0)]), np.append(labels, 0)
-    coefficients, penalty = np.zeros(2), 0.01
+    counts, coefficients, penalty = np.append(counts, 1), np.zeros(2), 0.01
     for _ in range(50):
         chances = logistic(inputs @ coefficients)
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + penalty * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (labels - chances) - penalty * coefficients)
+        curvature = inputs.T @ (inputs * (counts * chances * (1 - chances))[:, None]) + penalty * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (labels - chances)) - penalty * coefficients)
         coefficients += step / max(1.0, np.abs(step).max() / 2)
-    return float(np.logaddexp(0, (1 - 2 * labels) * (inputs @ coefficients)).sum()), coefficients
+    return float(counts @ np.logaddexp(0, (1 - 2 * labels) * (inputs @ coefficients))), coefficients

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.examples import labelled_sample
 from roadpulse.llm.factorization import FactorizationMachine, SparseRows
 from roadpulse.llm.quality import QualityClassifier
-from roadpulse.llm.toxicity import ToxicityClassifier
+from roadpulse.llm.toxicity import ToxicityClassifier, score_toxicity
 from tests.helpers import frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -78,6 +79,25 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text(spark, trained):
     assert min(scores_of(spark, trained["quality"], texts)) >= 0.5
 
 
+def test_labels_outside_the_dictionaries_sample_move_the_calibration(spark):
+    docs = documents(spark, [row[:2] for row in CORPUS])
+    labels = frame(spark, [(doc_id, *marks) for doc_id, _, *marks in CORPUS], LABELS)
+    sampled = [row.doc_id for row in labelled_sample(docs, labels, "doc_id", "toxic", 450, F.col("doc_id")).collect()]
+    lenient = labels.withColumn("toxic", F.when(F.col("doc_id").isin(sampled), F.col("toxic")).otherwise(0))
+    strict, mild = (ToxicityClassifier.train(docs, marks, max_examples=450) for marks in (labels, lenient))
+    insults = [text for _, text, _, toxic in CORPUS if toxic]
+    assert strict.dictionaries == mild.dictionaries
+    assert np.mean(scores_of(spark, mild, insults)) < 0.7 < 0.9 < np.mean(scores_of(spark, strict, insults))
+
+
+def test_a_corpus_is_scored_like_its_classifier_would(spark, trained):
+    rows = [*(row[:2] for row in CORPUS + CORPUS[:9]), *((None, text) for text in ODD_TEXTS)]
+    docs, labels = documents(spark, rows), frame(spark, [(doc_id, *marks) for doc_id, _, *marks in TRAINING], LABELS)
+    expected = docs.select("doc_id", trained["toxic"].score()).collect()
+    assert Counter(score_toxicity(docs, labels).collect()) == Counter(expected)
+    assert score_toxicity(docs.limit(0), labels).isEmpty()
+
+
 def test_metadata_counts_together_with_the_words(spark):
     rows = [(n, ["ba ba", "de de"][n % 2], ["x", None][n // 2 % 2]) for n in range(200)]
     good = [int(n % 4 in (0, 3)) for n in range(200)]
