@@ -20,8 +20,8 @@ from roadpulse.functions.columns import has_all
 from roadpulse.models.avenue_encoding import AvenueEncoding
 from roadpulse.models.evaluation import rmse
 from roadpulse.models.trees import draw, fit_pooled
-from roadpulse.sources.table import no_rows, store
-from roadpulse.workspace import new_folder
+from roadpulse.sources.table import no_rows
+from roadpulse.workspace import store
 
 FEATURES = ("avenue_index", "hour", "day_of_week", "speed_lag1", "speed_lag2", "trend")
 TREES = 20
@@ -83,7 +83,7 @@ def training_rows(history: DataFrame) -> DataFrame:
         "reading_id", "avenue", "event_time", "current_speed", has_all(*history.columns).alias("complete")
     )
     rows = with_speed_lags(series).where(F.col("complete") & has_all("trend")).drop("complete")
-    return store(rows, new_folder(history.sparkSession, "training-rows"))
+    return store(rows, "training-rows")
 
 
 def feature_table(history: DataFrame) -> DataFrame:

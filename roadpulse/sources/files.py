@@ -70,3 +70,7 @@ class Files:
     def discard_own(self, folder: str) -> None:
         """Remove a working folder that the caller itself has just written."""
         self._system.delete(self._path(folder), True)
+
+    def discard_own_at_exit(self, folder: str) -> None:
+        """Like ``discard_own``, but only once the application's process ends."""
+        self._system.deleteOnExit(self._path(folder))

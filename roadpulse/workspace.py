@@ -51,8 +51,19 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and continue from a compressed table, of which Spark knows the true size."""
-    return _written(rows, new_folder(rows.sparkSession, purpose))
+    """Compute ``rows`` once and continue from a compressed table, of which Spark knows the true size.
+
+    The table is removed when the application ends.
+    """
+    return _written(rows, f"{_transient_folder(rows.sparkSession, purpose)}/rows")
+
+
+def _transient_folder(spark: SparkSession, purpose: str) -> str:
+    folder = new_folder(spark, purpose)
+    files = Files(spark, folder)
+    files.make_folder(folder)
+    files.discard_own_at_exit(folder)
+    return folder
 
 
 class Scratch:
@@ -88,14 +99,14 @@ def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
 
 
 class LoopState:
-    """The table that a loop carries from one iteration to the next, in two alternating folders.
+    """The table that a loop carries from one iteration to the next, in two alternating transient folders.
 
     Unlike a checkpoint, a written table has a true size. Spark's estimate of a checkpoint is squared
     by every self-join, until computing the estimate takes longer than the iteration itself.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = new_folder(spark, purpose)
+        self._folder = _transient_folder(spark, purpose)
         self._side = 0
 
     def save(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

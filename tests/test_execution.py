@@ -87,3 +87,20 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_task_code_loads_where_the_package_is_not_installed():
     loader = "import pickle, sys; sys.modules['roadpulse'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(paths._visit), check=True)
+
+
+def test_intermediate_tables_go_when_the_application_ends_and_outputs_stay(tmp_path):
+    script = f"""
+from pyspark.sql import functions as F
+from roadpulse.session import build_session
+from roadpulse.workspace import LoopState, new_folder, store
+
+spark = build_session(config={{"spark.master": "local[1]", "spark.checkpoint.dir": {str(tmp_path)!r}}})
+rows, _ = LoopState(spark, "loop").save(store(spark.range(3), "step"), F.count("*"))
+rows.write.parquet(new_folder(spark, "output"))
+"""
+    (tmp_path / "unrelated").touch()
+    # Capturing the output waits for the JVM too, which outlives Python by a moment.
+    subprocess.run([sys.executable, "-c", script], check=True, capture_output=True, timeout=300)
+    assert [folder.name.partition("-")[0] for folder in tmp_path.glob("*/*")] == ["output"]
+    assert (tmp_path / "unrelated").exists()
