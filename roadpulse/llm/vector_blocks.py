@@ -39,25 +39,28 @@ class CodedBlock:
 
     A row says that the vector ``id`` is between ``least`` and ``most`` away. Where the codes leave more than
     ``shortlist`` vectors in doubt, ``count`` of them are listed, and a row without an id stands for the whole window.
+    Products of codes are whole numbers and thus exact, so a pair gets the very same bounds in every block.
     """
 
     SCHEMA = "search long, curve long, block long, id long, least double, most double"
 
     def __init__(self, rows: pa.RecordBatch, count: int, shortlist: int):
         self._count, self._shortlist = count, max(shortlist, count)
-        self._ids, self._vectors, self._errors = rows["id"], self._decoded(rows), rows["error"].to_numpy()
-        self._squares = (self._vectors**2).sum(axis=1)
+        self._ids, (self._codes, self._steps, self._squares, self._errors) = rows["id"], self._unpacked(rows)
 
     def search(self, searches: pa.RecordBatch, windows: Sequence[slice]) -> pa.RecordBatch:
-        found = list(map(self._bounded, self._decoded(searches), searches["error"].to_numpy(), windows))
+        found = list(map(self._bounded, *self._unpacked(searches), windows))
         owners = np.repeat(np.arange(len(found)), [len(places) for places, _, _ in found])
         places, least, most = map(np.concatenate, zip(*found))
         visits = searches.select(["id", "curve", "block"]).take(owners)
         ids = self._ids.take(pa.array(places, mask=places < 0))
         return pa.record_batch([*visits.columns, ids, least, most], ["search", "curve", "block", "id", "least", "most"])
 
-    def _bounded(self, query: np.ndarray, error: float, window: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        estimates = np.sqrt(np.abs(self._squares[window] - 2 * (self._vectors[window] @ query) + query @ query))
+    def _bounded(
+        self, code: np.ndarray, step: float, square: float, error: float, window: slice
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        products = (self._codes[window] @ code) * self._steps[window] * step
+        estimates = np.sqrt(np.abs(self._squares[window] - 2 * products + square))
         slack = self._errors[window] + error
         is_known = np.isfinite(estimates + slack)
         least, most = np.where(is_known, estimates - slack, 0), np.where(is_known, estimates + slack, np.inf)
@@ -68,9 +71,11 @@ class CodedBlock:
         return np.append(window.start + best, -1), np.append(least[best], least.min()), np.append(most[best], np.inf)
 
     @staticmethod
-    def _decoded(rows: pa.RecordBatch) -> np.ndarray:
-        data, _ = bytes_of(rows["code"])
-        return data.view(np.int8).reshape(len(rows), -1) * rows["step"].to_numpy()[:, None]
+    def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The codes, their steps, the squared lengths of the vectors that they stand for, and their errors."""
+        (data, _), steps = bytes_of(rows["code"]), rows["step"].to_numpy()
+        codes = data.view(np.int8).reshape(len(rows), -1).astype(np.float64)
+        return codes, steps, np.einsum("ij,ij->i", codes, codes) * steps**2, rows["error"].to_numpy()
 
 
 class ExactBlock:

@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.hilbert import Curve
@@ -133,7 +133,7 @@ def _search(scratch: Scratch, vectors: DataFrame, searches: DataFrame, count: in
     bounded = scratch.store(_search_blocks(coded.withColumn("block", blocks), window, by_codes, CodedBlock.SCHEMA))
     is_listed = F.col("id").isNotNull()
     tallies = F.struct(F.count_if(is_listed), F.count_if(~is_listed))
-    hopeful, (listed_count, unlisted_count) = scratch.store_and_measure(_within_reach(bounded, count), tallies)
+    hopeful, (listed_count, unlisted_count) = scratch.store_and_measure(_within_reach(scratch, bounded, count), tallies)
     found = _measured(scratch, hopeful.where(is_listed).select("search", "id"), listed_count, vectors, searches)
     if unlisted_count:
         visits = _visits_to_repeat(places.withColumn("block", blocks), hopeful.where(~is_listed))
@@ -142,10 +142,11 @@ def _search(scratch: Scratch, vectors: DataFrame, searches: DataFrame, count: in
     return _best(found, count)
 
 
-def _within_reach(bounded: DataFrame, count: int) -> DataFrame:
+def _within_reach(scratch: Scratch, bounded: DataFrame, count: int) -> DataFrame:
     """The vectors and unlisted windows of ``CodedBlock`` that can still beat a search's ``count`` best, once each."""
-    surely = _best(bounded.where("id IS NOT NULL").withColumnRenamed("most", "score"), count)
-    radii = surely.groupBy("search").agg(F.max("score").alias("radius"))
+    rank = F.dense_rank().over(Window.partitionBy("search").orderBy("most", "id"))
+    best = bounded.where("id IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= count)
+    radii = scratch.store(best.groupBy("search").agg(F.max("most").alias("radius")))
     unlisted_block = (F.when(F.col("id").isNull(), F.col(name)).alias(name) for name in _BLOCK)
     return bounded.join(radii, "search").where("least <= radius").select("search", "id", *unlisted_block).distinct()
 
