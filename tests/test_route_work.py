@@ -70,3 +70,18 @@ def test_a_trip_that_is_cut_off_does_not_search_the_whole_map(spark, monkeypatch
     found = routing.closure_impact(trips, frame(spark, as_segments(town_roads(towns, side)), "road_segments"))
     assert found.where("street_key LIKE 'motorway%' AND cut_trips = 1").count() == 5
     assert local.value > wide.value == 0
+
+
+@pytest.mark.parametrize("route", [routing.detours])
+def test_more_shuffle_partitions_make_no_more_copies_of_the_map(spark, monkeypatch, route):
+    segments, handed, visit = as_segments(town_roads(1, 12)), spark.sparkContext.accumulator(0), paths._visit
+
+    def counting(labels, edges):
+        handed.add(len(edges))
+        return visit(labels, edges)
+
+    monkeypatch.setattr(paths, "_visit", counting)
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "32"})
+    tables = {"trip_requests": random_trips(4_000, 144), "road_segments": segments, "speed_history": []}
+    assert route(*(frame(session, rows, name) for name, rows in tables.items())).dropna().count() == 4_000
+    assert handed.value <= 2 * spark.sparkContext.defaultParallelism * len(segments)
