@@ -10,6 +10,7 @@ many tasks, and an event is shuffled once for each block that needs it.
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ from roadpulse.operators.pieces import PIECE, Pieces
 from roadpulse.operators.ranking import last_rows, number_rows
 from roadpulse.workspace import Scratch, checkpoint, checkpoint_and_count
 
+# The most events that a task answers at a time.
+_CHUNK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Question:
@@ -73,7 +77,7 @@ class GraphAsOf:
 
         The events are read several times, and all their columns pass through Python.
         """
-        question, chunk_rows = self._question, self._block_pairs
+        question, chunk_rows = self._question, min(self._block_pairs, _CHUNK_ROWS)
         entries = events.withColumn("_asks", F.lit(True))
         if earlier is not None:
             known = earlier.select(question.node, *order, question.value)
@@ -147,55 +151,83 @@ class GraphAsOf:
 
 def _answer_span(chunks: Iterator[pa.Table], question: Question) -> Iterator[pa.RecordBatch]:
     """One task's work. Pairs have no time, so they come before all events."""
-    kept = []
+    memory, pairs, first_events = _Memory(len(question.lags)), [np.empty((3, 0), np.int32)], []
     for chunk in chunks:
-        rows = pa.concat_tables([*kept, chunk])
-        pairs, events = rows.filter(rows["_neighbor"].is_valid()), rows.filter(rows["_neighbor"].is_null())
-        timelines = _Timelines(events[question.node], events[question.value])
-        asks = events["_asks"].is_valid().to_numpy()
-        asks[: len(kept[1]) if kept else 0] = False
-        askers = np.flatnonzero(asks[timelines.event])
+        linked = chunk.slice(0, len(chunk) - chunk["_neighbor"].null_count)
+        ends = (memory.numbers(linked[name]) for name in (question.node, "_neighbor"))
+        pairs.append(np.array([*ends, linked["_hops"].to_numpy()], np.int32))
+        if len(linked) < len(chunk):
+            first_events.append(chunk.slice(len(linked)))
+            break
+    pairs = np.hstack(pairs)
+    pairs = pairs.take(np.argsort(pairs[0], kind="stable"), axis=1)
+    for events in itertools.chain(first_events, chunks):
+        timelines = _Timelines(memory.numbers(events[question.node]), events[question.value].to_numpy(), memory)
+        askers = np.flatnonzero(events["_asks"].is_valid().to_numpy()[timelines.event])
         answered = events.drop_columns(["_asks", "_neighbor", "_hops"]).take(timelines.event[askers])
         for name, values in _answers(timelines, askers, pairs, question).items():
             answered = answered.append_column(name, [values])
         yield from answered.to_batches(max_chunksize=10_000)
-        kept = [pairs, events.take(timelines.last_events(len(question.lags)))]
-
+        timelines.memorize()
 
-class _Timelines:
-    """Events that were given in order, rearranged node by node. A *place* is an index into that arrangement."""
 
-    def __init__(self, nodes: pa.ChunkedArray, values: pa.ChunkedArray):
-        encoded = nodes.combine_chunks().dictionary_encode()
-        codes = encoded.indices.to_numpy().astype(np.int64)
-        self.names = encoded.dictionary
-        self._keys = np.sort(codes << 32 | np.arange(len(codes)))
-        self.node, self.event = np.divmod(self._keys, 1 << 32)
-        self.value = values.to_numpy()[self.event]
+class _Memory:
+    """All that a task keeps between chunks. Per node: its number, whether it ``is_seen``, and its ``recent`` values."""
 
-    def holds(self, places: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Whether each place exists and belongs to the given node."""
-        return (places >= 0) & (places < len(self.node)) & (self.node.take(places, mode="clip") == nodes)
+    def __init__(self, depth: int):
+        self._names = pa.nulls(0)
+        self.recent, self.is_seen = np.zeros((0, depth)), np.zeros(0, bool)
 
-    def last_before(self, places: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The place of each node's last event before the one at the given place, if ``holds`` confirms it."""
-        return np.searchsorted(self._keys, nodes << 32 | self.event[places]) - 1
+    def numbers(self, nodes: pa.ChunkedArray) -> np.ndarray:
+        """The number of each node. New ones get the next numbers."""
+        encoded = nodes.combine_chunks().dictionary_encode()
+        known = self._names.cast(nodes.type)
+        codes = pc.index_in(known, encoded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(encoded.dictionary), -1)
+        numbers[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        if len(new := np.flatnonzero(numbers < 0)):
+            numbers[new] = len(known) + np.arange(len(new))
+            self._names = pa.concat_arrays([known, encoded.dictionary.take(new)])
+            self.recent = np.pad(self.recent, [(0, len(new)), (0, 0)])
+            self.is_seen = np.pad(self.is_seen, (0, len(new)))
+        return numbers[encoded.indices.to_numpy()]
 
-    def last_events(self, count: int) -> np.ndarray:
-        """The indexes of every node's last ``count`` events, in their given order."""
-        return np.sort(self.event[~self.holds(np.arange(len(self.node)) + count, self.node)])
 
+class _Timelines:
+    """Events that follow on from ``memory``, rearranged node by node. A *place* is an index into that arrangement."""
 
-def _answers(timelines: _Timelines, askers: np.ndarray, pairs: pa.Table, question: Question) -> dict[str, np.ndarray]:
-    """The answer's columns for the events at the places ``askers``."""
-    own = timelines.node[askers]
-    answers = {
-        name: np.where(timelines.holds(askers - back, own), timelines.value.take(askers - back, mode="clip"), 0.0)
-        for back, name in enumerate(question.lags, start=1)
-    }
-    ends = [pc.index_in(pairs[name], timelines.names).cast(pa.int64()) for name in (question.node, "_neighbor")]
-    heard = pa.table([*ends, pairs["_hops"]], names=["node", "neighbor", "hops"]).drop_null().sort_by("node")
-    node, neighbor, hops = (column.to_numpy() for column in heard.columns)
+    def __init__(self, nodes: np.ndarray, values: np.ndarray, memory: _Memory):
+        self._keys = np.sort(nodes << 32 | np.arange(len(nodes)))
+        self.node, self.event = np.divmod(self._keys, 1 << 32)
+        self._value, self._memory = values[self.event], memory
+        self._first_place = np.searchsorted(self.node, self.node)
+
+    def value_back(self, places: np.ndarray, back: int) -> np.ndarray:
+        """The value that each place's node had so many events earlier, or 0."""
+        beyond = self._first_place[places] - (places - back)
+        remembered = self._memory.recent[self.node[places], np.maximum(beyond - 1, 0)]
+        return np.where(beyond > 0, remembered, self._value.take(places - back, mode="clip"))
+
+    def last_before(self, places: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each node had an event before the one at the given place, and if so its last value."""
+        found = np.searchsorted(self._keys, nodes.astype(np.int64) << 32 | self.event[places]) - 1
+        is_here = (found >= 0) & (self.node[found] == nodes)
+        values = np.where(is_here, self._value[found], self._memory.recent[nodes, 0])
+        return is_here | self._memory.is_seen[nodes], values
+
+    def memorize(self) -> None:
+        """Move the memory on to the end of these events."""
+        last = np.flatnonzero(np.diff(self.node, append=-1))
+        newest_first = [self.value_back(last, back) for back in range(self._memory.recent.shape[1])]
+        self._memory.recent[self.node[last]] = np.column_stack(newest_first)
+        self._memory.is_seen[self.node[last]] = True
+
+
+def _answers(timelines: _Timelines, askers: np.ndarray, pairs: np.ndarray, question: Question) -> dict[str, np.ndarray]:
+    """The answer's columns for the events at the places ``askers``. ``pairs`` are sorted by their node."""
+    answers = {name: timelines.value_back(askers, back) for back, name in enumerate(question.lags, start=1)}
+    node, neighbor, hops = pairs
+    own = timelines.node[askers].astype(node.dtype)
 
     sums = np.zeros((max(question.hops) + 1, len(askers)))
     seen, highest = np.zeros_like(sums, np.int64), np.full(len(askers), -np.inf)
@@ -203,10 +235,8 @@ def _answers(timelines: _Timelines, askers: np.ndarray, pairs: pa.Table, questio
     pair, end = np.searchsorted(node, own), np.searchsorted(node, own, "right")
     asking = np.flatnonzero(pair < end)
     while len(asking):
-        asked = neighbor[pair[asking]]
-        places = timelines.last_before(askers[asking], asked)
-        is_known = timelines.holds(places, asked)
-        told, values = asking[is_known], timelines.value[places[is_known]]
+        is_known, values = timelines.last_before(askers[asking], neighbor[pair[asking]])
+        told, values = asking[is_known], values[is_known]
         sums[hops[pair[told]], told] += values
         seen[hops[pair[told]], told] += 1
         highest[told] = np.maximum(highest[told], values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 from random import Random
 from statistics import fmean
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import settings
 from roadpulse.analytics.neighbors import Neighborhoods, reach
+from roadpulse.operators import asof
 from tests.brute_force import cheapest_costs
 from tests.helpers import at, frame, session_with
 
@@ -110,3 +112,26 @@ def test_reach_over_other_distances(spark, hops):
     avenues = {end for link in links for end in link} - {None}
     expected = [(avenue, *entry) for avenue in avenues for entry in hops_from(avenue, links, hops).items()]
     assert sorted(reach(frame(spark, links, "avenue_links"), hops).collect()) == sorted(expected)
+
+
+def ring_of_avenues(spark, avenues: int, readings: int):
+    """Avenues that each feed the next, and readings that go round them."""
+    links = spark.range(avenues).selectExpr("string(id) AS src", f"string((id + 1) % {avenues}) AS dst")
+    columns = "timestamp_seconds(id) AS event_time", "id AS reading_id", f"string(id % {avenues}) AS avenue"
+    return links, spark.range(readings).selectExpr(*columns, "double(id) AS congestion_index")
+
+
+def test_a_long_span_is_answered_in_little_memory(spark, monkeypatch):
+    peak, answer_span = spark.sparkContext.accumulator(0), asof._answer_span
+
+    def measuring(*arguments):
+        tracemalloc.start()
+        yield from answer_span(*arguments)
+        peak.add(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    monkeypatch.setattr(asof, "_answer_span", measuring)
+    links, readings = ring_of_avenues(session_with(spark, {settings.MIN_PIECE_ROWS.key: "1000000"}), 1_000, 400_000)
+    found = Neighborhoods(links).describe(readings)
+    assert found.where("lag3 = greatest(reading_id - 3000, 0)").count() == 400_000
+    assert 0 < peak.value < 25_000_000
