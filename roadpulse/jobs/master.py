@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse import settings
 from roadpulse.analytics.readings import parse_messages
 from roadpulse.functions import clock
 from roadpulse.functions.columns import has_all
 from roadpulse.sources.dataset import SCHEMAS
 from roadpulse.sources.feeds import MESSAGE_SCHEMA
 from roadpulse.sources.table import Table
-from roadpulse.workspace import checkpoint
+from roadpulse.workspace import checkpoint, checkpoint_and_count
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
@@ -20,21 +21,22 @@ SCHEMA = (
     "avenue string, event_time timestamp, coords string, current_speed double, free_flow_speed double, "
     "confidence double, merge_action string, source_id bigint, arrived_at timestamp, event_date date"
 )
-# The time comes first because it tells rows apart, which makes sorting by the key cheap.
-_KEY = ("event_time", "avenue")
+_KEY = ("avenue", "event_time")
 _VALUES = ("coords", "current_speed", "free_flow_speed", "confidence")
+# How often a key with enough rows to burden a task shows in the sample.
+_CROWDED_SAMPLES = 16
 
 
 def master_table(path: str) -> Table:
     """The master table at ``path``, partitioned by UTC date."""
-    return Table(path, SCHEMA, ("event_date",))
+    return Table(path, SCHEMA, ("event_date",), keeps_layout=True)
 
 
 def load_history(history: DataFrame, path: str, keyless_path: str) -> None:
     """Start the master table afresh from the history; rows without a key go to ``keyless_path``."""
     Table(keyless_path, SCHEMAS["speed_history"]).overwrite(history.where(~has_all(*_KEY)))
     rows = history.withColumn("arrived_at", F.lit(None).cast("timestamp"))
-    master_table(path).overwrite(_winners(_candidates(rows, "reading_id", KEPT)))
+    master_table(path).overwrite(_winners_by_day(_candidates(rows, "reading_id", KEPT)))
 
 
 def merge_messages(messages: DataFrame, path: str, keyless_path: str) -> None:
@@ -43,7 +45,7 @@ def merge_messages(messages: DataFrame, path: str, keyless_path: str) -> None:
     parsed = checkpoint(parse_messages(messages).withColumn("payload", F.when(lacks_key, F.col("payload"))))
     Table(keyless_path, MESSAGE_SCHEMA).append_missing(parsed.where(lacks_key), "message_id")
     updates = _candidates(parsed, "message_id", INSERTED)
-    master_table(path).merge(updates, lambda stored, new: _winners(stored.unionByName(new)))
+    master_table(path).merge(updates, lambda stored, new: _winners_by_day(stored.unionByName(new)))
 
 
 def _candidates(rows: DataFrame, id_column: str, action: str) -> DataFrame:
@@ -55,10 +57,24 @@ def _candidates(rows: DataFrame, id_column: str, action: str) -> DataFrame:
     )
 
 
+def _winners_by_day(candidates: DataFrame) -> DataFrame:
+    """One shuffle into ranges both brings a key's rows together and gives each task few days to write.
+
+    A key with very many rows is settled beforehand. The sample that finds such keys only balances the work.
+    """
+    rate = min(1.0, _CROWDED_SAMPLES / settings.MIN_PIECE_ROWS.of(candidates.sparkSession))
+    sampled = candidates.select(*_KEY).sample(rate, seed=0).groupBy(*_KEY).count()
+    crowded, crowded_count = checkpoint_and_count(sampled.where(F.col("count") >= _CROWDED_SAMPLES))
+    if crowded_count:
+        few, many = (candidates.join(F.broadcast(crowded), list(_KEY), how) for how in ("left_anti", "left_semi"))
+        candidates = few.unionByName(_winners(many))
+    return _winners(candidates.repartitionByRange("event_date", *_KEY))
+
+
 def _winners(candidates: DataFrame) -> DataFrame:
     """A missing arrival sorts first, so any message beats any history row."""
     in_history, in_messages = (F.bool_or(F.col("merge_action") != other) for other in (INSERTED, KEPT))
     action = F.when(~in_messages, KEPT).when(~in_history, INSERTED).otherwise(UPDATED)
     winner = F.max(F.struct("arrived_at", "source_id", *_VALUES))
-    grouped = candidates.groupBy(*_KEY, "event_date").agg(winner.alias("winner"), action.alias("merge_action"))
-    return grouped.select("*", "winner.*")
+    grouped = candidates.groupBy("event_date", *_KEY).agg(winner.alias("winner"), action.alias("merge_action"))
+    return grouped.select("*", "winner.*").drop("winner")

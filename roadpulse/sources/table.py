@@ -36,12 +36,14 @@ class Table:
     """A folder of Parquet files with a declared ``schema``, which includes the partition columns.
 
     If it ``keeps_order``, a file stream, which goes by modification times, meets the rows in the order appended.
+    If it ``keeps_layout``, rows are written by the tasks that hold them, which should each hold few partitions.
     """
 
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
     keeps_order: bool = False
+    keeps_layout: bool = False
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str, partition_by: tuple[str, ...]) -> Table:
@@ -136,7 +138,7 @@ class Table:
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition; unlike ``repartition``, rebalancing splits a partition that is too big."""
         rows = rows.select(self._columns)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by and not self.keeps_layout else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
