@@ -32,6 +32,8 @@ from roadpulse.workspace import Scratch, checkpoint, checkpoint_and_count
 
 # The most events that a task answers at a time.
 _CHUNK_ROWS = 50_000
+# However many pairs a block has, its events are spread over the tasks once each would get this many.
+_AMPLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,8 @@ class GraphAsOf:
             entries = entries.unionByName(known, allowMissingColumns=True)
         filed = self._filed_by_block(entries)
         # Every piece gets a task and a copy of its block's pairs, which is worth it only for many more events.
-        pieces = Pieces(filed, ["_block"], order, preferred_rows=4 * self._pair_count // self._blocks, per_task=2)
+        worthwhile = min(4 * self._pair_count // self._blocks, _AMPLE_ROWS)
+        pieces = Pieces(filed, ["_block"], order, preferred_rows=worthwhile, per_task=2)
         numbered = pieces.numbered(filed)
         pairs = self._pairs.withColumn(PIECE, F.explode(F.sequence(*self._first_and_last_piece(pieces))))
         rows = numbered.unionByName(pairs, allowMissingColumns=True)
@@ -134,16 +137,17 @@ class GraphAsOf:
         values = pieces.of_cut_groups(numbered).select(*node, PIECE, *pieces.order, self._question.value)
         # Sorts compare their first key fastest, so it should tell most groups apart.
         tails = last_rows(values, [F.xxhash64(*node, PIECE), *node, PIECE], pieces.order, depth)
-        # An event is handed on until later ones have replaced it: if neighbours may ask for it, to every piece
-        # on the way, and otherwise only to the pieces that hold those later events.
+        # An event is handed on to the pieces that hold the events whose lag it is. If neighbours may ask for it, it
+        # also goes to every piece on the way to the next event.
         asked_for = self._pairs.select("_block", "_neighbor", F.lit(True)).toDF(*node, "_asked_for").distinct()
         in_order = Window.partitionBy(*node).orderBy(*pieces.order)
         _, last_piece = self._first_and_last_piece(pieces)
-        on_the_way = F.sequence(PIECE, F.coalesce(F.lead(PIECE, depth).over(in_order), last_piece))
+        on_the_way = F.sequence(PIECE, F.coalesce(F.lead(PIECE).over(in_order), last_piece))
+        for_neighbors = F.when(F.col("_asked_for"), on_the_way).otherwise(F.array())
         of_successors = F.collect_set(PIECE).over(in_order.rowsBetween(1, depth))
         return (
             tails.join(asked_for, node, "left")
-            .withColumn("_takers", F.when(F.col("_asked_for"), on_the_way).otherwise(of_successors))
+            .withColumn("_takers", F.array_union(of_successors, for_neighbors))
             .withColumn(PIECE, F.expr(f"explode(array_remove(_takers, {PIECE}))"))
             .select(values.columns)
         )

@@ -135,3 +135,12 @@ def test_a_long_span_is_answered_in_little_memory(spark, monkeypatch):
     found = Neighborhoods(links).describe(readings)
     assert found.where("lag3 = greatest(reading_id - 3000, 0)").count() == 400_000
     assert 0 < peak.value < 25_000_000
+
+
+def test_many_pairs_do_not_keep_all_readings_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(asof, "_AMPLE_ROWS", 2_000)
+    links, readings = ring_of_avenues(session_with(spark, {settings.MIN_PIECE_ROWS.key: "8"}), 2_000, 20_000)
+    found = Neighborhoods(links).describe(readings).where("lag3 = greatest(reading_id - 6000, 0)")
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 20_000 / 4
