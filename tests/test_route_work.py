@@ -72,7 +72,7 @@ def test_a_trip_that_is_cut_off_does_not_search_the_whole_map(spark, monkeypatch
     assert local.value > wide.value == 0
 
 
-@pytest.mark.parametrize("route", [routing.detours])
+@pytest.mark.parametrize("route", [routing.detours, routing.fastest])
 def test_more_shuffle_partitions_make_no_more_copies_of_the_map(spark, monkeypatch, route):
     segments, handed, visit = as_segments(town_roads(1, 12)), spark.sparkContext.accumulator(0), paths._visit
 
