@@ -85,3 +85,19 @@ def test_more_shuffle_partitions_make_no_more_copies_of_the_map(spark, monkeypat
     tables = {"trip_requests": random_trips(4_000, 144), "road_segments": segments, "speed_history": []}
     assert route(*(frame(session, rows, name) for name, rows in tables.items())).dropna().count() == 4_000
     assert handed.value <= 2 * spark.sparkContext.defaultParallelism * len(segments)
+
+
+@pytest.mark.parametrize("keep_paths", [True, False])
+def test_cells_and_labels_reach_python_without_null_lists(splitting, monkeypatch, keep_paths):
+    nulls, visit = splitting.sparkContext.accumulator(0), paths._visit
+
+    def counting(labels, edges):
+        nulls.add(labels["path"].null_count + edges["groups"].null_count)
+        return visit(labels, edges)
+
+    monkeypatch.setattr(paths, "_visit", counting)
+    edges = splitting.range(70).selectExpr("id AS src", "id + 1 AS dst", "1D AS km")
+    trips = frame(splitting, [(0, 70)], "origin bigint, destination bigint")
+    (found,) = paths.shortest_paths(edges, trips, ["km"], 100, keep_paths).collect()
+    assert (found.cost, found.path) == (70, list(range(71)) if keep_paths else None)
+    assert nulls.value == 0
