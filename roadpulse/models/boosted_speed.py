@@ -19,9 +19,9 @@ from roadpulse.functions import clock
 from roadpulse.functions.columns import has_all
 from roadpulse.models.avenue_encoding import AvenueEncoding
 from roadpulse.models.evaluation import rmse
-from roadpulse.models.trees import draw, fit_pooled
+from roadpulse.models.trees import Histogram, draw, fit_pooled, histograms
 from roadpulse.sources.table import no_rows
-from roadpulse.workspace import store
+from roadpulse.workspace import checkpoint, store
 
 FEATURES = ("avenue_index", "hour", "day_of_week", "speed_lag1", "speed_lag2", "trend")
 TREES = 20
@@ -47,10 +47,12 @@ class SpeedModel:
     @classmethod
     def fit(cls, rows: DataFrame) -> SpeedModel:
         """Fit on ``training_rows``. Without any, the model repeats the last speed."""
-        encoding = AvenueEncoding.fit(rows)
+        avenues = checkpoint(rows.groupBy("avenue").count())
+        encoding = AvenueEncoding.from_counts(avenues.where(has_all("avenue")), "count")
         if encoding.known_avenues:
             boosting = GBTRegressor(maxIter=TREES, seed=SEED)
-            stages = fit_pooled(boosting, with_features(rows, encoding), FEATURES, "current_speed")
+            counted = _feature_histograms(rows, encoding.apply(avenues))
+            stages = fit_pooled(boosting, with_features(rows, encoding), FEATURES, "current_speed", counted)
         else:
             stages = [SQLTransformer(statement="SELECT *, speed_lag1 AS prediction FROM __THIS__")]
         return cls(encoding, PipelineModel(stages))
@@ -74,6 +76,13 @@ def with_features(rows: DataFrame, encoding: AvenueEncoding) -> DataFrame:
     return encoding.apply(rows).withColumns(clock.calendar_parts("event_time"))
 
 
+def _feature_histograms(rows: DataFrame, encoded_avenues: DataFrame) -> dict[str, Histogram]:
+    """Count the ``FEATURES`` without joining the rows to the encoding, which shuffles them if avenues are many."""
+    of_avenues = histograms(encoded_avenues, ["avenue_index"], "count")
+    others = [name for name in FEATURES if name not in of_avenues]
+    return of_avenues | histograms(rows.withColumns(clock.calendar_parts("event_time")), others)
+
+
 def training_rows(history: DataFrame) -> DataFrame:
     """The readings with both lags and no null. Incomplete readings still serve as lags of others.
 

@@ -9,7 +9,7 @@ of the boosted model, whose pools grow with all but the longest histories. A for
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -24,6 +24,9 @@ MAX_BINS = 32
 # Values are counted by this many of their leading bits, which bounds a histogram and keeps small integers apart.
 _HISTOGRAM_BITS = 10
 _POOLS_PER_TASK = 110_000
+_BIN_BITS = (MAX_BINS - 1).bit_length()
+
+Histogram = tuple[np.ndarray, np.ndarray]
 
 
 def draw(seed: int) -> Column:
@@ -32,32 +35,57 @@ def draw(seed: int) -> Column:
 
 
 def fit_pooled(
-    estimator: GBTRegressor | RandomForestRegressor, examples: DataFrame, features: Sequence[str], label: str
+    estimator: GBTRegressor | RandomForestRegressor,
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    counted: Mapping[str, Histogram] | None = None,
 ) -> list[Transformer]:
-    """The stages that add a ``prediction`` to rows with the features. Examples must exist and have no nulls."""
-    bins, histograms = [f"{name}_bin" for name in features], _histograms(examples, features)
-    splits = [_bin_edges(*histogram) for histogram in histograms]
+    """The stages that add a ``prediction`` to rows with the features. Examples must exist and have no nulls.
+
+    They are read twice, or only once if the features' ``histograms`` are given as ``counted``.
+    """
+    bins, counted = [f"{name}_bin" for name in features], counted or histograms(examples, features)
+    splits = [_bin_edges(*counted[name]) for name in features]
     binner = Bucketizer(inputCols=list(features), outputCols=bins, splitsArray=splits)
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
 
-    # The cast drops the mark by which the trees would take the bins for unordered categories.
-    by_bins = binner.transform(examples).groupBy(*(F.col(name).cast("int").alias(name) for name in bins))
-    pools = by_bins.agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    pools = _pools(binner.transform(examples), bins, label)
     # Every pass of the fit is a short job, which small tasks, or more tasks than cores, would only slow down.
-    most_pools = min(int(histograms[0][1].sum()), math.prod(len(edges) - 1 for edges in splits))
+    most_pools = min(int(counted[features[0]][1].sum()), math.prod(len(edges) - 1 for edges in splits))
     tasks = min(math.ceil(most_pools / _POOLS_PER_TASK), examples.sparkSession.sparkContext.defaultParallelism)
     pools = checkpoint(pools.repartition(tasks, F.xxhash64(*bins)).sortWithinPartitions(F.xxhash64(*bins)))
     weighted = {estimator.weightCol: "weight", estimator.maxBins: MAX_BINS}
     return [binner, assembler, estimator.fit(assembler.transform(pools), weighted)]
 
 
-def _histograms(examples: DataFrame, features: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each feature's ascending values and their counts over all examples. Unlike a sketch, it is the same each run."""
-    values = examples.select(F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value"))
+def histograms(rows: DataFrame, features: Sequence[str], weight: str = "1") -> dict[str, Histogram]:
+    """Each feature's ascending values and their counts over all rows. Unlike a sketch, it is the same each run."""
+    placed = ", ".join(f"{place}, double(`{name}`)" for place, name in enumerate(features))
+    values = rows.selectExpr(f"{weight} AS weight", f"stack({len(features)}, {placed}) AS (feature, value)")
     step = F.expr(f"pow(2, floor(log2(abs(value) + 1)) + 1 - {_HISTOGRAM_BITS})")
-    counts = values.groupBy("feature", (F.floor(F.col("value") / step) * step).alias("value")).count().toArrow()
+    # Rounding costs more than counting, and leaves small integers as they are.
+    is_round = F.expr(f"abs(value) < {2 ** (_HISTOGRAM_BITS - 1)} AND value = rint(value)")
+    rounded = F.when(is_round, F.col("value")).otherwise(F.floor(F.col("value") / step) * step)
+    counts = values.groupBy("feature", rounded.alias("value")).sum("weight").toArrow()
     feature, value, count = (column.to_numpy() for column in counts.sort_by("value").columns)
-    return [(value[feature == place], count[feature == place]) for place in range(len(features))]
+    return {name: (value[feature == place], count[feature == place]) for place, name in enumerate(features)}
+
+
+def _pools(binned: DataFrame, bins: Sequence[str], label: str) -> DataFrame:
+    """The mean ``label`` and the ``weight`` of each combination of bins.
+
+    The bins are grouped as the bits of one number, or of as few as hold them, which keeps a task's table of pools
+    small. They also lose the mark by which the trees would take them for unordered categories.
+    """
+    keys, unpacked = {}, []
+    for place, name in enumerate(bins):
+        key, slot = divmod(place, 63 // _BIN_BITS)
+        keys.setdefault(f"key{key}", []).append(f"shiftleft(bigint(`{name}`), {slot * _BIN_BITS})")
+        unpacked.append(f"int(shiftright(key{key}, {slot * _BIN_BITS}) & {2**_BIN_BITS - 1}) AS `{name}`")
+    by_bins = binned.groupBy(*(F.expr(" | ".join(parts)).alias(key) for key, parts in keys.items()))
+    pools = by_bins.agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    return pools.selectExpr(*unpacked, "label", "weight")
 
 
 def _bin_edges(values: np.ndarray, counts: np.ndarray) -> list[float]:

@@ -44,7 +44,9 @@ class Series:
         self.rows, self._keys, self._order = rows, list(keys), list(order)
         self._pieces = Pieces(rows, keys, order, max_lead=lookback)
         self._is_cut = self._pieces.cut_count > 0
-        self._by_piece = Window.partitionBy(*keys, PIECE, "_task") if self._is_cut else Window.partitionBy(*keys)
+        # Sorts compare the first bytes of their first key fastest, and many names begin alike.
+        by_piece = [F.xxhash64(*keys, PIECE), *keys, PIECE, "_task"]
+        self._by_piece = Window.partitionBy(*(by_piece if self._is_cut else keys))
 
     def with_previous(self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
         """Add window ``columns`` that look at most ``depth`` rows back, such as lags and sliding means."""

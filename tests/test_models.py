@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.readings import usable_readings
-from roadpulse.models import boosted_speed, gated_network, jam_risk, online, outlook
+from roadpulse.models import boosted_speed, gated_network, jam_risk, online, outlook, trees
 from roadpulse.models.avenue_encoding import AvenueEncoding
 from roadpulse.models.evaluation import ScoreHistogram
 from roadpulse.models.graph_network import Diffusion, GraphNetwork, slot_totals
@@ -172,3 +174,41 @@ def test_tree_bins_come_from_all_rows(spark):
     even, rare = fit_pooled(GBTRegressor(maxIter=1), examples, ["x", "rare"], "label")[0].getSplitsArray()
     assert even[1:-1] == pytest.approx(np.arange(1, 32) * 100_000 / 32, rel=0.002)
     assert rare[1:-1] == [1]
+
+
+def test_a_speed_model_joins_its_rows_to_the_encoding_once_and_bins_them_all(as_if_large, monkeypatch):
+    rows = as_if_large.range(3_000).selectExpr(
+        *("string(int(sqrt(id))) AS avenue", "timestamp_seconds(id * 500) AS event_time", "id % 50D AS current_speed"),
+        *("id % 71 / 3 AS speed_lag1", "id % 53 / 7 AS speed_lag2", "speed_lag1 - speed_lag2 AS trend"),
+    )
+    joined, apply = as_if_large.sparkContext.accumulator(0), AvenueEncoding.apply
+
+    @F.udf("bigint")
+    def counted(index):
+        joined.add(1)
+        return index
+
+    def counting(encoding, facts):
+        return apply(encoding, facts).withColumn("avenue_index", counted("avenue_index"))
+
+    monkeypatch.setattr(AvenueEncoding, "apply", counting)
+    model = boosted_speed.SpeedModel.fit(rows)
+    assert joined.value == 3_000 + model.encoding.known_avenues
+    examples = boosted_speed.with_features(rows, model.encoding)
+    binner, *_ = fit_pooled(GBTRegressor(maxIter=1), examples, boosted_speed.FEATURES, "current_speed")
+    assert model.trees.stages[0].getSplitsArray() == binner.getSplitsArray()
+
+
+def test_histograms_count_values_by_their_leading_bits(spark):
+    values = [sign * number / 2 for number in range(2_500) for sign in (1, -1)]
+    steps = [2.0 ** (math.frexp(abs(value) + 1)[1] - 10) for value in values]
+    found = trees.histograms(frame(spark, zip(values), "x double"), ["x"])["x"]
+    assert dict(zip(*found)) == Counter(value // step * step for value, step in zip(values, steps))
+
+
+def test_pools_keep_apart_more_bins_than_one_number_holds(spark):
+    bins = [f"bin{place}" for place in range(14)]
+    drawn = (f"int(pmod(xxhash64(id % 100, '{name}'), {trees.MAX_BINS})) AS {name}" for name in bins)
+    binned = spark.range(1_000).selectExpr(*drawn, "double(id) AS y")
+    expected = binned.groupBy(*bins).agg(F.avg("y").alias("label"), F.count("*").alias("weight"))
+    assert_same_rows(trees._pools(binned, bins, "y"), expected)
